@@ -7,6 +7,7 @@ test takes SQL expressions that are never null (see `filled`) and gives a predic
 from collections.abc import Iterable
 
 from paysieve import schemas
+from paysieve.functions.literals import literal
 from paysieve.settings import Settings
 
 MILLIS_PER_HOUR = 3_600_000
@@ -30,13 +31,6 @@ _NULL_REPLACEMENTS = {
 }
 
 
-def literal(value: str | float) -> str:
-    """`value` as a SQL string or double."""
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
-    return f"{float(value)!r}D"
-
-
 def filled(field: str) -> str:
     """The transaction field `field` with null, and NaN, replaced by the empty value of its type."""
     return _NULL_REPLACEMENTS[schemas.TRANSACTION_FIELDS[field].dataType].format(field)

@@ -4,40 +4,38 @@ Unlike `rand()`, they come out the same whatever the partitioning, and when a lo
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from paysieve.functions.literals import literal
+
 _UNIFORM_STEPS = 2**53
 
 
-@dataclass(frozen=True)
-class Draws:
-    """Seeded draws for the rows identified by the columns `keys`. Draws for different purposes are independent."""
+def random_bits(seed: int, purpose: str, *keys: str) -> Column:
+    """A non-negative 63-bit integer for each value of the columns `keys`. Different purposes are independent."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}:{purpose}"), *keys), 1)
+
+
+def happens(bits: Column, chance: float) -> Column:
+    """True with the given chance."""
+    return bits % _UNIFORM_STEPS < round(chance * _UNIFORM_STEPS)
 
-    seed: int
-    keys: tuple[str, ...]
 
-    def bits(self, purpose: str) -> Column:
-        """Any 64-bit integer."""
-        return F.xxhash64(F.lit(f"{self.seed}:{purpose}"), *self.keys)
+def integer_between(bits: Column, low: int, high: int) -> Column:
+    """An integer from `low` to `high`, both included."""
+    return bits % (high - low + 1) + low
 
-    def integer(self, purpose: str, low: int, high: int) -> Column:
-        """An integer from `low` to `high`, both included."""
-        return F.pmod(self.bits(purpose), F.lit(high - low + 1)) + low
 
-    def uniform(self, purpose: str) -> Column:
-        """A number from 0 up to, but not including, 1."""
-        return self.integer(purpose, 0, _UNIFORM_STEPS - 1) / _UNIFORM_STEPS
+def amount_between(bits: Column, low: float, high: float) -> Column:
+    """An amount in whole cents from `low` to `high`, both included."""
+    return integer_between(bits, round(low * 100), round(high * 100)) / 100
 
-    def amount(self, purpose: str, low: float, high: float) -> Column:
-        """An amount in whole cents from `low` to `high`, both included."""
-        return self.integer(purpose, round(low * 100), round(high * 100)) / 100
 
-    def choice(self, purpose: str, options: Sequence) -> Column:
-        """One of the literal `options`, each equally likely."""
-        return F.get(F.lit(list(options)), self.integer(purpose, 0, len(options) - 1).cast("int"))
+def one_of(bits: Column, options: Sequence[str | float]) -> Column:
+    """One of `options`, each equally likely."""
+    return F.get(F.expr(f"array({', '.join(map(literal, options))})"), (bits % len(options)).cast("int"))
 
 
 def stable_uuid(*parts: Column) -> Column:

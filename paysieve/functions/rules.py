@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from paysieve.functions import checks
+from paysieve.functions.literals import literal
 from paysieve.settings import DEFAULTS, Settings
 
 VELOCITY_LABEL = "VELOCITY_FRAUD"
@@ -82,7 +83,7 @@ def rulebook(settings: Settings = DEFAULTS) -> tuple[Rule, ...]:
             flag="flag_high_amount",
             label="HIGH_AMOUNT",
             score=75,
-            test=f"amount > {checks.literal(settings.high_amount)}",
+            test=f"amount > {literal(settings.high_amount)}",
             reason=f"Amount {{amount}} exceeds high-value threshold of {settings.high_amount:.15g}",
         ),
         Rule(
@@ -135,7 +136,7 @@ def breaks_a_rule() -> Column:
 
 def fraud_type() -> Column:
     """The label of the first rule that fired; null if none did."""
-    return _of_first_fired(RULES, lambda rule: checks.literal(rule.label))
+    return _of_first_fired(RULES, lambda rule: literal(rule.label))
 
 
 def fraud_reason(settings: Settings = DEFAULTS) -> Column:
@@ -158,7 +159,7 @@ def fill_template(template: str) -> str:
     """SQL text that puts the values of columns in place of their names in braces."""
     pieces = []
     for text, column, _, _ in Formatter().parse(template):
-        pieces.append(checks.literal(text))
+        pieces.append(literal(text))
         if column:
             pieces.append(f"CAST({column} AS STRING)")
     return f"concat({', '.join(pieces)})"

@@ -18,7 +18,7 @@ def backtest_with_planted_anomalies(
     The messages are written to `messages_path`, which must not exist yet. Each label travels beside its payload, where
     the screening can't see it.
     """
-    clean = screening.flag(transactions, settings).where(~rules.breaks_a_rule()).drop(*rules.FLAGS)
+    clean = screening.passed(screening.flag(transactions, settings)).drop(*rules.FLAGS)
     planted = injection.inject_velocity_bursts(injection.inject_anomalies(clean, seed=seed), seed=seed)
     messages = store(encode_transactions(planted), messages_path)
     flagged = materialize(decode_for_screening(messages, settings).select("tx_type", *velocity.INPUTS, *rules.FLAGS))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,7 +18,7 @@ from paysieve.sources.keyed_table import KeyedTable, ParquetTable
 from paysieve.sources.topics import Topic
 from paysieve.sources.workspace import materialize
 
-_RESULT_LAYOUTS = (FRAUD_RECORDS, VALID_TRANSACTIONS)
+RESULT_LAYOUTS = (FRAUD_RECORDS, VALID_TRANSACTIONS)
 
 
 @dataclass(frozen=True)
@@ -31,20 +32,26 @@ class Outputs:
     @classmethod
     def in_folder(cls, spark: SparkSession, path: str, alert_topic: Topic | None = None) -> "Outputs":
         """Both tables as Parquet under `path`."""
-        return cls(*[ParquetTable(spark, f"{path}/{layout.name}", layout) for layout in _RESULT_LAYOUTS], alert_topic)
+        return cls(*[ParquetTable(spark, f"{path}/{layout.name}", layout) for layout in RESULT_LAYOUTS], alert_topic)
 
     @classmethod
     def in_database(
         cls,
         spark: SparkSession,
         url: str,
-        rejects_path: str,
         properties: Mapping[str, str] | None = None,
+        rejects_path: str | None = None,
         alert_topic: Topic | None = None,
     ) -> "Outputs":
-        """Both tables in the database at the JDBC `url`. Rows too long for its columns go under `rejects_path`."""
-        tables = [JdbcTable(spark, url, each, f"{rejects_path}/{each.name}", properties) for each in _RESULT_LAYOUTS]
-        return cls(*tables, alert_topic)
+        """Both tables in the database at the JDBC `url`; see `JdbcTable`."""
+        return cls(*[JdbcTable(spark, url, layout, properties, rejects_path) for layout in RESULT_LAYOUTS], alert_topic)
+
+    def register_views(self, as_of: datetime | None = None) -> None:
+        """Offer both tables as they are now, and the four standing reports over them, to SQL by name."""
+        alerts, accepted = self.fraud_records.read(), self.valid_transactions.read()
+        alerts.createOrReplaceTempView(FRAUD_RECORDS.name)
+        accepted.createOrReplaceTempView(VALID_TRANSACTIONS.name)
+        reports.register_views(alerts, accepted, as_of)
 
 
 def backfill(transactions: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> None:
@@ -55,7 +62,7 @@ def backfill(transactions: DataFrame, outputs: Outputs, settings: Settings = DEF
 def summarize_messages(messages: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Screen raw messages into `outputs`, offer the report views over its tables, and return the summary by type."""
     deliver(materialize(decode_for_screening(messages, settings)), outputs, settings)
-    reports.register_views(outputs.fraud_records.read(), outputs.valid_transactions.read())
+    outputs.register_views()
     return messages.sparkSession.table("fraud_summary_by_type")
 
 

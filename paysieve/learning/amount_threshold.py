@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.operators.ordering import running_totals
+from paysieve.operators.ordering import running_totals_by
 from paysieve.operators.sketches import payments_by_currency
 from paysieve.operators.tuning import with_labels
 from paysieve.schemas import NORMAL
@@ -23,7 +23,7 @@ def learn_amount_threshold(transactions: DataFrame, labels: DataFrame, settings:
         .groupBy("currency", "amount")
         .agg(F.count_if(label == POSITIVE).alias("high"), F.count_if(label == NORMAL).alias("normal"))
     )
-    swept = running_totals(amounts, order=[F.desc("amount")], columns=["high", "normal"], groups=["currency"])
+    swept = running_totals_by(amounts, "currency", order=[F.desc("amount")], columns=["high", "normal"])
     at_amount = _candidate("amount", caught="running_high - high", false_alarms="running_normal - normal")
     at_zero = _candidate("0D", caught="total_high", false_alarms="total_normal")
     return (

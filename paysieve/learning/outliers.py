@@ -4,13 +4,12 @@ The model is one histogram per trait of a transaction (Goldstein and Dengel, "Hi
 A transaction scores for each trait in which its value is more surprising than that trait's values are on average.
 """
 
-import json
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.clock import MINUTE
+from paysieve.functions.literals import look_up
 from paysieve.learning.features import doublings, magnitude
 from paysieve.operators import screening, velocity
 from paysieve.sources.workspace import materialize
@@ -45,7 +44,7 @@ def fit(binned: DataFrame) -> dict[str, np.ndarray]:
 
 def score(binned: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
     """The `score` of each row of `bin_traits` under a model from `fit`, which may come from other traffic."""
-    parts = [F.get(_array_literal(excess), F.col(trait)) for trait, excess in model.items()]
+    parts = [look_up(trait, excess.tolist(), "double") for trait, excess in model.items()]
     return binned.select("row_id", sum(parts).alias("score"))
 
 
@@ -70,8 +69,3 @@ def _excess_surprisal(counts: np.ndarray) -> np.ndarray:
     # A bin that nothing fell into counts as half a row.
     surprisal = -np.log(np.maximum(counts, 0.5) / total)
     return np.maximum(surprisal - counts @ surprisal / total, 0)
-
-
-def _array_literal(values: np.ndarray) -> Column:
-    # Spark folds this into a constant, whereas `lit` would make one call to the JVM per element.
-    return F.from_json(F.lit(json.dumps(values.tolist())), "array<double>")

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.checks import literal
+from paysieve.functions.literals import literal
 from paysieve.functions.money import is_payable
 from paysieve.sources.workspace import materialize
 
@@ -19,7 +19,8 @@ FEATURES = ("log_count", "mean_log_amount", "online_share", "countries")
 _CELLS_PER_UNIT = 2.5
 _OUTERMOST_CELL = 9
 
-_STARTS = 24
+# With outlying accounts, as few as one start in thirty finds the best solution.
+_STARTS = 128
 _MAX_STEPS = 100
 
 # Refinement ends when at most this share of the accounts would change their group.
@@ -72,21 +73,22 @@ def _weighted_k_means(
     positions: np.ndarray, weights: np.ndarray, groups: int, random: np.random.Generator
 ) -> tuple[float, np.ndarray]:
     """The cost and centres of one run from a k-means++ start."""
+    norms = (positions**2).sum(axis=1)
 
     def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((positions[:, None] - centres) ** 2).sum(axis=2)
+        return np.maximum(norms - 2 * centres @ positions.T + (centres**2).sum(axis=1, keepdims=True), 0)
 
     centres = positions[random.choice(len(positions), 1, p=weights / weights.sum())]
     while len(centres) < groups:
-        odds = weights * squared_distances(centres).min(axis=1) + np.finfo(float).tiny
+        odds = weights * squared_distances(centres).min(axis=0) + np.finfo(float).tiny
         centres = np.vstack([centres, positions[random.choice(len(positions), p=odds / odds.sum())]])
     for _ in range(_MAX_STEPS):
-        members = (squared_distances(centres).argmin(axis=1) == np.arange(groups)[:, None]) * weights
+        members = (squared_distances(centres).argmin(axis=0) == np.arange(groups)[:, None]) * weights
         mass = members.sum(axis=1, keepdims=True)
         previous, centres = centres, np.where(mass > 0, members @ positions / np.maximum(mass, 1), centres)
         if np.array_equal(previous, centres):
             break
-    return weights @ squared_distances(centres).min(axis=1), centres
+    return weights @ squared_distances(centres).min(axis=0), centres
 
 
 def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ from paysieve.functions import checks, rules
 from paysieve.functions.clock import HOUR, bucket_start, parse_stamp
 from paysieve.operators import screening, velocity
 from paysieve.operators.messages import DECODED, decode_alerts, try_decode
-from paysieve.operators.ordering import running_totals
+from paysieve.operators.ordering import running_totals_by
 from paysieve.schemas import ARRIVAL_ORDER, FRAUD_RECORDS, VALID_TRANSACTIONS
 from paysieve.settings import DEFAULTS, Settings
 from paysieve.sources.workspace import materialize
@@ -129,7 +129,7 @@ def alert_store_lag(alerts: DataFrame) -> DataFrame:
         return F.min(F.when(reached, F.col("lag"))).alias(f"p{percent}_us")
 
     return (
-        running_totals(lags, order=["lag"], columns=["readable"], groups=["hour_start"])
+        running_totals_by(lags, "hour_start", order=["lag"], columns=["readable"])
         .groupBy("hour_start")
         .agg(
             F.sum("alerts").alias("alerts"),

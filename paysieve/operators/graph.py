@@ -4,14 +4,17 @@ Links are never spelt out, because a kiosk with n accounts would give n² of the
 account and device, and every join splits its hot keys, be they busy devices, busy accounts or one giant ring.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions import checks, rules
+from paysieve.functions.draws import random_bits
 from paysieve.operators.skew import HotKeys, spread_join
 from paysieve.settings import DEFAULTS, Settings
 from paysieve.sources.workspace import materialize, materialize_counted
@@ -19,6 +22,13 @@ from paysieve.sources.workspace import materialize, materialize_counted
 # Each step adds two joins to the plan; this many steps are planned at once.
 _STEPS_PER_CHECKPOINT = 5
 
+# How far a node looks for its leader. A chain shrinks to two sevenths of its length in each pass.
+_MERGE_RADIUS = 3
+
+# After this many hops a search is only following chains, and those with few enough pairs are finished in one step.
+HOPS_BEFORE_FINISHING = 24
+MAX_PAIRS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class _Pairs:
@@ -46,17 +56,20 @@ class _Pairs:
         described = devices.agg(F.count("*").alias("accounts"), F.min("account_id").alias("first_account"))
         return described.where("accounts > 1").drop("accounts")
 
+    def components(self) -> DataFrame:
+        """The `component` of each account that shares a device."""
+        # Tying each account of a device to the first one connects them all, with one link per pair.
+        links = self.with_devices(self.shared_devices()).select("account_id", "first_account")
+        return connected_components(links).withColumnRenamed("node", "account_id")
+
 
 def account_rings(flagged: DataFrame) -> DataFrame:
     """Each account's ring: all accounts joined to it by a chain of shared devices, named after the smallest one."""
     usage = _usage(flagged, F.count_if(rules.breaks_a_rule()).alias("alerts"))
-    # Tying each account of a device to the first one connects them all, with one link per pair.
-    links = usage.with_devices(usage.shared_devices()).select("account_id", "first_account")
-    components = connected_components(links).withColumnRenamed("node", "account_id")
     accounts = materialize(
         usage.rows.groupBy("account_id")
         .agg(F.sum("alerts").alias("alerts"))
-        .join(components, "account_id", "left")
+        .join(usage.components(), "account_id", "left")
         .withColumn("component", F.coalesce("component", "account_id"))
     )
     rings = accounts.groupBy("component").agg(
@@ -69,9 +82,9 @@ def account_rings(flagged: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """The `component`, named after any one member, of each `node` that the two columns of `links` tie to another.
 
-    In each pass every node merges into whichever of itself and its neighbours ranks first in a fresh random order. The
-    graph shrinks by a constant factor each time, so even a long chain takes few passes (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020).
+    In each pass every node takes the name of its leader: the node nearby that ranks first in a fresh random order. The
+    graph shrinks by a constant factor each time, so even a long chain takes few passes (after Bögeholz, Brand and
+    Todor, "In-database connected component analysis", 2020).
     """
     ends = links.toDF("a", "b").where("a <> b")
     edges = ends.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
@@ -81,19 +94,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not size:
             break
         hot = HotKeys.find(edges, ["node"], row_count=size)
-        ranked = [F.struct(F.xxhash64(F.lit(number), end).alias("rank"), F.col(end).alias("id")) for end in edges.columns]
-        leaders = edges.groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("leader"))
-        passes.append((leaders, hot))
+        leaders = materialize(_leaders(edges, hot, seed=number))
+        passes.append((leaders, size))
         # Edges are kept in both directions, so renaming one end and turning the edge, twice over, renames both.
         for _ in range(2):
             edges = hot.join(edges, leaders, spread_by="other").selectExpr("other AS node", "leader AS other")
         edges = edges.where("node <> other")
 
     components = edges.toDF("node", "component")
-    for leaders, hot in reversed(passes):
-        followers = leaders.toDF("follower", "node")
-        placed = hot.join(followers, components, spread_by="follower", how="left")
-        components = placed.selectExpr("follower AS node", "coalesce(component, node) AS component")
+    for leaders, size in reversed(passes):
+        placed = spread_join(leaders, components.toDF("leader", "component"), ["leader"], "node", "left", size)
+        components = placed.selectExpr("node", "coalesce(component, leader) AS component")
     return components
 
 
@@ -103,18 +114,22 @@ def blacklist_distance(transactions: DataFrame, listings: DataFrame, settings: S
     accounts = usage.rows.select("account_id").distinct()
     by_rule = accounts.where(checks.is_blacklisted("account_id", settings))
     sources = by_rule.union(accounts.join(listings.select("account_id").distinct(), "account_id")).distinct()
-    shared = _Pairs.store(usage.with_devices(usage.shared_devices(), "left_semi"))
+    ahead = _Pairs.store(usage.with_devices(usage.shared_devices(), "left_semi"))
 
     nearest = F.min("nearest_source").alias("nearest_source")
     frontier = sources.selectExpr("account_id", "0 AS hops", "account_id AS nearest_source")
-    levels = []
+    levels, finished = [], []
     for hops in count(1):
         frontier, size = materialize_counted(frontier)
         levels.append(frontier)
         if not size:
-            return reduce(DataFrame.unionByName, levels)
-        devices = shared.with_accounts(frontier).groupBy("device_id").agg(nearest)
-        reached = shared.with_devices(devices).select("account_id", F.lit(hops).alias("hops"), "nearest_source")
+            break
+        if hops % HOPS_BEFORE_FINISHING == 0:
+            small, large = _split_unexplored(ahead, levels)
+            finished.append(_search_each_component(small))
+            ahead = _Pairs.store(large)
+        devices = ahead.with_accounts(frontier).groupBy("device_id").agg(nearest)
+        reached = ahead.with_devices(devices).select("account_id", F.lit(hops).alias("hops"), "nearest_source")
         # Links go both ways, so an account that was reached before lies on this level or the one before it.
         frontier = (
             reduce(DataFrame.unionByName, levels[-2:], reached)
@@ -122,6 +137,7 @@ def blacklist_distance(transactions: DataFrame, listings: DataFrame, settings: S
             .agg(F.min("hops").alias("hops"), nearest)
             .where(F.col("hops") == hops)
         )
+    return reduce(DataFrame.unionByName, levels + finished)
 
 
 def propagate_risk(flagged: DataFrame, steps: int = 10, own_weight: float = 0.5) -> DataFrame:
@@ -155,3 +171,53 @@ def _usage(transactions: DataFrame, *figures: Column) -> _Pairs:
     known = transactions.where(F.col("account_id") != "")
     pair = ["account_id", "device_id"]
     return _Pairs.store(known.groupBy(*pair).agg(*figures) if figures else known.select(*pair).distinct())
+
+
+def _leaders(edges: DataFrame, hot: HotKeys, seed: int) -> DataFrame:
+    """For each `node`, the `leader` that ranks first among the nodes within `_MERGE_RADIUS` edges of it."""
+    ranked = [F.struct(random_bits(seed, "rank", end).alias("rank"), F.col(end).alias("id")) for end in edges.columns]
+    best = edges.groupBy("node").agg(F.min(F.least(*ranked)).alias("best"))
+    for _ in range(_MERGE_RADIUS - 1):
+        passed_on = hot.join(edges, best, spread_by="other")
+        best = passed_on.groupBy(F.col("other").alias("node")).agg(F.min("best").alias("best"))
+    return best.selectExpr("node", "best.id AS leader")
+
+
+def _split_unexplored(pairs: _Pairs, levels: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The pairs that can still be reached from the last of `levels`: those of small components, and those of large.
+
+    The former come with their `component`, and with that level's columns where their account lies on it.
+    """
+    *behind, frontier = levels
+    explored = reduce(DataFrame.unionByName, behind)
+    rest = _Pairs.store(pairs.with_accounts(explored, "left_anti"))
+    placed = materialize(rest.with_accounts(rest.components().join(frontier, "account_id", "left")))
+    reachable = (
+        placed.groupBy("component")
+        .agg((F.count("*") <= MAX_PAIRS_PER_TASK).alias("small"), F.count("hops").alias("on_frontier"))
+        .where("on_frontier > 0")
+    )
+    sized = spread_join(placed, reachable, ["component"], spread_by="account_id", row_count=rest.size)
+    return sized.where("small"), sized.where("NOT small").select("account_id", "device_id")
+
+
+def _search_each_component(pairs: DataFrame) -> DataFrame:
+    """Carry the search to its end within each small component from `_split_unexplored`."""
+
+    def search(component: pd.DataFrame) -> pd.DataFrame:
+        devices_of, accounts_of = defaultdict(list), defaultdict(list)
+        for account, device in zip(component["account_id"], component["device_id"]):
+            devices_of[account].append(device)
+            accounts_of[device].append(account)
+        columns = ["account_id", "hops", "nearest_source"]
+        # A queue that starts in order of source stays so on every level, so the first visit is the best one.
+        queue = component[columns].dropna().drop_duplicates().sort_values("nearest_source").values.tolist()
+        starts, seen = len(queue), {account for account, _, _ in queue}
+        for account, hops, source in queue:
+            for device in devices_of[account]:
+                found = [other for other in accounts_of.pop(device, []) if other not in seen]
+                seen.update(found)
+                queue.extend([other, hops + 1, source] for other in found)
+        return pd.DataFrame(queue[starts:], columns=columns).astype({"hops": "int32"})
+
+    return pairs.groupBy("component").applyInPandas(search, "account_id string, hops int, nearest_source string")

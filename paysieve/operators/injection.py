@@ -4,13 +4,12 @@ All choices are drawn from the seed and `row_id`, so a run can be repeated exact
 """
 
 from collections.abc import Mapping
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE
-from paysieve.functions.draws import Draws, stable_uuid
+from paysieve.functions.draws import amount_between, happens, integer_between, one_of, random_bits, stable_uuid
 from paysieve.operators.ordering import with_position
 from paysieve.schemas import ARRIVAL_ORDER, NORMAL, VELOCITY_BURST
 from paysieve.settings import DEFAULTS
@@ -42,28 +41,34 @@ BLACKLIST_SIZE = 20
 # A duplicate takes the id of one of this many preceding transactions.
 DUPLICATE_REACH = 200
 
+_VALUE_DRAW = "_value_draw"
+_CATEGORY_DRAW = "_category_draw"
+
 
 def inject_anomalies(
-    transactions: DataFrame, rate: float = 0.3, weights: Mapping[str, float] = SCENARIO_WEIGHTS, seed: int = 0
+    transactions: DataFrame, rate: float = 0.3, weights: Mapping[str, int] = SCENARIO_WEIGHTS, seed: int = 0
 ) -> DataFrame:
     """Change a share `rate` of the transactions by one scenario each, chosen by `weights`; label the rest 'normal'."""
-    unknown = weights.keys() - SCENARIO_WEIGHTS.keys()
-    if unknown:
-        raise ValueError(f"unknown scenarios: {sorted(unknown)}")
-    draws = Draws(seed, ("row_id",))
-    labelled = transactions.withColumn("tx_type", _draw_scenario(draws, rate, weights))
-
-    fields: dict[str, Column] = {}
-    for scenario, changes in _scenario_changes(draws).items():
+    lots = [scenario for scenario, weight in weights.items() for _ in range(weight)]
+    if not lots or not SCENARIO_WEIGHTS.keys() >= weights.keys():
+        raise ValueError(f"give a positive weight to some of {', '.join(SCENARIO_WEIGHTS)}, and to nothing else")
+    anomalous = happens(random_bits(seed, "anomalous", "row_id"), rate)
+    label = F.when(anomalous, one_of(random_bits(seed, "scenario", "row_id"), lots)).otherwise(NORMAL)
+    draws = {name: random_bits(seed, name, "row_id") for name in (_VALUE_DRAW, _CATEGORY_DRAW)}
+    labelled = transactions.withColumns({"tx_type": label, **draws})
+
+    cases: dict[str, Column] = {}
+    for scenario, changes in _scenario_changes().items():
         for name, value in changes.items():
-            fields[name] = fields.get(name, F).when(F.col("tx_type") == scenario, value)
-    changed = labelled.withColumns({name: cases.otherwise(F.col(name)) for name, cases in fields.items()})
+            applies = F.col("tx_type") == scenario
+            cases[name] = cases[name].when(applies, value) if name in cases else F.when(applies, value)
+    changed = labelled.withColumns({name: case.otherwise(F.col(name)) for name, case in cases.items()})
 
     # Only the few duplicates go through a join; all other rows are changed where they lie.
     is_duplicate = F.col("tx_type") == "duplicate"
-    borrowed = _borrowed_ids(labelled, is_duplicate, draws)
+    borrowed = _borrowed_ids(labelled, is_duplicate, seed)
     duplicates = labelled.where(is_duplicate).drop("transaction_id").join(borrowed, "row_id")
-    return changed.where(~is_duplicate).unionByName(duplicates)
+    return changed.where(~is_duplicate).unionByName(duplicates).drop(*draws)
 
 
 def inject_velocity_bursts(
@@ -75,17 +80,18 @@ def inject_velocity_bursts(
     """
     if "tx_type" not in transactions.columns:
         transactions = transactions.withColumn("tx_type", F.lit(NORMAL))
-    per_source, per_payment = Draws(seed, ("row_id",)), Draws(seed, ("row_id", "burst_index"))
-    chosen = (F.col("tx_type") == NORMAL) & (per_source.uniform("burst") < rate)
-    length = F.when(chosen, per_source.integer("burst length", 8, 15)).otherwise(1).cast("int")
-    expanded = transactions.withColumn("burst_index", F.explode(F.sequence(F.lit(0), length - 1)))
+    is_chosen = (F.col("tx_type") == NORMAL) & happens(random_bits(seed, "burst", "row_id"), rate)
+    chosen = F.col("chosen")
+    length = F.when(chosen, integer_between(random_bits(seed, "burst length", "row_id"), 8, 15)).otherwise(1)
+    indexes = F.explode(F.sequence(F.lit(0), length.cast("int") - 1))
+    expanded = transactions.withColumn("chosen", is_chosen).withColumn("burst_index", indexes)
 
     delay = F.col("burst_index").cast("long") * (gap_seconds * MICROS_PER_SECOND)
     arrival = F.timestamp_micros(F.unix_micros("arrival_ts") + delay)
     payment = {
         "arrival_ts": arrival,
         "ts": F.unix_millis(arrival),
-        "amount": per_payment.amount("burst amount", 10, 200),
+        "amount": amount_between(random_bits(seed, "burst amount", "row_id", "burst_index"), 10, 200),
         "transaction_id": stable_uuid(F.lit(seed), F.col("row_id"), F.col("burst_index"), F.col("transaction_id")),
         "tx_type": F.lit(VELOCITY_BURST),
     }
@@ -93,37 +99,36 @@ def inject_velocity_bursts(
     return planted.select("row_id", "burst_index", *transactions.drop("row_id").columns)
 
 
-def _draw_scenario(draws: Draws, rate: float, weights: Mapping[str, float]) -> Column:
-    draw = draws.uniform("scenario") * sum(weights.values())
-    label = F.when(draws.uniform("anomalous") >= rate, NORMAL)
-    for scenario, upper in zip(weights, accumulate(weights.values())):
-        label = label.when(draw < upper, scenario)
-    return label.otherwise(NORMAL)
+def as_separate_deliveries(with_bursts: DataFrame) -> DataFrame:
+    """Fold `burst_index` into `row_id`. The rows of a burst share their source's id, and alert ids derive from it."""
+    return with_bursts.withColumn("row_id", F.xxhash64("row_id", "burst_index")).drop("burst_index")
 
 
-def _scenario_changes(draws: Draws) -> dict[str, dict[str, Column]]:
+def _scenario_changes() -> dict[str, dict[str, Column]]:
     """The new values of the fields that each scenario changes. A duplicate's new id comes from another row."""
-    arrival_ms = F.unix_millis("arrival_ts")
-    risky_category = draws.choice("category", RISKY_CATEGORIES)
+    draw, arrival_ms = F.col(_VALUE_DRAW), F.unix_millis("arrival_ts")
+    risky_category = one_of(F.col(_CATEGORY_DRAW), RISKY_CATEGORIES)
     merchants = [f"{keyword.title()} Corner" for keyword in DEFAULTS.merchant_keywords]
     blacklisted = [f"{DEFAULTS.blacklist_prefix}{number + 1:03d}" for number in range(BLACKLIST_SIZE)]
-    eight_digits = F.lpad(draws.integer("symbols", 0, 10**8 - 1).cast("string"), 8, "0")
+    eight_digits = F.lpad((draw % 10**8).cast("string"), 8, "0")
     malformed = F.concat(F.lit("INVALID_ACCT_"), F.translate(eight_digits, "0123456789", ACCOUNT_SYMBOLS))
-    required = ("transaction_id", "account_id", "merchant")
-    emptied = draws.choice("emptied field", required)
+    one_emptied = {
+        name: F.when(draw % 3 == number, "").otherwise(F.col(name))
+        for number, name in enumerate(("transaction_id", "account_id", "merchant"))
+    }
     return {
-        "high_amount": {"amount": draws.amount("amount", 10_001, 500_000)},
-        "negative_amount": {"amount": draws.amount("amount", -10_000, -0.01)},
+        "high_amount": {"amount": amount_between(draw, 10_001, 500_000)},
+        "negative_amount": {"amount": amount_between(draw, -10_000, -0.01)},
         "zero_amount": {"amount": F.lit(0.0)},
-        "structuring": {"amount": draws.amount("amount", 9_000, 9_999.99)},
-        "round_number": {"amount": draws.choice("amount", DEFAULTS.round_amounts), "is_online": F.lit(True)},
-        "late_transaction": {"ts": arrival_ms - draws.integer("hours", 2, 72) * (HOUR * 1000)},
-        "future_timestamp": {"ts": arrival_ms + draws.integer("minutes", 5, 1440) * (MINUTE * 1000)},
-        "invalid_currency": {"currency": draws.choice("currency", BOGUS_CURRENCIES)},
-        "missing_fields": {name: F.when(emptied == name, "").otherwise(F.col(name)) for name in required},
-        "blacklisted_account": {"account_id": draws.choice("account", blacklisted)},
+        "structuring": {"amount": amount_between(draw, 9_000, 9_999.99)},
+        "round_number": {"amount": one_of(draw, DEFAULTS.round_amounts), "is_online": F.lit(True)},
+        "late_transaction": {"ts": arrival_ms - integer_between(draw, 2, 72) * (HOUR * 1000)},
+        "future_timestamp": {"ts": arrival_ms + integer_between(draw, 5, 1440) * (MINUTE * 1000)},
+        "invalid_currency": {"currency": one_of(draw, BOGUS_CURRENCIES)},
+        "missing_fields": one_emptied,
+        "blacklisted_account": {"account_id": one_of(draw, blacklisted)},
         "invalid_account_fmt": {"account_id": malformed},
-        "suspicious_merchant": {"merchant": draws.choice("merchant", merchants), "merchant_category": risky_category},
+        "suspicious_merchant": {"merchant": one_of(draw, merchants), "merchant_category": risky_category},
         "schema_data_mismatch": {
             "amount": F.lit(0.01),
             "currency": F.lit("IRR"),
@@ -133,11 +138,11 @@ def _scenario_changes(draws: Draws) -> dict[str, dict[str, Column]]:
     }
 
 
-def _borrowed_ids(transactions: DataFrame, borrows: Column, draws: Draws) -> DataFrame:
+def _borrowed_ids(transactions: DataFrame, borrows: Column, seed: int) -> DataFrame:
     """For each row that `borrows`, the id of a row shortly before it. The very first row keeps its own."""
     ids = transactions.select(*ARRIVAL_ORDER, "transaction_id", borrows.alias("borrows"))
     numbered = with_position(ids, ARRIVAL_ORDER)
     position = F.col("position")
-    steps_back = F.floor(draws.uniform("steps back") * F.least(position, F.lit(DUPLICATE_REACH))) + 1
-    wanted = numbered.where("borrows").select("row_id", F.greatest(position - steps_back, F.lit(0)).alias("position"))
+    steps_back = 1 + F.try_mod(random_bits(seed, "steps back", "row_id"), F.least(position, F.lit(DUPLICATE_REACH)))
+    wanted = numbered.where("borrows").select("row_id", (position - F.zeroifnull(steps_back)).alias("position"))
     return wanted.join(numbered.select("position", "transaction_id"), "position").drop("position")

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructField, StructType, VariantType
 
 from paysieve import schemas
 from paysieve.functions import json_codec
+from paysieve.operators.planning import once
 
 DECODED = "decoded"
 
@@ -73,7 +74,7 @@ def schema_conformance(messages: DataFrame, fields: StructType = schemas.TRANSAC
     # As text, a member loses its JSON type. As a variant it keeps it, but some odd values can't be read at all.
     typed = json_codec.members_of(json_codec.parse_members(F.col("payload"), fields.names, VariantType()))
     kept = _with_parsed(messages, fields.names).where(json_codec.is_object(F.col(_PARSED)))
-    members = kept.select(json_codec.members_of(F.col(_PARSED)).alias("text"), _once(typed).alias("typed"))
+    members = kept.select(json_codec.members_of(F.col(_PARSED)).alias("text"), once(typed).alias("typed"))
     patterns = members.groupBy(*[_verdict(field).alias(field.name) for field in fields]).count()
     no_messages = messages.sparkSession.range(1).select(F.lit(0).alias("count"))
     verdicts = patterns.unionByName(no_messages, allowMissingColumns=True).unpivot("count", None, "field", "verdict")
@@ -96,9 +97,4 @@ def _verdict(field: StructField) -> Column:
 
 
 def _with_parsed(messages: DataFrame, names: Sequence[str]) -> DataFrame:
-    return messages.select("*", _once(json_codec.parse_members(F.col("payload"), names)).alias(_PARSED))
-
-
-def _once(costly: Column) -> Column:
-    """`costly`, computed once per row. The optimizer would copy a plain column into every filter that uses it."""
-    return F.explode(F.array(costly))
+    return messages.select("*", once(json_codec.parse_members(F.col("payload"), names)).alias(_PARSED))

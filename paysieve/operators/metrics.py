@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.clock import MICROS_PER_SECOND, MINUTE, bucket_start
-from paysieve.operators.ordering import running_totals
+from paysieve.operators.ordering import running_total
 from paysieve.schemas import ARRIVAL_ORDER, NORMAL
 
 STEP_SECONDS = 5
@@ -62,7 +62,7 @@ def ingest_steps(sends: DataFrame, step_seconds: int = STEP_SECONDS) -> DataFram
 def produce_errors(sends: DataFrame, step_seconds: int = STEP_SECONDS) -> DataFrame:
     """Failed sends per step, and their running total since the start of the log."""
     steps = ingest_steps(sends, step_seconds).select("step_start", "errors")
-    totals = running_totals(steps, order=["step_start"], columns=["errors"])
+    totals = running_total(steps, ["step_start"], "errors")
     return totals.select("step_start", "errors", F.col("running_errors").alias("total_errors"))
 
 

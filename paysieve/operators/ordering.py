@@ -1,50 +1,62 @@
-"""Running totals and row numbers over groups of any size.
+"""Running totals and row numbers over tables and groups of any size.
 
-A window function sorts each group in a single task. Here the rows are cut into ranges of similar size instead; each
-range is handled by itself, and then shifted by the total of the ranges before it.
+A window function sorts each group in a single task. Here the rows are cut into ranges of similar size instead, one per
+shuffle partition; each range is handled by itself, and then shifted by the total of the ranges before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysieve.functions.literals import look_up
 from paysieve.sources.workspace import materialize
 
 _RANGE = "_range"
 
+# `monotonically_increasing_id` counts the rows of a partition in this many low bits.
+_ROW_BITS = 33
 
-def running_totals(
-    rows: DataFrame, order: Sequence[Column | str], columns: Sequence[str], groups: Sequence[str] = ()
-) -> DataFrame:
-    """Add `running_<name>` and `total_<name>` for each of the integer `columns`.
-
-    The first sums the group's rows in `order` up to this one, itself and its ties included; the second sums the whole
-    group. The `groups` columns must not be null.
-    """
-    ranges = materialize(rows.repartitionByRange(*groups, *order).withColumn(_RANGE, F.spark_partition_id()))
-    group = Window.partitionBy(*groups)
-    earlier = group.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    shifts = ranges.groupBy(*groups, _RANGE).agg(*[F.sum(name).alias(name) for name in columns])
-    shifts = shifts.select(
-        *groups,
+
+def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `position`, which counts all rows from 0 in `order`. The order must have no ties."""
+    in_range = F.monotonically_increasing_id() % 2**_ROW_BITS
+    ranges = _stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("position", in_range))
+    sizes = dict(ranges.groupBy(_RANGE).count().collect())
+    return ranges.withColumn("position", F.col("position") + _sum_of_earlier_ranges(sizes)).drop(_RANGE)
+
+
+def running_total(rows: DataFrame, order: Sequence[Column | str], column: str) -> DataFrame:
+    """Add `running_<column>`: the sum of the integer `column` over all rows in `order` up to this one and its ties."""
+    ranges = _stored(rows.repartitionByRange(*order))
+    totals = dict(ranges.groupBy(_RANGE).sum(column).collect())
+    in_range = F.sum(column).over(Window.partitionBy(_RANGE).orderBy(*order))
+    return ranges.withColumn(f"running_{column}", in_range + _sum_of_earlier_ranges(totals)).drop(_RANGE)
+
+
+def running_totals_by(rows: DataFrame, group: str, order: Sequence[Column | str], columns: Sequence[str]) -> DataFrame:
+    """`running_total` of several columns within each non-null `group`, with each one's group sum as `total_<column>`."""
+    ranges = _stored(rows.repartitionByRange(group, *order))
+    whole_group = Window.partitionBy(group)
+    earlier = whole_group.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranges.groupBy(group, _RANGE).agg(*[F.sum(name).alias(name) for name in columns])
+    shifts = totals.select(
+        group,
         _RANGE,
         *[F.zeroifnull(F.sum(name).over(earlier)).alias(f"running_{name}") for name in columns],
-        *[F.sum(name).over(group).alias(f"total_{name}") for name in columns],
+        *[F.sum(name).over(whole_group).alias(f"total_{name}") for name in columns],
     )
-    in_range = Window.partitionBy(*groups, _RANGE).orderBy(*order)
+    in_range = Window.partitionBy(group, _RANGE).orderBy(*order)
     running = {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(in_range) for name in columns}
-    return ranges.join(shifts, [*groups, _RANGE]).withColumns(running).drop(_RANGE)
+    return ranges.join(shifts, [group, _RANGE]).withColumns(running).drop(_RANGE)
 
 
-def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add `position`, which counts all rows from 0 in `order`. The order must have no ties."""
-    ranges = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({_RANGE: F.spark_partition_id(), "position": F.monotonically_increasing_id()})
-    )
-    sizes = ranges.groupBy(_RANGE).agg(F.count("*").alias("size"), F.min("position").alias("first"))
-    rows_before = F.sum("size").over(Window.orderBy(_RANGE)) - F.col("size")
-    shifts = sizes.select(_RANGE, (rows_before - F.col("first")).alias("shift"))
-    return ranges.join(shifts, _RANGE).select(*rows.columns, (F.col("position") + F.col("shift")).alias("position"))
+def _stored(ranges: DataFrame) -> DataFrame:
+    # Spark samples the borders anew each time that it computes the ranges, so they are fixed by storing the rows.
+    return materialize(ranges.withColumn(_RANGE, F.spark_partition_id()))
+
+
+def _sum_of_earlier_ranges(totals: Mapping[int, int]) -> Column:
+    earlier = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
+    return look_up(_RANGE, list(earlier), "bigint")

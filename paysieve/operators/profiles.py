@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions import rules
-from paysieve.operators.ordering import running_totals
+from paysieve.operators.ordering import running_total
 from paysieve.operators.skew import spread_join
 from paysieve.settings import DEFAULTS, Settings
 from paysieve.sources.workspace import materialize_counted
@@ -33,7 +33,7 @@ def account_risk_profile(alerts: DataFrame, accepted: DataFrame) -> DataFrame:
     # Most accounts tie, above all those without alerts, so the distinct standings are ranked instead of the accounts.
     standing = ["alert_share", "alerts"]
     standings = accounts.groupBy(*standing).agg(F.count("*").alias("tied"))
-    ranked = running_totals(standings, order=[F.desc(name) for name in standing], columns=["tied"])
+    ranked = running_total(standings, [F.desc(name) for name in standing], "tied")
     ranks = ranked.selectExpr(*standing, "running_tied - tied + 1 AS risk_rank")
     profile = spread_join(accounts, ranks, standing, spread_by="account_id", row_count=account_count)
     return profile.select(*accounts.columns, "risk_rank")

@@ -12,6 +12,7 @@ from paysieve.functions import checks, rules
 from paysieve.functions.clock import format_stamp
 from paysieve.functions.draws import stable_uuid
 from paysieve.operators import velocity
+from paysieve.operators.planning import filter_here
 from paysieve.settings import DEFAULTS, Settings
 
 
@@ -29,9 +30,19 @@ def flag(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return normalize(transactions.drop(*rules.FLAGS)).selectExpr("*", *tests)
 
 
+def caught(flagged: DataFrame) -> DataFrame:
+    """The flagged transactions that break at least one rule."""
+    return filter_here(flagged, rules.breaks_a_rule())
+
+
+def passed(flagged: DataFrame) -> DataFrame:
+    """The flagged transactions that break no rule."""
+    return filter_here(flagged, ~rules.breaks_a_rule())
+
+
 def rule_alerts(flagged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One labelled, explained and scored alert for each flagged transaction that breaks a rule."""
-    findings = flagged.where(rules.breaks_a_rule()).withColumn("finding", _rule_finding(settings))
+    findings = caught(flagged).withColumn("finding", _rule_finding(settings))
     return _alerts(findings)
 
 
@@ -58,8 +69,8 @@ def screen(transactions: DataFrame, settings: Settings = DEFAULTS, earlier: Data
 
 def clean_rows(flagged: DataFrame) -> DataFrame:
     """The flagged transactions that break no rule, stamped and without personal data. Velocity plays no part."""
-    passed = flagged.where(~rules.breaks_a_rule()).withColumn("processed_at", format_stamp("arrival_ts"))
-    return passed.selectExpr(*schemas.ENVELOPE.names, *schemas.CLEAN_FIELDS.names)
+    stamped = passed(flagged).withColumn("processed_at", format_stamp("arrival_ts"))
+    return stamped.selectExpr(*schemas.ENVELOPE.names, *schemas.CLEAN_FIELDS.names)
 
 
 def _rule_finding(settings: Settings) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions import checks
 from paysieve.functions.clock import HOUR, bucket_start, utc_date
-from paysieve.functions.draws import Draws
+from paysieve.functions.draws import random_bits
 from paysieve.functions.money import is_payable
 from paysieve.settings import DEFAULTS, Settings
 
@@ -87,7 +87,7 @@ def heavy_accounts(transactions: DataFrame, one_in: int = 100) -> DataFrame:
 
 def review_sample(alerts: DataFrame, per_type: int = 25, seed: int = 0) -> DataFrame:
     """A uniform, repeatable sample of each fraud type's alerts. `weight` is the number that each one stands for."""
-    shuffled = Window.partitionBy("fraud_type").orderBy(Draws(seed, ("fraud_id",)).bits("sample"), "fraud_id")
+    shuffled = Window.partitionBy("fraud_type").orderBy(random_bits(seed, "sample", "fraud_id"), "fraud_id")
     # Spark applies a limit on a row number within each task first, so only the sample's candidates are shuffled.
     drawn = alerts.withColumn("place", F.row_number().over(shuffled)).where(F.col("place") <= per_type)
     weight = F.count("*") / F.least(F.count("*"), F.lit(per_type))

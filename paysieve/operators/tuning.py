@@ -33,7 +33,7 @@ def rule_hit_stats(flagged: DataFrame) -> DataFrame:
     fired = F.array(*[F.when(F.col(rule.flag), rule.label) for rule in rules.RULES])
     alone = F.expr(" + ".join(f"int({flag})" for flag in rules.FLAGS)) == 1
     hits = (
-        flagged.where(rules.breaks_a_rule())
+        screening.caught(flagged)
         .select("account_id", rules.fraud_type().alias("winner"), alone.alias("alone"), F.explode(fired).alias("rule"))
         .where(F.col("rule").isNotNull())
     )
@@ -73,7 +73,7 @@ def rule_overlap(screened: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 def risk_score_modes(flagged: DataFrame) -> DataFrame:
     """Rule alerts and their money by fraud type and by the lowest and the highest score among their rules."""
     return (
-        flagged.where(rules.breaks_a_rule())
+        screening.caught(flagged)
         .groupBy(
             rules.fraud_type().alias("fraud_type"),
             rules.risk_score("min").alias("min_score"),

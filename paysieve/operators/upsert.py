@@ -12,13 +12,15 @@ from paysieve.schemas import ARRIVAL_ORDER, TableLayout
 
 
 def latest_per_key(writes: DataFrame, layout: TableLayout, order: Sequence[str]) -> DataFrame:
-    """One row per key, as if `writes` had been upserted one after another in `order`."""
-    position = F.struct(*order)
+    """One row per key, as if `writes` had been upserted one after another in `order`.
+
+    Writes of one key that tie in the first column of `order` must agree on the insert-only columns.
+    """
     resolved = writes.groupBy(*layout.keys).agg(
-        F.max_by(F.struct(*layout.updatable), position).alias("latest"),
-        *[F.min_by(name, position).alias(name) for name in layout.insert_only],
+        F.max(F.struct(*order, *layout.updatable)).alias("last"),
+        *[F.min_by(name, order[0]).alias(name) for name in layout.insert_only],
     )
-    return resolved.selectExpr(*[f"latest.{name}" if name in layout.updatable else name for name in layout.schema.names])
+    return resolved.selectExpr(*[f"last.{name}" if name in layout.updatable else name for name in layout.schema.names])
 
 
 def as_inserted(deliveries: DataFrame, layout: TableLayout) -> DataFrame:
@@ -33,8 +35,9 @@ def as_upserted(deliveries: DataFrame, layout: TableLayout) -> DataFrame:
 
 def merge(stored: DataFrame, deliveries: DataFrame, layout: TableLayout) -> DataFrame:
     """The table `stored` after upserting `deliveries`, which replace stored values whatever their age."""
-    # Stored rows have no arrival, and nulls come first in the order.
-    return latest_per_key(stored.unionByName(_stamped(deliveries), allowMissingColumns=True), layout, ARRIVAL_ORDER)
+    before_all = stored.withColumn("arrival_ts", F.timestamp_micros(F.lit(-(2**63))))
+    writes = before_all.unionByName(_stamped(deliveries), allowMissingColumns=True)
+    return latest_per_key(writes, layout, ARRIVAL_ORDER)
 
 
 def fits_limits(layout: TableLayout) -> Column:

@@ -2,12 +2,14 @@
 
 No account is ever sorted in one piece. Time is cut into slots, and each slot of an account is handled by itself,
 together with copies of the rows just before it. If even one slot is too much for a task, that account's rows are first
-merged by instant, which bounds a slot by the clock's resolution rather than by the traffic.
+merged by instant and then dealt into lanes, which bounds a task by the clock's resolution rather than by the traffic.
 
 All functions take transactions whose nulls have been replaced (`screening.normalize`).
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -27,8 +29,14 @@ ARRIVALS = "arrivals"
 # Longer slots mean fewer copied rows (here one in sixteen), but more rows of one account in one task.
 _WINDOWS_PER_SLOT = 16
 
+# The number of tasks that share each slot of a hot account. It divides the microseconds of a second.
+_LANES = 32
+
 _INSTANT = ("account_id", "arrival_ts")
 
+# Account ids all begin alike, which defeats the sorter's prefix comparison. Leading with a hash, `cell`, restores it.
+_SLOT = ("cell", "account_id", "slot")
+
 
 def is_eligible() -> Column:
     """Whether a transaction counts towards velocity: it has both ids and a positive amount."""
@@ -61,13 +69,12 @@ def with_counts(
     weighted = rows.withColumn(ARRIVALS, (is_eligible() if eligible is None else eligible).cast("long"))
     if earlier is not None:
         weighted = weighted.unionByName(earlier, allowMissingColumns=True)
-    counted = _by_account_and_slot(
-        weighted,
-        slot_seconds,
-        partial(_trailing_counts, windows=windows, slot_seconds=slot_seconds),
-        merge_by=_INSTANT,
+    counted = _TrailingWindows(
+        add_windows=partial(_trailing_counts, windows=windows, slot_seconds=slot_seconds),
+        slot_seconds=slot_seconds,
+        period_seconds=math.gcd(*windows.values()),
         merge={ARRIVALS: F.sum},
-    )
+    ).apply(weighted)
     if earlier is not None:
         counted = counted.where(F.col("row_id").isNotNull())
     counts = [f"IF({ARRIVALS} > 0, {name}, 0L) AS {name}" for name in windows]
@@ -112,13 +119,13 @@ def episodes(counted: DataFrame, settings: Settings = DEFAULTS, max_pause_second
 def trailing_hour(rows: DataFrame) -> DataFrame:
     """Give each eligible row its account's count, money and countries of the past hour, and the gap to its last row."""
     eligible = rows.where(is_eligible()).select("row_id", *_INSTANT, "location_country", "amount")
-    described = _by_account_and_slot(
-        eligible.withColumns({ARRIVALS: F.lit(1), "first_row_id": F.col("row_id")}),
-        HOUR,
-        _trailing_hour,
-        merge_by=[*_INSTANT, "location_country"],
+    described = _TrailingWindows(
+        add_windows=_trailing_hour,
+        slot_seconds=HOUR,
+        period_seconds=HOUR,
         merge={ARRIVALS: F.sum, "amount": F.sum, "first_row_id": F.min},
-    )
+        keep_apart=("location_country",),
+    ).apply(eligible.withColumns({ARRIVALS: F.lit(1), "first_row_id": F.col("row_id")}))
     return described.selectExpr(
         "row_id",
         "account_id",
@@ -129,26 +136,54 @@ def trailing_hour(rows: DataFrame) -> DataFrame:
     )
 
 
-def _by_account_and_slot(
-    rows: DataFrame,
-    slot_seconds: int,
-    add_windows: Callable[[DataFrame], DataFrame],
-    merge_by: Sequence[str],
-    merge: Mapping[str, Callable[[str], Column]],
-) -> DataFrame:
-    """Apply `add_windows`: directly for most accounts, and through merged rows for those that overfill a slot."""
-    hot = HotKeys.find(rows, ["account_id"], within=bucket_start("arrival_ts", slot_seconds))
-    if not hot:
-        return add_windows(rows)
-    crowded = rows.where(hot.matches())
-    merged = crowded.groupBy(*merge_by).agg(*[combine(name).alias(name) for name, combine in merge.items()])
-    looked_up = spread_join(crowded, add_windows(merged).drop(*merge), merge_by, spread_by="row_id")
-    return add_windows(rows.where(~hot.matches())).unionByName(looked_up)
+@dataclass(frozen=True)
+class _TrailingWindows:
+    """A computation over trailing windows, and what it takes to split it up for hot accounts.
 
+    Attributes:
+        add_windows: Adds the results to rows, slot by slot of each `account_id`.
+        slot_seconds: The length of its slots.
+        period_seconds: A duration of which the length of every window is a multiple.
+        merge: The columns that it reads, and how each is aggregated when one row stands in for several.
+        keep_apart: Further columns that it reads, in which rows must agree to be merged.
+    """
 
-def _slot_window(*more_keys: str) -> WindowSpec:
-    # Account ids all begin alike, which defeats the sorter's prefix comparison. A leading hash restores it.
-    return Window.partitionBy("cell", "account_id", "slot", *more_keys)
+    add_windows: Callable[[DataFrame], DataFrame]
+    slot_seconds: int
+    period_seconds: int
+    merge: Mapping[str, Callable[[str], Column]]
+    keep_apart: tuple[str, ...] = ()
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        hot = HotKeys.find(rows, ["account_id"], within=bucket_start("arrival_ts", self.slot_seconds))
+        if not hot:
+            return self.add_windows(rows)
+        crowded, same_instant = rows.where(hot.matches()), [*_INSTANT, *self.keep_apart]
+        results = self._in_lanes(crowded.groupBy(*same_instant).agg(*self._merged())).drop(*self.merge)
+        looked_up = spread_join(crowded, results, same_instant, spread_by="row_id")
+        return self.add_windows(rows.where(~hot.matches())).unionByName(looked_up)
+
+    def _in_lanes(self, instants: DataFrame) -> DataFrame:
+        """Cut every period into one stretch per lane, and treat each lane of an account as an account of its own.
+
+        A window starts and ends in the same lane, so the stretches of other lanes lie wholly inside or outside it. A
+        lane therefore needs just one merged row for each of those.
+        """
+        period = self.period_seconds * MICROS_PER_SECOND
+        stretch = period // _LANES
+        own_lane = F.expr(f"pmod(unix_micros(arrival_ts), {period}) DIV {stretch}")
+        other_lanes = (
+            instants.groupBy("account_id", *self.keep_apart, floor_to(F.unix_micros("arrival_ts"), stretch))
+            .agg(F.max("arrival_ts").alias("arrival_ts"), *self._merged())
+            .select(*instants.columns, F.expr(f"explode(sequence(0, {_LANES - 1})) AS lane"))
+            .where(F.col("lane") != own_lane)
+        )
+        lanes = instants.withColumn("lane", own_lane).unionByName(other_lanes)
+        results = self.add_windows(lanes.withColumn("account_id", F.struct("account_id", "lane")))
+        return results.where(F.col("lane") == own_lane).withColumn("account_id", F.col("account_id.account_id")).drop("lane")
+
+    def _merged(self) -> list[Column]:
+        return [aggregate(name).alias(name) for name, aggregate in self.merge.items()]
 
 
 def _into_slots(rows: DataFrame, slot_micros: int, reach_micros: int) -> DataFrame:
@@ -161,7 +196,7 @@ def _into_slots(rows: DataFrame, slot_micros: int, reach_micros: int) -> DataFra
 
 
 def _trailing_counts(rows: DataFrame, windows: Mapping[str, int], slot_seconds: int) -> DataFrame:
-    in_order = _slot_window().orderBy("micros")
+    in_order = Window.partitionBy(*_SLOT).orderBy("micros")
 
     def arrivals_up_to(offset_micros: int) -> Column:
         return F.zeroifnull(F.sum(ARRIVALS).over(in_order.rangeBetween(Window.unboundedPreceding, offset_micros)))
@@ -181,10 +216,10 @@ def _trailing_hour(rows: DataFrame) -> DataFrame:
     """
     hour = HOUR * MICROS_PER_SECOND
     own, micros = F.col("own"), F.col("micros")
-    slotted = _into_slots(rows, hour, hour).repartition("cell").withColumn("hand", F.pmod(micros, F.lit(hour)))
+    slotted = _into_slots(rows, hour, hour).repartition(*_SLOT).withColumn("hand", F.pmod(micros, F.lit(hour)))
 
     # Within a slot, each country enters the window once, leaves it once, does both in turn, or stays throughout.
-    by_country = _slot_window("location_country").orderBy("micros")
+    by_country = Window.partitionBy(*_SLOT, "location_country").orderBy("micros")
     follows_closely = F.coalesce(micros - F.lag(micros).over(by_country) <= hour, F.lit(False))
     followed_closely = F.coalesce(F.lead(micros).over(by_country) - micros <= hour, F.lit(False))
     known = F.col("location_country") != ""
@@ -194,9 +229,9 @@ def _trailing_hour(rows: DataFrame) -> DataFrame:
         "stays": known & ~own & followed_closely & F.lead(own).over(by_country),
     }
 
-    clockwise = _slot_window().orderBy("hand")
+    clockwise = Window.partitionBy(*_SLOT).orderBy("hand")
     this_hour = clockwise.rangeBetween(Window.unboundedPreceding, 0)
-    last_hour = _slot_window().orderBy(F.desc("hand")).rangeBetween(Window.unboundedPreceding, 0)
+    last_hour = Window.partitionBy(*_SLOT).orderBy(F.desc("hand")).rangeBetween(Window.unboundedPreceding, 0)
     whole_slot = clockwise.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def total(name: str) -> Column:
@@ -216,7 +251,7 @@ def _trailing_hour(rows: DataFrame) -> DataFrame:
         slotted.withColumns(moves)
         .withColumns(figures)
         .where(own)
-        .join(_last_arrival_before_each_slot(rows, hour), ["account_id", "slot"])
+        .join(_last_arrival_before_each_slot(rows, hour), list(_SLOT))
         .withColumn("previous_micros", F.coalesce("previous_micros", "before_slot"))
         .select(*rows.columns, *figures)
     )
@@ -225,5 +260,5 @@ def _trailing_hour(rows: DataFrame) -> DataFrame:
 def _last_arrival_before_each_slot(rows: DataFrame, slot_micros: int) -> DataFrame:
     micros = F.unix_micros("arrival_ts")
     slots = rows.groupBy("account_id", floor_to(micros, slot_micros).alias("slot")).agg(F.max(micros).alias("last"))
-    before = F.lag("last").over(Window.partitionBy("account_id").orderBy("slot"))
-    return slots.select("account_id", "slot", before.alias("before_slot"))
+    before = F.lag("last").over(Window.partitionBy(F.xxhash64("account_id"), "account_id").orderBy("slot"))
+    return slots.select(F.xxhash64("account_id", "slot").alias("cell"), "account_id", "slot", before.alias("before_slot"))

@@ -62,7 +62,7 @@ def screen_live_broker(
     source = open_topic(spark, transaction_topic or f"{output}/transaction_topic")
     sink = open_topic(spark, alert_topic or f"{output}/alert_topic")
     if database_url:
-        outputs = Outputs.in_database(spark, database_url, f"{output}/rejects", alert_topic=sink)
+        outputs = Outputs.in_database(spark, database_url, rejects_path=f"{output}/rejects", alert_topic=sink)
     else:
         outputs = Outputs.in_folder(spark, output, sink)
     live = arriving_now(source.follow())

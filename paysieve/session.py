@@ -14,6 +14,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Unlike Spark's default encoding, this one has Parquet statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM interprets any longer method, so Spark should split up a stage before it gets there.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression costs more than planning a small micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,17 +33,23 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time, wait for all of them and return their results.
 
-    The actions inherit the caller's job group, so cancelling the caller cancels them too.
+    The actions inherit the caller's session and job group, so cancelling the caller cancels them too.
     """
+
+    def in_session(action: Callable[[], object]) -> object:
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(in_session), action) for action in actions]
     return [action.result() for action in running]
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors while the block runs. Their lineage stays, so lost pieces are computed again."""
+    """Compute `rows` now and keep them on the executors for the block. Lost pieces are computed again."""
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()

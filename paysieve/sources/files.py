@@ -11,6 +11,12 @@ def marked_folders(spark: SparkSession, pattern: str, marker: str) -> list[str]:
     return [status.getPath().getParent().getName() for status in system.globStatus(markers) or []]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _resolve(spark, path)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.operators.upsert import fits_limits
 from paysieve.schemas import TableLayout
 from paysieve.session import cached
+from paysieve.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -30,15 +31,16 @@ class JdbcTable:
         spark: SparkSession,
         url: str,
         layout: TableLayout,
-        rejects_path: str,
         properties: Mapping[str, str] | None = None,
+        rejects_path: str | None = None,
         connections: int = 8,
     ):
         """Describe the table; nothing is connected yet.
 
         Args:
-            rejects_path: A folder that receives, uncut, the rows whose text is too long for the table's columns.
             properties: Connection properties, such as `user` and `password`.
+            rejects_path: Rows whose text is too long for the table's columns go, uncut, to a folder with the table's
+                name under this path. Without it such a row is an error, and none of its batch is written.
             connections: The most connections to open at once.
         """
         self._spark = spark
@@ -53,9 +55,10 @@ class JdbcTable:
         table = _quoted(self._layout.name)
         reader = self._spark.read
         with self._connect() as connection:
-            bounds = connection.createStatement().executeQuery(
-                f'SELECT MIN("created_at"), MAX("created_at") FROM {table}'
-            )
+            if not _has_table(connection, self._layout.name):
+                return no_rows(self._spark, self._layout.schema)
+            statement = connection.createStatement()
+            bounds = statement.executeQuery(f'SELECT MIN("created_at"), MAX("created_at") FROM {table}')
             bounds.next()
             earliest, latest = bounds.getTimestamp(1), bounds.getTimestamp(2)
         if earliest is not None:
@@ -72,7 +75,9 @@ class JdbcTable:
         with cached(rows.select(*self._layout.schema.names)) as batch:
             too_long = batch.where(~fits_limits(self._layout))
             if too_long.count():
-                too_long.write.mode("append").parquet(self._rejects_path)
+                if self._rejects_path is None:
+                    raise ValueError(f"some rows are too long for {self._layout.name}, and there is no rejects folder")
+                too_long.write.mode("append").parquet(f"{self._rejects_path}/{self._layout.name}")
             # A task that is lost right after its commit stages its rows twice, which the MERGE refuses: stage anew.
             for attempt in range(1, _ATTEMPTS + 1):
                 try:
@@ -119,13 +124,15 @@ class JdbcTable:
 
 def merge_statement(layout: TableLayout, staging: str) -> str:
     """The standard SQL that upserts all rows of the table `staging` into the table of `layout`."""
-    same_key = " AND ".join(f"t.{name} = s.{name}" for name in map(_quoted, layout.keys))
-    updates = ", ".join(f"{name} = s.{name}" for name in map(_quoted, layout.updatable))
-    columns = [_quoted(name) for name in layout.schema.names]
+    values = {name: f"s.{_quoted(name)}" for name in layout.schema.names}
+    same_key = " AND ".join(f"t.{_quoted(name)} = {values[name]}" for name in layout.keys)
+    # Spark stages text in the database's unbounded type, which not every database narrows by itself.
+    values |= {name: f"CAST({values[name]} AS VARCHAR({limit}))" for name, limit in layout.text_limits.items()}
+    updates = ", ".join(f"{_quoted(name)} = {values[name]}" for name in layout.updatable)
     return (
         f"MERGE INTO {_quoted(layout.name)} t USING {_quoted(staging)} s ON {same_key} "
         f"WHEN MATCHED THEN UPDATE SET {updates} "
-        f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) VALUES ({', '.join(f's.{name}' for name in columns)})"
+        f"WHEN NOT MATCHED THEN INSERT ({', '.join(map(_quoted, values))}) VALUES ({', '.join(values.values())})"
     )
 
 

@@ -4,10 +4,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paysieve.sources import files
+from paysieve.sources.tables import no_rows
 
 _COMPLETE = "_COMPLETE"
 
@@ -57,9 +57,7 @@ class Versions:
 
 def read_folders(spark: SparkSession, schema: StructType, paths: list[str]) -> DataFrame:
     """The rows of the Parquet folders `paths`, of which there may be none."""
-    if not paths:
-        return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
-    return spark.read.schema(schema).parquet(*paths)
+    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 
 
 def _label(number: int) -> str:

@@ -9,11 +9,12 @@ from pyspark.sql.types import ArrayType
 
 from paysieve import schemas
 from paysieve.functions import rules
-from paysieve.functions.clock import HOUR, MINUTE, bucket_start, parse_stamp
+from paysieve.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, bucket_start, parse_stamp
 from paysieve.operators import reports, screening
 from paysieve.operators.messages import decode_alerts
 from paysieve.operators.tuning import is_anomalous
 from paysieve.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, TableLayout
+from paysieve.session import cached, run_together
 from paysieve.settings import DEFAULTS, Settings
 from paysieve.sources.keyed_table import KeyedTable
 from paysieve.streaming.outputs import AppendedRows, RunningTable
@@ -85,40 +86,54 @@ def track_detection_quality(
 ) -> StreamingQuery:
     """Keep `series` (`DETECTION_QUALITY`) current: the rules' precision and recall per hour, by the senders' labels.
 
+    Nearly all rows meet their partner within one micro-batch, so only the others are kept, in a table beside the
+    checkpoint. A join of the two streams would put every row into the state store, at ten times the cost.
+
     Args:
         max_gap_seconds: A transaction pairs with the label of its `row_id` if their arrival times are this close.
-        max_delay_seconds: How far a row may lag behind the newest on its stream and still be paired.
+        max_delay_seconds: How far a row may lag behind the newest on its stream and still find its partner waiting.
     """
     verdicts = screening.flag(transactions, settings).select("row_id", "arrival_ts", rules.breaks_a_rule().alias("alerted"))
-    truths = labels.select(
-        F.col("row_id").alias("labelled_id"), F.col("arrival_ts").alias("sent_ts"), is_anomalous().alias("anomalous")
-    )
-    delay, gap = f"{max_delay_seconds} seconds", f"INTERVAL {max_gap_seconds} SECONDS"
-    pairs = verdicts.withWatermark("arrival_ts", delay).join(
-        truths.withWatermark("sent_ts", delay),
-        F.expr(f"row_id = labelled_id AND sent_ts >= arrival_ts - {gap} AND sent_ts <= arrival_ts + {gap}"),
-    )
-    alerted, anomalous = F.col("alerted"), F.col("anomalous")
-    outcomes = {
-        "caught": alerted & anomalous,
-        "false_alarms": alerted & ~anomalous,
-        "missed": ~alerted & anomalous,
-        "passed": ~alerted & ~anomalous,
-    }
+    truths = labels.select("row_id", F.col("arrival_ts").alias("sent_ts"), is_anomalous().alias("anomalous"))
+    halves = verdicts.unionByName(truths, allowMissingColumns=True)
+    waiting = RunningTable(halves.sparkSession, f"{run.checkpoint}/waiting", halves.schema)
+    arrived, sent = F.unix_micros("arrival_ts"), F.unix_micros("sent_ts")
+    patience = (max_gap_seconds + max_delay_seconds) * MICROS_PER_SECOND
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        tallies = [outcome.cast("long").alias(name) for name, outcome in outcomes.items()]
-        hours = (
-            batch.select(bucket_start("arrival_ts", HOUR).alias("hour_start"), *tallies)
-            .unionByName(series.before(batch_id).select("hour_start", *outcomes))
-            .groupBy("hour_start")
-            .agg(*[F.sum(name).alias(name) for name in outcomes])
-            .withColumn("alert_precision", F.expr("try_divide(caught, caught + false_alarms)"))
-            .withColumn("alert_recall", F.expr("try_divide(caught, caught + missed)"))
-        )
-        series.update(hours, batch_id)
-
-    return run.for_each_batch(pairs, add_batch)
+        by_id = batch.unionByName(waiting.before(batch_id)).groupBy("row_id")
+        with cached(by_id.agg(*[F.max(name).alias(name) for name in batch.drop("row_id").columns])) as joined:
+            pairs = joined.where(F.abs(arrived - sent) <= max_gap_seconds * MICROS_PER_SECOND)
+            single = joined.where(arrived.isNull() | sent.isNull())
+            newest = joined.agg(F.max(arrived), F.max(sent)).first()
+            # Rows give up waiting by the clock of the stream that is behind.
+            if None not in list(newest):
+                single = single.where(F.coalesce(arrived, sent) >= min(newest) - patience)
+            run_together(
+                batch.sparkSession,
+                lambda: series.update(_add_to_quality(series.before(batch_id), pairs), batch_id),
+                lambda: waiting.update(single, batch_id),
+            )
+
+    return run.for_each_batch(halves, add_batch)
+
+
+def _add_to_quality(hours: DataFrame, pairs: DataFrame) -> DataFrame:
+    outcomes = {
+        "caught": "alerted AND anomalous",
+        "false_alarms": "alerted AND NOT anomalous",
+        "missed": "anomalous AND NOT alerted",
+        "passed": "NOT alerted AND NOT anomalous",
+    }
+    tallies = [F.expr(f"bigint({outcome}) AS {name}") for name, outcome in outcomes.items()]
+    return (
+        pairs.select(bucket_start("arrival_ts", HOUR).alias("hour_start"), *tallies)
+        .unionByName(hours.select("hour_start", *outcomes))
+        .groupBy("hour_start")
+        .agg(*[F.sum(name).alias(name) for name in outcomes])
+        .withColumn("alert_precision", F.expr("try_divide(caught, caught + false_alarms)"))
+        .withColumn("alert_recall", F.expr("try_divide(caught, caught + missed)"))
+    )
 
 
 def _sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
