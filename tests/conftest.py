@@ -1,4 +1,5 @@
 import os
+from uuid import uuid4
 
 import pytest
 
@@ -45,6 +46,13 @@ def as_if_large(monkeypatch, session_settings):
     )
 
 
+@pytest.fixture
+def database_url(spark, tmp_path):
+    """A database that Derby's library keeps in this process's memory; there is no server and no port."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:{uuid4().hex};create=true"
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

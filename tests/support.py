@@ -58,7 +58,9 @@ def add_file(folder, name, rows):
     """Add one more file of `rows` to the table `name` of a data folder."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_arrow(rows, SCHEMAS[name]), table / f"part-{len(list(table.iterdir()))}.parquet")
+    # Spark skips names with a leading underscore, so a running stream never sees half a file.
+    pq.write_table(as_arrow(rows, SCHEMAS[name]), table / "_unfinished")
+    (table / "_unfinished").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def write_tables(folder, **tables):
