@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve import schemas
 from paysieve.functions.registry import register_sql_functions
 from paysieve.jobs.dashboard import Dashboard
-from paysieve.jobs.screening import RESULT_LAYOUTS, Outputs, backfill, summarize_messages
-from paysieve.operators import injection
+from paysieve.jobs.screening import Outputs, backfill, compact_results, summarize_messages
+from paysieve.operators import injection, reports
 from paysieve.operators.messages import encode_transactions
 from paysieve.plans.catalog import QUERIES
 from paysieve.session import build_session
 from paysieve.settings import DEFAULTS, Settings
-from paysieve.sources.keyed_table import ParquetTable
 from paysieve.sources.topics import arriving_now, open_topic
 from paysieve.streaming.runner import Run
 from paysieve.streaming.screening import screen_messages
@@ -63,7 +62,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
     """Screen all messages that a topic holds in one batch, and show the summary by fraud type."""
-    summarize_messages(open_topic(spark, args.source).read(), _outputs(spark, args), _settings(args)).show(truncate=False)
+    messages = open_topic(spark, args.source).read()
+    summarize_messages(messages, _outputs(spark, args), _settings(args)).show(truncate=False)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -81,7 +81,8 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the dashboard's panels, once or repeatedly."""
     tables, dashboard = _outputs(spark, args), Dashboard(spark, args.output)
     while True:
-        dashboard.refresh(tables.fraud_records.read(), tables.valid_transactions.read(), args.as_of, args.start, args.end)
+        alerts, accepted = tables.fraud_records.read(), tables.valid_transactions.read()
+        dashboard.refresh(alerts, accepted, args.as_of, args.start, args.end)
         if not args.every:
             return
         time.sleep(args.every)
@@ -89,15 +90,18 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run SQL over the result tables, with the report views and the fraud functions."""
-    _outputs(spark, args).register_views(args.as_of)
+    tables = _outputs(spark, args)
+    alerts, accepted = tables.fraud_records.read(), tables.valid_transactions.read()
+    alerts.createOrReplaceTempView(schemas.FRAUD_RECORDS.name)
+    accepted.createOrReplaceTempView(schemas.VALID_TRANSACTIONS.name)
+    reports.register_views(alerts, accepted, args.as_of)
     register_sql_functions(spark, _settings(args))
     spark.sql(args.statement).show(args.rows, truncate=False)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold the pending changes of the Parquet result tables into new snapshots."""
-    for layout in RESULT_LAYOUTS:
-        ParquetTable(spark, f"{args.tables}/{layout.name}", layout).compact()
+    compact_results(spark, args.tables)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -145,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
 
     delivery = argparse.ArgumentParser(add_help=False, parents=[tables, limits])
     delivery.add_argument("--alert-topic", help=_TOPIC_HELP)
-    delivery.add_argument("--rejects", help="a folder for rows too long for the database; without one they stop the job")
+    delivery.add_argument("--rejects", help="a folder for rows too long for the database, which else stop the job")
 
     archive = argparse.ArgumentParser(add_help=False)
     archive.add_argument("--input", required=True, help="Parquet transactions with row_id and arrival_ts")

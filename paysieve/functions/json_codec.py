@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from paysieve import schemas
 
@@ -24,23 +24,30 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 
 _DECIMAL_NUMBER = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 _INTEGER = r"\A[+-]?+\d++\z"
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_STRING_MARK = "~"
 _WHITE_SPACE_ONLY = r"\A[ \t\n\r]*+\z"
 
 
-def parse_members(payload: Column, names: Sequence[str], kind: DataType = schemas.TEXT) -> Column:
-    """Parse `payload` as an object, reading its members `names` as `kind`. Unpack the result with `members_of`."""
-    return _parse(payload, schemas.record(**dict.fromkeys(names, kind), **{_END: schemas.BOOLEAN}))
+def parse_members(payload: Column, names: Sequence[str]) -> Column:
+    """Parse `payload` as an object. `members_of` the result is a struct with the text of its members `names`."""
+    return _parse(payload, schemas.record(**dict.fromkeys([*names, _END], schemas.TEXT)))
+
+
+def parse_keeping_types(payload: Column) -> Column:
+    """Parse `payload` as an object. `members_of` the result is a map in which a mark tells "1" from 1."""
+    return _parse(F.regexp_replace(payload, _STRING, f'"{_STRING_MARK}$1'), MapType(schemas.TEXT, schemas.TEXT))
 
 
 def members_of(parsed: Column) -> Column:
-    """The struct of members in the result of `parse_members`."""
+    """The members of a parsed object."""
     return F.get(parsed[_VALUES], 0)
 
 
 def is_object(parsed: Column) -> Column:
-    """Whether `parse_members` found exactly one well-formed JSON object. Never null."""
-    reached_end = F.get(parsed[_VALUES], 1)[_END]
-    return F.coalesce(_holds_one_value(parsed) & members_of(parsed).isNotNull() & reached_end, F.lit(False))
+    """Whether parsing found exactly one well-formed JSON object. Never null."""
+    reached_end = F.get(parsed[_VALUES], 1)[_END].isNotNull()
+    return reached_end & members_of(parsed).isNotNull() & _holds_one_value(parsed)
 
 
 def is_well_formed(payload: Column) -> Column:
@@ -65,6 +72,22 @@ def convert(text: Column, kind: DataType) -> Column:
     return text
 
 
+def last_position(members: Column, name: str) -> Column:
+    """Where the last member called `name` stands among those from `parse_keeping_types`, from -1 down; else null."""
+    return -F.nullifzero(F.array_position(F.reverse(F.map_keys(members)), _STRING_MARK + name).cast("int"))
+
+
+def has_json_type(value: Column, kind: DataType) -> Column:
+    """Whether a value from `parse_keeping_types` was written as the JSON type that matches `kind`."""
+    if kind == schemas.TEXT:
+        return value.startswith(_STRING_MARK)
+    if kind == schemas.BOOLEAN:
+        return value.isin("true", "false")
+    if kind == schemas.DOUBLE:
+        return ~F.left(value, F.lit(1)).isin(_STRING_MARK, "{", "[", "t", "f")
+    return convert(value, kind).isNotNull()
+
+
 def encode(fields: StructType) -> Column:
     """The columns `fields` as one JSON object on one line. JSON has no NaN or infinity, so those become null."""
     values = [

@@ -14,6 +14,9 @@ from paysieve.functions import checks
 from paysieve.functions.literals import literal
 from paysieve.settings import DEFAULTS, Settings
 
+# The transaction fields that the rules look at.
+TESTED_FIELDS = ("transaction_id", "account_id", "amount", "currency", "merchant", "ts", "is_online")
+
 VELOCITY_LABEL = "VELOCITY_FRAUD"
 VELOCITY_SCORE = 85
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -32,7 +31,7 @@ class Outputs:
     @classmethod
     def in_folder(cls, spark: SparkSession, path: str, alert_topic: Topic | None = None) -> "Outputs":
         """Both tables as Parquet under `path`."""
-        return cls(*[ParquetTable(spark, f"{path}/{layout.name}", layout) for layout in RESULT_LAYOUTS], alert_topic)
+        return cls(*_parquet_tables(spark, path), alert_topic)
 
     @classmethod
     def in_database(
@@ -46,12 +45,10 @@ class Outputs:
         """Both tables in the database at the JDBC `url`; see `JdbcTable`."""
         return cls(*[JdbcTable(spark, url, layout, properties, rejects_path) for layout in RESULT_LAYOUTS], alert_topic)
 
-    def register_views(self, as_of: datetime | None = None) -> None:
-        """Offer both tables as they are now, and the four standing reports over them, to SQL by name."""
-        alerts, accepted = self.fraud_records.read(), self.valid_transactions.read()
-        alerts.createOrReplaceTempView(FRAUD_RECORDS.name)
-        accepted.createOrReplaceTempView(VALID_TRANSACTIONS.name)
-        reports.register_views(alerts, accepted, as_of)
+
+def compact_results(spark: SparkSession, path: str) -> None:
+    """Fold the pending changes of both Parquet result tables under `path` into new snapshots."""
+    run_together(spark, *[table.compact for table in _parquet_tables(spark, path)])
 
 
 def backfill(transactions: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> None:
@@ -62,7 +59,7 @@ def backfill(transactions: DataFrame, outputs: Outputs, settings: Settings = DEF
 def summarize_messages(messages: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Screen raw messages into `outputs`, offer the report views over its tables, and return the summary by type."""
     deliver(materialize(decode_for_screening(messages, settings)), outputs, settings)
-    outputs.register_views()
+    reports.register_views(outputs.fraud_records.read(), outputs.valid_transactions.read())
     return messages.sparkSession.table("fraud_summary_by_type")
 
 
@@ -97,3 +94,7 @@ def deliver(
         outputs.valid_transactions.upsert(upsert.as_upserted(screening.clean_rows(flagged), VALID_TRANSACTIONS))
 
     run_together(spark, deliver_alerts, deliver_clean_rows)
+
+
+def _parquet_tables(spark: SparkSession, path: str) -> list[ParquetTable]:
+    return [ParquetTable(spark, f"{path}/{layout.name}", layout) for layout in RESULT_LAYOUTS]

@@ -29,7 +29,7 @@ _MAX_ITERATIONS = 30
 def describe(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """`FEATURES` for each transaction, from its own fields and from transactions that arrived no later."""
     flagged = screening.flag(transactions, settings)
-    repeated_ids = (
+    repeated_ids = materialize(
         flagged.where(F.col("transaction_id") != "")
         .groupBy("transaction_id")
         .agg(F.min("arrival_ts").alias("first_seen"), F.max("arrival_ts").alias("last_seen"))
@@ -38,18 +38,15 @@ def describe(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     # A burst on a quiet account means more than the same pace on one that is always busy.
     windows = {"short": settings.velocity_window_seconds, "long": 10 * settings.velocity_window_seconds}
     counted = velocity.with_counts(flagged, windows)
-    return (
-        HotKeys.find(flagged, ["transaction_id"])
-        .join(counted, repeated_ids, spread_by="row_id", how="left")
-        .select(
-            "row_id",
-            "arrival_ts",
-            *rules.FLAGS,
-            magnitude(F.col("amount")).alias("amount_size"),
-            F.pmod(F.hash("merchant_category"), F.lit(_CATEGORY_BINS)).alias("category"),
-            F.concat_ws("/", doublings(F.col("short")), doublings(F.col("long") / 4)).alias("pace"),
-            F.coalesce(F.col("first_seen") < F.col("arrival_ts"), F.lit(False)).alias("id_seen_before"),
-        )
+    hot_ids = HotKeys.find(flagged, ["transaction_id"])
+    return hot_ids.join(counted, repeated_ids, spread_by="row_id", how="left").select(
+        "row_id",
+        "arrival_ts",
+        *rules.FLAGS,
+        magnitude(F.col("amount")).alias("amount_size"),
+        F.pmod(F.hash("merchant_category"), F.lit(_CATEGORY_BINS)).alias("category"),
+        F.concat_ws("/", doublings(F.col("short")), doublings(F.col("long") / 4)).alias("pace"),
+        F.coalesce(F.col("first_seen") < F.col("arrival_ts"), F.lit(False)).alias("id_seen_before"),
     )
 
 

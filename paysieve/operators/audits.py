@@ -9,6 +9,7 @@ from paysieve.functions.clock import HOUR, bucket_start, parse_stamp
 from paysieve.operators import screening, velocity
 from paysieve.operators.messages import DECODED, decode_alerts, try_decode
 from paysieve.operators.ordering import running_totals_by
+from paysieve.operators.skew import spread_join
 from paysieve.schemas import ARRIVAL_ORDER, FRAUD_RECORDS, VALID_TRANSACTIONS
 from paysieve.settings import DEFAULTS, Settings
 from paysieve.sources.workspace import materialize
@@ -19,6 +20,13 @@ ALERT_IDENTITY = ("transaction_id", "account_id", "amount", "currency", "merchan
 # A transaction that arrives within this time of its own stamp is prompt.
 PROMPT_MS = 60_000
 
+# The database's limits on transaction fields. Those that alerts don't store bind only clean transactions.
+_FIELD_LIMITS = {
+    name: limit for name, limit in VALID_TRANSACTIONS.text_limits.items() if name in schemas.TRANSACTION_FIELDS.names
+}
+_STORED_ALWAYS = [name for name in _FIELD_LIMITS if name in FRAUD_RECORDS.text_limits]
+_STORED_IF_CLEAN = [name for name in _FIELD_LIMITS if name not in FRAUD_RECORDS.text_limits]
+
 
 def reconcile_screening(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Account for every message, per hour of arrival: dropped, alerted, inserted, or overwriting an earlier insert."""
@@ -35,7 +43,8 @@ def reconcile_screening(messages: DataFrame, settings: Settings = DEFAULTS) -> D
         .union(first_clean.select("first", F.lit("inserts")))
     )
     tallied = ("dropped", "rule_alerts", "velocity_alerts", "clean_rows", "inserts")
-    hours = events.groupBy(_hour("arrival_ts")).agg(*[F.count_if(F.col("fate") == name).alias(name) for name in tallied])
+    counts = [F.count_if(F.col("fate") == name).alias(name) for name in tallied]
+    hours = events.groupBy(_hour("arrival_ts")).agg(*counts)
     return hours.selectExpr(
         "hour_start", "dropped + rule_alerts + clean_rows AS messages", *tallied, "clean_rows - inserts AS overwrites"
     )
@@ -78,8 +87,11 @@ def without_replays(alerts: DataFrame) -> DataFrame:
 
 def reused_transaction_ids(transactions: DataFrame) -> DataFrame:
     """The ids that arrive more than once: 'resent' if always with the same fields, otherwise 'reused'."""
+    # Counting hashes first rules out nearly all rows at eight bytes each. A collision only lets one more through.
+    hashed = transactions.where(F.col("transaction_id") != "").withColumn("id_hash", F.xxhash64("transaction_id"))
+    suspects = materialize(hashed.groupBy("id_hash").count().where("count > 1").drop("count"))
     versions = (
-        transactions.where(F.col("transaction_id") != "")
+        spread_join(hashed, suspects, ["id_hash"], spread_by="row_id", how="left_semi")
         .groupBy(*schemas.TRANSACTION_FIELDS.names)
         .agg(F.count("*").alias("copies"), F.min("arrival_ts").alias("first"), F.max("arrival_ts").alias("last"))
     )
@@ -143,27 +155,25 @@ def alert_store_lag(alerts: DataFrame) -> DataFrame:
 
 def is_too_long_to_store() -> Column:
     """Whether a flagged transaction has text that is too long for the database table it is bound for."""
-    return F.expr(checks.any_of(_length_violations().values()))
+    return _exceeds_any(_STORED_ALWAYS) | (_exceeds_any(_STORED_IF_CLEAN) & ~rules.breaks_a_rule())
 
 
 def store_limit_violations(flagged: DataFrame) -> DataFrame:
     """One row per flagged transaction and field that is too long for the database table it is bound for."""
-    findings = [
-        f"IF({too_long}, struct('{name}' AS field, length({name}) AS actual_length, "
-        f"{VALID_TRANSACTIONS.text_limits[name]} AS max_length), NULL)"
-        for name, too_long in _length_violations().items()
+    lengths = [
+        f"struct('{name}' AS field, length({name}) AS actual_length, {limit} AS max_length)"
+        for name, limit in _FIELD_LIMITS.items()
     ]
-    return flagged.selectExpr("row_id", f"inline(array({', '.join(findings)}))").where("field IS NOT NULL")
+    is_stored = F.col("field").isin(*_STORED_ALWAYS) | ~rules.breaks_a_rule()
+    return (
+        flagged.selectExpr("*", f"inline(array({', '.join(lengths)}))")
+        .where((F.col("actual_length") > F.col("max_length")) & is_stored)
+        .select("row_id", "field", "actual_length", "max_length")
+    )
 
 
-def _length_violations() -> dict[str, str]:
-    """A SQL predicate per limited field. Fields that alerts don't store matter only on clean transactions."""
-    only_if_clean = f" AND NOT {checks.any_of(rules.FLAGS)}"
-    return {
-        name: f"length({name}) > {limit}" + ("" if name in FRAUD_RECORDS.text_limits else only_if_clean)
-        for name, limit in VALID_TRANSACTIONS.text_limits.items()
-        if name in schemas.TRANSACTION_FIELDS.names
-    }
+def _exceeds_any(fields: list[str]) -> Column:
+    return F.expr(checks.any_of(f"length({name}) > {_FIELD_LIMITS[name]}" for name in fields))
 
 
 def _hour(instant: str) -> Column:

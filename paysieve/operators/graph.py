@@ -167,7 +167,7 @@ def propagate_risk(flagged: DataFrame, steps: int = 10, own_weight: float = 0.5)
 
 
 def _usage(transactions: DataFrame, *figures: Column) -> _Pairs:
-    """One row per known account and device, with `figures`. A null or empty device stays, so that no account is lost."""
+    """One row per known account and device, with `figures`. A missing device stays, so that no account is lost."""
     known = transactions.where(F.col("account_id") != "")
     pair = ["account_id", "device_id"]
     return _Pairs.store(known.groupBy(*pair).agg(*figures) if figures else known.select(*pair).distinct())

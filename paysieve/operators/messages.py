@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import StructField, StructType
 
 from paysieve import schemas
 from paysieve.functions import json_codec
@@ -13,6 +13,7 @@ from paysieve.operators.planning import once
 DECODED = "decoded"
 
 _PARSED = "_parsed"
+_MEMBERS = "_members"
 _VERDICTS = ("conforming", "absent", "null_value", "wrong_type")
 
 
@@ -71,11 +72,11 @@ def schema_conformance(messages: DataFrame, fields: StructType = schemas.TRANSAC
 
     This is stricter than decoding, which accepts quoted numbers and turns any value into text.
     """
-    # As text, a member loses its JSON type. As a variant it keeps it, but some odd values can't be read at all.
-    typed = json_codec.members_of(json_codec.parse_members(F.col("payload"), fields.names, VariantType()))
-    kept = _with_parsed(messages, fields.names).where(json_codec.is_object(F.col(_PARSED)))
-    members = kept.select(json_codec.members_of(F.col(_PARSED)).alias("text"), once(typed).alias("typed"))
-    patterns = members.groupBy(*[_verdict(field).alias(field.name) for field in fields]).count()
+    parsed = F.col(_PARSED)
+    objects = messages.select(once(json_codec.parse_keeping_types(F.col("payload"))).alias(_PARSED))
+    members = objects.where(json_codec.is_object(parsed)).select(json_codec.members_of(parsed).alias(_MEMBERS))
+    located = members.withColumns({name: json_codec.last_position(F.col(_MEMBERS), name) for name in fields.names})
+    patterns = located.groupBy(*[_verdict(field).alias(field.name) for field in fields]).count()
     no_messages = messages.sparkSession.range(1).select(F.lit(0).alias("count"))
     verdicts = patterns.unionByName(no_messages, allowMissingColumns=True).unpivot("count", None, "field", "verdict")
     counts = [F.sum(F.when(F.col("verdict") == name, F.col("count")).otherwise(0)).alias(name) for name in _VERDICTS]
@@ -83,15 +84,12 @@ def schema_conformance(messages: DataFrame, fields: StructType = schemas.TRANSAC
 
 
 def _verdict(field: StructField) -> Column:
-    text, typed = F.col(f"text.{field.name}"), F.col(f"typed.{field.name}")
-    found = F.schema_of_variant(typed)
-    if field.dataType == schemas.DOUBLE:
-        conforms = F.substring_index(found, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-    else:
-        conforms = found == field.dataType.simpleString().upper()
+    position = F.col(field.name)
+    value = F.element_at(F.map_values(_MEMBERS), position)
     return (
-        F.when(text.isNull(), F.when(typed.isNull(), "absent").otherwise("null_value"))
-        .when(conforms, "conforming")
+        F.when(position.isNull(), "absent")
+        .when(value.isNull(), "null_value")
+        .when(json_codec.has_json_type(value, field.dataType), "conforming")
         .otherwise("wrong_type")
     )
 

@@ -36,7 +36,7 @@ def running_total(rows: DataFrame, order: Sequence[Column | str], column: str) -
 
 
 def running_totals_by(rows: DataFrame, group: str, order: Sequence[Column | str], columns: Sequence[str]) -> DataFrame:
-    """`running_total` of several columns within each non-null `group`, with each one's group sum as `total_<column>`."""
+    """`running_total` of several columns within each non-null `group`, with the group's sums as `total_<column>`."""
     ranges = _stored(rows.repartitionByRange(group, *order))
     whole_group = Window.partitionBy(group)
     earlier = whole_group.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)

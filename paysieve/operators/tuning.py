@@ -56,8 +56,8 @@ def rule_overlap(screened: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     fired[rules.VELOCITY_LABEL] = velocity.exceeds_limit(settings)
     bits = {label: 1 << index for index, label in enumerate(sorted(fired))}
     # The traffic shrinks to one row per combination of rules before the fixed list of rule pairs comes in.
-    patterns = screened.groupBy(sum(fired[label].cast("int") * bit for label, bit in bits.items()).alias("bits")).count()
-    patterns = patterns.union(_placeholders(screened, F.lit(0), F.lit(0)))
+    packed = sum(fired[label].cast("int") * bit for label, bit in bits.items())
+    patterns = screened.groupBy(packed.alias("bits")).count().union(_placeholders(screened, F.lit(0), F.lit(0)))
     pairs = [f"struct('{a}' AS rule_a, '{b}' AS rule_b, {bits[a] | bits[b]} AS pair)" for a, b in combinations(bits, 2)]
     return (
         patterns.selectExpr("*", f"inline(array({', '.join(pairs)}))")

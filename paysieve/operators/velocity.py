@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, bucket_start, floor_to
@@ -180,7 +180,8 @@ class _TrailingWindows:
         )
         lanes = instants.withColumn("lane", own_lane).unionByName(other_lanes)
         results = self.add_windows(lanes.withColumn("account_id", F.struct("account_id", "lane")))
-        return results.where(F.col("lane") == own_lane).withColumn("account_id", F.col("account_id.account_id")).drop("lane")
+        in_own_lane = results.where(F.col("lane") == own_lane).drop("lane")
+        return in_own_lane.withColumn("account_id", F.col("account_id.account_id"))
 
     def _merged(self) -> list[Column]:
         return [aggregate(name).alias(name) for name, aggregate in self.merge.items()]
@@ -261,4 +262,4 @@ def _last_arrival_before_each_slot(rows: DataFrame, slot_micros: int) -> DataFra
     micros = F.unix_micros("arrival_ts")
     slots = rows.groupBy("account_id", floor_to(micros, slot_micros).alias("slot")).agg(F.max(micros).alias("last"))
     before = F.lag("last").over(Window.partitionBy(F.xxhash64("account_id"), "account_id").orderBy("slot"))
-    return slots.select(F.xxhash64("account_id", "slot").alias("cell"), "account_id", "slot", before.alias("before_slot"))
+    return slots.withColumn("cell", F.xxhash64("account_id", "slot")).select(*_SLOT, before.alias("before_slot"))

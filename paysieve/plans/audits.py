@@ -22,7 +22,8 @@ def reconcile_alert_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_replayed_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the alert table without the copies that replays stored under fresh ids, and return it."""
     folder = output_dir or output_folder(spark, "remove_replayed_alerts")
-    return store(audits.without_replays(read_table(spark, data_dir, "fraud_records")), f"{folder}/fraud_records.parquet")
+    cleaned = audits.without_replays(read_table(spark, data_dir, "fraud_records"))
+    return store(cleaned, f"{folder}/fraud_records.parquet")
 
 
 def reused_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ ALERT_STORE_LAG = f"""
 SELECT hour_start, alerts, alerts - len(lags) AS unreadable, lags[(len(lags) + 1) // 2] AS p50_us,
        lags[(99 * len(lags) + 99) // 100] AS p99_us, lags[-1] AS max_us
 FROM (SELECT hour_start, count(*) AS alerts, ifnull(list(lag ORDER BY lag) FILTER (lag IS NOT NULL), []) AS lags
-      FROM (SELECT date_trunc('hour', created_at) AS hour_start, epoch_us(created_at) - epoch_us({DETECTION_TIME}) AS lag
+      FROM (SELECT date_trunc('hour', created_at) AS hour_start,
+                   epoch_us(created_at) - epoch_us({DETECTION_TIME}) AS lag
             FROM {ALERTS})
       GROUP BY hour_start)
 """
@@ -75,7 +76,8 @@ FROM (SELECT hour_start, count(*) AS alerts, ifnull(list(lag ORDER BY lag) FILTE
 VALIDATE_STORE_LIMITS = f"""
 SELECT row_id, field, length(text)::INTEGER AS actual_length, max_length
 FROM {judged()}
-UNPIVOT (text FOR field IN (transaction_id, account_id, currency, merchant, merchant_category, location_country, card_type))
+UNPIVOT (text FOR field IN (transaction_id, account_id, currency, merchant,
+                            merchant_category, location_country, card_type))
 JOIN (VALUES ('transaction_id', 36, true), ('account_id', 100, true), ('currency', 10, true), ('merchant', 255, true),
              ('merchant_category', 100, false), ('location_country', 10, false), ('card_type', 20, false))
      AS limits(field, max_length, in_alerts) USING (field)

@@ -33,7 +33,8 @@ def publish_transactions(spark: SparkSession, data_dir: str, output_dir: str | N
 def publish_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Send the archive's rule and velocity alerts to a folder topic as JSON messages, and return them as written."""
     alerts = screening.all_alerts(screening.screen(read_table(spark, data_dir, "card_transactions")))
-    return _publish(messages.encode_alerts(alerts), output_dir or output_folder(spark, "alert_topic")).drop("arrival_ts")
+    encoded = messages.encode_alerts(alerts)
+    return _publish(encoded, output_dir or output_folder(spark, "alert_topic")).drop("arrival_ts")
 
 
 def _publish(rows: DataFrame, path: str) -> DataFrame:

@@ -16,7 +16,8 @@ def _members(messages: str) -> str:
         SELECT row_id, e.key, arg_max({{'kind': e.type, 'text': e.value ->> '$'}}, e.id) AS member
         FROM objects, json_each(payload) e GROUP BY ALL)
     SELECT row_id, arrival_ts, m FROM objects
-    LEFT JOIN (SELECT row_id, map_from_entries(list((key, member))) AS m FROM last_values GROUP BY ALL) USING (row_id))"""
+    LEFT JOIN (SELECT row_id, map_from_entries(list((key, member))) AS m FROM last_values GROUP BY ALL)
+    USING (row_id))"""
 
 
 def _texts(*names: str) -> str:

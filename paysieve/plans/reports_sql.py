@@ -77,7 +77,8 @@ SELECT time, fraud_type AS metric, n AS value FROM {_figures(f"{_MINUTE}, fraud_
 """
 
 RISK_TIMELINE = f"""
-SELECT time, risk AS avg_risk, highest AS max_risk, lowest AS min_risk FROM {_figures(_MINUTE, _CHART_RANGE)} ORDER BY time
+SELECT time, risk AS avg_risk, highest AS max_risk, lowest AS min_risk
+FROM {_figures(_MINUTE, _CHART_RANGE)} ORDER BY time
 """
 
 FRAUD_TYPE_DISTRIBUTION = f"""

@@ -79,7 +79,8 @@ def alerts(source: str = TRANSACTIONS) -> str:
     FROM (SELECT 'rule' AS kind, * FROM verdicts WHERE alerted
           UNION ALL
           SELECT 'velocity', * REPLACE ('VELOCITY_FRAUD' AS fraud_type, 85 AS risk_score,
-              printf('Account %s made %d transactions within 60s (limit=5)', account_id, tx_count_window) AS fraud_reason)
+              printf('Account %s made %d transactions within 60s (limit=5)', account_id, tx_count_window)
+              AS fraud_reason)
           FROM verdicts WHERE tx_count_window > 5))"""
 
 
@@ -97,7 +98,8 @@ def upserted(stored: str, deliveries: str, key: str) -> str:
     WITH written AS (
         SELECT * EXCLUDE (row_id, arrival_ts), min(arrival_ts) OVER (PARTITION BY {key}) AS created_at FROM {deliveries}
         QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY arrival_ts DESC, row_id DESC) = 1)
-    SELECT w.* REPLACE (ifnull(s.created_at, w.created_at) AS created_at) FROM written w LEFT JOIN {stored} s USING ({key})
+    SELECT w.* REPLACE (ifnull(s.created_at, w.created_at) AS created_at)
+    FROM written w LEFT JOIN {stored} s USING ({key})
     UNION ALL BY NAME
     SELECT * FROM {stored} ANTI JOIN written USING ({key}))"""
 
@@ -148,12 +150,14 @@ FROM {judged()}
 """
 
 VELOCITY_COUNTS = f"""
-SELECT row_id, transaction_id, account_id, amount, currency, merchant, ts, tx_count_window FROM {judged()} WHERE eligible
+SELECT row_id, transaction_id, account_id, amount, currency, merchant, ts, tx_count_window
+FROM {judged()} WHERE eligible
 """
 
 VELOCITY_EPISODES = f"""
 WITH marked AS (
-    SELECT *, arrival_ts > lag(arrival_ts) OVER (PARTITION BY account_id ORDER BY arrival_ts) + INTERVAL 60 SECONDS AS opens
+    SELECT *, arrival_ts > lag(arrival_ts) OVER (PARTITION BY account_id ORDER BY arrival_ts)
+                           + INTERVAL 60 SECONDS AS opens
     FROM {judged()} WHERE tx_count_window > 5)
 SELECT account_id, min(arrival_ts) AS started_at, max(arrival_ts) AS ended_at, count(*) AS alerts,
        max(tx_count_window) AS peak_count, sum(amount) AS total_amount

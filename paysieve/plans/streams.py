@@ -1,19 +1,22 @@
 """The streaming jobs, run over a data folder until they have caught up. Each returns its output as finally stored.
 
-Jobs for which order plays no part follow the table's own files; called again with the same `output_dir`, they carry on
-with the files added since. The others are fed a replay in order of arrival, and restart from their checkpoint for
-each of its slices.
+Jobs for which order plays no part follow the table's own files. The others are fed a replay in order of arrival: they
+stop after each of its slices, with the rest unread, and restart from their checkpoint. Called again with the same
+`output_dir`, a job of either kind carries on where it was.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve import schemas
-from paysieve.jobs.screening import Outputs
+from paysieve.functions.rules import TESTED_FIELDS
+from paysieve.jobs.screening import Outputs, compact_results
 from paysieve.plans.screening import delivered_rows
 from paysieve.session import run_together
 from paysieve.sources.keyed_table import ParquetTable
-from paysieve.sources.replay import Replay
+from paysieve.sources.replay import replay
 from paysieve.sources.tables import read_table, stream_table
 from paysieve.sources.topics import FolderTopic, arriving_now, open_topic
 from paysieve.sources.workspace import output_folder
@@ -28,22 +31,21 @@ _SUMMARY_CHANGE_SETS = 32
 def screen_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole detection job over the message stream: alerts to a topic and a table, clean rows to another."""
     output, run = _places(spark, output_dir, "screen_stream")
-    outputs = Outputs.in_folder(spark, output, FolderTopic(spark, f"{output}/alert_topic"))
-    _screen_replay(read_table(spark, data_dir, "tx_messages"), outputs, run)
-    return delivered_rows(outputs)
+    return delivered_rows(_screen_replay(read_table(spark, data_dir, "tx_messages"), output, run))
 
 
 def screen_stream_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The detection job on copies of the stored tables, stopped with messages unread and then restarted."""
     output, run = _places(spark, output_dir, "screen_stream_resume")
-    outputs = Outputs.in_folder(spark, output, FolderTopic(spark, f"{output}/alert_topic"))
-    run_together(
-        spark,
-        lambda: outputs.fraud_records.upsert(read_table(spark, data_dir, "fraud_records")),
-        lambda: outputs.valid_transactions.upsert(read_table(spark, data_dir, "valid_transactions")),
-    )
-    _screen_replay(read_table(spark, data_dir, "tx_messages"), outputs, run)
-    return delivered_rows(Outputs.in_folder(spark, output))
+    tables = Outputs.in_folder(spark, output)
+    if not run.has_started(spark):
+        run_together(
+            spark,
+            lambda: tables.fraud_records.upsert(read_table(spark, data_dir, "fraud_records")),
+            lambda: tables.valid_transactions.upsert(read_table(spark, data_dir, "valid_transactions")),
+        )
+    _screen_replay(read_table(spark, data_dir, "tx_messages"), output, run)
+    return delivered_rows(tables)
 
 
 def screen_live_broker(
@@ -84,9 +86,9 @@ def stream_velocity_alerts(spark: SparkSession, data_dir: str, output_dir: str |
     """The velocity alerts of the transaction stream, with bursts counted across batches and restarts."""
     output, run = _places(spark, output_dir, "stream_velocity_alerts")
     raised = AppendedRows(spark, output, screening.ALERT)
-    replay = Replay(read_table(spark, data_dir, "card_transactions").select(*screening.VELOCITY_FIELDS))
-    for _ in replay.release():
-        screening.emit_velocity_alerts(*replay.streams, raised, run).awaitTermination()
+    archive = read_table(spark, data_dir, "card_transactions").select(*screening.VELOCITY_FIELDS)
+    for (transactions,) in _replay(run, archive):
+        screening.emit_velocity_alerts(transactions, raised, run).awaitTermination()
     return raised.read().drop("arrival_ts")
 
 
@@ -149,17 +151,24 @@ def stream_detection_quality(spark: SparkSession, data_dir: str, output_dir: str
     """The rules' precision and recall per hour, from the transaction stream matched with the label stream."""
     output, run = _places(spark, output_dir, "stream_detection_quality")
     series = RunningTable(spark, output, alerts.DETECTION_QUALITY)
-    transactions = read_table(spark, data_dir, "card_transactions").select(*screening.VELOCITY_FIELDS, "is_online")
-    replay = Replay(transactions, read_table(spark, data_dir, "produce_log").select("row_id", "arrival_ts", "tx_type"))
-    for _ in replay.release():
-        alerts.track_detection_quality(*replay.streams, series, run).awaitTermination()
+    archive = read_table(spark, data_dir, "card_transactions").select(*schemas.ENVELOPE.names, *TESTED_FIELDS)
+    log = read_table(spark, data_dir, "produce_log").select(*schemas.ENVELOPE.names, "tx_type")
+    for transactions, labels in _replay(run, archive, log):
+        alerts.track_detection_quality(transactions, labels, series, run).awaitTermination()
     return series.read()
 
 
-def _screen_replay(messages: DataFrame, outputs: Outputs, run: Run) -> None:
-    replay = Replay(messages)
-    for _ in replay.release():
-        screening.screen_messages(*replay.streams, outputs, run).awaitTermination()
+def _screen_replay(archive: DataFrame, output: str, run: Run) -> Outputs:
+    spark = archive.sparkSession
+    outputs = Outputs.in_folder(spark, output, FolderTopic(spark, f"{output}/alert_topic"))
+    for (messages,) in _replay(run, archive):
+        screening.screen_messages(messages, outputs, run).awaitTermination()
+    compact_results(spark, output)
+    return outputs
+
+
+def _replay(run: Run, *tables: DataFrame) -> Iterator[list[DataFrame]]:
+    return replay(tables, f"{run.checkpoint}/replay")
 
 
 def _places(spark: SparkSession, output_dir: str | None, label: str) -> tuple[str, Run]:

@@ -25,7 +25,8 @@ USING (rule) GROUP BY rule
 RULE_OVERLAP = f"""
 WITH rules AS (SELECT unnest({_RULE_NAMES} || ['VELOCITY_FRAUD']) AS rule),
 pairs AS (SELECT a.rule AS rule_a, b.rule AS rule_b FROM rules a JOIN rules b ON a.rule < b.rule),
-hits AS (SELECT [hit.label FOR hit IN fired] || [if(tx_count_window > 5, 'VELOCITY_FRAUD', '')] AS labels FROM {judged()})
+hits AS (SELECT [hit.label FOR hit IN fired] || [if(tx_count_window > 5, 'VELOCITY_FRAUD', '')] AS labels
+         FROM {judged()})
 SELECT rule_a, rule_b, count(*) FILTER (list_has_all(labels, [rule_a, rule_b])) AS both_fired,
        count(*) FILTER (list_has_any(labels, [rule_a, rule_b])) AS either_fired,
        both_fired / nullif(either_fired, 0) AS overlap
@@ -45,7 +46,8 @@ _COUNTS_BY_WINDOW = " UNION ALL ".join(
 
 VELOCITY_LIMIT_SWEEP = f"""
 SELECT window_seconds, max_transactions, count(row_id) AS alerts, count(DISTINCT account_id) AS accounts,
-       count(*) FILTER (tx_type = 'velocity_burst') AS burst_alerts, count(*) FILTER (tx_type = 'normal') AS normal_alerts
+       count(*) FILTER (tx_type = 'velocity_burst') AS burst_alerts,
+       count(*) FILTER (tx_type = 'normal') AS normal_alerts
 FROM (SELECT window_seconds, unnest([3, 5, 10, 20]) AS max_transactions FROM unnest([30, 60, 300]) AS w(window_seconds))
 LEFT JOIN (FROM ({_COUNTS_BY_WINDOW}) LEFT JOIN {LABELS} USING (row_id))
        ON seconds = window_seconds AND tx_count_window > max_transactions
@@ -68,5 +70,6 @@ SELECT currency, merchant_category, location_country, card_type, is_online, coun
        count(*) FILTER (tx_type <> 'normal') AS missed, missed / tx_count AS missed_share
 FROM passed GROUP BY CUBE (currency, merchant_category, location_country, card_type, is_online)
 HAVING grouping(currency, merchant_category, location_country, card_type, is_online) < 31
-   AND missed >= 3 AND 2 * missed >= tx_count AND 100 * missed >= (SELECT count(*) FROM passed WHERE tx_type <> 'normal')
+   AND missed >= 3 AND 2 * missed >= tx_count
+   AND 100 * missed >= (SELECT count(*) FROM passed WHERE tx_type <> 'normal')
 """

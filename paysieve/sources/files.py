@@ -5,10 +5,10 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-def marked_folders(spark: SparkSession, pattern: str, marker: str) -> list[str]:
-    """The names of the folders that match the glob `pattern` and hold a file called `marker`."""
-    system, markers = _resolve(spark, f"{pattern}/{marker}")
-    return [status.getPath().getParent().getName() for status in system.globStatus(markers) or []]
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the files and folders that match the glob `pattern`."""
+    system, location = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -30,20 +30,13 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 class OwnFolder:
-    """A folder with a fresh random name, made by this object. Only such folders are ever moved or removed."""
+    """A folder with a fresh random name, made by this object. Only such folders are ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self.path = f"{parent}/{label}-{uuid4().hex}"
-        self._spark = spark
         self._system, self._location = _resolve(spark, self.path)
         self._system.mkdirs(self._location)
 
-    def move_within(self, source: str, target: str) -> None:
-        """Rename something inside the folder; both paths are relative to it."""
-        old, new = (_resolve(self._spark, f"{self.path}/{name}")[1] for name in (source, target))
-        if not self._system.rename(old, new):
-            raise OSError(f"could not move {source} to {target} in {self.path}")
-
     def remove(self) -> None:
         """Delete the folder with all that was written into it."""
         self._system.delete(self._location, True)

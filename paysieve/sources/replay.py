@@ -1,55 +1,58 @@
 """Playing archived tables back as streams in order of arrival, for jobs that remember what came before."""
 
 import math
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.session import run_together
 from paysieve.sources import files
-from paysieve.sources.workspace import scratch_folder
+from paysieve.sources.versions import Versions
 
 _ROWS_PER_SLICE_AND_CORE = 2_000_000
-_SLICE = "slice"
 
+# A table in time order leaves each slice in few files. Small row groups let many tasks share them.
+_ROW_GROUP_BYTES = 8 * 2**20
 
-class Replay:
-    """Tables cut at the same instants of `arrival_ts` into slices, which are released to their streams one by one.
 
-    Rows are unchanged, and equal times stay together. A slice is spread over many files, and appears all at once.
+def replay(tables: Sequence[DataFrame], path: str, slices: int | None = None) -> Iterator[list[DataFrame]]:
+    """Cut `tables` at the same instants of `arrival_ts` into slices, and yield each slice as one stream per table.
 
-    Attributes:
-        streams: One stream per table, empty until the first slice is released.
-    """
+    Run the job over each slice until it has caught up, always with the same checkpoint. Rows are unchanged and equal
+    times stay together, which a limit on files per micro-batch could not ensure.
 
-    def __init__(self, *tables: DataFrame, slices: int | None = None):
-        """By default there are two slices, and more when that is needed to keep micro-batches of a bounded size."""
-        spark = tables[0].sparkSession
-        self._folder = scratch_folder(spark, "replay")
-        self._slices, slice_of_row = _cut(tables, slices)
-        self.streams = []
-        for index, table in enumerate(tables):
-            waiting, released = (f"{self._folder.path}/{state}/{index}" for state in ("waiting", "released"))
-            table.withColumn(_SLICE, slice_of_row).write.partitionBy(_SLICE).parquet(waiting)
-            for folder in [released] + [f"{waiting}/{_SLICE}={number}" for number in range(self._slices)]:
-                files.make_folder(spark, folder)
-            self.streams.append(spark.readStream.schema(table.schema).parquet(released, recursiveFileLookup=True))
-
-    def release(self) -> Iterator[int]:
-        """Release one slice per step and yield its number. Let the job catch up before taking the next step."""
-        for number in range(self._slices):
-            for index in range(len(self.streams)):
-                self._folder.move_within(f"waiting/{index}/{_SLICE}={number}", f"released/{index}/{number}")
-            yield number
-
-
-def _cut(tables: tuple[DataFrame, ...], slices: int | None) -> tuple[int, Column]:
-    """The number of slices, of equal duration, and the slice of each row."""
+    Args:
+        path: Where the slices are kept. If they are there already they are used again, and the job's checkpoint then
+            skips those that it has seen; an interrupted replay thus carries on.
+        slices: By default two, or more if that is needed to keep micro-batches of a bounded size.
+    """
+    spark = tables[0].sparkSession
+    cuts = Versions(spark, path)
+    if not cuts.path(0):
+        slice_of_row = _slice_of_row(tables, slices)
+        with cuts.writing(0) as folder:
+            writes = [partial(_write, table, slice_of_row, f"{folder}/{index}") for index, table in enumerate(tables)]
+            run_together(spark, *writes)
+    folder = cuts.path(0)
+    for name in sorted({found.rpartition("/")[2] for found in files.matching(spark, f"{folder}/*/slice=*")}):
+        # Named by a pattern, a slice may be missing from a table, and the checkpoint accepts a new one each time.
+        patterns = [f"{folder}/{index}/{name}*" for index in range(len(tables))]
+        yield [spark.readStream.schema(table.schema).parquet(pattern) for table, pattern in zip(tables, patterns)]
+
+
+def _slice_of_row(tables: Sequence[DataFrame], slices: int | None) -> Column:
+    """Each row's slice, as text that sorts in order of time. All slices last equally long."""
     micros = F.unix_micros("arrival_ts")
     arrivals = reduce(DataFrame.union, [table.select("arrival_ts") for table in tables])
     rows, first, last = arrivals.agg(F.count("*"), F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).first()
     cores = arrivals.sparkSession.sparkContext.defaultParallelism
     slices = slices or max(2, math.ceil(rows / (_ROWS_PER_SLICE_AND_CORE * cores)))
     duration = (last - first) // slices + 1
-    return slices, F.expr(f"(unix_micros(arrival_ts) - {first}L) DIV {duration}L")
+    return F.expr(f"lpad(string((unix_micros(arrival_ts) - {first}L) DIV {duration}L), {len(str(slices))}, '0')")
+
+
+def _write(table: DataFrame, slice_of_row: Column, path: str) -> None:
+    writer = table.withColumn("slice", slice_of_row).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy("slice").parquet(path)

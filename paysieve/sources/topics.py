@@ -85,8 +85,8 @@ class KafkaTopic:
         """Send the keys and payloads of `messages`."""
         key = F.col("msg_key") if "msg_key" in messages.columns else F.lit(None)
         records = messages.select(key.cast("binary").alias("key"), F.col("payload").cast("binary").alias("value"))
-        writer = records.write.format(self.connector).option("topic", self._name).option("kafka.compression.type", "lz4")
-        writer.options(**self._options).mode("append").save()
+        options = {"topic": self._name, "kafka.compression.type": "lz4", **self._options}
+        records.write.format(self.connector).options(**options).mode("append").save()
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:

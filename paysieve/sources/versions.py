@@ -51,7 +51,8 @@ class Versions:
             self._written.pop(old).remove()
 
     def _find(self, label: str) -> dict[int, str]:
-        names = sorted(files.marked_folders(self._spark, f"{self._root}/{label}-*", _COMPLETE))
+        markers = files.matching(self._spark, f"{self._root}/{label}-*/{_COMPLETE}")
+        names = sorted(marker.split("/")[-2] for marker in markers)
         return {int(name.partition("-")[0]): f"{self._root}/{name}" for name in names}
 
 

@@ -71,7 +71,7 @@ def count_alerts_per_minute(messages: DataFrame, series: RunningTable, run: Run)
 
 
 def summarize_accounts(alerts: DataFrame, summary: KeyedTable, run: Run) -> StreamingQuery:
-    """Keep `summary` (`ACCOUNT_SUMMARIES`) current from a stream of stored alerts, writing only accounts that change."""
+    """Keep `summary` (`ACCOUNT_SUMMARIES`) current from a stream of stored alerts, writing only what changes."""
     return run.for_each_batch(reports.account_summaries(alerts), lambda changed, _: summary.upsert(changed), "update")
 
 
@@ -93,7 +93,8 @@ def track_detection_quality(
         max_gap_seconds: A transaction pairs with the label of its `row_id` if their arrival times are this close.
         max_delay_seconds: How far a row may lag behind the newest on its stream and still find its partner waiting.
     """
-    verdicts = screening.flag(transactions, settings).select("row_id", "arrival_ts", rules.breaks_a_rule().alias("alerted"))
+    flagged = screening.flag(transactions, settings)
+    verdicts = flagged.select("row_id", "arrival_ts", rules.breaks_a_rule().alias("alerted"))
     truths = labels.select("row_id", F.col("arrival_ts").alias("sent_ts"), is_anomalous().alias("anomalous"))
     halves = verdicts.unionByName(truths, allowMissingColumns=True)
     waiting = RunningTable(halves.sparkSession, f"{run.checkpoint}/waiting", halves.schema)

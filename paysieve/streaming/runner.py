@@ -6,14 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from paysieve.sources import files
+
 # State goes to RocksDB unless the session chooses otherwise, so that it is bounded by disk and not by the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No job here waits for a watermark to emit rows, so a batch without data would have nothing to write.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -29,6 +29,10 @@ class Run:
     checkpoint: str
     every_seconds: int | None = None
 
+    def has_started(self, spark: SparkSession) -> bool:
+        """Whether anything was saved under the checkpoint yet."""
+        return files.exists(spark, self.checkpoint)
+
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
     ) -> StreamingQuery:

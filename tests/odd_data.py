@@ -16,7 +16,7 @@ ODD_VALUES = {
     "account_id": ["", "AB", "é\U0001f600", "A B", "A'B\\", "a-b.c_é", "ACC_BLACKLIST_9", "acc_blacklist_9", "A" * 101],
     "amount": [0.0, -12.5, 0.0001, 0.005, 500.0, 5000.01, 9000.0, 9999.99, 9999.995, 1e4, 10000.01, 1.25e7, NAN],
     "currency": ["", "usd", "Eur", " USD", "XYZ", "UNKNOWN", "LOCAL_CURRENCY"],
-    "merchant": ["", " \t\n", "  \x1c\x85", "​", "Spawn Games", "LOAN SHARK", 'Café "Q"\\\n', "m" * 256],
+    "merchant": ["", " \t\n", "\u00a0\u2003\x1c\x85", "\u200b", "Spawn Games", "LOAN SHARK", 'Café "Q"\\\n', "m" * 256],
     "merchant_category": ["", "Grocery", "gambling", "c" * 101],
     "location_country": ["", "us", "United States"],
     "location_city": [""],

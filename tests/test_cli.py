@@ -23,18 +23,22 @@ def archive(tmp_path):
 
 
 def test_stream_and_batch_commands_agree_under_given_limits(spark, run, archive, tmp_path, monkeypatch, capsys):
+    def stored(name):
+        return rows_of(delivered_rows(Outputs.in_folder(spark, f"{tmp_path}/{name}")))
+
     monkeypatch.setenv("HIGH_AMOUNT_THRESHOLD", "350")
     limits = "--velocity-limit 2 --velocity-window-seconds 40 --late-hours 2"
     run(f"backfill --input {archive} --tables {tmp_path}/batch {limits}")
     run(f"publish --input {archive} --topic {tmp_path}/topic")
-    run(f"stream --source {tmp_path}/topic --tables {tmp_path}/live --checkpoint {tmp_path}/progress --catch-up {limits}")
-    run(f"summarize --source {tmp_path}/topic --tables {tmp_path}/live --alert-topic {tmp_path}/alerts {limits}")
+    from_topic = f"--source {tmp_path}/topic --tables {tmp_path}/live {limits}"
+    run(f"stream {from_topic} --checkpoint {tmp_path}/progress --catch-up")
+    assert_same(stored("live"), stored("batch"))
+    run(f"summarize {from_topic} --alert-topic {tmp_path}/alerts")
     run(f"compact --tables {tmp_path}/live")
     assert "VELOCITY_FRAUD|2" in capsys.readouterr().out
 
-    batch, live = (rows_of(delivered_rows(Outputs.in_folder(spark, f"{tmp_path}/{name}"))) for name in ("batch", "live"))
-    assert_same(live, batch)
-    assert {row["fraud_reason"] for row in batch} == {
+    assert_same(stored("live"), stored("batch"))
+    assert {row["fraud_reason"] for row in stored("batch")} == {
         None,
         "Amount 400.0 exceeds high-value threshold of 350",
         "Account ACC_000001 made 3 transactions within 40s (limit=2)",
@@ -42,7 +46,7 @@ def test_stream_and_batch_commands_agree_under_given_limits(spark, run, archive,
 
     run(f"dashboard --tables {tmp_path}/live --output {tmp_path}/panels --as-of 2024-01-03T00:06:00")
     assert Dashboard(spark, f"{tmp_path}/panels").panel(HEADLINE).first() == (3, 3, 80.0)
-    run(f"sql --tables {tmp_path}/live", "SELECT fraud_count, is_blacklisted(account_id) AS listed FROM fraud_by_account")
+    run(f"sql --tables {tmp_path}/live", "SELECT fraud_count, is_blacklisted(account_id) FROM fraud_by_account")
     assert "|3|false|" in capsys.readouterr().out.replace(" ", "")
 
 

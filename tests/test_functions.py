@@ -22,7 +22,11 @@ INSTANTS = [
 def test_time_helpers_ignore_the_session_zone(spark, session_settings, zone):
     session_settings({"spark.sql.session.timeZone": zone})
     rows = frame(spark, [{"at": instant} for instant in INSTANTS], schemas.record(at=schemas.INSTANT))
-    derived = {"text": clock.format_stamp("at"), "hour": clock.bucket_start("at", clock.HOUR), "day": clock.utc_date("at")}
+    derived = {
+        "text": clock.format_stamp("at"),
+        "hour": clock.bucket_start("at", clock.HOUR),
+        "day": clock.utc_date("at"),
+    }
     expected = [
         {
             "at": instant,
@@ -60,5 +64,5 @@ def test_moments_default_to_now_and_to_utc(spark):
 )
 def test_half_cents_go_away_from_zero(spark, amounts, total, mean):
     rows = frame(spark, [{"amount": amount} for amount in amounts], schemas.record(amount=schemas.DOUBLE))
-    found = rows.agg(money.total_to_the_cent(rows.amount).alias("total"), money.mean_to_the_cent(rows.amount).alias("mean"))
+    found = rows.agg(money.total_to_the_cent(rows.amount), money.mean_to_the_cent(rows.amount)).toDF("total", "mean")
     assert_same(found, [{"total": total, "mean": mean}])

@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from datetime import timedelta
+from operator import itemgetter
 
 import pytest
 
@@ -21,6 +22,10 @@ def cents_within(low, high):
     return lambda row: low <= row["amount"] <= high and row["amount"] == round(row["amount"], 2)
 
 
+def account_like(pattern):
+    return lambda row: re.fullmatch(pattern, row["account_id"])
+
+
 def shifted_by(unit_ms, low, high):
     return lambda row: (row["ts"] - millis(row["arrival_ts"])) / unit_ms in range(low, high + 1)
 
@@ -44,13 +49,14 @@ SCENARIOS = {
         {"transaction_id", "account_id", "merchant"},
         lambda row: "" in (row["transaction_id"], row["account_id"], row["merchant"]),
     ),
-    "blacklisted_account": (3, {"account_id"}, lambda row: re.fullmatch(r"ACC_BLACKLIST_0(0[1-9]|1\d|20)", row["account_id"])),
-    "invalid_account_fmt": (2, {"account_id"}, lambda row: re.fullmatch(r"INVALID_ACCT_[!@#$%^&*()]{8}", row["account_id"])),
+    "blacklisted_account": (3, {"account_id"}, account_like(r"ACC_BLACKLIST_0(0[1-9]|1\d|20)")),
+    "invalid_account_fmt": (2, {"account_id"}, account_like(r"INVALID_ACCT_[!@#$%^&*()]{8}")),
     "duplicate": (2, {"transaction_id"}, lambda row: True),
     "suspicious_merchant": (
         3,
         {"merchant", "merchant_category"},
-        lambda row: any(word in row["merchant"].lower() for word in MERCHANT_KEYWORDS) and row["merchant_category"] in RISKY,
+        lambda row: any(word in row["merchant"].lower() for word in MERCHANT_KEYWORDS)
+        and row["merchant_category"] in RISKY,
     ),
     "schema_data_mismatch": (
         3,
@@ -70,7 +76,7 @@ def assert_plausible(count, trials, chance):
 
 
 def test_anomalies(spark, data_dir):
-    source = sorted(rows_of(table_rows(data_dir, "card_transactions")), key=lambda row: (row["arrival_ts"], row["row_id"]))
+    source = sorted(rows_of(table_rows(data_dir, "card_transactions")), key=itemgetter("arrival_ts", "row_id"))
     planted = by_key(tuning.inject_anomalies(spark, data_dir))
     assert len(planted) == len(source)
     for position, before in enumerate(source):

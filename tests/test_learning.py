@@ -31,7 +31,8 @@ def area_under_curve(scores, truth):
 def test_rule_weights_leave_no_gradient(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     inputs = "COLUMNS('^flag_'), tx_count_window > 5 AS velocity, true AS intercept, tx_type <> 'normal' AS target"
-    examples = run_sql(data_dir, f"SELECT {inputs} FROM {judged()} JOIN {LABELS} USING (row_id)").to_pandas().astype(float)
+    labelled = run_sql(data_dir, f"SELECT {inputs} FROM {judged()} JOIN {LABELS} USING (row_id)")
+    examples = labelled.to_pandas().astype(float)
     target = examples.pop("target")
     weights = pd.Series({row["term"]: row["weight"] for row in rows_of(estimates.learn_rule_weights(spark, data_dir))})
     errors = 1 / (1 + np.exp(-(examples @ weights))) - target
@@ -55,7 +56,8 @@ def test_every_later_transaction_gets_a_chance(spark, data_dir):
 
 
 def test_the_stored_model_is_accurate_on_the_next_day_without_its_labels(spark, sample_dir, tmp_path):
-    transactions, labels = read_table(spark, sample_dir, "card_transactions"), read_table(spark, sample_dir, "produce_log")
+    transactions = read_table(spark, sample_dir, "card_transactions")
+    labels = read_table(spark, sample_dir, "produce_log")
     scores = by_key(estimates.learn_anomaly_score(spark, sample_dir))
     chances, truth = scores_and_truth(scores, sample_dir)
     assert area_under_curve(chances, truth) >= 0.95

@@ -3,6 +3,7 @@
 import json
 import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -37,6 +38,19 @@ def fate(payload):
         return "malformed"
 
 
+def conformance(payloads):
+    def verdict(members, name):
+        if members.get(name) is None:
+            return "null_value" if name in members else "absent"
+        declared = {"amount": (int, float), "ts": (int,), "is_online": (bool,)}.get(name, (str,))
+        conforms = type(members[name]) in declared and (name != "ts" or -(2**63) <= members[name] < 2**63)
+        return "conforming" if conforms else "wrong_type"
+
+    objects = [strict_loads(payload) for payload in payloads if fate(payload) == "kept"]
+    nothing = dict.fromkeys(("conforming", "absent", "null_value", "wrong_type"), 0)
+    return [{"field": name} | nothing | Counter(verdict(members, name) for members in objects) for name in FIELDS]
+
+
 def as_published(row, names):
     return {name: None if name == "amount" and not math.isfinite(row[name] or 0) else row[name] for name in names}
 
@@ -44,7 +58,7 @@ def as_published(row, names):
 def test_randomly_damaged_messages_meet_the_same_fate_as_in_python(spark):
     # A made-up message, corrupted on purpose by inserting, replacing and removing pieces.
     original = '{"account_id": "A\\u00e9\\n", "amount": -1.5e2, "x": [{"y": "z"}, null, 10], "is_online": true}'
-    pieces = [*'{}[]",:\\ \t\n\f\'/0.e-+\x00﻿', "", "", "NaN", "null", "},{", "]}", "/**/", '"":0,']
+    pieces = [*'{}[]",:\\ \t\n\f\'/0.e-+\x00\ufeff', "", "", "NaN", "null", "},{", "]}", "/**/", '"":0,']
     dice = random.Random(1)
     payloads = list(ODD_PAYLOADS)
     for _ in range(20_000):
@@ -60,8 +74,18 @@ def test_randomly_damaged_messages_meet_the_same_fate_as_in_python(spark):
     assert not kept.keys() & found.keys()
     found |= dict.fromkeys(kept, "kept")
     assert [(text, found[index]) for index, text in enumerate(payloads) if found[index] != fate(text)] == []
-    for row in rows_of(messages.schema_conformance(sent)):
-        assert row["conforming"] + row["absent"] + row["null_value"] + row["wrong_type"] == len(kept)
+    assert_same(messages.schema_conformance(sent), conformance(payloads))
+
+
+def test_one_odd_member_does_not_change_the_verdict_on_the_others(spark):
+    values = ['{"x": 1, "x": 2}', '[{"y": {"x": 1, "x": 2}, "amount": "1"}]', "1e999", 10**60, 2**63, "-0", 1.0]
+    values.append(json.dumps('a long "quoted" text \\' * 20_000))
+    payloads = [
+        f'{{"currency": "USD", "{name}": "first", "{name}": {value}, "card_type": null, "is_online": true}}'
+        for name in ("amount", "ts", "merchant", "unknown")
+        for value in values
+    ]
+    assert_same(messages.schema_conformance(topic(spark, payloads)), conformance(payloads))
 
 
 @pytest.mark.parametrize(

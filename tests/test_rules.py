@@ -128,7 +128,12 @@ def test_settings_change_tests_reasons_and_scores(spark):
 
 @pytest.mark.parametrize(
     "wrong",
-    [{"score_mode": "mean"}, {"velocity_window_seconds": 0}, {"high_amount": float("nan")}, {"merchant_keywords": ("",)}],
+    [
+        {"score_mode": "mean"},
+        {"velocity_window_seconds": 0},
+        {"high_amount": float("nan")},
+        {"merchant_keywords": ("",)},
+    ],
 )
 def test_senseless_settings_are_refused(wrong):
     with pytest.raises(ValueError):

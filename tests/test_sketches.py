@@ -5,6 +5,7 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from itertools import product
+from operator import itemgetter
 
 import pytest
 
@@ -22,7 +23,10 @@ def crowded_dir(tmp_path_factory):
     accounts = ["ACC_HOT"] * 20_000 + ["ACC_ON_THE_LINE"] * 600 + ["ACC_UNDER_HALF"] * 299
     accounts += [f"ACC_{number}" for number in range(60_000 - len(accounts))]
     dice.shuffle(accounts)
-    rows = [transaction(*each[:1], account_id=each[1], amount=dice.lognormvariate(4, 2)) for each in enumerate(accounts)]
+    rows = [
+        transaction(index, account_id=account, amount=dice.lognormvariate(4, 2))
+        for index, account in enumerate(accounts)
+    ]
     return write_tables(
         tmp_path_factory.mktemp("crowded"),
         card_transactions=rows,
@@ -66,7 +70,8 @@ def test_alerted_accounts(spark, folder):
 def test_summaries_of_separate_runs_combine(spark, sample_dir):
     alerts = read_table(spark, sample_dir, "fraud_records")
     first, second = [sketches.alerted_account_summaries(alerts.where(f"fraud_id {side} '8'")) for side in ("<", ">=")]
-    assert_same(sketches.alerted_account_estimates(first.union(second)), estimates.approx_alerted_accounts(spark, sample_dir))
+    combined = sketches.alerted_account_estimates(first.union(second))
+    assert_same(combined, estimates.approx_alerted_accounts(spark, sample_dir))
 
 
 def test_amount_quantiles(spark, folder):
@@ -75,7 +80,8 @@ def test_amount_quantiles(spark, folder):
         if 0 < (row["amount"] or 0) < math.inf and (row["currency"] or "").upper() in ACCEPTED_CURRENCIES:
             amounts[row["currency"].upper()].append(row["amount"])
     found = rows_of(estimates.approx_amount_quantiles(spark, folder).orderBy("currency", "amount", "per_mille"))
-    assert [(row["currency"], row["per_mille"]) for row in found] == list(product(sorted(amounts), [500, 900, 990, 999]))
+    levels = list(product(sorted(amounts), [500, 900, 990, 999]))
+    assert [(row["currency"], row["per_mille"]) for row in found] == levels
     for row in found:
         assert row["tx_count"] == len(amounts[row["currency"]])
         assert_quantile(row["amount"], sorted(amounts[row["currency"]]), row["per_mille"] / 1000, 0.0005)
@@ -111,7 +117,7 @@ def test_heavy_accounts(spark, folder):
 
 def test_review_sample(spark, folder):
     alerts = defaultdict(list)
-    for row in sorted(rows_of(table_rows(folder, "fraud_records")), key=lambda row: (row["created_at"], row["fraud_id"])):
+    for row in sorted(rows_of(table_rows(folder, "fraud_records")), key=itemgetter("created_at", "fraud_id")):
         alerts[row["fraud_type"]].append(row)
     drawn = by_key(estimates.review_sample(spark, folder), "fraud_id")
     older, expected_older = 0, 0

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from paysieve.jobs import loads
 from paysieve.jobs.dashboard import HEADLINE, Dashboard
 from paysieve.jobs.screening import Outputs, backfill
-from paysieve.plans import audits, reports, reports_sql, screening, screening_sql
+from paysieve.plans import audits, reports, reports_sql, screening
+from paysieve.plans.screening_sql import UPSERT_FRAUD_RECORDS, UPSERT_VALID_TRANSACTIONS
 from paysieve.schemas import FRAUD_RECORDS, VALID_TRANSACTIONS
 from paysieve.sources import workspace
 from paysieve.sources.jdbc import JdbcTable
@@ -50,8 +51,9 @@ def test_the_last_values_win_and_the_first_insert_time_stays(spark, table):
 def test_an_interrupted_upsert_leaves_no_trace(spark, table):
     table.upsert(accepted(spark, ("a", 1.0, 0)))
     failing = F.when(F.col("transaction_id") == "c", F.raise_error("lost on purpose")).otherwise(F.col("amount"))
+    rows = accepted(spark, ("a", 2.0, 1), ("b", 2.0, 1), ("c", 2.0, 1)).repartition(3)
     with pytest.raises(PySparkException, match="lost on purpose"):
-        table.upsert(accepted(spark, ("a", 2.0, 1), ("b", 2.0, 1), ("c", 2.0, 1)).repartition(3).withColumn("amount", failing))
+        table.upsert(rows.withColumn("amount", failing))
     table.upsert(accepted(spark, ("d", 3.0, 2)))
     assert content(table) == [("a", 1.0, 0), ("d", 3.0, 2)]
 
@@ -99,8 +101,8 @@ def test_a_second_backfill_changes_neither_table(spark, odd_dir, tmp_path):
 @pytest.mark.parametrize(
     ("merge", "source", "layout", "statement"),
     [
-        (loads.merge_alert_messages, "alert_messages", FRAUD_RECORDS, screening_sql.UPSERT_FRAUD_RECORDS),
-        (loads.merge_clean_transactions, "card_transactions", VALID_TRANSACTIONS, screening_sql.UPSERT_VALID_TRANSACTIONS),
+        (loads.merge_alert_messages, "alert_messages", FRAUD_RECORDS, UPSERT_FRAUD_RECORDS),
+        (loads.merge_clean_transactions, "card_transactions", VALID_TRANSACTIONS, UPSERT_VALID_TRANSACTIONS),
     ],
     ids=["alerts", "clean"],
 )

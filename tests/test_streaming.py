@@ -11,7 +11,7 @@ from paysieve.jobs.screening import Outputs
 from paysieve.operators.messages import decode_alerts
 from paysieve.plans import streams, streams_sql
 from paysieve.plans.screening import delivered_rows
-from paysieve.sources.replay import Replay
+from paysieve.sources.replay import replay
 from paysieve.sources.tables import read_table, stream_table
 from paysieve.sources.topics import FolderTopic
 from paysieve.streaming import alerts, screening
@@ -56,18 +56,23 @@ def test_unordered_batches_each_delivered_twice(spark, odd_dir, tmp_path, name,
 
 
 def test_a_replay_is_whole_and_in_order(spark, odd_dir, tmp_path):
-    table, batches = read_table(spark, odd_dir, "tx_messages"), []
-    replay = Replay(table, slices=40)
-    query = Run(str(tmp_path), every_seconds=0).for_each_batch(*replay.streams, lambda it, _: batches.append(rows_of(it)))
-    for _ in replay.release():
-        query.processAllAvailable()
-    query.stop()
+    table, run, batches = read_table(spark, odd_dir, "tx_messages"), Run(f"{tmp_path}/progress"), []
+    for (messages,) in replay([table], f"{tmp_path}/slices", slices=40):
+        run.for_each_batch(messages, lambda batch, _: batches.append(rows_of(batch))).awaitTermination()
     assert len(batches) > 3
     for earlier, later in zip(batches, batches[1:]):
         assert max(row["arrival_ts"] for row in earlier) < min(row["arrival_ts"] for row in later)
     assert_same(sum(batches, []), table)
 
 
+@pytest.mark.parametrize("name", ["screen_stream_resume", "stream_velocity_alerts", "stream_detection_quality"])
+def test_an_interrupted_replay_carries_on(spark, odd_dir, tmp_path, name):
+    query = getattr(streams, name)
+    query(spark, odd_dir, str(tmp_path))
+    forget_last_commit(tmp_path / "checkpoint")
+    assert_same(query(spark, odd_dir, str(tmp_path)), run_sql(odd_dir, getattr(streams_sql, name.upper())))
+
+
 def in_order_of_arrival(rows):
     """Batches that cut right through the densest bursts; one of them is empty."""
     cuts = [at(seconds) for seconds in (-(10**6), 0, 959.999, 960, 960, 960.001, 1_020, 4_000, 10**6)]
@@ -148,7 +153,8 @@ def test_rows_wait_for_their_partner_across_restarts_but_not_for_ever(spark, odd
     for batches in zip(*[in_order_of_arrival(table_rows(odd_dir, name)) for name in sources]):
         for name, batch in zip(sources, batches):
             add_file(feed, name, batch)
-        alerts.track_detection_quality(*[stream_table(spark, feed, name) for name in sources], series, run).awaitTermination()
+        followed = [stream_table(spark, feed, name) for name in sources]
+        alerts.track_detection_quality(*followed, series, run).awaitTermination()
         forget_last_commit(run.checkpoint)
     assert_same(series.read(), run_sql(odd_dir, streams_sql.STREAM_DETECTION_QUALITY))
     waiting = [row["arrival_ts"] or row["sent_ts"] for row in latest_version(spark, f"{run.checkpoint}/waiting")]
@@ -168,7 +174,7 @@ def test_an_output_refuses_the_batches_of_another_checkpoint(spark, tmp_path):
 
 
 def test_by_the_wall_clock_old_messages_are_all_late(spark, odd_dir):
-    delivered = {(row["sink"], row["fraud_type"]): row["delivered"] for row in rows_of(streams.screen_live_broker(spark, odd_dir))}
+    delivered = {(sink, label): count for sink, label, count in streams.screen_live_broker(spark, odd_dir).collect()}
     stored = {label: count for (sink, label), count in delivered.items() if sink == "fraud_records"}
     assert delivered == {(sink, label): stored[label] for sink in ("fraud_records", "alert_topic") for label in stored}
     assert sum(stored.values()) - stored["VELOCITY_FRAUD"] == run_sql(odd_dir, streams_sql.STREAM_SOURCE).num_rows

@@ -59,8 +59,9 @@ def broker(spark, monkeypatch, tmp_path):
 
     class Writer(Log, DataSourceWriter):
         def write(self, rows):
+            lines = [json.dumps([part and part.hex() for part in (row.key, row.value)]) + "\n" for row in rows]
             with self.path.open("a") as log:
-                log.write("".join(json.dumps([part and part.hex() for part in (row.key, row.value)]) + "\n" for row in rows))
+                log.write("".join(lines))
             return WriterCommitMessage()
 
     class PretendedKafka(DataSource):
@@ -94,7 +95,7 @@ def test_an_address_needs_a_topic(spark):
         open_topic(spark, "kafka://broker.invalid:9092")
 
 
-def test_the_deployed_job_starts_at_the_newest_message_and_fills_topic_and_database(spark, broker, database_url, tmp_path):
+def test_the_deployed_job_starts_at_the_newest_message(spark, broker, database_url, tmp_path):
     def message(row_id, **changes):
         row = transaction(row_id, ts=millis(datetime.now(UTC)), **changes)
         return row | {"payload": json.dumps({name: row[name] for name in TRANSACTION_FIELDS.names})}

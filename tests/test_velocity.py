@@ -26,7 +26,7 @@ def test_the_window_includes_both_ends_and_ties(spark, seconds, expected):
 
 def test_only_missing_ids_and_invalid_amounts_are_left_out(spark):
     five = [transaction(index, index, currency="XYZ", ts=0) for index in range(5)]
-    ineligible = [transaction(5, 5, amount=0.0), transaction(6, 5, amount=math.nan), transaction(7, 5, transaction_id="")]
+    ineligible = [transaction(5, amount=0.0), transaction(6, amount=math.nan), transaction(7, transaction_id="")]
     assert alert_counts(spark, five + ineligible + [transaction(8, 6), transaction(9, 7, amount=None)]) == [6]
 
 
@@ -62,7 +62,8 @@ def traffic(request):
 
 def window_of(row, rows, seconds):
     start = row["arrival_ts"] - timedelta(seconds=seconds)
-    return [it for it in rows if it["account_id"] == row["account_id"] and start <= it["arrival_ts"] <= row["arrival_ts"]]
+    same_account = [other for other in rows if other["account_id"] == row["account_id"]]
+    return [other for other in same_account if start <= other["arrival_ts"] <= row["arrival_ts"]]
 
 
 def test_counts_over_several_windows(spark, traffic):
