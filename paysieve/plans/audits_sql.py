@@ -2,7 +2,7 @@
 
 from paysieve.plans.messages_sql import USABLE_ALERT_MESSAGES
 from paysieve.plans.screening_sql import DECODED, judged
-from paysieve.plans.tables_sql import ACCEPTED, ALERT_MESSAGES, ALERTS, TRANSACTIONS, TX_MESSAGES
+from paysieve.plans.tables_sql import ACCEPTED, ALERT_MESSAGES, ALERTS, ARRIVAL_MS, TRANSACTIONS, TX_MESSAGES
 
 # The time in `detected_at`, provided that printing it gives the same text again.
 DETECTION_TIME = """if(strftime(try_cast(detected_at AS TIMESTAMP), '%Y-%m-%d %H:%M:%S.%g') = detected_at
@@ -56,7 +56,7 @@ FROM {ACCEPTED} v JOIN {ALERTS} USING (transaction_id) GROUP BY ALL
 
 ARRIVAL_DELAY_PROFILE = f"""
 SELECT hour_start, band, count(*) AS tx_count, count(*) / sum(count(*)) OVER (PARTITION BY hour_start) AS share
-FROM (SELECT date_trunc('hour', arrival_ts) AS hour_start, epoch_ms(arrival_ts) - ts::HUGEINT AS delay,
+FROM (SELECT date_trunc('hour', arrival_ts) AS hour_start, {ARRIVAL_MS} - ts::HUGEINT AS delay,
              CASE WHEN delay IS NULL THEN 'missing' WHEN delay < -300000 THEN 'future' WHEN delay < 0 THEN 'ahead'
                   WHEN delay <= 60000 THEN 'prompt' WHEN delay <= 3600000 THEN 'delayed' ELSE 'late' END AS band
       FROM {TRANSACTIONS})

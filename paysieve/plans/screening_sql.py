@@ -5,7 +5,7 @@ This is written by hand and not generated from the rulebook, so that it can't sh
 
 from paysieve.plans.messages_sql import PARSE_TRANSACTIONS, USABLE_ALERT_MESSAGES
 from paysieve.plans.reports_sql import summary_by_type
-from paysieve.plans.tables_sql import ACCEPTED, ALERTS, LISTINGS, TRANSACTIONS
+from paysieve.plans.tables_sql import ACCEPTED, ALERTS, ARRIVAL_MS, LISTINGS, TRANSACTIONS
 
 DECODED = f"({PARSE_TRANSACTIONS})"
 
@@ -26,9 +26,9 @@ def flagged(source: str = TRANSACTIONS, high_amount: int = 10000, late_hours: in
            regexp_full_match(merchant, '[\p{{Z}}\x09-\x0D\x1C-\x1F\x85]*')
                OR regexp_matches(lower(merchant), 'adult|bitcoin|casino|crypto|gambling|loan shark|lottery|pawn|payday')
                AS flag_suspicious_merchant,
-           ts::HUGEINT - epoch_ms(arrival_ts) > 300000 AS flag_future_timestamp,
+           ts::HUGEINT - {ARRIVAL_MS} > 300000 AS flag_future_timestamp,
            is_online AND amount IN (500, 1000, 2000, 3000, 5000, 10000) AS flag_round_online,
-           epoch_ms(arrival_ts) - ts::HUGEINT > {late_hours} * 3600000 AS flag_late_transaction
+           {ARRIVAL_MS} - ts::HUGEINT > {late_hours} * 3600000 AS flag_late_transaction
     FROM (SELECT row_id, arrival_ts, ifnull(COLUMNS('^(transaction|account)_id$'), ''),
                  if(amount IS NULL OR isnan(amount), 0, amount) AS amount,
                  ifnull(COLUMNS('^(currency|merchant)'), ''), ifnull(ts, 0) AS ts,

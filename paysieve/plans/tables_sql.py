@@ -5,6 +5,9 @@ def _in_utc(table: str, instant: str) -> str:
     return f"(SELECT * REPLACE (make_timestamp(epoch_us({instant})) AS {instant}) FROM {table})"
 
 
+# Without the truncation, DuckDB would take the nearest millisecond.
+ARRIVAL_MS = "epoch_ms(date_trunc('millisecond', arrival_ts))"
+
 TRANSACTIONS = _in_utc("card_transactions", "arrival_ts")
 TX_MESSAGES = _in_utc("tx_messages", "arrival_ts")
 SENDS = _in_utc("produce_log", "arrival_ts")

@@ -11,8 +11,11 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with a quarter-hour offset exposes any result that depends on the session's time zone.
-    config = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Pacific/Chatham"}
+    config = {
+        "spark.sql.shuffle.partitions": "8",
+        # A zone with a quarter-hour offset exposes any result that depends on the session's time zone.
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+    }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -83,7 +83,7 @@ def _transactions(dice, count):
     for number in range(count):
         # Arrivals crowd around the borders of slots, hours and days, often exactly a window apart.
         seconds = dice.choice([0, 960, 960, 3_600, 4_560, 4_800, 7_200, 86_400, 90_000]) + dice.choice(
-            [0, 0, 0, -60, 60, -0.001, 60.001, 120, dice.randrange(-150_000, 150_000) / 1000]
+            [0, 0, 0, -60, 60, -0.001, 0.0009, 60.001, 120, dice.randrange(-150_000, 150_000) / 1000]
         )
         account = dice.randrange(40)
         row = transaction(
