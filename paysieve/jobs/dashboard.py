@@ -47,7 +47,8 @@ class Dashboard:
             "top_fraud_accounts": reports.top_fraud_accounts(alerts),
             "fraud_by_currency": reports.fraud_by_currency(alerts),
         }
-        previous = max(self._refreshes.paths(), default=0)
+        latest = self._refreshes.latest()
+        previous = latest.number if latest else 0
         with self._refreshes.writing(previous + 1) as folder:
             writes = [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in panels.items()]
             run_together(self._spark, *writes)
@@ -55,7 +56,7 @@ class Dashboard:
 
     def panel(self, name: str) -> DataFrame:
         """A panel of the latest refresh, named like the report that fills it."""
-        refreshes = self._refreshes.paths()
-        if not refreshes:
+        latest = self._refreshes.latest()
+        if not latest:
             raise LookupError(f"the dashboard at {self._path} was never refreshed")
-        return self._spark.read.parquet(f"{refreshes[max(refreshes)]}/{name}")
+        return self._spark.read.parquet(f"{latest.path}/{name}")

@@ -25,6 +25,16 @@ def throughput_by_type(sends: DataFrame, window_seconds: int = 30, step_seconds:
     return windows.withColumn("tps", F.col("sends") / window_seconds)
 
 
+def throughput_by_class(sends: DataFrame, window_seconds: int = 30, step_seconds: int = STEP_SECONDS) -> DataFrame:
+    """Normal, anomalous and all sends per second over a sliding window."""
+    return anomaly_rate(sends, window_seconds, step_seconds).select(
+        "window_start",
+        ((F.col("sends") - F.col("anomalies")) / window_seconds).alias("normal_tps"),
+        (F.col("anomalies") / window_seconds).alias("anomalous_tps"),
+        (F.col("sends") / window_seconds).alias("total_tps"),
+    )
+
+
 def anomaly_rate(sends: DataFrame, window_seconds: int = MINUTE, step_seconds: int = STEP_SECONDS) -> DataFrame:
     """The percentage of sends that are not normal over a sliding window."""
     counts = {"sends": F.count("*"), "anomalies": F.count_if(F.col("tx_type") != NORMAL)}

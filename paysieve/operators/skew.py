@@ -5,7 +5,7 @@ those keys, and decides nothing but how the work is split: results are the same
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 MIN_HOT_ROWS = 10_000
 MAX_ROWS_PER_TASK = 4_000_000
 
-# Only the largest keys are split. Any other key then holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1_024
+# Only the largest keys are split. Any other key then holds less than one in this many rows.
+MAX_HOT_KEYS = 16_384
 
 SAMPLE_FRACTION = 0.01
 
@@ -33,32 +33,27 @@ class HotKeys:
     pieces: Mapping[int, int]
 
     @classmethod
-    def find(
-        cls, rows: DataFrame, keys: Sequence[str], within: Column | None = None, row_count: int | None = None
-    ) -> "HotKeys":
+    def find(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> "HotKeys":
         """Find the keys that would fill more than half of an average task when `rows` are shuffled by them.
 
         Args:
-            within: A further grouping, such as a time slot; a key is then hot if it is hot in any one group.
             row_count: An upper bound on the number of rows, if known. A small one saves the look at the data.
         """
         if row_count is not None and row_count < MIN_HOT_ROWS:
             return cls(tuple(keys), {})
-        group = F.struct(F.xxhash64(*keys).alias("key"), F.lit(0) if within is None else within)
-        largest = (
+        # The rollup adds the size of the whole table, under the key null, which no hash is.
+        sizes = dict(
             rows.sample(SAMPLE_FRACTION, seed=0)
-            .rollup(group.alias("group"))
+            .rollup(F.xxhash64(*keys))
             .agg((F.count("*") / SAMPLE_FRACTION).alias("size"))
             .where(F.col("size") >= MIN_HOT_ROWS)
             .orderBy(F.desc("size"))
             .limit(MAX_HOT_KEYS + 1)
             .collect()
         )
-        total = largest[0].size if largest else 0
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tolerable = min(total / tasks / 2, MAX_ROWS_PER_TASK)
-        hot = [found for found in reversed(largest) if found.group and found.size > tolerable]
-        return cls(tuple(keys), {found.group.key: _pieces_for(found.size / tolerable) for found in hot})
+        tolerable = min(sizes.pop(None, 0) / tasks / 2, MAX_ROWS_PER_TASK)
+        return cls(tuple(keys), {key: _pieces_for(size / tolerable) for key, size in sizes.items() if size > tolerable})
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -88,7 +83,7 @@ class HotKeys:
         ]
         return F.expr(f"CASE {' '.join(branches)} ELSE 1 END")
 
-    def _among(self, hashes) -> str:
+    def _among(self, hashes: Iterable[int]) -> str:
         return f"xxhash64({', '.join(self.keys)}) IN ({', '.join(f'{value}L' for value in hashes)})"
 
 

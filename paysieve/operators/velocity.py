@@ -1,22 +1,16 @@
-"""Trailing windows over each account's transactions, in arrival time.
-
-No account is ever sorted in one piece. Time is cut into slots, and each slot of an account is handled by itself,
-together with copies of the rows just before it. If even one slot is too much for a task, that account's rows are first
-merged by instant and then dealt into lanes, which bounds a task by the clock's resolution rather than by the traffic.
+"""The velocity check: how many transactions an account made in a trailing window of arrival time.
 
 All functions take transactions whose nulls have been replaced (`screening.normalize`).
 """
 
 import math
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, bucket_start, floor_to
-from paysieve.operators.skew import HotKeys, spread_join
+from paysieve.functions.clock import MICROS_PER_SECOND, MINUTE, bucket_start
+from paysieve.operators.slots import PARTITION, into_slots, over_slots
 from paysieve.settings import DEFAULTS, Settings
 
 # The columns that counting needs, and the one it adds.
@@ -29,14 +23,6 @@ ARRIVALS = "arrivals"
 # Longer slots mean fewer copied rows (here one in sixteen), but more rows of one account in one task.
 _WINDOWS_PER_SLOT = 16
 
-# The number of tasks that share each slot of a hot account. It divides the microseconds of a second.
-_LANES = 32
-
-_INSTANT = ("account_id", "arrival_ts")
-
-# Account ids all begin alike, which defeats the sorter's prefix comparison. Leading with a hash, `cell`, restores it.
-_SLOT = ("cell", "account_id", "slot")
-
 
 def is_eligible() -> Column:
     """Whether a transaction counts towards velocity: it has both ids and a positive amount."""
@@ -65,16 +51,16 @@ def with_counts(
         earlier: Arrivals that count as well but are not returned, as `arrivals` gives them.
         eligible: Which rows count, if not those of `is_eligible`.
     """
-    slot_seconds = _WINDOWS_PER_SLOT * max(windows.values())
     weighted = rows.withColumn(ARRIVALS, (is_eligible() if eligible is None else eligible).cast("long"))
     if earlier is not None:
         weighted = weighted.unionByName(earlier, allowMissingColumns=True)
-    counted = _TrailingWindows(
-        add_windows=partial(_trailing_counts, windows=windows, slot_seconds=slot_seconds),
-        slot_seconds=slot_seconds,
+    longest = max(windows.values())
+    counted = over_slots(
+        into_slots(weighted, slot_seconds=_WINDOWS_PER_SLOT * longest, reach_seconds=longest),
+        lambda slotted: slotted.withColumns({name: _trailing_count(seconds) for name, seconds in windows.items()}),
         period_seconds=math.gcd(*windows.values()),
         merge={ARRIVALS: F.sum},
-    ).apply(weighted)
+    )
     if earlier is not None:
         counted = counted.where(F.col("row_id").isNotNull())
     counts = [f"IF({ARRIVALS} > 0, {name}, 0L) AS {name}" for name in windows]
@@ -83,7 +69,7 @@ def with_counts(
 
 def arrivals(rows: DataFrame) -> DataFrame:
     """Account and instant of the eligible transactions, which is all that later windows need to know of them."""
-    return rows.where(is_eligible()).select(*_INSTANT, F.lit(1).cast("long").alias(ARRIVALS))
+    return rows.where(is_eligible()).select("account_id", "arrival_ts", F.lit(1).cast("long").alias(ARRIVALS))
 
 
 def episodes(counted: DataFrame, settings: Settings = DEFAULTS, max_pause_seconds: int = MINUTE) -> DataFrame:
@@ -116,150 +102,9 @@ def episodes(counted: DataFrame, settings: Settings = DEFAULTS, max_pause_second
     )
 
 
-def trailing_hour(rows: DataFrame) -> DataFrame:
-    """Give each eligible row its account's count, money and countries of the past hour, and the gap to its last row."""
-    eligible = rows.where(is_eligible()).select("row_id", *_INSTANT, "location_country", "amount")
-    described = _TrailingWindows(
-        add_windows=_trailing_hour,
-        slot_seconds=HOUR,
-        period_seconds=HOUR,
-        merge={ARRIVALS: F.sum, "amount": F.sum, "first_row_id": F.min},
-        keep_apart=("location_country",),
-    ).apply(eligible.withColumns({ARRIVALS: F.lit(1), "first_row_id": F.col("row_id")}))
-    return described.selectExpr(
-        "row_id",
-        "account_id",
-        "tx_count_hour",
-        "amount_hour",
-        "countries_hour",
-        "IF(row_id > first_tied_row_id, 0L, (unix_micros(arrival_ts) - previous_micros) DIV 1000) AS gap_ms",
-    )
-
-
-@dataclass(frozen=True)
-class _TrailingWindows:
-    """A computation over trailing windows, and what it takes to split it up for hot accounts.
-
-    Attributes:
-        add_windows: Adds the results to rows, slot by slot of each `account_id`.
-        slot_seconds: The length of its slots.
-        period_seconds: A duration of which the length of every window is a multiple.
-        merge: The columns that it reads, and how each is aggregated when one row stands in for several.
-        keep_apart: Further columns that it reads, in which rows must agree to be merged.
-    """
-
-    add_windows: Callable[[DataFrame], DataFrame]
-    slot_seconds: int
-    period_seconds: int
-    merge: Mapping[str, Callable[[str], Column]]
-    keep_apart: tuple[str, ...] = ()
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        hot = HotKeys.find(rows, ["account_id"], within=bucket_start("arrival_ts", self.slot_seconds))
-        if not hot:
-            return self.add_windows(rows)
-        crowded, same_instant = rows.where(hot.matches()), [*_INSTANT, *self.keep_apart]
-        results = self._in_lanes(crowded.groupBy(*same_instant).agg(*self._merged())).drop(*self.merge)
-        looked_up = spread_join(crowded, results, same_instant, spread_by="row_id")
-        return self.add_windows(rows.where(~hot.matches())).unionByName(looked_up)
-
-    def _in_lanes(self, instants: DataFrame) -> DataFrame:
-        """Cut every period into one stretch per lane, and treat each lane of an account as an account of its own.
-
-        A window starts and ends in the same lane, so the stretches of other lanes lie wholly inside or outside it. A
-        lane therefore needs just one merged row for each of those.
-        """
-        period = self.period_seconds * MICROS_PER_SECOND
-        stretch = period // _LANES
-        own_lane = F.expr(f"pmod(unix_micros(arrival_ts), {period}) DIV {stretch}")
-        other_lanes = (
-            instants.groupBy("account_id", *self.keep_apart, floor_to(F.unix_micros("arrival_ts"), stretch))
-            .agg(F.max("arrival_ts").alias("arrival_ts"), *self._merged())
-            .select(*instants.columns, F.expr(f"explode(sequence(0, {_LANES - 1})) AS lane"))
-            .where(F.col("lane") != own_lane)
-        )
-        lanes = instants.withColumn("lane", own_lane).unionByName(other_lanes)
-        results = self.add_windows(lanes.withColumn("account_id", F.struct("account_id", "lane")))
-        in_own_lane = results.where(F.col("lane") == own_lane).drop("lane")
-        return in_own_lane.withColumn("account_id", F.col("account_id.account_id"))
-
-    def _merged(self) -> list[Column]:
-        return [aggregate(name).alias(name) for name, aggregate in self.merge.items()]
-
-
-def _into_slots(rows: DataFrame, slot_micros: int, reach_micros: int) -> DataFrame:
-    """Put each row into its own slot, and a copy into the next one if a window there reaches back to it."""
-    micros = F.unix_micros("arrival_ts")
-    own_slot = floor_to(micros, slot_micros)
-    slots = F.sequence(own_slot, micros + reach_micros, F.lit(slot_micros))
-    placed = rows.select("*", micros.alias("micros"), F.explode(slots).alias("slot"))
-    return placed.withColumns({"own": F.col("slot") <= F.col("micros"), "cell": F.xxhash64("account_id", "slot")})
-
-
-def _trailing_counts(rows: DataFrame, windows: Mapping[str, int], slot_seconds: int) -> DataFrame:
-    in_order = Window.partitionBy(*_SLOT).orderBy("micros")
-
-    def arrivals_up_to(offset_micros: int) -> Column:
-        return F.zeroifnull(F.sum(ARRIVALS).over(in_order.rangeBetween(Window.unboundedPreceding, offset_micros)))
-
+def _trailing_count(seconds: int) -> Column:
     # Spark sums a sliding frame anew for every row. The difference of two growing frames takes linear time.
-    counts = {
-        name: arrivals_up_to(0) - arrivals_up_to(-seconds * MICROS_PER_SECOND - 1) for name, seconds in windows.items()
-    }
-    slotted = _into_slots(rows, slot_seconds * MICROS_PER_SECOND, max(windows.values()) * MICROS_PER_SECOND)
-    return slotted.withColumns(counts).where("own").drop("micros", "slot", "own", "cell")
-
-
-def _trailing_hour(rows: DataFrame) -> DataFrame:
-    """A trailing hour is the end of one clock hour and the start of the next, which meet at the same minute hand.
-
-    Both parts are running totals, so no money is ever subtracted and one huge amount can't blur later sums.
-    """
-    hour = HOUR * MICROS_PER_SECOND
-    own, micros = F.col("own"), F.col("micros")
-    slotted = _into_slots(rows, hour, hour).repartition(*_SLOT).withColumn("hand", F.pmod(micros, F.lit(hour)))
-
-    # Within a slot, each country enters the window once, leaves it once, does both in turn, or stays throughout.
-    by_country = Window.partitionBy(*_SLOT, "location_country").orderBy("micros")
-    follows_closely = F.coalesce(micros - F.lag(micros).over(by_country) <= hour, F.lit(False))
-    followed_closely = F.coalesce(F.lead(micros).over(by_country) - micros <= hour, F.lit(False))
-    known = F.col("location_country") != ""
-    moves = {
-        "enters": known & own & ~follows_closely,
-        "leaves": known & ~own & ~followed_closely,
-        "stays": known & ~own & followed_closely & F.lead(own).over(by_country),
-    }
-
-    clockwise = Window.partitionBy(*_SLOT).orderBy("hand")
-    this_hour = clockwise.rangeBetween(Window.unboundedPreceding, 0)
-    last_hour = Window.partitionBy(*_SLOT).orderBy(F.desc("hand")).rangeBetween(Window.unboundedPreceding, 0)
-    whole_slot = clockwise.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def total(name: str) -> Column:
-        parts = F.sum(F.when(own, F.col(name))).over(this_hour), F.sum(F.when(~own, F.col(name))).over(last_hour)
-        return parts[0] + F.zeroifnull(parts[1])
-
-    figures = {
-        "tx_count_hour": total(ARRIVALS),
-        "amount_hour": total("amount"),
-        "countries_hour": F.count_if("enters").over(this_hour)
-        + F.count_if("leaves").over(last_hour)
-        + F.count_if("stays").over(whole_slot),
-        "first_tied_row_id": F.min(F.when(own, F.col("first_row_id"))).over(clockwise.rangeBetween(0, 0)),
-        "previous_micros": F.max(F.when(own, micros)).over(clockwise.rangeBetween(Window.unboundedPreceding, -1)),
-    }
-    return (
-        slotted.withColumns(moves)
-        .withColumns(figures)
-        .where(own)
-        .join(_last_arrival_before_each_slot(rows, hour), list(_SLOT))
-        .withColumn("previous_micros", F.coalesce("previous_micros", "before_slot"))
-        .select(*rows.columns, *figures)
-    )
-
-
-def _last_arrival_before_each_slot(rows: DataFrame, slot_micros: int) -> DataFrame:
-    micros = F.unix_micros("arrival_ts")
-    slots = rows.groupBy("account_id", floor_to(micros, slot_micros).alias("slot")).agg(F.max(micros).alias("last"))
-    before = F.lag("last").over(Window.partitionBy(F.xxhash64("account_id"), "account_id").orderBy("slot"))
-    return slots.withColumn("cell", F.xxhash64("account_id", "slot")).select(*_SLOT, before.alias("before_slot"))
+    in_order = Window.partitionBy(*PARTITION).orderBy("micros")
+    up_to_now = in_order.rangeBetween(Window.unboundedPreceding, 0)
+    before_window = in_order.rangeBetween(Window.unboundedPreceding, -seconds * MICROS_PER_SECOND - 1)
+    return F.sum(ARRIVALS).over(up_to_now) - F.zeroifnull(F.sum(ARRIVALS).over(before_window))

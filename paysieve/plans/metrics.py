@@ -11,6 +11,11 @@ def throughput_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.throughput_by_type(_sends(spark, data_dir))
 
 
+def throughput_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normal, anomalous and all sends per second over a sliding 30 seconds."""
+    return metrics.throughput_by_class(_sends(spark, data_dir))
+
+
 def anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of sends that are not normal over a sliding minute."""
     return metrics.anomaly_rate(_sends(spark, data_dir))

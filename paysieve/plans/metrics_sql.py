@@ -14,6 +14,12 @@ THROUGHPUT_BY_TYPE = f"""
 SELECT window_start, tx_type, count(*) AS sends, count(*) / 30 AS tps FROM {_in_windows(30)} GROUP BY ALL
 """
 
+THROUGHPUT_BY_CLASS = f"""
+SELECT window_start, count(*) FILTER (tx_type = 'normal') / 30 AS normal_tps,
+       count(*) FILTER (tx_type <> 'normal') / 30 AS anomalous_tps, count(*) / 30 AS total_tps
+FROM {_in_windows(30)} GROUP BY window_start
+"""
+
 ANOMALY_RATE = f"""
 SELECT window_start, count(*) AS sends, count(*) FILTER (tx_type <> 'normal') AS anomalies,
        100 * anomalies / sends AS anomaly_pct

@@ -8,7 +8,7 @@ from paysieve.functions import rules
 from paysieve.functions.registry import register_sql_functions
 from paysieve.jobs import loads
 from paysieve.jobs.screening import Outputs, backfill, summarize_messages
-from paysieve.operators import blacklist, screening, velocity
+from paysieve.operators import activity, blacklist, screening, velocity
 from paysieve.operators.messages import decode_alerts
 from paysieve.schemas import FRAUD_RECORDS, VALID_TRANSACTIONS
 from paysieve.sources.keyed_table import ParquetTable
@@ -155,7 +155,7 @@ def velocity_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def velocity_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each eligible transaction, its account's activity in the hour up to its arrival."""
-    return velocity.trailing_hour(normalize_transactions(spark, data_dir))
+    return activity.trailing_hour(normalize_transactions(spark, data_dir))
 
 
 def all_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

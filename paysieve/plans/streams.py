@@ -25,7 +25,7 @@ from paysieve.streaming.outputs import AppendedRows, RunningTable
 from paysieve.streaming.runner import Run
 
 # Summaries are small, so they can afford to fold their changes in this often.
-_SUMMARY_CHANGE_SETS = 32
+_BATCHES_PER_COMPACTION = 32
 
 
 def screen_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -118,7 +118,7 @@ def stream_archive_messages(spark: SparkSession, data_dir: str, output_dir: str
 def ingest_monitor_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A stored series of throughput, failed sends and queue depth, kept current from the senders' log."""
     output, run = _places(spark, output_dir, "ingest_monitor_stream")
-    series = ParquetTable(spark, output, ingest.INGEST_STEPS, _SUMMARY_CHANGE_SETS)
+    series = ParquetTable(spark, output, ingest.INGEST_STEPS, _BATCHES_PER_COMPACTION)
     ingest.monitor_sends(stream_table(spark, data_dir, "produce_log"), series, run).awaitTermination()
     return series.read()
 
@@ -142,7 +142,7 @@ def stream_alerts_per_minute(spark: SparkSession, data_dir: str, output_dir: str
 def stream_fraud_by_account(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored per-account alert summary, kept current without reading old alerts again."""
     output, run = _places(spark, output_dir, "stream_fraud_by_account")
-    summary = ParquetTable(spark, output, alerts.ACCOUNT_SUMMARIES, _SUMMARY_CHANGE_SETS)
+    summary = ParquetTable(spark, output, alerts.ACCOUNT_SUMMARIES, _BATCHES_PER_COMPACTION)
     alerts.summarize_accounts(stream_table(spark, data_dir, "fraud_records"), summary, run).awaitTermination()
     return summary.read()
 

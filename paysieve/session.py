@@ -16,6 +16,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM interprets any longer method, so Spark should split up a stage before it gets there.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A micro-batch generates more classes than the default cache holds, and would compile them again each time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression costs more than planning a small micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

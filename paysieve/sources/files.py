@@ -1,14 +1,15 @@
 """The few folder operations that Spark's readers and writers lack, on whatever file system a path names."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths of the files and folders that match the glob `pattern`."""
+def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of what matches the glob `pattern`, in descending order of path and fetched only as needed."""
     system, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or []]
+    return (status.getPath().getName() for status in reversed(system.globStatus(location) or []))
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -1,5 +1,6 @@
 """Tables with one row per key, kept in plain Parquet folders."""
 
+from itertools import takewhile
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from paysieve import schemas
 from paysieve.operators.upsert import latest_per_key
 from paysieve.schemas import TableLayout
-from paysieve.sources.versions import Versions, read_folders
+from paysieve.sources.versions import Version, Versions, read_versions
 
 _REVISION = "_revision"
 
@@ -31,11 +32,11 @@ class ParquetTable:
     run beside it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: TableLayout, compact_after: int | None = None):
-        """With `compact_after`, the table compacts itself at that many change sets, which suits small tables."""
+    def __init__(self, spark: SparkSession, path: str, layout: TableLayout, compact_every: int | None = None):
+        """With `compact_every`, the table compacts itself after that many upserts, which suits small tables."""
         self._spark = spark
         self._layout = layout
-        self._compact_after = compact_after
+        self._compact_every = compact_every
         self._snapshots = Versions(spark, f"{path}/snapshots")
         self._changes = Versions(spark, f"{path}/changes")
 
@@ -45,41 +46,43 @@ class ParquetTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update `rows`, whose keys all differ. Doing so twice in a row changes nothing."""
-        snapshot, pending = self._current()
-        if not snapshot:
+        revision = self._next_revision()
+        if revision == 1:
             self.replace(rows)
             return
-        revision = max(snapshot | pending) + 1
         self._changes.write(revision, rows.selectExpr(*self._layout.schema.names, f"{revision}L AS {_REVISION}"))
-        if self._compact_after and len(pending) + 1 >= self._compact_after:
+        if self._compact_every and revision % self._compact_every == 0:
             self.compact()
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, whose keys all differ, the whole content of the table."""
-        snapshot, pending = self._current()
-        self._snapshots.write(max(snapshot | pending, default=0) + 1, rows.selectExpr(*self._layout.schema.names))
+        self._snapshots.write(self._next_revision(), rows.selectExpr(*self._layout.schema.names))
 
     def compact(self) -> None:
         """Fold the pending changes into a new snapshot. What the previous one needs is kept for ongoing readers."""
         snapshot, pending = self._current()
         if pending:
-            self._snapshots.write(max(pending), self._combine(snapshot, pending))
-            self._snapshots.discard_before(max(snapshot))
-            self._changes.discard_before(max(snapshot) + 1)
+            self._snapshots.write(pending[0].number, self._combine(snapshot, pending))
+            self._snapshots.discard_before(snapshot.number)
+            self._changes.discard_before(snapshot.number + 1)
 
-    def _current(self) -> tuple[dict[int, str], dict[int, str]]:
-        """The newest snapshot, if any, and the change sets that it doesn't include, as folders by revision."""
-        snapshot = dict(list(self._snapshots.paths().items())[-1:])
-        covered = max(snapshot, default=0)
-        return snapshot, {revision: path for revision, path in self._changes.paths().items() if revision > covered}
+    def _next_revision(self) -> int:
+        newest = self._snapshots.latest(), self._changes.latest()
+        return 1 + max((version.number for version in newest if version), default=0)
+
+    def _current(self) -> tuple[Version | None, list[Version]]:
+        """The newest snapshot, and the change sets that it doesn't include, newest first."""
+        snapshot = self._snapshots.latest()
+        if not snapshot:
+            return None, []
+        return snapshot, list(takewhile(lambda change: change.number > snapshot.number, self._changes.newest_first()))
 
-    def _combine(self, snapshot: dict[int, str], pending: dict[int, str]) -> DataFrame:
+    def _combine(self, snapshot: Version | None, pending: list[Version]) -> DataFrame:
         layout = self._layout
-        stored = read_folders(self._spark, layout.schema, list(snapshot.values()))
+        stored = read_versions(self._spark, layout.schema, snapshot)
         if not pending:
             return stored
-        change_schema = schemas.record(layout.schema, **{_REVISION: schemas.LONG})
-        changes = read_folders(self._spark, change_schema, list(pending.values()))
+        changes = read_versions(self._spark, schemas.record(layout.schema, **{_REVISION: schemas.LONG}), *pending)
         # While the changes are small, Spark broadcasts their keys and the bulk of the snapshot is not shuffled.
         same_key = [stored[key].eqNullSafe(changes[key]) for key in layout.keys]
         touched = stored.join(changes, same_key, "left_semi").withColumn(_REVISION, F.lit(0))

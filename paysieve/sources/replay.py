@@ -2,9 +2,10 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.session import run_together
@@ -16,6 +17,9 @@ _ROWS_PER_SLICE_AND_CORE = 2_000_000
 # A table in time order leaves each slice in few files. Small row groups let many tasks share them.
 _ROW_GROUP_BYTES = 8 * 2**20
 
+# A table in no order makes every task write to every slice. Beyond this many, the rows are gathered first.
+_MAX_FILES_PER_TASK = 8
+
 
 def replay(tables: Sequence[DataFrame], path: str, slices: int | None = None) -> Iterator[list[DataFrame]]:
     """Cut `tables` at the same instants of `arrival_ts` into slices, and yield each slice as one stream per table.
@@ -30,29 +34,41 @@ def replay(tables: Sequence[DataFrame], path: str, slices: int | None = None) ->
     """
     spark = tables[0].sparkSession
     cuts = Versions(spark, path)
-    if not cuts.path(0):
-        slice_of_row = _slice_of_row(tables, slices)
+    if not cuts.latest():
+        cut = _Cut.of(tables, slices)
         with cuts.writing(0) as folder:
-            writes = [partial(_write, table, slice_of_row, f"{folder}/{index}") for index, table in enumerate(tables)]
-            run_together(spark, *writes)
-    folder = cuts.path(0)
-    for name in sorted({found.rpartition("/")[2] for found in files.matching(spark, f"{folder}/*/slice=*")}):
+            run_together(spark, *[partial(cut.write, table, f"{folder}/{index}") for index, table in enumerate(tables)])
+    folder = cuts.latest().path
+    for name in sorted(set(files.matching_names(spark, f"{folder}/*/slice=*"))):
         # Named by a pattern, a slice may be missing from a table, and the checkpoint accepts a new one each time.
         patterns = [f"{folder}/{index}/{name}*" for index in range(len(tables))]
         yield [spark.readStream.schema(table.schema).parquet(pattern) for table, pattern in zip(tables, patterns)]
 
 
-def _slice_of_row(tables: Sequence[DataFrame], slices: int | None) -> Column:
-    """Each row's slice, as text that sorts in order of time. All slices last equally long."""
-    micros = F.unix_micros("arrival_ts")
-    arrivals = reduce(DataFrame.union, [table.select("arrival_ts") for table in tables])
-    rows, first, last = arrivals.agg(F.count("*"), F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).first()
-    cores = arrivals.sparkSession.sparkContext.defaultParallelism
-    slices = slices or max(2, math.ceil(rows / (_ROWS_PER_SLICE_AND_CORE * cores)))
-    duration = (last - first) // slices + 1
-    return F.expr(f"lpad(string((unix_micros(arrival_ts) - {first}L) DIV {duration}L), {len(str(slices))}, '0')")
+@dataclass(frozen=True)
+class _Cut:
+    """A division of time into `slices` of equal duration, in epoch microseconds."""
+
+    slices: int
+    start: int
+    duration: int
+
+    @classmethod
+    def of(cls, tables: Sequence[DataFrame], slices: int | None) -> "_Cut":
+        micros = F.unix_micros("arrival_ts")
+        arrivals = reduce(DataFrame.union, [table.select("arrival_ts") for table in tables])
+        rows, first, last = arrivals.agg(F.count("*"), F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).first()
+        slices = slices or max(2, math.ceil(rows / (_ROWS_PER_SLICE_AND_CORE * _cores(arrivals))))
+        return cls(slices, first, (last - first) // slices + 1)
+
+    def write(self, table: DataFrame, path: str) -> None:
+        """Write one folder per slice, under names that sort in order of time."""
+        number = F.expr(f"string((unix_micros(arrival_ts) - {self.start}L) DIV {self.duration}L)")
+        sliced = table.withColumn("slice", F.lpad(number, len(str(self.slices)), "0"))
+        if self.slices > _MAX_FILES_PER_TASK:
+            sliced = sliced.repartition("slice", F.pmod(F.hash("row_id"), F.lit(_cores(table))))
+        sliced.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("slice").parquet(path)
 
 
-def _write(table: DataFrame, slice_of_row: Column, path: str) -> None:
-    writer = table.withColumn("slice", slice_of_row).write.option("parquet.block.size", _ROW_GROUP_BYTES)
-    writer.partitionBy("slice").parquet(path)
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,6 +14,13 @@ from paysieve.sources.tables import no_rows
 _COMPLETE = "_COMPLETE"
 
 
+class Version(NamedTuple):
+    """One complete folder."""
+
+    number: int
+    path: str
+
+
 class Versions:
     """The numbered folders under `root`, for one writer and any number of readers.
 
@@ -24,13 +33,17 @@ class Versions:
         self._root = root
         self._written: dict[int, files.OwnFolder] = {}
 
-    def paths(self) -> dict[int, str]:
-        """The folder of each complete version, by ascending number."""
+    def newest_first(self) -> Iterator[Version]:
+        """The complete versions. Stopping early saves looking at the older ones."""
         return self._find("*")
 
-    def path(self, number: int) -> str | None:
-        """The folder of version `number`, if that is complete."""
-        return self._find(_label(number)).get(number)
+    def latest(self) -> Version | None:
+        """The complete version with the highest number."""
+        return next(self.newest_first(), None)
+
+    def get(self, number: int) -> Version | None:
+        """Version `number`, if that is complete."""
+        return next(self._find(_label(number)), None)
 
     @contextmanager
     def writing(self, number: int) -> Iterator[str]:
@@ -50,14 +63,16 @@ class Versions:
         for old in [written for written in self._written if written < number]:
             self._written.pop(old).remove()
 
-    def _find(self, label: str) -> dict[int, str]:
-        markers = files.matching(self._spark, f"{self._root}/{label}-*/{_COMPLETE}")
-        names = sorted(marker.split("/")[-2] for marker in markers)
-        return {int(name.partition("-")[0]): f"{self._root}/{name}" for name in names}
+    def _find(self, label: str) -> Iterator[Version]:
+        names = files.matching_names(self._spark, f"{self._root}/{label}-*")
+        complete = (name for name in names if files.exists(self._spark, f"{self._root}/{name}/{_COMPLETE}"))
+        for number, attempts in groupby(complete, key=lambda name: int(name.partition("-")[0])):
+            yield Version(number, f"{self._root}/{next(attempts)}")
 
 
-def read_folders(spark: SparkSession, schema: StructType, paths: list[str]) -> DataFrame:
-    """The rows of the Parquet folders `paths`, of which there may be none."""
+def read_versions(spark: SparkSession, schema: StructType, *versions: Version | None) -> DataFrame:
+    """The rows of those of `versions` that exist, of which there may be none."""
+    paths = [version.path for version in versions if version]
     return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 
 

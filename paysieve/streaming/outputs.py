@@ -6,7 +6,7 @@ Batch ids start from 0 with every new checkpoint. Each output therefore belongs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from paysieve.sources.versions import Versions, read_folders
+from paysieve.sources.versions import Versions, read_versions
 
 
 class _BatchOutput:
@@ -17,9 +17,9 @@ class _BatchOutput:
         self._versions = Versions(spark, path)
 
     def _write_once(self, rows: DataFrame, batch_id: int) -> None:
-        if self._versions.path(batch_id + 1):
+        if self._versions.get(batch_id + 1):
             raise RuntimeError(f"{self._path} is ahead of batch {batch_id}, so it belongs to another checkpoint")
-        if self._versions.path(batch_id):
+        if self._versions.get(batch_id):
             # The rows are stored already, but stateful operators save their state only when the batch is computed.
             rows.write.format("noop").mode("append").save()
         else:
@@ -35,7 +35,7 @@ class AppendedRows(_BatchOutput):
 
     def read(self) -> DataFrame:
         """The rows of all batches so far."""
-        return read_folders(self._spark, self._schema, list(self._versions.paths().values()))
+        return read_versions(self._spark, self._schema, *self._versions.newest_first())
 
 
 class RunningTable(_BatchOutput):
@@ -43,10 +43,10 @@ class RunningTable(_BatchOutput):
 
     def before(self, batch_id: int) -> DataFrame:
         """The table as the batch before `batch_id` left it."""
-        previous = self._versions.path(batch_id - 1)
+        previous = self._versions.get(batch_id - 1)
         if batch_id and not previous:
             raise RuntimeError(f"{self._path} lacks batch {batch_id - 1}, so it belongs to another checkpoint")
-        return read_folders(self._spark, self._schema, [previous] if previous else [])
+        return read_versions(self._spark, self._schema, previous)
 
     def update(self, rows: DataFrame, batch_id: int) -> None:
         """Make `rows` the table as of batch `batch_id`."""
@@ -55,4 +55,4 @@ class RunningTable(_BatchOutput):
 
     def read(self) -> DataFrame:
         """The table as of the latest batch."""
-        return read_folders(self._spark, self._schema, list(self._versions.paths().values())[-1:])
+        return read_versions(self._spark, self._schema, self._versions.latest())

@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from paysieve.operators import ordering
+from paysieve.operators import ordering, velocity
 from paysieve.operators.skew import HotKeys, spread_join
 from paysieve.plans.catalog import QUERIES
 from tests.support import assert_same
@@ -77,6 +77,17 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, lopsided):
     assert largest_share(spread_join(lopsided, lookup, ["key"], spread_by="id")) < 1 / 5
 
 
+@pytest.mark.parametrize("micros_apart", [0, 100], ids=["in one instant", "within a minute"])
+def test_a_hot_account_is_counted_exactly_by_many_tasks(lopsided, micros_apart):
+    rows = lopsided.where("key IS NOT NULL").selectExpr(
+        "id AS row_id", "string(key) AS account_id", f"timestamp_micros(id * {micros_apart}) AS arrival_ts"
+    )
+    counted = velocity.with_counts(rows, {"recent": 60}, eligible=F.lit(True)).where("recent > 0")
+    assert largest_share(counted) < 1 / 5
+    size, total = counted.where("account_id = '1'").agg(F.count("*"), F.sum("recent")).first()
+    assert total == (size * (size + 1) // 2 if micros_apart else size * size)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spreading_changes_no_result(spark, lopsided, how):
     lookup = spark.range(1, 5_000, 2).selectExpr("id AS key", "explode(array('a', 'b')) AS value")

@@ -63,7 +63,7 @@ def test_compaction_removes_only_what_the_same_writer_stored(spark, tmp_path):
     for number in range(2):
         earlier_run.upsert(accepted(spark, ("old", float(number), number)))
     earlier_files = set(tmp_path.rglob("*"))
-    table = ParquetTable(spark, str(tmp_path), VALID_TRANSACTIONS, compact_after=1)
+    table = ParquetTable(spark, str(tmp_path), VALID_TRANSACTIONS, compact_every=1)
     for number in range(4):
         table.upsert(accepted(spark, ("new", float(number), number)))
     assert content(table) == [("new", 3.0, 0), ("old", 1.0, 0)]

@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 
 from paysieve import Settings
-from paysieve.operators import screening, velocity
+from paysieve.operators import activity, screening, skew, velocity
 from tests.support import EPOCH, START, assert_same, frame, rows_of, transaction
 
 
@@ -41,11 +41,13 @@ def test_a_transaction_can_raise_both_kinds_of_alert(spark):
     ]
 
 
-@pytest.fixture(params=["ordinary accounts", "hot accounts"])
-def traffic(request):
+@pytest.fixture(params=["no slot crowded", "the largest slots crowded", "most slots crowded"])
+def traffic(request, monkeypatch):
     """Arrivals on both sides of the epoch, many of them tied or a microsecond off a window's edge."""
-    if request.param == "hot accounts":
+    if request.param != "no slot crowded":
         request.getfixturevalue("as_if_large")
+    if request.param == "most slots crowded":
+        monkeypatch.setattr(skew, "MAX_ROWS_PER_TASK", 2)
     dice = random.Random(3)
     return [
         transaction(
@@ -90,7 +92,7 @@ def test_trailing_hour(spark, traffic):
                 "gap_ms": previous and (row["arrival_ts"] - previous) // timedelta(milliseconds=1),
             }
         )
-    assert_same(velocity.trailing_hour(frame(spark, traffic)), expected)
+    assert_same(activity.trailing_hour(frame(spark, traffic)), expected)
 
 
 def test_an_episode_lasts_until_a_pause_of_over_a_minute(spark):
