@@ -18,9 +18,15 @@ def trailing_hour(transactions: DataFrame) -> DataFrame:
     eligible = transactions.where(is_eligible()).selectExpr(
         "row_id", "account_id", "arrival_ts", "location_country", "amount", f"1 AS {ARRIVALS}", "row_id AS first_row_id"
     )
-    slotted = into_slots(eligible, HOUR, HOUR).unionByName(_arrivals_before_pauses(eligible), allowMissingColumns=True)
-    merge = {ARRIVALS: F.sum, "amount": F.sum, "first_row_id": F.min}
-    return over_slots(slotted, _add_figures, HOUR, merge, keep_apart=["location_country"]).selectExpr(
+    described = over_slots(
+        into_slots(eligible, slot_seconds=HOUR, reach_seconds=HOUR),
+        _add_figures,
+        period_seconds=HOUR,
+        merge={ARRIVALS: F.sum, "amount": F.sum, "first_row_id": F.min},
+        keep_apart=["location_country"],
+        markers=_arrivals_before_pauses(eligible),
+    )
+    return described.selectExpr(
         "row_id",
         "account_id",
         "tx_count_hour",
