@@ -142,14 +142,16 @@ def _parser() -> argparse.ArgumentParser:
     for name, (kind, variable, meaning) in _LIMITS.items():
         default = os.environ.get(variable, getattr(DEFAULTS, name))
         limits.add_argument(f"--{name.replace('_', '-')}", type=kind, default=default, help=f"{meaning} (${variable})")
-    limits.add_argument("--score-mode", choices=("min", "max"), default=DEFAULTS.score_mode)
+    limits.add_argument(
+        "--score-mode", choices=("min", "max"), default=DEFAULTS.score_mode, help="which of several rule scores counts"
+    )
 
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--tables", required=True, help="the folder or JDBC URL of the two result tables")
 
     delivery = argparse.ArgumentParser(add_help=False, parents=[tables, limits])
     delivery.add_argument("--alert-topic", help=_TOPIC_HELP)
-    delivery.add_argument("--rejects", help="a folder for rows too long for the database, which else stop the job")
+    delivery.add_argument("--rejects", help="a folder for rows that don't fit the database and would stop the job")
 
     archive = argparse.ArgumentParser(add_help=False)
     archive.add_argument("--input", required=True, help="Parquet transactions with row_id and arrival_ts")

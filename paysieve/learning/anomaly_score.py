@@ -18,7 +18,7 @@ from paysieve.operators.tuning import is_anomalous, with_labels
 from paysieve.settings import DEFAULTS, Settings
 from paysieve.sources.workspace import materialize
 
-FEATURES = (*rules.FLAGS, "amount_size", "category", "pace", "id_seen_before")
+FEATURES = (*rules.FLAGS, "nulls", "amount_size", "category", "pace", "id_seen_before")
 
 _HASHED_FEATURES = 2**15
 _CATEGORY_BINS = 2**10
@@ -28,7 +28,9 @@ _MAX_ITERATIONS = 30
 
 def describe(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """`FEATURES` for each transaction, from its own fields and from transactions that arrived no later."""
-    flagged = screening.flag(transactions, settings)
+    # The rules take a missing value for a bad one, but it more often comes from a faulty sender than from fraud.
+    nulls = F.concat(*[F.isnull(name).cast("int").cast("string") for name in rules.TESTED_FIELDS])
+    flagged = screening.flag(transactions.withColumn("nulls", nulls), settings)
     repeated_ids = materialize(
         flagged.where(F.col("transaction_id") != "")
         .groupBy("transaction_id")
@@ -43,6 +45,7 @@ def describe(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         "row_id",
         "arrival_ts",
         *rules.FLAGS,
+        "nulls",
         magnitude(F.col("amount")).alias("amount_size"),
         F.pmod(F.hash("merchant_category"), F.lit(_CATEGORY_BINS)).alias("category"),
         F.concat_ws("/", doublings(F.col("short")), doublings(F.col("long") / 4)).alias("pace"),

@@ -7,10 +7,10 @@ from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paysieve.operators.upsert import fits_limits
-from paysieve.schemas import TableLayout
+from paysieve.schemas import TEXT, TableLayout
 from paysieve.session import cached
 from paysieve.sources.tables import no_rows
 
@@ -39,7 +39,7 @@ class JdbcTable:
 
         Args:
             properties: Connection properties, such as `user` and `password`.
-            rejects_path: Rows whose text is too long for the table's columns go, uncut, to a folder with the table's
+            rejects_path: Rows with text that the table's columns can't hold go, uncut, to a folder with the table's
                 name under this path. Without it such a row is an error, and none of its batch is written.
             connections: The most connections to open at once.
         """
@@ -73,15 +73,15 @@ class JdbcTable:
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update `rows`, whose keys all differ. Doing so twice in a row changes nothing."""
         with cached(rows.select(*self._layout.schema.names)) as batch:
-            too_long = batch.where(~fits_limits(self._layout))
-            if too_long.count():
+            unfit = batch.where(~_fits(self._layout))
+            if unfit.count():
                 if self._rejects_path is None:
-                    raise ValueError(f"some rows are too long for {self._layout.name}, and there is no rejects folder")
-                too_long.write.mode("append").parquet(f"{self._rejects_path}/{self._layout.name}")
+                    raise ValueError(f"some text does not fit into {self._layout.name}, and there is no rejects folder")
+                unfit.write.mode("append").parquet(f"{self._rejects_path}/{self._layout.name}")
             # A task that is lost right after its commit stages its rows twice, which the MERGE refuses: stage anew.
             for attempt in range(1, _ATTEMPTS + 1):
                 try:
-                    self._stage_and_merge(batch.where(fits_limits(self._layout)))
+                    self._stage_and_merge(batch.where(_fits(self._layout)))
                     return
                 except Py4JJavaError:
                     if attempt == _ATTEMPTS:
@@ -99,7 +99,7 @@ class JdbcTable:
                 statement.execute(f"CREATE UNIQUE INDEX {index} ON {_quoted(layout.name)} ({keys})")
             try:
                 self._create(staging, rows, {key: layout.text_limits[key] for key in layout.keys})
-                statement.execute(merge_statement(layout, staging))
+                statement.execute(_merge_statement(layout, staging))
             finally:
                 if _has_table(connection, staging):
                     statement.execute(f"DROP TABLE {_quoted(staging)}")
@@ -122,7 +122,7 @@ class JdbcTable:
             connection.close()
 
 
-def merge_statement(layout: TableLayout, staging: str) -> str:
+def _merge_statement(layout: TableLayout, staging: str) -> str:
     """The standard SQL that upserts all rows of the table `staging` into the table of `layout`."""
     values = {name: f"s.{_quoted(name)}" for name in layout.schema.names}
     same_key = " AND ".join(f"t.{_quoted(name)} = {values[name]}" for name in layout.keys)
@@ -136,6 +136,13 @@ def merge_statement(layout: TableLayout, staging: str) -> str:
     )
 
 
+def _fits(layout: TableLayout) -> Column:
+    """Whether all of a row's text is short enough, and free of the character zero, which PostgreSQL can't store."""
+    texts = ", ".join(field.name for field in layout.schema if field.dataType == TEXT)
+    short_enough = [f"coalesce(length({name}), 0) <= {limit}" for name, limit in layout.text_limits.items()]
+    return F.expr(" AND ".join([*short_enough, f"NOT contains(concat_ws('', {texts}), chr(0))"]))
+
+
 def _has_table(connection: JavaObject, name: str) -> bool:
     return connection.getMetaData().getTables(None, connection.getSchema(), name, None).next()
 

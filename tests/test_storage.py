@@ -77,7 +77,7 @@ def test_a_database_gets_all_that_fits_and_the_rest_is_kept_aside(spark, odd_dir
     # Unlike PostgreSQL, Derby knows no infinity, ignores trailing spaces in keys and counts an emoji as two characters.
     beyond_derby = (F.abs("amount") == float("inf")) | F.col("transaction_id").rlike("[ \U0001f600]$")
     transactions = transactions.where(~F.coalesce(beyond_derby, F.lit(False)))
-    with pytest.raises(ValueError, match="too long"):
+    with pytest.raises(ValueError, match="does not fit"):
         backfill(transactions, Outputs.in_database(spark, database_url))
     database = Outputs.in_database(spark, database_url, rejects_path=f"{tmp_path}/rejects")
     folder = Outputs.in_folder(spark, f"{tmp_path}/tables")
@@ -88,6 +88,13 @@ def test_a_database_gets_all_that_fits_and_the_rest_is_kept_aside(spark, odd_dir
         assert_same(getattr(database, name).read().unionByName(rejects), getattr(folder, name).read())
 
 
+def test_text_with_the_character_zero_is_kept_out_of_a_database(spark, database_url, tmp_path):
+    table = JdbcTable(spark, database_url, VALID_TRANSACTIONS, rejects_path=str(tmp_path))
+    table.upsert(accepted(spark, ("a", 1.0, 0), ("b\x00", 2.0, 0)))
+    assert content(table) == [("a", 1.0, 0)]
+    assert list(by_key(spark.read.parquet(f"{tmp_path}/valid_transactions"), "transaction_id")) == ["b\x00"]
+
+
 def test_a_second_backfill_changes_neither_table(spark, odd_dir, tmp_path):
     outputs, states = Outputs.in_folder(spark, str(tmp_path)), []
     for _ in range(2):
