@@ -1,8 +1,8 @@
 """JSON messages: strict about syntax, lenient about the fields inside.
 
 `from_json` stops at the end of the first value and ignores what follows, so `{"a": 1} junk` would pass. A payload is
-therefore parsed as the first element of an array that ends in a marker. The marker is reached, in second place, only
-if the payload is exactly one well-formed value.
+therefore parsed as the first element of an array that ends in a marker. Unless the payload spells out the marker
+itself, that is reached in second place only if the payload is exactly one well-formed value.
 
 Members are read as text and converted afterwards, so one unusable field harms neither its message nor other fields.
 """
@@ -53,6 +53,7 @@ def is_object(parsed: Column) -> Column:
 def is_well_formed(payload: Column) -> Column:
     """Whether `payload` is exactly one well-formed JSON value of any kind."""
     parsed = _parse(payload, schemas.TEXT)
+    # The lambda gives the parsed value a name, so that it is parsed only once.
     return F.exists(F.array(parsed), lambda it: _holds_one_value(it) & (F.get(it[_VALUES], 1) == _END_MARKER))
 
 
@@ -84,6 +85,7 @@ def has_json_type(value: Column, kind: DataType) -> Column:
     if kind == schemas.BOOLEAN:
         return value.isin("true", "false")
     if kind == schemas.DOUBLE:
+        # What starts no string, object, array or boolean is a number, even one too large for a double.
         return ~F.left(value, F.lit(1)).isin(_STRING_MARK, "{", "[", "t", "f")
     return convert(value, kind).isNotNull()
 

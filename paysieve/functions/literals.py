@@ -3,8 +3,9 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def literal(value: str | float) -> str:
@@ -14,6 +15,16 @@ def literal(value: str | float) -> str:
     return f"{float(value)!r}D"
 
 
+def constant_rows(spark: SparkSession, *columns: Column) -> DataFrame:
+    """One row of the constant `columns`, or several if one of them is a generator."""
+    return spark.sql("SELECT 1").select(*columns)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    return constant_rows(spark, *[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+
+
 def look_up(index: Column | str, values: Sequence[float], kind: str) -> Column:
     """`values[index]`, as the SQL type `kind`."""
     # Spark folds the parsed text into a constant, whereas `lit` would make one call to the JVM per element.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from paysieve import schemas
+from paysieve.functions.rules import TESTED_FIELDS
 from paysieve.operators import reports, screening, upsert, velocity
 from paysieve.operators.messages import decode_transactions, encode_alerts
 from paysieve.schemas import FRAUD_RECORDS, VALID_TRANSACTIONS
@@ -65,7 +66,8 @@ def summarize_messages(messages: DataFrame, outputs: Outputs, settings: Settings
 
 def decode_for_screening(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The flagged transactions in `messages`, without the personal data that screening has no use for."""
-    fields = StructType([field for field in schemas.TRANSACTION_FIELDS if field.name in schemas.CLEAN_FIELDS.names])
+    needed = {*TESTED_FIELDS, *schemas.CLEAN_FIELDS.names}
+    fields = StructType([field for field in schemas.TRANSACTION_FIELDS if field.name in needed])
     return screening.flag(decode_transactions(messages, fields), settings)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions import rules
+from paysieve.functions.literals import constant_rows
 from paysieve.operators import velocity
 from paysieve.operators.tuning import is_anomalous, with_labels
 from paysieve.settings import DEFAULTS, Settings
@@ -35,7 +36,7 @@ def learn_rule_weights(
     inputs = (bits[:, None] >> np.arange(len(INPUTS))) & 1
     weights = _fit(np.column_stack([inputs, np.ones(len(bits))]), totals, positives, penalty)
     by_term = F.map_from_arrays(F.lit([*INPUTS, INTERCEPT]), F.lit(weights.tolist()))
-    return screened.sparkSession.range(0, 1, numPartitions=1).select(F.explode(by_term).alias("term", "weight"))
+    return constant_rows(screened.sparkSession, F.explode(by_term).alias("term", "weight"))
 
 
 def _fit(design: np.ndarray, totals: np.ndarray, positives: np.ndarray, penalty: float) -> np.ndarray:

@@ -116,27 +116,18 @@ def blacklist_distance(transactions: DataFrame, listings: DataFrame, settings: S
     sources = by_rule.union(accounts.join(listings.select("account_id").distinct(), "account_id")).distinct()
     ahead = _Pairs.store(usage.with_devices(usage.shared_devices(), "left_semi"))
 
-    nearest = F.min("nearest_source").alias("nearest_source")
     frontier = sources.selectExpr("account_id", "0 AS hops", "account_id AS nearest_source")
     levels, finished = [], []
-    for hops in count(1):
+    while True:
         frontier, size = materialize_counted(frontier)
         levels.append(frontier)
         if not size:
             break
-        if hops % HOPS_BEFORE_FINISHING == 0:
+        if len(levels) % HOPS_BEFORE_FINISHING == 0:
             small, large = _split_unexplored(ahead, levels)
             finished.append(_search_each_component(small))
             ahead = _Pairs.store(large)
-        devices = ahead.with_accounts(frontier).groupBy("device_id").agg(nearest)
-        reached = ahead.with_devices(devices).select("account_id", F.lit(hops).alias("hops"), "nearest_source")
-        # Links go both ways, so an account that was reached before lies on this level or the one before it.
-        frontier = (
-            reduce(DataFrame.unionByName, levels[-2:], reached)
-            .groupBy("account_id")
-            .agg(F.min("hops").alias("hops"), nearest)
-            .where(F.col("hops") == hops)
-        )
+        frontier = _next_level(ahead, levels)
     return reduce(DataFrame.unionByName, levels + finished)
 
 
@@ -183,6 +174,18 @@ def _leaders(edges: DataFrame, hot: HotKeys, seed: int) -> DataFrame:
     return best.selectExpr("node", "best.id AS leader")
 
 
+def _next_level(pairs: _Pairs, levels: list[DataFrame]) -> DataFrame:
+    """The accounts that share a device with the last of `levels` and are on none of them."""
+    nearest = F.min("nearest_source").alias("nearest_source")
+    devices = pairs.with_accounts(levels[-1]).groupBy("device_id").agg((F.min("hops") + 1).alias("hops"), nearest)
+    reached = pairs.with_devices(devices).drop("device_id").withColumn("seen", F.lit(False))
+    # Links go both ways, so an account that was reached before lies on one of the last two levels.
+    seen = [level.withColumn("seen", F.lit(True)) for level in levels[-2:]]
+    accounts = reduce(DataFrame.unionByName, seen, reached).groupBy("account_id")
+    merged = accounts.agg(F.min("hops").alias("hops"), nearest, F.bool_or("seen").alias("seen"))
+    return merged.where("NOT seen").drop("seen")
+
+
 def _split_unexplored(pairs: _Pairs, levels: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
     """The pairs that can still be reached from the last of `levels`: those of small components, and those of large.
 

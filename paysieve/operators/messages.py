@@ -1,13 +1,12 @@
 """Between typed rows and JSON messages, and what can be said about messages that don't decode cleanly."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from paysieve import schemas
 from paysieve.functions import json_codec
+from paysieve.functions.literals import constant_rows
 from paysieve.operators.planning import once
 
 DECODED = "decoded"
@@ -24,7 +23,7 @@ def try_decode(messages: DataFrame, fields: StructType) -> DataFrame:
     """
     parsed = F.col(_PARSED)
     members = json_codec.members_of(parsed)
-    return _with_parsed(messages, fields.names).select(
+    return _with_parsed(messages, fields).select(
         *[name for name in messages.columns if name not in ("msg_key", "payload")],
         *[json_codec.convert(members[field.name], field.dataType).alias(field.name) for field in fields],
         json_codec.is_object(parsed).alias(DECODED),
@@ -55,7 +54,7 @@ def encode_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.select(*schemas.ENVELOPE.names, "fraud_type", "risk_score", payload.alias("payload"))
 
 
-def dead_letters(messages: DataFrame) -> DataFrame:
+def dead_letters(messages: DataFrame, fields: StructType = schemas.TRANSACTION_FIELDS) -> DataFrame:
     """The messages that decoding skips, untouched, with the `reason` 'empty', 'not_object' or 'malformed'."""
     payload = F.col("payload")
     reason = (
@@ -63,7 +62,7 @@ def dead_letters(messages: DataFrame) -> DataFrame:
         .when(json_codec.is_well_formed(payload), "not_object")
         .otherwise("malformed")
     )
-    rejected = _with_parsed(messages, []).where(~json_codec.is_object(F.col(_PARSED)))
+    rejected = _with_parsed(messages, fields).where(~json_codec.is_object(F.col(_PARSED)))
     return rejected.select(*messages.columns, reason.alias("reason"))
 
 
@@ -77,7 +76,8 @@ def schema_conformance(messages: DataFrame, fields: StructType = schemas.TRANSAC
     members = objects.where(json_codec.is_object(parsed)).select(json_codec.members_of(parsed).alias(_MEMBERS))
     located = members.withColumns({name: json_codec.last_position(F.col(_MEMBERS), name) for name in fields.names})
     patterns = located.groupBy(*[_verdict(field).alias(field.name) for field in fields]).count()
-    no_messages = messages.sparkSession.range(1).select(F.lit(0).alias("count"))
+    # A pattern that counts for nothing gives every field its row even when there are no messages.
+    no_messages = constant_rows(messages.sparkSession, F.lit(0).alias("count"))
     verdicts = patterns.unionByName(no_messages, allowMissingColumns=True).unpivot("count", None, "field", "verdict")
     counts = [F.sum(F.when(F.col("verdict") == name, F.col("count")).otherwise(0)).alias(name) for name in _VERDICTS]
     return verdicts.groupBy("field").agg(*counts)
@@ -94,5 +94,5 @@ def _verdict(field: StructField) -> Column:
     )
 
 
-def _with_parsed(messages: DataFrame, names: Sequence[str]) -> DataFrame:
-    return messages.select("*", once(json_codec.parse_members(F.col("payload"), names)).alias(_PARSED))
+def _with_parsed(messages: DataFrame, fields: StructType) -> DataFrame:
+    return messages.select("*", once(json_codec.parse_members(F.col("payload"), fields.names)).alias(_PARSED))

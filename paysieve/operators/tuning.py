@@ -1,6 +1,7 @@
 """How well the rules work on past traffic, and what would change under other settings.
 
-`labels` is the senders' log, or any table with one `tx_type` per `row_id`.
+`labels` is the senders' log, or any table with one `tx_type` per `row_id`. Reports with a fixed set of lines get a
+constant row for each that counts for nothing, so a line appears even when no transaction falls into it.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions import rules
+from paysieve.functions.literals import constant_rows
 from paysieve.operators import screening, velocity
 from paysieve.schemas import NORMAL, VELOCITY_BURST
 from paysieve.settings import DEFAULTS, Settings
@@ -37,7 +39,8 @@ def rule_hit_stats(flagged: DataFrame) -> DataFrame:
         .select("account_id", rules.fraud_type().alias("winner"), alone.alias("alone"), F.explode(fired).alias("rule"))
         .where(F.col("rule").isNotNull())
     )
-    every_rule = _placeholders(flagged, F.explode(F.lit([rule.label for rule in rules.RULES])).alias("rule"))
+    labels = F.lit([rule.label for rule in rules.RULES])
+    every_rule = constant_rows(flagged.sparkSession, F.explode(labels).alias("rule"))
     return (
         hits.unionByName(every_rule, allowMissingColumns=True)
         .groupBy("rule")
@@ -57,7 +60,8 @@ def rule_overlap(screened: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     bits = {label: 1 << index for index, label in enumerate(sorted(fired))}
     # The traffic shrinks to one row per combination of rules before the fixed list of rule pairs comes in.
     packed = sum(fired[label].cast("int") * bit for label, bit in bits.items())
-    patterns = screened.groupBy(packed.alias("bits")).count().union(_placeholders(screened, F.lit(0), F.lit(0)))
+    patterns = screened.groupBy(packed.alias("bits")).count()
+    patterns = patterns.union(constant_rows(screened.sparkSession, F.lit(0), F.lit(0)))
     pairs = [f"struct('{a}' AS rule_a, '{b}' AS rule_b, {bits[a] | bits[b]} AS pair)" for a, b in combinations(bits, 2)]
     return (
         patterns.selectExpr("*", f"inline(array({', '.join(pairs)}))")
@@ -119,7 +123,7 @@ def velocity_limit_sweep(
     count = F.coalesce(*[F.when(F.col("window_seconds") == seconds, F.col(name)) for name, seconds in windows.items()])
     alerts = with_labels(candidates, labels, "left").select("*", each_trial).where(count > F.col("max_transactions"))
     return (
-        alerts.unionByName(_placeholders(transactions, each_trial), allowMissingColumns=True)
+        alerts.unionByName(constant_rows(transactions.sparkSession, each_trial), allowMissingColumns=True)
         .groupBy("window_seconds", "max_transactions")
         .agg(
             F.count("row_id").alias("alerts"),
@@ -175,8 +179,3 @@ def missed_anomaly_patterns(
         .where((missed >= min_missed) & (100 * missed >= min_percent_of_missed * all_missed))
         .where(F.col("missed_share") >= min_share)
     )
-
-
-def _placeholders(beside: DataFrame, *columns: Column) -> DataFrame:
-    """Rows that count for nothing, but give a group its line in a report even when no transaction falls into it."""
-    return beside.sparkSession.range(0, 1, numPartitions=1).select(*columns)

@@ -10,9 +10,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.functions.literals import no_rows
 from paysieve.schemas import TEXT, TableLayout
 from paysieve.session import cached
-from paysieve.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 

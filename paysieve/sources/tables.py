@@ -4,7 +4,6 @@ Each table lies at `<data folder>/<name>.parquet`, as one Parquet file or as a f
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paysieve import schemas
@@ -29,11 +28,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table, which the optimizer knows to be empty."""
-    return spark.range(0).limit(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name` as a stream of its files, in no particular order of rows."""
     # Spark streams a single file only if it is named by a pattern, and a pattern without a match is no error to it.

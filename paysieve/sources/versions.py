@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from paysieve.functions.literals import no_rows
 from paysieve.sources import files
-from paysieve.sources.tables import no_rows
 
 _COMPLETE = "_COMPLETE"
 

@@ -1,6 +1,7 @@
 """Models reach their optimum, or hold up on traffic that they haven't seen."""
 
 import math
+import random
 from collections import defaultdict
 from statistics import fmean
 
@@ -93,6 +94,19 @@ def test_outliers_are_mostly_the_labelled_anomalies(spark, sample_dir):
     assert area_under_curve(*scores_and_truth(scores, sample_dir)) >= 0.8
 
 
+def test_both_scores_catch_what_passes_every_rule(spark, tmp_path):
+    dice, rows = random.Random(2), []
+    for index in range(3_000):
+        changes = {"account_id": f"ACC_{dice.randrange(100, 400)}", "amount": dice.randrange(2_000, 9_000) / 100}
+        if dice.random() < 0.1:
+            changes |= dice.choice([{"merchant_category": "pawn_shop"}, {"amount": 0.01}]) | {"tx_type": "odd_purchase"}
+        rows.append({"tx_type": "normal"} | transaction(index, index * 57.6, **changes))
+    rows.append({"row_id": -1, "arrival_ts": at(100_000), "tx_type": "normal"})
+    data_dir = write_tables(tmp_path, card_transactions=rows, produce_log=rows)
+    for query in (estimates.learn_anomaly_score, estimates.unlabelled_outliers):
+        assert area_under_curve(*scores_and_truth(by_key(query(spark, data_dir)), data_dir)) >= 0.95
+
+
 def least_cost_of_many_starts(points):
     random, costs = np.random.default_rng(0), []
     for _ in range(100):

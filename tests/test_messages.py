@@ -77,6 +77,12 @@ def test_randomly_damaged_messages_meet_the_same_fate_as_in_python(spark):
     assert_same(messages.schema_conformance(sent), conformance(payloads))
 
 
+def test_a_message_beyond_the_parsers_limits_is_a_dead_letter(spark):
+    sent = topic(spark, ["[" * 100_000, f'{{"amount": {"9" * 5_000}}}', json.dumps({"merchant": "m" * 21_000_000})])
+    assert messages.decode_transactions(sent).isEmpty()
+    assert messages.dead_letters(sent).count() == 3
+
+
 def test_one_odd_member_does_not_change_the_verdict_on_the_others(spark):
     values = ['{"x": 1, "x": 2}', '[{"y": {"x": 1, "x": 2}, "amount": "1"}]', "1e999", 10**60, 2**63, "-0", 1.0]
     values.append(json.dumps('a long "quoted" text \\' * 20_000))
