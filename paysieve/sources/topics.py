@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from paysieve import schemas
@@ -73,13 +74,11 @@ class KafkaTopic:
 
     def read(self) -> DataFrame:
         """All messages that the broker retains."""
-        reader = self._spark.read.format(self.connector).option("subscribe", self._name)
-        return _from_records(reader.options(**self._options).load())
+        return self._load(self._spark.read)
 
     def follow(self) -> DataFrame:
         """The messages as a stream: from the newest on at the first start, and from the checkpoint after that."""
-        reader = self._spark.readStream.format(self.connector).options(subscribe=self._name, startingOffsets="latest")
-        return _from_records(reader.options(**self._options).load())
+        return self._load(self._spark.readStream.option("startingOffsets", "latest"))
 
     def publish(self, messages: DataFrame) -> None:
         """Send the keys and payloads of `messages`."""
@@ -88,6 +87,17 @@ class KafkaTopic:
         options = {"topic": self._name, "kafka.compression.type": "lz4", **self._options}
         records.write.format(self.connector).options(**options).mode("append").save()
 
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        # Otherwise a topic with few partitions would be decoded by as few tasks.
+        options = {"subscribe": self._name, "minPartitions": self._spark.sparkContext.defaultParallelism}
+        records = reader.format(self.connector).options(**options | self._options).load()
+        return records.select(
+            (F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")).alias("row_id"),
+            F.col("timestamp").alias("arrival_ts"),
+            F.col("key").cast("string").alias("msg_key"),
+            F.col("value").cast("string").alias("payload"),
+        )
+
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
     """The topic at `kafka://host:port[,host:port]/name[?option=value]`, or else in the folder `address`."""
@@ -102,12 +112,3 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
 def arriving_now(messages: DataFrame) -> DataFrame:
     """Judge messages by the wall clock: all those of a micro-batch then arrive at its start, as one tie."""
     return messages.withColumn("arrival_ts", F.current_timestamp())
-
-
-def _from_records(records: DataFrame) -> DataFrame:
-    return records.select(
-        (F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")).alias("row_id"),
-        F.col("timestamp").alias("arrival_ts"),
-        F.col("key").cast("string").alias("msg_key"),
-        F.col("value").cast("string").alias("payload"),
-    )

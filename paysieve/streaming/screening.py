@@ -30,6 +30,7 @@ class RecentArrivals:
 
     It is a table beside the checkpoint rather than state keyed by account, which would send all rows of a busy account
     through one Python task. A micro-batch is thus counted by the same operator as an archive, hot accounts included.
+    In return every batch reads and rewrites that table, so batches much shorter than the window are less efficient.
 
     Counts are exact if each account's transactions come in order of arrival, equal times in the same batch. One
     account may lag behind the others, as partitions of a topic do, by up to `max_lag_seconds`.
