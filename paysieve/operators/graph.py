@@ -7,14 +7,13 @@ account and device, and every join splits its hot keys, be they busy devices, bu
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions import checks, rules
-from paysieve.functions.draws import random_bits
+from paysieve.operators.components import connected_components
 from paysieve.operators.skew import HotKeys, spread_join
 from paysieve.settings import DEFAULTS, Settings
 from paysieve.sources.workspace import materialize, materialize_counted
@@ -22,9 +21,6 @@ from paysieve.sources.workspace import materialize, materialize_counted
 # Each step adds two joins to the plan; this many steps are planned at once.
 _STEPS_PER_CHECKPOINT = 5
 
-# How far a node looks for its leader. A chain shrinks to two sevenths of its length in each pass.
-_MERGE_RADIUS = 3
-
 # After this many hops a search is only following chains, and those with few enough pairs are finished in one step.
 HOPS_BEFORE_FINISHING = 24
 MAX_PAIRS_PER_TASK = 500_000
@@ -45,9 +41,11 @@ class _Pairs:
         return cls(rows, size, *[HotKeys.find(rows, [key], row_count=size) for key in ("account_id", "device_id")])
 
     def with_accounts(self, values: DataFrame, how: str = "inner") -> DataFrame:
+        """The pairs joined to `values`, which has one row per account."""
         return self.hot_accounts.join(self.rows, values, "device_id", how)
 
     def with_devices(self, values: DataFrame, how: str = "inner") -> DataFrame:
+        """The pairs joined to `values`, which has one row per device."""
         return self.hot_devices.join(self.rows, values, "account_id", how)
 
     def shared_devices(self) -> DataFrame:
@@ -79,37 +77,11 @@ def account_rings(flagged: DataFrame) -> DataFrame:
     return members.select("account_id", "ring_id", "ring_size", "ring_alerts")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """The `component`, named after any one member, of each `node` that the two columns of `links` tie to another.
+def blacklist_distance(transactions: DataFrame, listings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each account connected to a blacklisted one: the fewest links to such a source, and which source that is.
 
-    In each pass every node takes the name of its leader: the node nearby that ranks first in a fresh random order. The
-    graph shrinks by a constant factor each time, so even a long chain takes few passes (after Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020).
+    Of several equally near sources the smallest is named. The search spreads from all sources at once, level by level.
     """
-    ends = links.toDF("a", "b").where("a <> b")
-    edges = ends.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
-    passes = []
-    for number in count():
-        edges, size = materialize_counted(edges.distinct())
-        if not size:
-            break
-        hot = HotKeys.find(edges, ["node"], row_count=size)
-        leaders = materialize(_leaders(edges, hot, seed=number))
-        passes.append((leaders, size))
-        # Edges are kept in both directions, so renaming one end and turning the edge, twice over, renames both.
-        for _ in range(2):
-            edges = hot.join(edges, leaders, spread_by="other").selectExpr("other AS node", "leader AS other")
-        edges = edges.where("node <> other")
-
-    components = edges.toDF("node", "component")
-    for leaders, size in reversed(passes):
-        placed = spread_join(leaders, components.toDF("leader", "component"), ["leader"], "node", "left", size)
-        components = placed.selectExpr("node", "coalesce(component, leader) AS component")
-    return components
-
-
-def blacklist_distance(transactions: DataFrame, listings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each account connected to a blacklisted one: the fewest links to such a source, and the smallest at that."""
     usage = _usage(transactions)
     accounts = usage.rows.select("account_id").distinct()
     by_rule = accounts.where(checks.is_blacklisted("account_id", settings))
@@ -164,16 +136,6 @@ def _usage(transactions: DataFrame, *figures: Column) -> _Pairs:
     return _Pairs.store(known.groupBy(*pair).agg(*figures) if figures else known.select(*pair).distinct())
 
 
-def _leaders(edges: DataFrame, hot: HotKeys, seed: int) -> DataFrame:
-    """For each `node`, the `leader` that ranks first among the nodes within `_MERGE_RADIUS` edges of it."""
-    ranked = [F.struct(random_bits(seed, "rank", end).alias("rank"), F.col(end).alias("id")) for end in edges.columns]
-    best = edges.groupBy("node").agg(F.min(F.least(*ranked)).alias("best"))
-    for _ in range(_MERGE_RADIUS - 1):
-        passed_on = hot.join(edges, best, spread_by="other")
-        best = passed_on.groupBy(F.col("other").alias("node")).agg(F.min("best").alias("best"))
-    return best.selectExpr("node", "best.id AS leader")
-
-
 def _next_level(pairs: _Pairs, levels: list[DataFrame]) -> DataFrame:
     """The accounts that share a device with the last of `levels` and are on none of them."""
     nearest = F.min("nearest_source").alias("nearest_source")

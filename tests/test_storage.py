@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from paysieve.jobs import loads
@@ -88,6 +89,24 @@ def test_a_database_gets_all_that_fits_and_the_rest_is_kept_aside(spark, odd_dir
         assert_same(getattr(database, name).read().unionByName(rejects), getattr(folder, name).read())
 
 
+def test_rows_staged_twice_are_staged_anew(spark, database_url, monkeypatch):
+    table = JdbcTable(spark, database_url, VALID_TRANSACTIONS)
+    table.upsert(accepted(spark, ("a", 1.0, 0)))
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, *args, **options):
+        monkeypatch.undo()
+        write(writer, *args, **options)
+        write(writer, *args, mode="append", **options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    table.upsert(accepted(spark, ("a", 2.0, 1), ("b", 3.0, 1)))
+    assert DataFrameWriter.jdbc is write
+    assert content(table) == [("a", 2.0, 0), ("b", 3.0, 1)]
+    catalog = spark.read.jdbc(database_url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') AS own")
+    assert [name for (name,) in catalog.collect()] == ["valid_transactions"]
+
+
 def test_text_with_the_character_zero_is_kept_out_of_a_database(spark, database_url, tmp_path):
     table = JdbcTable(spark, database_url, VALID_TRANSACTIONS, rejects_path=str(tmp_path))
     table.upsert(accepted(spark, ("a", 1.0, 0), ("b\x00", 2.0, 0)))
