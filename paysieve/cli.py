@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import os
 import time
 from collections.abc import Callable, Sequence
@@ -39,6 +40,8 @@ _CREDENTIALS = {"user": "PGUSER", "password": "PGPASSWORD"}
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in `spark` or else in a session from `build_session`."""
     args = _parser().parse_args(argv)
+    logging.basicConfig()
+    logging.getLogger(__package__).setLevel(logging.INFO)
     if args.command == "list":
         for name, query in QUERIES.items():
             print(f"{name:<28}{_summary(query)}")

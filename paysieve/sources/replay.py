@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -13,6 +12,7 @@ from paysieve.sources import files
 from paysieve.sources.versions import Versions
 
 _ROWS_PER_SLICE_AND_CORE = 2_000_000
+_END_OF_TIME = 2**63 - 1
 
 # A table in time order leaves each slice in few files. Small row groups let many tasks share them.
 _ROW_GROUP_BYTES = 8 * 2**20
@@ -33,41 +33,35 @@ def replay(tables: Sequence[DataFrame], path: str, slices: int | None = None) ->
         slices: By default two, or more if that is needed to keep micro-batches of a bounded size.
     """
     spark = tables[0].sparkSession
-    cuts = Versions(spark, path)
-    if not cuts.latest():
-        cut = _Cut.of(tables, slices)
-        with cuts.writing(0) as folder:
-            run_together(spark, *[partial(cut.write, table, f"{folder}/{index}") for index, table in enumerate(tables)])
-    folder = cuts.latest().path
+    sliced = Versions(spark, path)
+    if not sliced.latest():
+        cuts = _find_cuts(tables, slices)
+        with sliced.writing(0) as folder:
+            writes = [partial(_write_slices, table, cuts, f"{folder}/{index}") for index, table in enumerate(tables)]
+            run_together(spark, *writes)
+    folder = sliced.latest().path
     for name in sorted(set(files.matching_names(spark, f"{folder}/*/slice=*"))):
         # Named by a pattern, a slice may be missing from a table, and the checkpoint accepts a new one each time.
         patterns = [f"{folder}/{index}/{name}*" for index in range(len(tables))]
         yield [spark.readStream.schema(table.schema).parquet(pattern) for table, pattern in zip(tables, patterns)]
 
 
-@dataclass(frozen=True)
-class _Cut:
-    """A division of time into `slices` of equal duration, in epoch microseconds."""
-
-    slices: int
-    start: int
-    duration: int
-
-    @classmethod
-    def of(cls, tables: Sequence[DataFrame], slices: int | None) -> "_Cut":
-        micros = F.unix_micros("arrival_ts")
-        arrivals = reduce(DataFrame.union, [table.select("arrival_ts") for table in tables])
-        rows, first, last = arrivals.agg(F.count("*"), F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).first()
-        slices = slices or max(2, math.ceil(rows / (_ROWS_PER_SLICE_AND_CORE * _cores(arrivals))))
-        return cls(slices, first, (last - first) // slices + 1)
-
-    def write(self, table: DataFrame, path: str) -> None:
-        """Write one folder per slice, under names that sort in order of time."""
-        number = F.expr(f"string((unix_micros(arrival_ts) - {self.start}L) DIV {self.duration}L)")
-        sliced = table.withColumn("slice", F.lpad(number, len(str(self.slices)), "0"))
-        if self.slices > _MAX_FILES_PER_TASK:
-            sliced = sliced.repartition("slice", F.pmod(F.hash("row_id"), F.lit(_cores(table))))
-        sliced.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("slice").parquet(path)
+def _find_cuts(tables: Sequence[DataFrame], slices: int | None) -> list[int]:
+    """The last instant, in epoch microseconds, of every slice but the final one. Slices get about equally many rows."""
+    arrivals = reduce(DataFrame.union, [table.select(F.unix_micros("arrival_ts").alias("micros")) for table in tables])
+    slices = slices or max(2, math.ceil(arrivals.count() / (_ROWS_PER_SLICE_AND_CORE * _cores(arrivals))))
+    levels = [number / slices for number in range(1, slices)]
+    return sorted({int(cut) for cut in arrivals.approxQuantile("micros", levels, relativeError=0.1 / slices)})
+
+
+def _write_slices(table: DataFrame, cuts: list[int], path: str) -> None:
+    """Write one folder per slice, under names that sort in order of time."""
+    ends = enumerate([*cuts, _END_OF_TIME])
+    branches = " ".join(f"WHEN unix_micros(arrival_ts) <= {end}L THEN '{number:06d}'" for number, end in ends)
+    rows = table.withColumn("slice", F.expr(f"CASE {branches} END"))
+    if len(cuts) >= _MAX_FILES_PER_TASK:
+        rows = rows.repartition("slice", F.pmod(F.hash("row_id"), F.lit(_cores(table))))
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("slice").parquet(path)
 
 
 def _cores(rows: DataFrame) -> int:

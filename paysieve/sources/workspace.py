@@ -3,6 +3,7 @@
 What is written there outlives any executor, so a job that loses one doesn't have to start over.
 """
 
+import logging
 import tempfile
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from paysieve.sources.files import OwnFolder
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,7 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, label: str) -> str:
     """A new folder in the shared folder, for the outputs of a job that was given no place for them. It is kept."""
-    return OwnFolder(spark, shared_folder(spark), label).path
+    path = OwnFolder(spark, shared_folder(spark), label).path
+    log.info("outputs go to %s", path)
+    return path
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:

@@ -17,7 +17,18 @@ from paysieve.sources.topics import FolderTopic
 from paysieve.streaming import alerts, screening
 from paysieve.streaming.outputs import AppendedRows, RunningTable
 from paysieve.streaming.runner import Run
-from tests.support import add_file, assert_same, at, rows_of, run_sql, table_rows, transaction, write_tables
+from tests.support import (
+    EPOCH,
+    add_file,
+    assert_same,
+    at,
+    frame,
+    rows_of,
+    run_sql,
+    table_rows,
+    transaction,
+    write_tables,
+)
 
 
 def forget_last_commit(checkpoint):
@@ -57,7 +68,7 @@ def test_unordered_batches_each_delivered_twice(spark, odd_dir, tmp_path, name,
 
 def test_a_replay_is_whole_and_in_order(spark, odd_dir, tmp_path):
     table, run, batches = read_table(spark, odd_dir, "tx_messages"), Run(f"{tmp_path}/progress"), []
-    for (messages,) in replay([table], f"{tmp_path}/slices", slices=40):
+    for (messages,) in replay([table], f"{tmp_path}/slices", slices=16):
         run.for_each_batch(messages, lambda batch, _: batches.append(rows_of(batch))).awaitTermination()
     assert len(batches) > 3
     for earlier, later in zip(batches, batches[1:]):
@@ -65,6 +76,14 @@ def test_a_replay_is_whole_and_in_order(spark, odd_dir, tmp_path):
     assert_same(sum(batches, []), table)
 
 
+def test_a_stray_arrival_time_does_not_unbalance_the_slices(spark, tmp_path):
+    rows = [transaction(index, index) for index in range(400)] + [transaction(-1, arrival_ts=EPOCH)]
+    run, sizes = Run(f"{tmp_path}/progress"), []
+    for (stream,) in replay([frame(spark, rows)], f"{tmp_path}/slices", slices=4):
+        run.for_each_batch(stream, lambda batch, _: sizes.append(batch.count())).awaitTermination()
+    assert sum(sizes) == len(rows) and max(sizes) <= 125
+
+
 @pytest.mark.parametrize("name", ["screen_stream_resume", "stream_velocity_alerts", "stream_detection_quality"])
 def test_an_interrupted_replay_carries_on(spark, odd_dir, tmp_path, name):
     query = getattr(streams, name)
