@@ -42,6 +42,13 @@ def test_one_scan_no_python_and_no_needless_shuffle(spark, sample_dir, capsys, n
     assert "EvalPython" not in plan
 
 
+@pytest.mark.parametrize("name", ["all_alerts", "sql_functions", "inject_anomalies", "schema_conformance"])
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, sample_dir, session_settings, capsys, name):
+    session_settings({"spark.sql.adaptive.enabled": "false"})
+    QUERIES[name](spark, sample_dir).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
 def test_payloads_are_parsed_and_rules_tested_once(spark, sample_dir, capsys):
     assert plan_of(QUERIES["parse_transactions"](spark, sample_dir), capsys).count("from_json") == 1
     assert plan_of(QUERIES["rule_alerts"](spark, sample_dir), capsys).count("casino") == 1
