@@ -2,6 +2,7 @@
 
 A window function sorts each group in a single task. Here the rows are cut into ranges of similar size instead, one per
 shuffle partition; each range is handled by itself, and then shifted by the total of the ranges before it.
+The ranges are stored in the given `scratch`, or without one until the application ends.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.literals import look_up
-from paysieve.sources.workspace import materialize
+from paysieve.sources.workspace import Scratch
 
 _RANGE = "_range"
 
@@ -19,10 +20,11 @@ _RANGE = "_range"
 _ROW_BITS = 33
 
 
-def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_position(rows: DataFrame, order: Sequence[str], scratch: Scratch | None = None) -> DataFrame:
     """Add `position`, which counts all rows from 0 in `order`. The order must have no ties."""
     in_range = F.monotonically_increasing_id() % 2**_ROW_BITS
-    ranges = _stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("position", in_range))
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = _stored(ordered.withColumn("position", in_range), scratch)
     sizes = dict(ranges.groupBy(_RANGE).count().collect())
     return ranges.withColumn("position", F.col("position") + _sum_of_earlier_ranges(sizes)).drop(_RANGE)
 
@@ -35,9 +37,11 @@ def running_total(rows: DataFrame, order: Sequence[Column | str], column: str) -
     return ranges.withColumn(f"running_{column}", in_range + _sum_of_earlier_ranges(totals)).drop(_RANGE)
 
 
-def running_totals_by(rows: DataFrame, group: str, order: Sequence[Column | str], columns: Sequence[str]) -> DataFrame:
+def running_totals_by(
+    rows: DataFrame, group: str, order: Sequence[Column | str], columns: Sequence[str], scratch: Scratch | None = None
+) -> DataFrame:
     """`running_total` of several columns within each non-null `group`, with the group's sums as `total_<column>`."""
-    ranges = _stored(rows.repartitionByRange(group, *order))
+    ranges = _stored(rows.repartitionByRange(group, *order), scratch)
     whole_group = Window.partitionBy(group)
     earlier = whole_group.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     totals = ranges.groupBy(group, _RANGE).agg(*[F.sum(name).alias(name) for name in columns])
@@ -52,9 +56,9 @@ def running_totals_by(rows: DataFrame, group: str, order: Sequence[Column | str]
     return ranges.join(shifts, [group, _RANGE]).withColumns(running).drop(_RANGE)
 
 
-def _stored(ranges: DataFrame) -> DataFrame:
+def _stored(ranges: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     # Spark samples the borders anew each time that it computes the ranges, so they are fixed by storing the rows.
-    return materialize(ranges.withColumn(_RANGE, F.spark_partition_id()))
+    return (scratch or Scratch()).store(ranges.withColumn(_RANGE, F.spark_partition_id()))
 
 
 def _sum_of_earlier_ranges(totals: Mapping[int, int]) -> Column:

@@ -1,6 +1,7 @@
 """The few folder operations that Spark's readers and writers lack, on whatever file system a path names."""
 
 from collections.abc import Iterator
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,13 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file, which must not exist yet."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 class OwnFolder:
     """A folder with a fresh random name, made by this object. Only such folders are ever removed."""
 

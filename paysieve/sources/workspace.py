@@ -4,9 +4,11 @@ What is written there outlives any executor, so a job that loses one doesn't hav
 """
 
 import logging
-import tempfile
+import re
+from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.sources.files import OwnFolder
@@ -17,15 +19,14 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's shared folder. Only a session on a single machine may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    """The session's shared folder."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="paysieve-"))
-    return context.getCheckpointDir()
+    # A session within one process shares all its folders. Spark removes this one when the session stops.
+    return SparkFiles.getRootDirectory()
 
 
 def output_folder(spark: SparkSession, label: str) -> str:
@@ -49,12 +50,53 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage. Spark then knows their true size when it plans joins."""
-    return store(rows, f"{scratch_folder(rows.sparkSession, 'scratch').path}/rows")
+    """Compute `rows` once and cut their lineage. Spark then knows their true size when it plans joins.
+
+    The table stays until the application ends. Use `Scratch` for one that no result reads.
+    """
+    return Scratch().store(rows)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """`materialize`, also giving the number of rows without another pass."""
-    written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
-    return stored, written.get["rows"]
+    return Scratch().store_counted(rows)
+
+
+class Scratch:
+    """Intermediate tables in the shared folder, which are removed at the end of the `with` block."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.release_all_but()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once and cut their lineage."""
+        folder = scratch_folder(rows.sparkSession, "scratch")
+        stored = store(rows, f"{folder.path}/rows")
+        self._folders[stored] = folder
+        return stored
+
+    def store_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """`store`, also giving the number of rows."""
+        return self.store_measured(rows, F.count("*"))
+
+    def store_measured(self, rows: DataFrame, *aggregates: Column) -> tuple:
+        """The stored `rows`, followed by the value of each of the `aggregates`, which costs no further pass."""
+        written = Observation()
+        names = [f"measure_{number}" for number in range(len(aggregates))]
+        stored = self.store(rows.observe(written, *[value.alias(name) for value, name in zip(aggregates, names)]))
+        return stored, *[written.get[name] for name in names]
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove stored tables that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+    def release_all_but(self, *tables: DataFrame) -> None:
+        """Remove all that is stored except `tables`, as at the end of a loop's pass."""
+        self.release(*self._folders.keys() - set(tables))
