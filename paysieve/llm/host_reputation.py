@@ -7,8 +7,9 @@ So a host with few labelled pages inherits most of its reputation, and one with
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ _LEVELS = ("web", "suffix", "domain", "host")
 # How many pages a prior is worth at least and at most, and if no node has a sibling to estimate that from.
 _MIN_STRENGTH, _MAX_STRENGTH, _DEFAULT_STRENGTH = 1.0, 1_000.0, 10.0
 
+_GRID_CELLS = 200
+
 # Words that are typical of gambling, pharmacy and loan spam.
 SPAM_WORDS = ("bets", "betting", "casino", "cialis", "jackpot", "payday", "pills", "viagra")
 
@@ -113,19 +116,26 @@ def judge_urls(pages: DataFrame, bad: Column, policy: UrlPolicy = UrlPolicy()) -
 
 
 def beta_quantile(alpha: Column, beta: Column, share: float) -> Column:
-    """The value below which `share` of a beta distribution lies, by Paulson's cube-root approximation (1942).
+    """The value below which `share` of a beta distribution lies.
 
-    A beta variable is `X / (X + Y)` for two gamma variables, whose cube roots are close to normal. The approximation
-    needs both parameters to be about 1 or more: a smaller `beta` is raised to 1, which only lowers the result, and a
-    smaller `alpha` gives 0.
+    The density of the log-odds has one peak for any parameters. It is integrated on a grid that is finest there.
     """
-    z = NormalDist().inv_cdf(share)
-    beta = F.greatest(beta, F.lit(1.0))
-    of_x, of_y = 1 / (9 * alpha), 1 / (9 * beta)
-    spread = F.sqrt(of_x * (1 - of_y) ** 2 + of_y * (1 - of_x) ** 2 - z**2 * of_x * of_y)
-    root = ((1 - of_x) ** 2 - z**2 * of_x) / ((1 - of_x) * (1 - of_y) - z * spread)
-    odds = alpha / beta * F.greatest(F.nanvl(root, F.lit(0.0)), F.lit(0.0)) ** 3
-    return F.when(alpha >= 1, odds / (1 + odds)).otherwise(0.0)
+
+    @F.arrow_udf("double")
+    def quantile(alphas: pa.Array, betas: pa.Array) -> pa.Array:
+        a, b = (np.maximum(shape.to_numpy(), 1e-9)[:, None] for shape in (alphas, betas))
+        spread = np.sqrt(1 / a + 1 / b)
+        scale, reach = np.minimum(spread, 1), 8 * spread + 15 / np.minimum(a, b)
+        edges = np.log(a / b) + scale * np.sinh(np.arcsinh(reach / scale) * np.linspace(-1, 1, _GRID_CELLS + 1))
+        middles, widths = (edges[:, 1:] + edges[:, :-1]) / 2, np.diff(edges)
+        log_density = a * middles - (a + b) * np.logaddexp(0, middles)
+        masses = widths * np.exp(log_density - log_density.max(axis=1, keepdims=True))
+        excess = masses.cumsum(axis=1) - share * masses.sum(axis=1, keepdims=True)
+        cell = np.arange(len(a)), (excess >= 0).argmax(axis=1)
+        log_odds = edges[:, 1:][cell] - widths[cell] * excess[cell] / masses[cell]
+        return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
+
+    return quantile(alpha, beta)
 
 
 def _prior_strength(nodes: DataFrame, parent: Sequence[str]) -> float:
