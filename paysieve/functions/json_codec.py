@@ -1,12 +1,16 @@
 """JSON messages: strict about syntax, lenient about the fields inside.
 
 `from_json` stops at the end of the first value and ignores what follows, so `{"a": 1} junk` would pass. A payload is
-therefore parsed as the first element of an array that ends in a marker. Unless the payload spells out the marker
-itself, that is reached in second place only if the payload is exactly one well-formed value.
+therefore parsed as the first element of an array that ends in a secret marker, which is reached in second place only
+if the payload is exactly one well-formed value.
 
 Members are read as text and converted afterwards, so one unusable field harms neither its message nor other fields.
+
+That one parse settles an ordinary message. But the parser gives up on huge numbers, names and nesting, and respells
+the numbers that it turns into text. Only messages that it rejects or may have respelt get a second, slower look.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -15,46 +19,86 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from paysieve import schemas
 
+MEMBER_MAP = MapType(schemas.TEXT, schemas.TEXT)
+
 _VALUES = "__values__"
-_END = "__end__"
+_END = f"end_{secrets.token_hex(12)}"
 _BROKEN = "__broken__"
-_END_MARKER = f'{{"{_END}":true}}'
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _BROKEN}
+_UNLIMITED = _STRICT | dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
 
 _DECIMAL_NUMBER = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 _INTEGER = r"\A[+-]?+\d++\z"
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_VALID_PART_OF_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+("?)'
 _STRING_MARK = "~"
 _WHITE_SPACE_ONLY = r"\A[ \t\n\r]*+\z"
 
+# How the parser writes out an array, an object, a fraction, an overflow and a minus zero, after a line break.
+_POSSIBLY_RESPELT = r'\n(?:[\[{"]|(?:-?\d++\.\d++(?:E-?\d++)?+|0)\n)'
+
+# A well-formed object with every value but null as a string that holds the value's own text. Among the brackets inside
+# the outer braces, a nested value ends at the n-th closing one if that comes before the (n+1)-th opening one.
+# Each `transform(array(x), name -> ...)[0]` only gives `x` a name.
+_WITH_VALUES_QUOTED = r"""
+transform(array(regexp_extract_all(%s, r'"(?:[^"\\]++|\\.)*+"|[^"{}\[\],:\s]++|\S', 0)), tokens ->
+  transform(array(struct(filter(sequence(1, size(tokens) - 1), at -> tokens[at] IN ('{', '[')) AS opens,
+                         filter(sequence(0, size(tokens) - 2), at -> tokens[at] IN ('}', ']')) AS closes)), it ->
+    transform(array(sort_array(concat(
+        array(0, size(tokens)),
+        filter(it.opens, (at, n) -> get(it.closes, n - 1) > at IS NOT TRUE),
+        transform(filter(it.closes, (at, n) -> get(it.opens, n + 1) < at IS NOT TRUE), at -> at + 1)))), cuts ->
+      array_join(transform(
+        flatten(transform(
+          transform(sequence(1, size(cuts) - 1), n -> slice(tokens, cuts[n - 1] + 1, cuts[n] - cuts[n - 1])),
+          (piece, n) -> if(mod(n, 2) = 1, array(array_join(piece, '')), piece))),
+        (token, at) -> CASE
+          WHEN mod(at, 4) = 1 AND length(token) > 1000 THEN '""'
+          WHEN mod(at, 4) = 3 AND token <> 'null' AND NOT startswith(token, '"')
+            THEN concat('"', regexp_replace(token, r'["\\]', r'\\$0'), '"')
+          ELSE token END), ''))[0])[0])[0]
+"""
+
+
+def member_struct(names: Sequence[str]) -> StructType:
+    """The `shape` that gives the text of the members `names`. `MEMBER_MAP` gives that of all members."""
+    return schemas.record(**dict.fromkeys([*names, _END], schemas.TEXT))
 
-def parse_members(payload: Column, names: Sequence[str]) -> Column:
-    """Parse `payload` as an object. `members_of` the result is a struct with the text of its members `names`."""
-    return _parse(payload, schemas.record(**dict.fromkeys([*names, _END], schemas.TEXT)))
 
+def with_strings_marked(payload: Column) -> Column:
+    """`payload` with a mark in every string, which still tells "1" from 1 when both have become text."""
+    return F.regexp_replace(payload, _STRING, f'"{_STRING_MARK}$1')
 
-def parse_keeping_types(payload: Column) -> Column:
-    """Parse `payload` as an object. `members_of` the result is a map in which a mark tells "1" from 1."""
-    return _parse(F.regexp_replace(payload, _STRING, f'"{_STRING_MARK}$1'), MapType(schemas.TEXT, schemas.TEXT))
 
+def parse(payload: str, shape: DataType) -> Column:
+    """The first parse of the column `payload`, for `members_of`."""
+    enclosed = F.concat(F.lit(f'{{"{_VALUES}":['), payload, F.lit(f',{{"{_END}":true}}]}}'))
+    return F.from_json(enclosed, schemas.record(**{_VALUES: ArrayType(shape), _BROKEN: schemas.TEXT}), _STRICT)
 
-def members_of(parsed: Column) -> Column:
-    """The members of a parsed object."""
-    return F.get(parsed[_VALUES], 0)
 
+def members_of(parsed: Column, payload: str, shape: DataType, verbatim: Sequence[str] = ()) -> Column:
+    """The members of the column `payload`; null unless it is exactly one well-formed JSON object.
 
-def is_object(parsed: Column) -> Column:
-    """Whether parsing found exactly one well-formed JSON object. Never null."""
-    reached_end = F.get(parsed[_VALUES], 1)[_END].isNotNull()
-    return reached_end & members_of(parsed).isNotNull() & _holds_one_value(parsed)
+    Args:
+        verbatim: The members in which numbers must keep their spelling.
+    """
+    members, marker = F.get(parsed[_VALUES], 0), F.get(parsed[_VALUES], 1)
+    settled = parsed[_BROKEN].isNull() & members.isNotNull() & marker[_END].isNotNull()
+    if verbatim:
+        texts = F.concat_ws("\n", F.lit(""), *[members[name] for name in verbatim], F.lit(""))
+        settled &= ~texts.rlike(_POSSIBLY_RESPELT)
+    is_object = F.col(payload).rlike(r"\A\s*+\{") & is_well_formed(F.col(payload))
+    return F.when(settled, members).when(is_object, F.from_json(F.expr(_WITH_VALUES_QUOTED % payload), shape, _UNLIMITED))
 
 
 def is_well_formed(payload: Column) -> Column:
-    """Whether `payload` is exactly one well-formed JSON value of any kind."""
-    parsed = _parse(payload, schemas.TEXT)
-    # The lambda gives the parsed value a name, so that it is parsed only once.
-    return F.exists(F.array(parsed), lambda it: _holds_one_value(it) & (F.get(it[_VALUES], 1) == _END_MARKER))
+    """Whether `payload` is exactly one well-formed JSON value, of any kind and size."""
+    bare = F.regexp_replace(payload, _VALID_PART_OF_STRING, '"$1')
+    # Only a single value can stand both in an array and after a name. The parser skips both without converting them.
+    enclosed = F.format_string(f'{{"a":[%1$s],"b":%1$s,"{_END}":true}}', bare)
+    parsed = F.from_json(enclosed, schemas.record(**{_END: schemas.BOOLEAN, _BROKEN: schemas.TEXT}), _UNLIMITED)
+    return payload.isNotNull() & F.exists(F.array(parsed), lambda it: it[_END].isNotNull() & it[_BROKEN].isNull())
 
 
 def is_empty(payload: Column) -> Column:
@@ -74,12 +118,12 @@ def convert(text: Column, kind: DataType) -> Column:
 
 
 def last_position(members: Column, name: str) -> Column:
-    """Where the last member called `name` stands among those from `parse_keeping_types`, from -1 down; else null."""
+    """Where the last member called `name` stands in a map parsed `with_strings_marked`, from -1 down; else null."""
     return -F.nullifzero(F.array_position(F.reverse(F.map_keys(members)), _STRING_MARK + name).cast("int"))
 
 
 def has_json_type(value: Column, kind: DataType) -> Column:
-    """Whether a value from `parse_keeping_types` was written as the JSON type that matches `kind`."""
+    """Whether a value parsed `with_strings_marked` was written as the JSON type that matches `kind`."""
     if kind == schemas.TEXT:
         return value.startswith(_STRING_MARK)
     if kind == schemas.BOOLEAN:
@@ -99,14 +143,5 @@ def encode(fields: StructType) -> Column:
     return F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
 
 
-def _parse(payload: Column, element: DataType) -> Column:
-    enclosed = F.concat(F.lit(f'{{"{_VALUES}":['), payload, F.lit(f",{_END_MARKER}]}}"))
-    return F.from_json(enclosed, schemas.record(**{_VALUES: ArrayType(element), _BROKEN: schemas.TEXT}), _STRICT)
-
-
-def _holds_one_value(parsed: Column) -> Column:
-    return parsed[_BROKEN].isNull() & (F.size(parsed[_VALUES]) == 2)
-
-
 def _finite_or_null(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)

@@ -1,8 +1,10 @@
 """Between typed rows and JSON messages, and what can be said about messages that don't decode cleanly."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from paysieve import schemas
 from paysieve.functions import json_codec
@@ -21,12 +23,11 @@ def try_decode(messages: DataFrame, fields: StructType) -> DataFrame:
 
     A missing, null or unusable field is null. The fields of a message that isn't decoded mean nothing.
     """
-    parsed = F.col(_PARSED)
-    members = json_codec.members_of(parsed)
-    return _with_parsed(messages, fields).select(
+    members = F.col(_MEMBERS)
+    return _with_fields(messages, fields).select(
         *[name for name in messages.columns if name not in ("msg_key", "payload")],
         *[json_codec.convert(members[field.name], field.dataType).alias(field.name) for field in fields],
-        json_codec.is_object(parsed).alias(DECODED),
+        members.isNotNull().alias(DECODED),
     )
 
 
@@ -62,7 +63,7 @@ def dead_letters(messages: DataFrame, fields: StructType = schemas.TRANSACTION_F
         .when(json_codec.is_well_formed(payload), "not_object")
         .otherwise("malformed")
     )
-    rejected = _with_parsed(messages, fields).where(~json_codec.is_object(F.col(_PARSED)))
+    rejected = _with_fields(messages, fields).where(F.col(_MEMBERS).isNull())
     return rejected.select(*messages.columns, reason.alias("reason"))
 
 
@@ -71,9 +72,8 @@ def schema_conformance(messages: DataFrame, fields: StructType = schemas.TRANSAC
 
     This is stricter than decoding, which accepts quoted numbers and turns any value into text.
     """
-    parsed = F.col(_PARSED)
-    objects = messages.select(once(json_codec.parse_keeping_types(F.col("payload"))).alias(_PARSED))
-    members = objects.where(json_codec.is_object(parsed)).select(json_codec.members_of(parsed).alias(_MEMBERS))
+    marked = messages.select(once(json_codec.with_strings_marked(F.col("payload"))).alias("payload"))
+    members = _with_members(marked, json_codec.MEMBER_MAP).where(F.col(_MEMBERS).isNotNull())
     located = members.withColumns({name: json_codec.last_position(F.col(_MEMBERS), name) for name in fields.names})
     patterns = located.groupBy(*[_verdict(field).alias(field.name) for field in fields]).count()
     # A pattern that counts for nothing gives every field its row even when there are no messages.
@@ -94,5 +94,11 @@ def _verdict(field: StructField) -> Column:
     )
 
 
-def _with_parsed(messages: DataFrame, fields: StructType) -> DataFrame:
-    return messages.select("*", once(json_codec.parse_members(F.col("payload"), fields.names)).alias(_PARSED))
+def _with_fields(messages: DataFrame, fields: StructType) -> DataFrame:
+    texts = [field.name for field in fields if field.dataType == schemas.TEXT]
+    return _with_members(messages, json_codec.member_struct(fields.names), verbatim=texts)
+
+
+def _with_members(messages: DataFrame, shape: DataType, verbatim: Sequence[str] = ()) -> DataFrame:
+    parsed = messages.withColumn(_PARSED, once(json_codec.parse("payload", shape)))
+    return parsed.withColumn(_MEMBERS, once(json_codec.members_of(F.col(_PARSED), "payload", shape, verbatim)))

@@ -77,10 +77,30 @@ def test_randomly_damaged_messages_meet_the_same_fate_as_in_python(spark):
     assert_same(messages.schema_conformance(sent), conformance(payloads))
 
 
-def test_a_message_beyond_the_parsers_limits_is_a_dead_letter(spark):
-    sent = topic(spark, ["[" * 100_000, f'{{"amount": {"9" * 5_000}}}', json.dumps({"merchant": "m" * 21_000_000})])
+def test_padding_does_not_let_a_message_escape(spark):
+    paddings = [
+        f'"ts": {"9" * 1_500}',
+        f'"x": {"9" * 1_500}.5e1',
+        f'"{"n" * 60_000}": 1',
+        f'"x": {"[" * 998}{"]" * 998}',
+        f'"merchant": {"[" * 1_200}{"]" * 1_200}, "y": {{"amount": 1}}, "card_type": null',
+        f'"merchant": "{"m" * 21_000_000}"',
+    ]
+    payloads = [f'{{"amount": "first", {padding}, "amount": 12.5}}' for padding in paddings]
+    broken = ["[" * 100_000, *(payload[:-1] for payload in payloads[:5]), f"{payloads[0]}, {{}}", f"[{payloads[0]}]"]
+    sent = topic(spark, payloads + broken)
+    decoded = messages.decode_transactions(sent).selectExpr("row_id", "amount", "ts", "length(merchant)")
+    lengths = [None, None, None, None, 2_400, 21_000_000]
+    assert sorted(decoded.collect()) == [(row_id, 12.5, None, length) for row_id, length in enumerate(lengths)]
+    reasons = sorted(messages.dead_letters(sent).select("row_id", "reason").collect())
+    assert [reason for _, reason in reasons] == ["malformed"] * 7 + ["not_object"]
+    assert_same(messages.schema_conformance(sent), conformance(payloads))
+
+
+def test_a_payload_cannot_pass_by_imitating_the_end_of_its_enclosure(spark):
+    sent = topic(spark, ['{"amount":1},{"__end__":true}]} junk', '{}],"b":{}', '{"amount":1}]}'])
     assert messages.decode_transactions(sent).isEmpty()
-    assert messages.dead_letters(sent).count() == 3
+    assert [row.reason for row in messages.dead_letters(sent).collect()] == ["malformed"] * 3
 
 
 def test_one_odd_member_does_not_change_the_verdict_on_the_others(spark):
@@ -102,6 +122,8 @@ def test_one_odd_member_does_not_change_the_verdict_on_the_others(spark):
         ("ts", {"-5": -5, '"7"': 7, str(2**63 - 1): 2**63 - 1, str(2**63): None, "1.0": None, "1e3": None}),
         ("is_online", {"true": True, '"FaLsE"': False, '"yes"': None, '"t"': None, "1": None, '" true"': None}),
         ("merchant", {'" a\\u0062\\n"': " ab\n", "480913": "480913", "false": "false", '{"a": [1]}': '{"a":[1]}'}),
+        ("merchant", {text: text for text in ["1e3", "1.50", "1e999", "-0", "12345678901234567890.5", '[1.0e0,"\\""]']}),
+        ("merchant", {'"1.50"': "1.50", '"{\\u0041\\n0"': "{A\n0", '{"a": {}, "b": [[], 2E1]}': '{"a":{},"b":[[],2E1]}'}),
     ],
 )
 def test_a_field_is_converted_or_nulled_without_harming_the_others(spark, field, values):
