@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions import checks
@@ -58,16 +58,29 @@ def amount_quantiles(
 
 
 def latency_quantiles(sends: DataFrame) -> DataFrame:
-    """Estimated median and 99th percentile, and the maximum, of send latency per hour and, under null, overall."""
-    measured = sends.where(F.col("latency_s").isNotNull())
+    """Estimated median and 99th percentile, and the maximum, of send latency per hour and, under null, overall.
+
+    NaN ranks above all other latencies. The sketch can't order it, so it goes in as infinity and is told apart by count.
+    """
+    latency, infinity = F.col("latency_s"), F.lit(float("inf"))
+    shares = {"p50_s": 0.5, "p99_s": 0.99}
     figures = (
         F.count("*").alias("samples"),
-        F.percentile_approx("latency_s", [0.5, 0.99], _QUANTILE_ACCURACY // 4).alias("quantiles"),
-        F.max("latency_s").alias("max_s"),
+        F.count_if(~F.isnan(latency)).alias("numbers"),
+        F.bool_or(latency == infinity).alias("has_infinity"),
+        F.percentile_approx(F.nanvl(latency, infinity), list(shares.values()), _QUANTILE_ACCURACY // 4).alias("sketched"),
+        F.max(latency).alias("max_s"),
     )
+
+    def quantile(index: int, name: str) -> Column:
+        sketched = F.col("sketched")[index]
+        truly_infinite = F.col("has_infinity") & (shares[name] * F.col("samples") <= F.col("numbers"))
+        return F.when((sketched == infinity) & ~truly_infinite, F.col("max_s")).otherwise(sketched).alias(name)
+
+    measured = sends.where(latency.isNotNull())
     hourly = measured.groupBy(bucket_start("arrival_ts", HOUR).alias("hour_start")).agg(*figures)
     both = hourly.unionByName(measured.agg(*figures), allowMissingColumns=True)
-    return both.selectExpr("hour_start", "samples", "quantiles[0] AS p50_s", "quantiles[1] AS p99_s", "max_s")
+    return both.select("hour_start", "samples", *[quantile(*entry) for entry in enumerate(shares)], "max_s")
 
 
 def heavy_accounts(transactions: DataFrame, one_in: int = 100) -> DataFrame:

@@ -103,6 +103,19 @@ def test_latency_quantiles(spark, folder):
             assert_quantile(row["p99_s"], ascending, 0.99, 0.001)
 
 
+def test_latency_quantiles_rank_nan_last(spark):
+    def quantiles(latency):
+        sends = spark.range(150_000).selectExpr("timestamp_seconds(0) AS arrival_ts", f"{latency} AS latency_s")
+        return sketches.latency_quantiles(sends).first()
+
+    few = quantiles("IF(id % 500 = 0, double('NaN'), id * 7919 % 150000)")
+    ascending = sorted(number * 7919 % 150_000 if number % 500 else math.inf for number in range(150_000))
+    assert_quantile(few.p50_s, ascending, 0.5, 0.001)
+    assert_quantile(few.p99_s, ascending, 0.99, 0.001)
+    many = quantiles("double(IF(id % 10 = 0, 'NaN', 'Infinity'))")
+    assert many.p50_s == math.inf and math.isnan(many.p99_s)
+
+
 def test_heavy_accounts(spark, folder):
     rows = [row for row in table_rows(folder, "card_transactions") if row["account_id"]]
     per_hour, exact = Counter(map(hour_of, rows)), Counter((hour_of(row), row["account_id"]) for row in rows)
