@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.draws import random_bits
+from paysieve.functions.literals import no_rows
 from paysieve.operators.skew import HotKeys, spread_join
-from paysieve.sources.workspace import materialize, materialize_counted
+from paysieve.sources.workspace import Scratch, materialize
 
 # How far a node looks for its leader. A chain shrinks to two sevenths of its length in each pass.
 _MERGE_RADIUS = 3
@@ -22,21 +23,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.toDF("a", "b").where("a <> b")
     edges = ends.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
-    passes = []
-    for number in count():
-        edges, size = materialize_counted(edges.distinct())
-        if not size:
-            break
-        hot = HotKeys.find(edges, ["node"], row_count=size)
-        leaders = materialize(_leaders(edges, hot, seed=number))
-        passes.append((leaders, size))
-        # Edges are kept in both directions, so renaming one end and turning the edge, twice over, renames both.
-        for _ in range(2):
-            edges = hot.join(edges, leaders, spread_by="other").selectExpr("other AS node", "leader AS other")
-        edges = edges.where("node <> other")
+    passes, components = [], no_rows(links.sparkSession, edges.schema).toDF("node", "component")
+    with Scratch() as scratch:
+        for number in count():
+            edges, size = scratch.store_counted(edges.distinct())
+            scratch.release_all_but(edges)
+            if not size:
+                break
+            hot = HotKeys.find(edges, ["node"], row_count=size)
+            leaders = materialize(_leaders(edges, hot, seed=number))
+            passes.append((leaders, size))
+            # Edges are kept in both directions, so renaming one end and turning the edge, twice over, renames both.
+            for _ in range(2):
+                edges = hot.join(edges, leaders, spread_by="other").selectExpr("other AS node", "leader AS other")
+            edges = edges.where("node <> other")
 
     # Going back through the passes, each node inherits its leader's component.
-    components = edges.toDF("node", "component")
     for leaders, size in reversed(passes):
         of_leaders = components.toDF("leader", "component")
         placed = spread_join(leaders, of_leaders, ["leader"], spread_by="node", how="left", row_count=size)

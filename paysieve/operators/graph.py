@@ -4,16 +4,14 @@ Links are never spelt out, because a kiosk with n accounts would give n² of the
 account and device, and every join splits its hot keys, be they busy devices, busy accounts or one giant ring.
 """
 
-from collections import defaultdict
 from dataclasses import dataclass
-from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions import checks, rules
 from paysieve.operators.components import connected_components
+from paysieve.operators.paths import nearest_sources
 from paysieve.operators.skew import HotKeys, spread_join
 from paysieve.settings import DEFAULTS, Settings
 from paysieve.sources.workspace import materialize, materialize_counted
@@ -21,10 +19,6 @@ from paysieve.sources.workspace import materialize, materialize_counted
 # Each step adds two joins to the plan; this many steps are planned at once.
 _STEPS_PER_CHECKPOINT = 5
 
-# After this many hops a search is only following chains, and those with few enough pairs are finished in one step.
-HOPS_BEFORE_FINISHING = 24
-MAX_PAIRS_PER_TASK = 500_000
-
 
 @dataclass(frozen=True)
 class _Pairs:
@@ -80,27 +74,19 @@ def account_rings(flagged: DataFrame) -> DataFrame:
 def blacklist_distance(transactions: DataFrame, listings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For each account connected to a blacklisted one: the fewest links to such a source, and which source that is.
 
-    Of several equally near sources the smallest is named. The search spreads from all sources at once, level by level.
+    Of several equally near sources the smallest is named.
     """
     usage = _usage(transactions)
     accounts = usage.rows.select("account_id").distinct()
     by_rule = accounts.where(checks.is_blacklisted("account_id", settings))
     sources = by_rule.union(accounts.join(listings.select("account_id").distinct(), "account_id")).distinct()
-    ahead = _Pairs.store(usage.with_devices(usage.shared_devices(), "left_semi"))
-
-    frontier = sources.selectExpr("account_id", "0 AS hops", "account_id AS nearest_source")
-    levels, finished = [], []
-    while True:
-        frontier, size = materialize_counted(frontier)
-        levels.append(frontier)
-        if not size:
-            break
-        if len(levels) % HOPS_BEFORE_FINISHING == 0:
-            small, large = _split_unexplored(ahead, levels)
-            finished.append(_search_each_component(small))
-            ahead = _Pairs.store(large)
-        frontier = _next_level(ahead, levels)
-    return reduce(DataFrame.unionByName, levels + finished)
+    pairs = usage.with_devices(usage.shared_devices(), "left_semi")
+    # Accounts and devices are both nodes, told apart by a first letter. One hop between accounts is two links.
+    links = pairs.selectExpr("'A' || account_id", "'D' || device_id")
+    reached = nearest_sources(links, sources.selectExpr("'A' || account_id")).where("startswith(node, 'A')")
+    return reached.selectExpr(
+        "substr(node, 2) AS account_id", "int(distance DIV 2) AS hops", "substr(source, 2) AS nearest_source"
+    )
 
 
 def propagate_risk(flagged: DataFrame, steps: int = 10, own_weight: float = 0.5) -> DataFrame:
@@ -134,55 +120,3 @@ def _usage(transactions: DataFrame, *figures: Column) -> _Pairs:
     known = transactions.where(F.col("account_id") != "")
     pair = ["account_id", "device_id"]
     return _Pairs.store(known.groupBy(*pair).agg(*figures) if figures else known.select(*pair).distinct())
-
-
-def _next_level(pairs: _Pairs, levels: list[DataFrame]) -> DataFrame:
-    """The accounts that share a device with the last of `levels` and are on none of them."""
-    nearest = F.min("nearest_source").alias("nearest_source")
-    devices = pairs.with_accounts(levels[-1]).groupBy("device_id").agg((F.min("hops") + 1).alias("hops"), nearest)
-    reached = pairs.with_devices(devices).drop("device_id").withColumn("seen", F.lit(False))
-    # Links go both ways, so an account that was reached before lies on one of the last two levels.
-    seen = [level.withColumn("seen", F.lit(True)) for level in levels[-2:]]
-    accounts = reduce(DataFrame.unionByName, seen, reached).groupBy("account_id")
-    merged = accounts.agg(F.min("hops").alias("hops"), nearest, F.bool_or("seen").alias("seen"))
-    return merged.where("NOT seen").drop("seen")
-
-
-def _split_unexplored(pairs: _Pairs, levels: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """The pairs that can still be reached from the last of `levels`: those of small components, and those of large.
-
-    The former come with their `component`, and with that level's columns where their account lies on it.
-    """
-    *behind, frontier = levels
-    explored = reduce(DataFrame.unionByName, behind)
-    rest = _Pairs.store(pairs.with_accounts(explored, "left_anti"))
-    placed = materialize(rest.with_accounts(rest.components().join(frontier, "account_id", "left")))
-    reachable = (
-        placed.groupBy("component")
-        .agg((F.count("*") <= MAX_PAIRS_PER_TASK).alias("small"), F.count("hops").alias("on_frontier"))
-        .where("on_frontier > 0")
-    )
-    sized = spread_join(placed, reachable, ["component"], spread_by="account_id", row_count=rest.size)
-    return sized.where("small"), sized.where("NOT small").select("account_id", "device_id")
-
-
-def _search_each_component(pairs: DataFrame) -> DataFrame:
-    """Carry the search to its end within each small component from `_split_unexplored`."""
-
-    def search(component: pd.DataFrame) -> pd.DataFrame:
-        devices_of, accounts_of = defaultdict(list), defaultdict(list)
-        for account, device in zip(component["account_id"], component["device_id"]):
-            devices_of[account].append(device)
-            accounts_of[device].append(account)
-        columns = ["account_id", "hops", "nearest_source"]
-        # A queue that starts in order of source stays so on every level, so the first visit is the best one.
-        queue = component[columns].dropna().drop_duplicates().sort_values("nearest_source").values.tolist()
-        starts, seen = len(queue), {account for account, _, _ in queue}
-        for account, hops, source in queue:
-            for device in devices_of[account]:
-                found = [other for other in accounts_of.pop(device, []) if other not in seen]
-                seen.update(found)
-                queue.extend([other, hops + 1, source] for other in found)
-        return pd.DataFrame(queue[starts:], columns=columns).astype({"hops": "int32"})
-
-    return pairs.groupBy("component").applyInPandas(search, "account_id string, hops int, nearest_source string")

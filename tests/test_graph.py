@@ -6,7 +6,7 @@ from statistics import fmean
 
 import pytest
 
-from paysieve.operators import graph as graph_operators
+from paysieve.operators import paths
 from paysieve.plans import profiles
 from paysieve.plans.screening_sql import RULE_ALERTS
 from tests.support import assert_same, run_sql, table_rows, transaction, write_tables
@@ -100,10 +100,12 @@ def test_on_long_chains_and_a_busy_kiosk(spark, tangle_dir, query, expected):
     assert_same(query(spark, tangle_dir), expected(tangle_dir))
 
 
-def test_a_remainder_too_large_for_one_task_is_searched_hop_by_hop(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(graph_operators, "HOPS_BEFORE_FINISHING", 4)
-    monkeypatch.setattr(graph_operators, "MAX_PAIRS_PER_TASK", 12)
-    pairs = [(f"ACC_{place}", f"LINK_{place + side}") for place in range(22) for side in (0, 1)]
+def test_a_chain_of_500_links_into_a_dense_component_takes_few_passes(spark, monkeypatch, tmp_path):
+    passes, bypass, dice = [], paths._bypass, random.Random(1)
+    monkeypatch.setattr(paths, "_bypass", lambda *tables, seed: passes.append(seed) or bypass(*tables, seed))
+    pairs = [(f"ACC_{place}", f"LINK_{place + side}") for place in range(501) for side in (0, 1)]
+    pairs += [(f"ACC_{number}", f"SHOP_{dice.randrange(150)}") for number in range(500, 900) for _ in range(4)]
     rows = [transaction(index, account_id=account, device_id=device) for index, (account, device) in enumerate(pairs)]
-    data_dir = write_tables(tmp_path, card_transactions=rows, blocked_accounts=[{"account_id": "ACC_7"}])
+    data_dir = write_tables(tmp_path, card_transactions=rows, blocked_accounts=[{"account_id": "ACC_0"}])
     assert_same(profiles.blacklist_distance(spark, data_dir), expected_distances(data_dir))
+    assert len(passes) < 40
