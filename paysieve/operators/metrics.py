@@ -4,7 +4,7 @@ Windows and steps are aligned to the epoch, include their start but not their en
 windows are built from per-step counts, so the log itself is never multiplied by the overlap.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +19,16 @@ STEP_SECONDS = 5
 LATENCY_BOUNDS = (0.001, 0.005, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0)
 
 
+def step_counts(sends: DataFrame, step_seconds: int = STEP_SECONDS, bounds: Sequence[float] = LATENCY_BOUNDS) -> DataFrame:
+    """Per step and traffic type: sends, measured `samples`, and the latencies up to each bound. Works on streams too."""
+    buckets = [F.count_if(F.col("latency_s") <= bound).alias(f"up_to_{index}") for index, bound in enumerate(bounds)]
+    steps = sends.groupBy(bucket_start("arrival_ts", step_seconds).alias("step_start"), "tx_type")
+    return steps.agg(F.count("*").alias("sends"), F.count("latency_s").alias("samples"), *buckets)
+
+
 def throughput_by_type(sends: DataFrame, window_seconds: int = 30, step_seconds: int = STEP_SECONDS) -> DataFrame:
     """Sends, and sends per second, for each traffic type over a sliding window."""
-    windows = _sliding_counts(sends, {"sends": F.count("*")}, window_seconds, step_seconds, by=["tx_type"])
-    return windows.withColumn("tps", F.col("sends") / window_seconds)
+    return _throughput(step_counts(sends, step_seconds), window_seconds, step_seconds)
 
 
 def throughput_by_class(sends: DataFrame, window_seconds: int = 30, step_seconds: int = STEP_SECONDS) -> DataFrame:
@@ -37,9 +43,7 @@ def throughput_by_class(sends: DataFrame, window_seconds: int = 30, step_seconds
 
 def anomaly_rate(sends: DataFrame, window_seconds: int = MINUTE, step_seconds: int = STEP_SECONDS) -> DataFrame:
     """The percentage of sends that are not normal over a sliding window."""
-    counts = {"sends": F.count("*"), "anomalies": F.count_if(F.col("tx_type") != NORMAL)}
-    windows = _sliding_counts(sends, counts, window_seconds, step_seconds)
-    return windows.withColumn("anomaly_pct", 100 * F.col("anomalies") / F.col("sends"))
+    return _anomaly_rate(step_counts(sends, step_seconds), window_seconds, step_seconds)
 
 
 def latency_quantiles(
@@ -50,12 +54,19 @@ def latency_quantiles(
     step_seconds: int = STEP_SECONDS,
 ) -> DataFrame:
     """Latency percentiles over a sliding window, interpolated within a fixed histogram and capped at its last bound."""
-    latency = F.col("latency_s")
-    counts = {f"up_to_{index}": F.count_if(latency <= bound) for index, bound in enumerate(bounds)}
-    measured = sends.where(latency.isNotNull())
-    windows = _sliding_counts(measured, {"samples": F.count("*"), **counts}, window_seconds, step_seconds)
-    quantiles = [_histogram_quantile(percent, bounds, list(counts)).alias(f"p{percent}_s") for percent in percents]
-    return windows.select("window_start", "samples", *quantiles)
+    return _latency(step_counts(sends, step_seconds, bounds), percents, bounds, window_seconds, step_seconds)
+
+
+def sender_panels(steps: DataFrame) -> DataFrame:
+    """Throughput by type, anomaly rate and latency percentiles in one long table, from the result of `step_counts`."""
+    throughput = _throughput(steps, 30, STEP_SECONDS).selectExpr(
+        "'throughput' AS panel", "window_start", "tx_type AS series", "sends AS samples", "tps AS value"
+    )
+    anomalies = _anomaly_rate(steps, MINUTE, STEP_SECONDS)
+    latency = _latency(steps, (50, 99), LATENCY_BOUNDS, MINUTE, STEP_SECONDS).toDF("window_start", "samples", "p50", "p99")
+    latency = latency.unpivot(["window_start", "samples"], None, "series", "value").withColumn("panel", F.lit("latency"))
+    anomalies = anomalies.selectExpr("'anomaly_rate'", "window_start", "'all'", "sends", "anomaly_pct")
+    return throughput.union(anomalies).unionByName(latency)
 
 
 def ingest_steps(sends: DataFrame, step_seconds: int = STEP_SECONDS) -> DataFrame:
@@ -76,22 +87,46 @@ def produce_errors(sends: DataFrame, step_seconds: int = STEP_SECONDS) -> DataFr
     return totals.select("step_start", "errors", F.col("running_errors").alias("total_errors"))
 
 
-def _sliding_counts(
-    sends: DataFrame, counts: Mapping[str, Column], window_seconds: int, step_seconds: int, by: Sequence[str] = ()
-) -> DataFrame:
+def windows_holding(step_start: str, window_seconds: int, step_seconds: int = STEP_SECONDS) -> Column:
+    """An array of the starts, in epoch microseconds, of the sliding windows that hold a step."""
     if window_seconds % step_seconds:
         raise ValueError("the window must be a whole number of steps")
-    step = F.unix_micros(bucket_start("arrival_ts", step_seconds)).alias("step")
-    steps = sends.groupBy(step, *by).agg(*[count.alias(name) for name, count in counts.items()])
-    earliest = F.col("step") - (window_seconds - step_seconds) * MICROS_PER_SECOND
-    starts = F.sequence(earliest, "step", F.lit(step_seconds * MICROS_PER_SECOND))
+    step = F.unix_micros(step_start)
+    earliest = step - (window_seconds - step_seconds) * MICROS_PER_SECOND
+    return F.sequence(earliest, step, F.lit(step_seconds * MICROS_PER_SECOND))
+
+
+def sliding_sums(
+    steps: DataFrame, counts: Sequence[str], window_seconds: int, step_seconds: int = STEP_SECONDS, by: Sequence[str] = ()
+) -> DataFrame:
+    """The sums of the columns `counts` for each `window_start`, from rows that have a `step_start`."""
     return (
-        steps.withColumn("start", F.explode(starts))
+        steps.withColumn("start", F.explode(windows_holding("step_start", window_seconds, step_seconds)))
         .groupBy(F.timestamp_micros("start").alias("window_start"), *by)
         .agg(*[F.sum(name).alias(name) for name in counts])
     )
 
 
+def _throughput(steps: DataFrame, window_seconds: int, step_seconds: int) -> DataFrame:
+    windows = sliding_sums(steps, ["sends"], window_seconds, step_seconds, by=["tx_type"])
+    return windows.withColumn("tps", F.col("sends") / window_seconds)
+
+
+def _anomaly_rate(steps: DataFrame, window_seconds: int, step_seconds: int) -> DataFrame:
+    labelled = steps.withColumn("anomalies", F.when(F.col("tx_type") != NORMAL, F.col("sends")).otherwise(0))
+    windows = sliding_sums(labelled, ["sends", "anomalies"], window_seconds, step_seconds)
+    return windows.withColumn("anomaly_pct", 100 * F.col("anomalies") / F.col("sends"))
+
+
+def _latency(
+    steps: DataFrame, percents: Sequence[int], bounds: Sequence[float], window_seconds: int, step_seconds: int
+) -> DataFrame:
+    buckets = [f"up_to_{index}" for index in range(len(bounds))]
+    windows = sliding_sums(steps.where("samples > 0"), ["samples", *buckets], window_seconds, step_seconds)
+    quantiles = [_histogram_quantile(percent, bounds, buckets).alias(f"p{percent}_s") for percent in percents]
+    return windows.select("window_start", "samples", *quantiles)
+
+
 def _histogram_quantile(percent: int, bounds: Sequence[float], cumulative: Sequence[str]) -> Column:
     # Ranks are kept in hundredths, so that the choice of bucket is exact.
     rank = f"{percent} * samples"

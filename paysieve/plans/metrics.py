@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.operators import metrics
+from paysieve.operators import alarms, metrics
 from paysieve.sources.tables import read_table
 
 
@@ -41,5 +41,11 @@ def current_tps(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.ingest_steps(_sends(spark, data_dir)).select("step_start", "sends", "tps")
 
 
+def dashboard_alarm_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which throughput, anomaly rate or mean risk stood at yellow or red, for incident reviews."""
+    alerts = read_table(spark, data_dir, "fraud_records")
+    return alarms.alarm_periods(alarms.gauge_readings(_sends(spark, data_dir), alerts))
+
+
 def _sends(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "produce_log")

@@ -1,6 +1,6 @@
 """The senders' charts restated in DuckDB SQL."""
 
-from paysieve.plans.tables_sql import SENDS
+from paysieve.plans.tables_sql import ALERTS, SENDS
 
 _STEPS = f"(SELECT *, time_bucket(INTERVAL 5 SECONDS, arrival_ts) AS step_start FROM {SENDS})"
 
@@ -55,3 +55,24 @@ SELECT step_start, errors, sum(errors) OVER (ORDER BY step_start)::BIGINT AS tot
 
 QUEUE_DEPTH = f"SELECT step_start, queue_size FROM ({INGEST_STEPS})"
 CURRENT_TPS = f"SELECT step_start, sends, tps FROM ({INGEST_STEPS})"
+
+DASHBOARD_ALARM_PERIODS = f"""
+WITH readings AS (
+    SELECT 'tps' AS panel, window_start, total_tps AS figure, 500 AS yellow, 2000 AS red FROM ({THROUGHPUT_BY_CLASS})
+    UNION ALL
+    SELECT 'anomaly_pct', window_start, anomaly_pct, 15, 30 FROM ({ANOMALY_RATE})
+    UNION ALL
+    SELECT 'avg_risk', window_start, (20 * sum(risk_score) + count(*)) // (2 * count(*)) / 10, 50, 80
+    FROM (SELECT risk_score, time_bucket(INTERVAL 5 SECONDS, created_at) - to_seconds(unnest(range(0, 300, 5)))
+          FROM {ALERTS} WHERE risk_score IS NOT NULL) AS scores(risk_score, window_start)
+    GROUP BY window_start),
+coloured AS (
+    SELECT *, if(figure >= red, 'red', 'yellow') AS level,
+           window_start > lag(window_start) OVER (PARTITION BY panel, figure >= red ORDER BY window_start)
+                          + INTERVAL 5 SECONDS AS opens
+    FROM readings WHERE figure >= yellow)
+SELECT panel, min(window_start) AS first_window, max(window_start) AS last_window, level, count(*) AS windows,
+       max(figure) AS peak
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY panel, level ORDER BY window_start) AS run FROM coloured)
+GROUP BY panel, level, run
+"""

@@ -91,6 +91,14 @@ def rows_of(result):
     return [{name: _zoned(value) for name, value in row.items()} for row in rows]
 
 
+def in_seconds(result):
+    """The rows as tuples, with each instant as the seconds since `START`."""
+    return [
+        tuple((value - START).total_seconds() if isinstance(value, datetime) else value for value in row.values())
+        for row in rows_of(result)
+    ]
+
+
 def by_key(result, key="row_id"):
     rows = rows_of(result)
     keyed = {row[key]: row for row in rows}
