@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from paysieve import schemas
 from paysieve.functions import checks, rules
-from paysieve.functions.clock import HOUR, bucket_start, parse_stamp
+from paysieve.functions.clock import HOUR, bucket_start, parse_stamp, utc_date
 from paysieve.operators import screening, velocity
 from paysieve.operators.messages import DECODED, decode_alerts, try_decode
 from paysieve.operators.ordering import running_totals_by
 from paysieve.operators.skew import spread_join
-from paysieve.schemas import ARRIVAL_ORDER, FRAUD_RECORDS, VALID_TRANSACTIONS
+from paysieve.schemas import ARRIVAL_ORDER, FRAUD_RECORDS, VALID_TRANSACTIONS, TableLayout
 from paysieve.settings import DEFAULTS, Settings
 from paysieve.sources.workspace import materialize
 
@@ -50,6 +50,42 @@ def reconcile_screening(messages: DataFrame, settings: Settings = DEFAULTS) -> D
     )
 
 
+def reconcile_send_log(sends: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The deliveries on which the senders' log and the archive disagree, and the sends that failed.
+
+    The `status` is 'lost' if a send succeeded but never arrived, 'unlogged' if a transaction has no send, and 'failed'
+    or 'failed_yet_arrived' for a failed send. The last kind must not be sent again.
+    """
+    sent = sends.select("row_id", F.col("arrival_ts").alias("sent_at"), "tx_type", "is_error")
+    arrived = transactions.select("row_id", F.col("arrival_ts").alias("arrived_at"), "transaction_id", "account_id")
+    missing = F.col("arrived_at").isNull()
+    status = (
+        F.when(F.col("sent_at").isNull(), "unlogged")
+        .when(F.col("is_error"), F.when(missing, "failed").otherwise("failed_yet_arrived"))
+        .when(missing, "lost")
+    )
+    findings = sent.join(arrived, "row_id", "full").where(status.isNotNull())
+    return findings.select("row_id", status.alias("status"), "sent_at", "tx_type", *arrived.columns[1:])
+
+
+def rows_by_date(table: DataFrame, before: DataFrame, written: DataFrame, layout: TableLayout) -> DataFrame:
+    """For each UTC date of a result `table`: its rows, how many are new since `before`, and how many were overwritten.
+
+    Args:
+        written: Rows whose keys count as overwritten if the table had them `before`.
+    """
+    keys, amount = list(layout.keys), F.abs("amount")
+    marked = table.join(before.select(*keys, F.lit(True).alias("existed")), keys, "left")
+    marked = marked.join(written.select(*keys).distinct().withColumn("written", F.lit(True)), keys, "left")
+    return marked.groupBy(F.lit(layout.name).alias("sink"), utc_date("created_at").alias("created_date")).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("existed").isNull()).alias("added"),
+        F.count_if(F.col("existed") & F.col("written")).alias("overwritten"),
+        F.zeroifnull(F.sum(F.when(amount < float("inf"), amount))).alias("total_amount"),
+        F.max("created_at").alias("last_created"),
+    )
+
+
 def reconcile_alert_topic(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """The alert ids that are only on the topic, only in the table, or in both with different values.
 

@@ -13,6 +13,12 @@ def reconcile_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_screening(read_table(spark, data_dir, "tx_messages"))
 
 
+def reconcile_send_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sends that failed or never arrived, and the transactions that no sender logged."""
+    sends = read_table(spark, data_dir, "produce_log")
+    return audits.reconcile_send_log(sends, read_table(spark, data_dir, "card_transactions"))
+
+
 def reconcile_alert_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on which the alert topic and the alert table disagree."""
     messages = read_table(spark, data_dir, "alert_messages")

@@ -2,7 +2,7 @@
 
 from paysieve.plans.messages_sql import USABLE_ALERT_MESSAGES
 from paysieve.plans.screening_sql import DECODED, judged
-from paysieve.plans.tables_sql import ACCEPTED, ALERT_MESSAGES, ALERTS, ARRIVAL_MS, TRANSACTIONS, TX_MESSAGES
+from paysieve.plans.tables_sql import ACCEPTED, ALERT_MESSAGES, ALERTS, ARRIVAL_MS, SENDS, TRANSACTIONS, TX_MESSAGES
 
 # The time in `detected_at`, provided that printing it gives the same text again.
 DETECTION_TIME = """if(strftime(try_cast(detected_at AS TIMESTAMP), '%Y-%m-%d %H:%M:%S.%g') = detected_at
@@ -83,3 +83,14 @@ JOIN (VALUES ('transaction_id', 36, true), ('account_id', 100, true), ('currency
      AS limits(field, max_length, in_alerts) USING (field)
 WHERE length(text) > max_length AND (in_alerts OR NOT alerted)
 """
+
+RECONCILE_SEND_LOG = f"""
+WITH findings AS (
+    SELECT row_id, if(is_error, 'failed', 'lost') AS status FROM {SENDS} ANTI JOIN {TRANSACTIONS} USING (row_id)
+    UNION ALL
+    SELECT row_id, 'failed_yet_arrived' FROM {SENDS} SEMI JOIN {TRANSACTIONS} USING (row_id) WHERE is_error
+    UNION ALL
+    SELECT row_id, 'unlogged' FROM {TRANSACTIONS} ANTI JOIN {SENDS} USING (row_id))
+SELECT row_id, status, s.arrival_ts AS sent_at, tx_type, t.arrival_ts AS arrived_at, transaction_id, account_id
+FROM findings LEFT JOIN {SENDS} s USING (row_id) LEFT JOIN {TRANSACTIONS} t USING (row_id)
+"""
