@@ -9,18 +9,29 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from paysieve import schemas
 from paysieve.functions.registry import register_sql_functions
 from paysieve.jobs.dashboard import Dashboard
-from paysieve.jobs.screening import Outputs, backfill, compact_results, summarize_messages
+from paysieve.jobs.loads import load_period
+from paysieve.jobs.repair import repair_outage
+from paysieve.jobs.screening import (
+    RESULT_LAYOUTS,
+    Outputs,
+    backfill,
+    compact_results,
+    parquet_tables,
+    summarize_messages,
+)
 from paysieve.operators import injection, reports
 from paysieve.operators.messages import encode_transactions
 from paysieve.plans.catalog import QUERIES
 from paysieve.session import build_session
 from paysieve.settings import DEFAULTS, Settings
-from paysieve.sources.topics import arriving_now, open_topic
-from paysieve.streaming.runner import Run
+from paysieve.sources.topics import FolderTopic, open_topic
+from paysieve.streaming.history import MAX_LAG_SECONDS
+from paysieve.streaming.runner import Run, in_time_slices
 from paysieve.streaming.screening import screen_messages
 
 _TOPIC_HELP = "kafka://host:port/topic[?option=value] or a folder"
@@ -51,11 +62,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the transaction topic and screen every message."""
-    messages = open_topic(spark, args.source).follow()
-    if args.wall_clock:
-        messages = arriving_now(messages)
+    topic, outputs = open_topic(spark, args.source), _outputs(spark, args, rejects=f"{args.checkpoint}/rejects")
+
+    def start(messages: DataFrame, run: Run) -> StreamingQuery:
+        return screen_messages(messages, outputs, run, _settings(args), args.max_lag_seconds, args.wall_clock)
+
     run = Run(args.checkpoint, None if args.catch_up else args.every)
-    screen_messages(messages, _outputs(spark, args), run, _settings(args)).awaitTermination()
+    if isinstance(topic, FolderTopic):
+        in_time_slices(topic.follow(), start, run, args.slice_rows).awaitTermination()
+    else:
+        start(topic.follow(), run).awaitTermination()
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -63,6 +79,19 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     backfill(_archive(spark, args), _outputs(spark, args), _settings(args))
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Screen one period of an archive into the dates of the Parquet result tables."""
+    load_period(_archive(spark, args), args.tables, args.start, args.end, _settings(args))
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Mend the Parquet result tables from the archive after an outage, and count what changed."""
+    tables = parquet_tables(spark, args.tables)
+    changes = repair_outage(_archive(spark, args), *tables, args.start, args.end, _settings(args))
+    for layout, rows in zip(RESULT_LAYOUTS, changes):
+        rows.groupBy("change").count().toDF("change", layout.name).show()
+
+
 def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
     """Screen all messages that a topic holds in one batch, and show the summary by fraud type."""
     messages = open_topic(spark, args.source).read()
@@ -85,7 +114,7 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     tables, dashboard = _outputs(spark, args), Dashboard(spark, args.output)
     while True:
         alerts, accepted = tables.fraud_records.read(), tables.valid_transactions.read()
-        dashboard.refresh(alerts, accepted, args.as_of, args.start, args.end)
+        dashboard.refresh(alerts, accepted, args.as_of, args.start, args.end, tables.fraud_records.read)
         if not args.every:
             return
         time.sleep(args.every)
@@ -94,7 +123,7 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run SQL over the result tables, with the report views and the fraud functions."""
     tables = _outputs(spark, args)
-    alerts, accepted = tables.fraud_records.read(), tables.valid_transactions.read()
+    alerts, accepted = (table.read(args.start, args.end) for table in (tables.fraud_records, tables.valid_transactions))
     alerts.createOrReplaceTempView(schemas.FRAUD_RECORDS.name)
     accepted.createOrReplaceTempView(schemas.VALID_TRANSACTIONS.name)
     reports.register_views(alerts, accepted, args.as_of)
@@ -103,7 +132,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fold the pending changes of the Parquet result tables into new snapshots."""
+    """Move the pending changes of the Parquet result tables into the dates that they alter."""
     compact_results(spark, args.tables)
 
 
@@ -128,12 +157,12 @@ def _settings(args: argparse.Namespace) -> Settings:
     return Settings(score_mode=args.score_mode, **{name: getattr(args, name) for name in _LIMITS})
 
 
-def _outputs(spark: SparkSession, args: argparse.Namespace) -> Outputs:
+def _outputs(spark: SparkSession, args: argparse.Namespace, rejects: str | None = None) -> Outputs:
     topic = open_topic(spark, args.alert_topic) if args.alert_topic else None
     if not args.tables.startswith("jdbc:"):
         return Outputs.in_folder(spark, args.tables, topic)
     credentials = {name: os.environ[variable] for name, variable in _CREDENTIALS.items() if variable in os.environ}
-    return Outputs.in_database(spark, args.tables, credentials, args.rejects, topic)
+    return Outputs.in_database(spark, args.tables, credentials, args.rejects or rejects, topic)
 
 
 def _summary(function: Callable) -> str:
@@ -159,6 +188,13 @@ def _parser() -> argparse.ArgumentParser:
     archive = argparse.ArgumentParser(add_help=False)
     archive.add_argument("--input", required=True, help="Parquet transactions with row_id and arrival_ts")
 
+    folder = argparse.ArgumentParser(add_help=False)
+    folder.add_argument("--tables", required=True, help="the folder of the two result tables")
+
+    period = argparse.ArgumentParser(add_help=False)
+    period.add_argument("--start", type=datetime.fromisoformat, help="the first instant to cover, UTC if no zone")
+    period.add_argument("--end", type=datetime.fromisoformat, help="the last instant to cover, UTC if no zone")
+
     moment = argparse.ArgumentParser(add_help=False)
     moment.add_argument("--as-of", type=datetime.fromisoformat, help="the present moment for reports, UTC if no zone")
 
@@ -176,7 +212,16 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="a shared folder for progress and velocity history")
     stream.add_argument("--every", type=int, default=5, help="seconds between micro-batches")
     stream.add_argument("--catch-up", action="store_true", help="stop when all waiting messages are screened")
-    stream.add_argument("--wall-clock", action="store_true", help="judge by the clock instead of by arrival times")
+    stream.add_argument("--wall-clock", action="store_true", help="judge lateness by the clock, not by arrival times")
+    stream.add_argument("--slice-rows", type=int, help="about how many messages of a folder one micro-batch takes")
+    stream.add_argument(
+        "--max-lag-seconds", type=int, default=MAX_LAG_SECONDS, help="how far an account may lag and still be counted"
+    )
+
+    command("load", _load, archive, folder, period, limits)
+    repair = command("repair", _repair, archive, folder, limits)
+    repair.add_argument("--start", type=datetime.fromisoformat, required=True, help="the outage's first instant")
+    repair.add_argument("--end", type=datetime.fromisoformat, required=True, help="the first instant after the outage")
 
     command("backfill", _backfill, archive, delivery)
     command("summarize", _summarize, delivery).add_argument("--source", required=True, help=_TOPIC_HELP)
@@ -187,17 +232,15 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--burst-rate", type=float, default=0, help="share of the rest to expand into bursts")
     publish.add_argument("--seed", type=int, default=0)
 
-    dashboard = command("dashboard", _dashboard, tables, moment)
+    dashboard = command("dashboard", _dashboard, tables, moment, period)
     dashboard.add_argument("--output", required=True, help="the folder of the panels")
-    dashboard.add_argument("--start", type=datetime.fromisoformat, help="where the charts begin")
-    dashboard.add_argument("--end", type=datetime.fromisoformat, help="where the charts end")
     dashboard.add_argument("--every", type=int, help="keep refreshing, with this many seconds in between")
 
-    sql = command("sql", _sql, tables, limits, moment)
+    sql = command("sql", _sql, tables, limits, moment, period)
     sql.add_argument("statement")
     sql.add_argument("--rows", type=int, default=50, help="how many rows to show")
 
-    command("compact", _compact).add_argument("--tables", required=True, help="the folder of the two result tables")
+    command("compact", _compact, folder)
 
     run = command("run", _run, moment)
     run.add_argument("query", choices=QUERIES, metavar="query", help="a name from the list command")

@@ -45,5 +45,14 @@ def moment(at: datetime | None, earlier_by: timedelta = timedelta(0)) -> Column:
     """A literal instant `earlier_by` before `at`. None means now, and a time without a zone is taken as UTC."""
     if at is None:
         return F.timestamp_micros(F.unix_micros(F.current_timestamp()) - earlier_by // timedelta(microseconds=1))
-    zoned = at.astimezone(UTC) if at.tzinfo else at.replace(tzinfo=UTC)
-    return F.lit(zoned - earlier_by)
+    return F.lit(in_utc(at) - earlier_by)
+
+
+def in_utc(at: datetime) -> datetime:
+    """`at` in UTC, which a time without a zone is taken to be in."""
+    return at.astimezone(UTC) if at.tzinfo else at.replace(tzinfo=UTC)
+
+
+def within(instant: Column, start: datetime | None, end: datetime | None) -> Column:
+    """Whether `instant` lies from `start` to `end`, both included. None leaves that side open."""
+    return (instant >= moment(start) if start else F.lit(True)) & (instant <= moment(end) if end else F.lit(True))

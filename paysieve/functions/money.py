@@ -1,4 +1,4 @@
-"""Aggregates of money to the cent.
+"""Spelling amounts of money, and adding them up to the cent.
 
 Amounts are doubles, so a plain sum drifts in its last bits with the order of the rows, and a result that lies on half
 a cent could go either way. Whole cents add up exactly, and far faster than decimals do.
@@ -26,6 +26,16 @@ def mean_to_the_cent(amount: Column) -> Column:
     return _to_the_cent(F.try_divide(_sum_in_cents(amount), F.count(amount)), F.avg(amount))
 
 
+def shortest_text(amount: Column) -> Column:
+    """`amount` in the fewest digits that read back as the same double.
+
+    A cast gives that below 1e15. Above it the JVM adds digits to some values, and spells 2e23 as 1.9999999999999998E23.
+    """
+    short = [F.when(F.format_string(form, amount).try_cast("double") == amount, form) for form in ("%.14e", "%.15e")]
+    spelt = F.regexp_replace(F.printf(F.coalesce(*short, F.lit("%.16e")), amount), r"(\.\d+?)0*e\+", "$1E")
+    return F.when(F.abs(amount) < 1e15, amount.cast("string")).when(amount.isNotNull(), spelt)
+
+
 def _sum_in_cents(amount: Column) -> Column:
     cents = F.rint(amount * 100)
     fraction = F.when(amount == cents / 100, 0.0).otherwise(amount * 100 - cents)

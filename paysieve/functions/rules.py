@@ -66,7 +66,7 @@ def rulebook(settings: Settings = DEFAULTS) -> tuple[Rule, ...]:
             label="INVALID_AMOUNT",
             score=90,
             test="amount <= 0D",
-            reason="Invalid amount: {amount}",
+            reason="Invalid amount: {amount_text}",
         ),
         Rule(
             flag="flag_invalid_account_fmt",
@@ -80,14 +80,14 @@ def rulebook(settings: Settings = DEFAULTS) -> tuple[Rule, ...]:
             label="STRUCTURING",
             score=80,
             test="amount >= 9000D AND amount <= 9999.99D",
-            reason="Structuring: amount {amount} just below 10000 threshold",
+            reason="Structuring: amount {amount_text} just below 10000 threshold",
         ),
         Rule(
             flag="flag_high_amount",
             label="HIGH_AMOUNT",
             score=75,
             test=f"amount > {literal(settings.high_amount)}",
-            reason=f"Amount {{amount}} exceeds high-value threshold of {settings.high_amount:.15g}",
+            reason=f"Amount {{amount_text}} exceeds high-value threshold of {settings.high_amount:.15g}",
         ),
         Rule(
             flag="flag_invalid_currency",
@@ -115,7 +115,7 @@ def rulebook(settings: Settings = DEFAULTS) -> tuple[Rule, ...]:
             label="ROUND_NUMBER_ONLINE",
             score=55,
             test=f"is_online AND {checks.is_round_amount('amount', settings)}",
-            reason="Suspicious round amount {amount} in online transaction",
+            reason="Suspicious round amount {amount_text} in online transaction",
         ),
         Rule(
             flag="flag_late_transaction",
@@ -143,7 +143,7 @@ def fraud_type() -> Column:
 
 
 def fraud_reason(settings: Settings = DEFAULTS) -> Column:
-    """The explanation given by the first rule that fired; null if none did."""
+    """The explanation given by the first rule that fired; null if none did. It needs `screening.with_amount_text`."""
     return _of_first_fired(rulebook(settings), lambda rule: fill_template(rule.reason))
 
 

@@ -1,10 +1,12 @@
 """The stored panels of the fraud dashboard."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysieve.functions.clock import in_utc
 from paysieve.operators import reports
 from paysieve.session import run_together
 from paysieve.sources.versions import Versions
@@ -28,21 +30,26 @@ class Dashboard:
         as_of: datetime | None = None,
         start: datetime | None = None,
         end: datetime | None = None,
+        alerts_since: Callable[[datetime], DataFrame] | None = None,
     ) -> None:
         """Compute and store every panel for the one moment `as_of`, by default now.
 
         The charts run from `start` to `end`, by default over the half hour up to `as_of`.
+
+        Args:
+            alerts_since: Reads the alerts from an instant on, if a table can do that without opening its older dates.
         """
-        as_of = as_of or datetime.now(UTC)
+        as_of = in_utc(as_of or datetime.now(UTC))
         end = end or as_of
-        start = start or end - DEFAULT_RANGE
+        start = in_utc(start or end - DEFAULT_RANGE)
+        recent = alerts_since(min(start, as_of - timedelta(hours=1))) if alerts_since else alerts
         # Each panel reads few columns or few minutes, which is cheaper than keeping the whole table in a cache.
         panels = {
             HEADLINE: reports.headline_figures(alerts, accepted, as_of),
-            "fraud_per_minute_by_type": reports.fraud_per_minute_by_type(alerts, start, end),
+            "fraud_per_minute_by_type": reports.fraud_per_minute_by_type(recent, start, end),
             "fraud_type_distribution": reports.fraud_type_distribution(alerts),
-            "fraud_by_type_last_hour": reports.fraud_by_type_last_hour(alerts, as_of),
-            "risk_timeline": reports.risk_timeline(alerts, start, end),
+            "fraud_by_type_last_hour": reports.fraud_by_type_last_hour(recent, as_of),
+            "risk_timeline": reports.risk_timeline(recent, start, end),
             "latest_alerts": reports.latest_alerts(alerts),
             "top_fraud_accounts": reports.top_fraud_accounts(alerts),
             "fraud_by_currency": reports.fraud_by_currency(alerts),

@@ -1,34 +1,44 @@
 """Bulk loads into the result tables, and the check that precedes a load into a database."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.operators import audits, screening, upsert
+from paysieve.functions.clock import within
+from paysieve.jobs.screening import Outputs, compact_results, deliver
+from paysieve.operators import audits, screening, upsert, velocity
 from paysieve.operators.messages import decode_alerts
 from paysieve.schemas import FRAUD_RECORDS, VALID_TRANSACTIONS
 from paysieve.session import run_together
 from paysieve.settings import DEFAULTS, Settings
-from paysieve.sources.keyed_table import ParquetTable
+from paysieve.sources.keyed_table import KeyedTable
 from paysieve.sources.workspace import store
 
 
-def merge_alert_messages(messages: DataFrame, stored: DataFrame, target: ParquetTable) -> None:
-    """Write the alerts `stored`, updated from the usable `messages`, to `target`.
+def merge_alert_messages(messages: DataFrame, target: KeyedTable) -> None:
+    """Upsert the usable `messages` into the alert table. Merging the same messages again changes nothing."""
+    target.upsert(upsert.as_upserted(decode_alerts(messages), FRAUD_RECORDS))
 
-    `stored` may be `target.read()`. Merging the same messages again changes nothing.
-    """
-    target.replace(upsert.merge(stored, decode_alerts(messages), FRAUD_RECORDS))
 
+def merge_clean_transactions(transactions: DataFrame, target: KeyedTable, settings: Settings = DEFAULTS) -> None:
+    """Upsert the clean ones among `transactions` into the accepted ones. Merging them again changes nothing."""
+    clean = screening.clean_rows(screening.flag(transactions, settings))
+    target.upsert(upsert.as_upserted(clean, VALID_TRANSACTIONS))
 
-def merge_clean_transactions(
-    transactions: DataFrame, stored: DataFrame, target: ParquetTable, settings: Settings = DEFAULTS
+
+def load_period(
+    archive: DataFrame, path: str, start: datetime | None, end: datetime | None, settings: Settings = DEFAULTS
 ) -> None:
-    """Write the accepted transactions `stored`, updated from the clean ones among `transactions`, to `target`.
+    """Screen the arrivals from `start` to `end`, both included, into the dates of the result tables under `path`.
 
-    `stored` may be `target.read()`. Merging the same transactions again changes nothing.
+    Velocity counts the archive's arrivals just before `start` as well, so the cut into loads makes no difference.
     """
-    clean = screening.clean_rows(screening.flag(transactions, settings))
-    target.replace(upsert.merge(stored, clean, VALID_TRANSACTIONS))
+    spark, arrival = archive.sparkSession, F.col("arrival_ts")
+    reach = start - timedelta(seconds=settings.velocity_window_seconds) if start else None
+    flagged, own = screening.flag(archive.where(within(arrival, reach, end)), settings), within(arrival, start, None)
+    deliver(flagged.where(own), Outputs.in_folder(spark, path), settings, velocity.with_count(flagged, settings).where(own))
+    compact_results(spark, path)
 
 
 def quarantine_overlong(

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from paysieve import schemas
@@ -16,7 +16,7 @@ from paysieve.settings import DEFAULTS, Settings
 from paysieve.sources.jdbc import JdbcTable
 from paysieve.sources.keyed_table import KeyedTable, ParquetTable
 from paysieve.sources.topics import Topic
-from paysieve.sources.workspace import materialize
+from paysieve.sources.workspace import Scratch
 
 RESULT_LAYOUTS = (FRAUD_RECORDS, VALID_TRANSACTIONS)
 
@@ -32,7 +32,7 @@ class Outputs:
     @classmethod
     def in_folder(cls, spark: SparkSession, path: str, alert_topic: Topic | None = None) -> "Outputs":
         """Both tables as Parquet under `path`."""
-        return cls(*_parquet_tables(spark, path), alert_topic)
+        return cls(*parquet_tables(spark, path), alert_topic)
 
     @classmethod
     def in_database(
@@ -48,8 +48,8 @@ class Outputs:
 
 
 def compact_results(spark: SparkSession, path: str) -> None:
-    """Fold the pending changes of both Parquet result tables under `path` into new snapshots."""
-    run_together(spark, *[table.compact for table in _parquet_tables(spark, path)])
+    """Move the pending changes of both Parquet result tables under `path` into the dates that they alter."""
+    run_together(spark, *[table.compact for table in parquet_tables(spark, path)])
 
 
 def backfill(transactions: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> None:
@@ -59,29 +59,31 @@ def backfill(transactions: DataFrame, outputs: Outputs, settings: Settings = DEF
 
 def summarize_messages(messages: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Screen raw messages into `outputs`, offer the report views over its tables, and return the summary by type."""
-    deliver(materialize(decode_for_screening(messages, settings)), outputs, settings)
+    with Scratch() as scratch:
+        deliver(scratch.store(decode_for_screening(messages, settings)), outputs, settings)
     reports.register_views(outputs.fraud_records.read(), outputs.valid_transactions.read())
     return messages.sparkSession.table("fraud_summary_by_type")
 
 
-def decode_for_screening(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def decode_for_screening(messages: DataFrame, settings: Settings = DEFAULTS, now: Column | None = None) -> DataFrame:
     """The flagged transactions in `messages`, without the personal data that screening has no use for."""
     needed = {*TESTED_FIELDS, *schemas.CLEAN_FIELDS.names}
     fields = StructType([field for field in schemas.TRANSACTION_FIELDS if field.name in needed])
-    return screening.flag(decode_transactions(messages, fields), settings)
+    return screening.flag(decode_transactions(messages, fields), settings, now)
 
 
 def deliver(
-    flagged: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS, earlier: DataFrame | None = None
+    flagged: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS, counted: DataFrame | None = None
 ) -> None:
     """Write the alerts and the clean rows of `flagged`, which is read more than once.
 
-    For `earlier`, see `velocity.with_counts`.
+    Args:
+        counted: The same rows with their velocity counts, if those depend on more than `flagged`.
     """
     spark = flagged.sparkSession
 
     def deliver_alerts() -> None:
-        alerts = screening.all_alerts(velocity.with_count(flagged, settings, earlier), settings)
+        alerts = screening.all_alerts(velocity.with_count(flagged, settings) if counted is None else counted, settings)
         if outputs.alert_topic is None:
             outputs.fraud_records.upsert(upsert.as_inserted(alerts, FRAUD_RECORDS))
             return
@@ -98,5 +100,6 @@ def deliver(
     run_together(spark, deliver_alerts, deliver_clean_rows)
 
 
-def _parquet_tables(spark: SparkSession, path: str) -> list[ParquetTable]:
+def parquet_tables(spark: SparkSession, path: str) -> list[ParquetTable]:
+    """The alert table and the table of accepted transactions under `path`."""
     return [ParquetTable(spark, f"{path}/{layout.name}", layout) for layout in RESULT_LAYOUTS]

@@ -11,8 +11,9 @@ from paysieve import schemas
 from paysieve.functions import checks, rules
 from paysieve.functions.clock import format_stamp
 from paysieve.functions.draws import stable_uuid
+from paysieve.functions.money import shortest_text
 from paysieve.operators import velocity
-from paysieve.operators.planning import filter_here
+from paysieve.operators.planning import filter_here, once
 from paysieve.settings import DEFAULTS, Settings
 
 
@@ -24,12 +25,23 @@ def normalize(transactions: DataFrame) -> DataFrame:
     )
 
 
-def flag(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Replace nulls and add one boolean column per rule. The flags are independent of each other and never null."""
+def flag(transactions: DataFrame, settings: Settings = DEFAULTS, now: Column | None = None) -> DataFrame:
+    """Replace nulls and add one boolean column per rule. The flags are independent of each other and never null.
+
+    The sender's clock is compared with each transaction's arrival, or else with `now`.
+    """
+    if now is not None:
+        judged = flag(transactions.withColumns({"_arrived": F.col("arrival_ts"), "arrival_ts": now}), settings)
+        return judged.withColumn("arrival_ts", F.col("_arrived")).drop("_arrived")
     tests = [f"({rule.test}) AS {rule.flag}" for rule in rules.rulebook(settings)]
     return normalize(transactions.drop(*rules.FLAGS)).selectExpr("*", *tests)
 
 
+def with_amount_text(flagged: DataFrame) -> DataFrame:
+    """Add `amount_text`, which the rules' explanations quote. A step of its own spells it once for all of them."""
+    return flagged.withColumn("amount_text", once(shortest_text(F.col("amount"))))
+
+
 def caught(flagged: DataFrame) -> DataFrame:
     """The flagged transactions that break at least one rule."""
     return filter_here(flagged, rules.breaks_a_rule())
@@ -42,7 +54,7 @@ def passed(flagged: DataFrame) -> DataFrame:
 
 def rule_alerts(flagged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One labelled, explained and scored alert for each flagged transaction that breaks a rule."""
-    findings = caught(flagged).withColumn("finding", _rule_finding(settings))
+    findings = with_amount_text(caught(flagged)).withColumn("finding", _rule_finding(settings))
     return _alerts(findings)
 
 
@@ -58,7 +70,7 @@ def all_alerts(screened: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         F.when(rules.breaks_a_rule(), _rule_finding(settings)),
         F.when(velocity.exceeds_limit(settings), _velocity_finding(settings)),
     )
-    suspects = screened.where(rules.breaks_a_rule() | velocity.exceeds_limit(settings))
+    suspects = with_amount_text(screened.where(rules.breaks_a_rule() | velocity.exceeds_limit(settings)))
     return _alerts(suspects.withColumn("finding", F.explode(both)).where(F.col("finding").isNotNull()))
 
 

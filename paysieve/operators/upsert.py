@@ -11,34 +11,29 @@ from pyspark.sql import functions as F
 from paysieve.schemas import ARRIVAL_ORDER, TableLayout
 
 
-def latest_per_key(writes: DataFrame, layout: TableLayout, order: Sequence[str]) -> DataFrame:
-    """One row per key, as if `writes` had been upserted one after another in `order`.
+def latest_per_key(writes: DataFrame, layout: TableLayout, last: Sequence[str], first: Sequence[str] = ()) -> DataFrame:
+    """One row per key, with the columns of both orders, so that it can be merged with further writes.
 
-    Writes of one key that tie in the first column of `order` must agree on the insert-only columns.
+    Args:
+        last: The write that is greatest in these columns gives the values.
+        first: The write that is smallest in these, and then in the insert-only columns, gives those.
     """
     resolved = writes.groupBy(*layout.keys).agg(
-        F.max(F.struct(*order, *layout.updatable)).alias("last"),
-        *[F.min_by(name, order[0]).alias(name) for name in layout.insert_only],
+        F.max(F.struct(*last, *layout.updatable)).alias("last"),
+        F.min(F.struct(*first, *layout.insert_only)).alias("first"),
     )
-    return resolved.selectExpr(*[f"last.{name}" if name in layout.updatable else name for name in layout.schema.names])
+    return resolved.selectExpr(*layout.keys, "last.*", "first.*").selectExpr(*layout.schema.names, *last, *first)
 
 
 def as_inserted(deliveries: DataFrame, layout: TableLayout) -> DataFrame:
-    """Table rows for deliveries whose keys are known to differ. A row is created when its delivery arrives."""
-    return _stamped(deliveries).selectExpr(*layout.schema.names)
+    """Table rows, with their arrival, for deliveries whose keys differ. A row is created when its delivery arrives."""
+    return _stamped(deliveries).selectExpr(*layout.schema.names, *ARRIVAL_ORDER)
 
 
 def as_upserted(deliveries: DataFrame, layout: TableLayout) -> DataFrame:
-    """Table rows for deliveries whose keys may repeat, upserted in order of arrival."""
+    """Table rows, with their last arrival, for deliveries whose keys may repeat."""
     return latest_per_key(_stamped(deliveries), layout, ARRIVAL_ORDER)
 
 
-def merge(stored: DataFrame, deliveries: DataFrame, layout: TableLayout) -> DataFrame:
-    """The table `stored` after upserting `deliveries`, which replace stored values whatever their age."""
-    before_all = stored.withColumn("arrival_ts", F.timestamp_micros(F.lit(-(2**63))))
-    writes = before_all.unionByName(_stamped(deliveries), allowMissingColumns=True)
-    return latest_per_key(writes, layout, ARRIVAL_ORDER)
-
-
 def _stamped(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("created_at", F.col("arrival_ts"))

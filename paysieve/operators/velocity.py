@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.clock import MICROS_PER_SECOND, MINUTE, bucket_start
+from paysieve.operators.ordering import running_totals_by
 from paysieve.operators.slots import PARTITION, into_slots, over_slots
 from paysieve.settings import DEFAULTS, Settings
+from paysieve.sources.workspace import Scratch
 
 # The columns that counting needs, and the one it adds.
 INPUTS = ("row_id", "arrival_ts", "transaction_id", "account_id", "amount")
@@ -67,6 +69,14 @@ def with_counts(
     return counted.selectExpr(*[f"`{name}`" for name in rows.columns], *counts)
 
 
+def without_later_ties(counted: DataFrame, scratch: Scratch) -> DataFrame:
+    """Lower each `COUNT` by the account's transactions at the same instant that have a greater `row_id`."""
+    weighted = counted.withColumns({"tie": F.struct("account_id", "arrival_ts"), ARRIVALS: is_eligible().cast("long")})
+    totals = running_totals_by(weighted, "tie", ["row_id"], [ARRIVALS], scratch)
+    later = F.col(f"total_{ARRIVALS}") - F.col(f"running_{ARRIVALS}")
+    return totals.withColumn(COUNT, F.col(COUNT) - F.col(ARRIVALS) * later).select(*counted.columns)
+
+
 def arrivals(rows: DataFrame) -> DataFrame:
     """Account and instant of the eligible transactions, which is all that later windows need to know of them."""
     return rows.where(is_eligible()).select("account_id", "arrival_ts", F.lit(1).cast("long").alias(ARRIVALS))

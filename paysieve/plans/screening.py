@@ -1,20 +1,29 @@
 """Screening archived traffic: the rules one by one and together, velocity, and the jobs that fill the tables."""
 
-from functools import partial, reduce
+from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.functions import rules
 from paysieve.functions.registry import register_sql_functions
 from paysieve.jobs import loads
-from paysieve.jobs.screening import Outputs, backfill, summarize_messages
-from paysieve.operators import activity, blacklist, screening, velocity
+from paysieve.jobs.screening import RESULT_LAYOUTS, Outputs, backfill, summarize_messages
+from paysieve.operators import activity, audits, blacklist, screening, velocity
 from paysieve.operators.messages import decode_alerts
-from paysieve.schemas import FRAUD_RECORDS, VALID_TRANSACTIONS
+from paysieve.schemas import FRAUD_RECORDS, VALID_TRANSACTIONS, TableLayout
 from paysieve.sources.keyed_table import ParquetTable
+from paysieve.sources.replay import find_cuts
 from paysieve.sources.tables import read_table
 from paysieve.sources.workspace import output_folder
 
+_EPOCH, _MICROSECOND = datetime(1970, 1, 1, tzinfo=UTC), timedelta(microseconds=1)
+
+_PAYMENT_COLUMNS = ("transaction_id", "account_id", "amount", "currency", "merchant")
+_VERDICT_COLUMNS = ("fraud_type", "fraud_reason", "risk_score")
+_ALERT_COLUMNS = (*_PAYMENT_COLUMNS, "original_ts AS ts", *_VERDICT_COLUMNS, "detected_at AS stamped_at")
+_CLEAN_COLUMNS = (*_PAYMENT_COLUMNS, "ts", "processed_at AS stamped_at")
+
 _CHECKS_FROM_SQL = """
 SELECT row_id,
        is_blacklisted(account_id) AS is_blacklisted,
@@ -113,7 +122,8 @@ def classify_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each transaction is suspect, in the words of the first rule that it breaks; null if it breaks none."""
-    return flag_transactions(spark, data_dir).select("row_id", rules.fraud_reason().alias("fraud_reason"))
+    flagged = screening.with_amount_text(flag_transactions(spark, data_dir))
+    return flagged.select("row_id", rules.fraud_reason().alias("fraud_reason"))
 
 
 def risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,32 +194,60 @@ def messages_to_fraud_summary(spark: SparkSession, data_dir: str, output_dir: st
 
 def upsert_fraud_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the alert topic into the stored alerts, one row per alert id, and return the table as written."""
-    merged = ParquetTable(spark, output_dir or output_folder(spark, "upsert_fraud_records"), FRAUD_RECORDS)
-    stored = read_table(spark, data_dir, "fraud_records")
-    loads.merge_alert_messages(read_table(spark, data_dir, "alert_messages"), stored, merged)
+    merged = stored_copy(spark, data_dir, FRAUD_RECORDS, output_dir or output_folder(spark, "upsert_fraud_records"))
+    loads.merge_alert_messages(read_table(spark, data_dir, "alert_messages"), merged)
     return merged.read()
 
 
 def upsert_valid_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the archive's clean rows into the accepted transactions, and return the table as written."""
-    merged = ParquetTable(spark, output_dir or output_folder(spark, "upsert_valid_transactions"), VALID_TRANSACTIONS)
-    stored = read_table(spark, data_dir, "valid_transactions")
-    loads.merge_clean_transactions(read_table(spark, data_dir, "card_transactions"), stored, merged)
+    folder = output_dir or output_folder(spark, "upsert_valid_transactions")
+    merged = stored_copy(spark, data_dir, VALID_TRANSACTIONS, folder)
+    loads.merge_clean_transactions(read_table(spark, data_dir, "card_transactions"), merged)
     return merged.read()
 
 
+def load_results_by_date(spark: SparkSession, data_dir: str, output_dir: str | None = None, parts: int = 2) -> DataFrame:
+    """Screen the archive, in several loads, into copies of the stored tables, and account for each date's rows."""
+    folder, archive = output_dir or output_folder(spark, "load_results_by_date"), _archive(spark, data_dir)
+    copies = [partial(stored_copy, spark, data_dir, layout, folder) for layout in RESULT_LAYOUTS]
+    alerts, accepted = run_together(spark, *copies)
+    ends = [_EPOCH + cut * _MICROSECOND for cut in find_cuts([archive], parts)]
+    for start, end in zip([None, *(end + _MICROSECOND for end in ends)], [*ends, None]):
+        loads.load_period(archive, folder, start, end)
+
+    old_alerts, old_accepted = (read_table(spark, data_dir, layout.name) for layout in RESULT_LAYOUTS)
+    of_alerts = audits.rows_by_date(alerts.read(), old_alerts, old_alerts.limit(0), FRAUD_RECORDS)
+    clean = clean_transactions(spark, data_dir)
+    return of_alerts.union(audits.rows_by_date(accepted.read(), old_accepted, clean, VALID_TRANSACTIONS))
+
+
+def stored_copy(spark: SparkSession, tables_dir: str, layout: TableLayout, folder: str) -> ParquetTable:
+    """The result table of `layout` under `folder`. If it is new, it starts as a copy of the one in `tables_dir`."""
+    table = ParquetTable(spark, f"{folder}/{layout.name}", layout)
+    if table.is_new():
+        table.upsert(read_table(spark, tables_dir, layout.name))
+    return table
+
+
 def delivered_rows(outputs: Outputs) -> DataFrame:
     """Everything that `outputs` hold, in their common columns, with the name of each row's `sink`."""
-    transaction = ["transaction_id", "account_id", "amount", "currency", "merchant"]
-    alert = [*transaction, "original_ts AS ts", "fraud_type", "fraud_reason", "risk_score", "detected_at AS stamped_at"]
-    clean = [*transaction, "ts", "processed_at AS stamped_at"]
-    sinks = [
-        outputs.fraud_records.read().selectExpr("'fraud_records' AS sink", *alert, "created_at"),
-        outputs.valid_transactions.read().selectExpr("'valid_transactions' AS sink", *clean, "created_at"),
-    ]
-    if outputs.alert_topic is not None:
-        sinks.append(decode_alerts(outputs.alert_topic.read()).selectExpr("'alert_topic' AS sink", *alert))
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sinks)
+    stored = in_common_columns(outputs.fraud_records.read(), outputs.valid_transactions.read())
+    if outputs.alert_topic is None:
+        return stored
+    published = decode_alerts(outputs.alert_topic.read()).selectExpr("'alert_topic' AS sink", *_ALERT_COLUMNS)
+    return stored.unionByName(published, allowMissingColumns=True)
+
+
+def in_common_columns(alerts: DataFrame, accepted: DataFrame, *leading: str) -> DataFrame:
+    """Rows of both result tables as one table: their `leading` columns, their `sink`, and what they have in common."""
+    alerts = alerts.selectExpr(*leading, "'fraud_records' AS sink", *_ALERT_COLUMNS, "created_at")
+    accepted = accepted.selectExpr(*leading, "'valid_transactions' AS sink", *_CLEAN_COLUMNS, "created_at")
+    return alerts.unionByName(accepted, allowMissingColumns=True)
+
+
+def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "card_transactions")
 
 
 def _counted(spark: SparkSession, data_dir: str) -> DataFrame:

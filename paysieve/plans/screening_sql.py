@@ -186,3 +186,18 @@ MESSAGES_TO_FRAUD_SUMMARY = summary_by_type(f"(SELECT *, arrival_ts AS created_a
 
 UPSERT_FRAUD_RECORDS = "SELECT * FROM " + upserted(ALERTS, f"({USABLE_ALERT_MESSAGES})", "fraud_id")
 UPSERT_VALID_TRANSACTIONS = "SELECT * FROM " + upserted(ACCEPTED, clean(), "transaction_id")
+
+LOAD_RESULTS_BY_DATE = f"""
+WITH stored AS (
+    SELECT 'fraud_records' AS sink, created_at, amount, false AS is_new, false AS is_rewritten FROM {ALERTS}
+    UNION ALL
+    SELECT 'fraud_records', arrival_ts, amount, true, false FROM {alerts()}
+    UNION ALL
+    SELECT 'valid_transactions', created_at, amount, transaction_id NOT IN (SELECT transaction_id FROM {ACCEPTED}),
+           transaction_id IN (SELECT transaction_id FROM {clean()})
+    FROM ({UPSERT_VALID_TRANSACTIONS}))
+SELECT sink, created_at::DATE AS created_date, count(*) AS row_count, count(*) FILTER (is_new) AS added,
+       count(*) FILTER (is_rewritten AND NOT is_new) AS overwritten,
+       ifnull(sum(abs(amount)) FILTER (isfinite(amount)), 0) AS total_amount, max(created_at) AS last_created
+FROM stored GROUP BY ALL
+"""

@@ -6,21 +6,22 @@ stop after each of its slices, with the rest unread, and restart from their chec
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve import schemas
 from paysieve.functions.rules import TESTED_FIELDS
-from paysieve.jobs.screening import Outputs, compact_results
-from paysieve.plans.screening import delivered_rows
+from paysieve.jobs.screening import RESULT_LAYOUTS, Outputs
+from paysieve.plans.screening import delivered_rows, stored_copy
 from paysieve.session import run_together
 from paysieve.sources.keyed_table import ParquetTable
 from paysieve.sources.replay import replay
 from paysieve.sources.tables import read_table, stream_table
-from paysieve.sources.topics import FolderTopic, arriving_now, open_topic
+from paysieve.sources.topics import FolderTopic, open_topic
 from paysieve.sources.workspace import output_folder
-from paysieve.streaming import alerts, ingest, screening
+from paysieve.streaming import alerts, ingest, processing_time, screening
 from paysieve.streaming.outputs import AppendedRows, RunningTable
 from paysieve.streaming.runner import Run
 
@@ -37,15 +38,9 @@ def screen_stream(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def screen_stream_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The detection job on copies of the stored tables, stopped with messages unread and then restarted."""
     output, run = _places(spark, output_dir, "screen_stream_resume")
-    tables = Outputs.in_folder(spark, output)
-    if not run.has_started(spark):
-        run_together(
-            spark,
-            lambda: tables.fraud_records.upsert(read_table(spark, data_dir, "fraud_records")),
-            lambda: tables.valid_transactions.upsert(read_table(spark, data_dir, "valid_transactions")),
-        )
+    run_together(spark, *[partial(stored_copy, spark, data_dir, layout, output) for layout in RESULT_LAYOUTS])
     _screen_replay(read_table(spark, data_dir, "tx_messages"), output, run)
-    return delivered_rows(tables)
+    return delivered_rows(Outputs.in_folder(spark, output))
 
 
 def screen_live_broker(
@@ -67,11 +62,10 @@ def screen_live_broker(
         outputs = Outputs.in_database(spark, database_url, rejects_path=f"{output}/rejects", alert_topic=sink)
     else:
         outputs = Outputs.in_folder(spark, output, sink)
-    live = arriving_now(source.follow())
     # The first start saves the topic's newest position, from which the second one carries on.
-    screening.screen_messages(live, outputs, run).awaitTermination()
+    screening.screen_messages(source.follow(), outputs, run, wall_clock=True).awaitTermination()
     source.publish(read_table(spark, data_dir, "tx_messages"))
-    screening.screen_messages(live, outputs, run).awaitTermination()
+    screening.screen_messages(source.follow(), outputs, run, wall_clock=True).awaitTermination()
     return delivered_rows(outputs).groupBy("sink", "fraud_type").agg(F.count("*").alias("delivered"))
 
 
@@ -92,6 +86,15 @@ def stream_velocity_alerts(spark: SparkSession, data_dir: str, output_dir: str |
     return raised.read().drop("arrival_ts")
 
 
+def stream_processing_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The moment at which the job took each message, and its lateness and velocity as judged by that moment."""
+    output, run = _places(spark, output_dir, "stream_processing_time")
+    verdicts = AppendedRows(spark, output, processing_time.VERDICT)
+    for (messages,) in _replay(run, read_table(spark, data_dir, "tx_messages")):
+        processing_time.judge_when_taken(messages, verdicts, run).awaitTermination()
+    return verdicts.read()
+
+
 def stream_blocked_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The messages whose account was on the blacklist table, or had the blacklist prefix, when they arrived."""
     output, run = _places(spark, output_dir, "stream_blocked_accounts")
@@ -123,6 +126,14 @@ def ingest_monitor_stream(spark: SparkSession, data_dir: str, output_dir: str |
     return series.read()
 
 
+def stream_sender_panels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The sliding panels of throughput by type, anomaly rate and send latency, kept current from the senders' log."""
+    output, run = _places(spark, output_dir, "stream_sender_panels")
+    panels = ParquetTable(spark, output, ingest.SENDER_PANELS, _BATCHES_PER_COMPACTION)
+    ingest.keep_sender_panels(stream_table(spark, data_dir, "produce_log"), panels, run).awaitTermination()
+    return panels.read()
+
+
 def stream_distinct_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The alert topic without its redeliveries."""
     output, run = _places(spark, output_dir, "stream_distinct_alerts")
@@ -163,7 +174,6 @@ def _screen_replay(archive: DataFrame, output: str, run: Run) -> Outputs:
     outputs = Outputs.in_folder(spark, output, FolderTopic(spark, f"{output}/alert_topic"))
     for (messages,) in _replay(run, archive):
         screening.screen_messages(messages, outputs, run).awaitTermination()
-    compact_results(spark, output)
     return outputs
 
 

@@ -2,7 +2,7 @@
 
 from paysieve.plans.audits_sql import DETECTION_TIME
 from paysieve.plans.messages_sql import PARSE_TRANSACTIONS, USABLE_ALERT_MESSAGES
-from paysieve.plans.metrics_sql import INGEST_STEPS
+from paysieve.plans.metrics_sql import ANOMALY_RATE, INGEST_STEPS, LATENCY_QUANTILES, THROUGHPUT_BY_TYPE
 from paysieve.plans.reports_sql import FRAUD_BY_ACCOUNT
 from paysieve.plans.screening_sql import DECODED, VELOCITY_ALERTS, alerts, delivered, judged
 from paysieve.plans.tables_sql import LISTINGS, SENDS, TX_MESSAGES
@@ -51,3 +51,12 @@ SELECT date_trunc('hour', t.arrival_ts) AS hour_start,
 FROM {judged()} t JOIN {SENDS} s USING (row_id)
 WHERE abs(epoch_us(t.arrival_ts) - epoch_us(s.arrival_ts)) <= 600000000 GROUP BY hour_start
 """
+
+STREAM_SENDER_PANELS = f"""
+SELECT 'throughput' AS panel, window_start, tx_type AS series, sends AS samples, tps AS value
+FROM ({THROUGHPUT_BY_TYPE})
+UNION ALL
+SELECT 'anomaly_rate', window_start, 'all', sends, anomaly_pct FROM ({ANOMALY_RATE})
+UNION ALL
+SELECT 'latency', window_start, unnest(['p50', 'p99']), samples, unnest([p50_s, p99_s]) FROM ({LATENCY_QUANTILES})
+"""

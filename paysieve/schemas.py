@@ -102,13 +102,15 @@ class TableLayout:
         schema: Its columns.
         keys: The columns that identify a row.
         insert_only: Columns that keep their first value when the row is written again.
-        text_limits: The widths of its text columns in a relational database, in characters.
+        dated_by: The instant at which a row was created, by whose UTC date the table is laid out.
+        text_limits: The customary widths of its text columns, in characters, in a database that limits them.
     """
 
     name: str
     schema: StructType
     keys: tuple[str, ...]
     insert_only: tuple[str, ...] = ()
+    dated_by: str | None = None
     text_limits: Mapping[str, int] = field(default_factory=dict)
 
     @property
@@ -124,6 +126,7 @@ FRAUD_RECORDS = TableLayout(
     schema=record(ALERT_FIELDS, created_at=INSTANT),
     keys=("fraud_id",),
     insert_only=("created_at",),
+    dated_by="created_at",
     text_limits={**_SHARED_LIMITS, "fraud_id": 36, "fraud_type": 50, "detected_at": 50},
 )
 
@@ -132,6 +135,7 @@ VALID_TRANSACTIONS = TableLayout(
     schema=record(CLEAN_FIELDS, created_at=INSTANT),
     keys=("transaction_id",),
     insert_only=("created_at",),
+    dated_by="created_at",
     text_limits={
         **_SHARED_LIMITS,
         "merchant_category": 100,

@@ -1,16 +1,21 @@
 """The few folder operations that Spark's readers and writers lack, on whatever file system a path names."""
 
-from collections.abc import Iterator
 from contextlib import closing
+from pathlib import PurePosixPath
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
-def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The names of what matches the glob `pattern`, in descending order of path and fetched only as needed."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[PurePosixPath]:
+    """What matches the glob `pattern`. It takes the same few calls to the JVM however many paths there are."""
     system, location = _resolve(spark, pattern)
-    return (status.getPath().getName() for status in reversed(system.globStatus(location) or []))
+    statuses = system.globStatus(location)
+    if not statuses:
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return [PurePosixPath(path) for path in listing.split("\n")]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -38,6 +43,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 class OwnFolder:
     """A folder with a fresh random name, made by this object. Only such folders are ever removed."""
 

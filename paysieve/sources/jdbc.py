@@ -1,8 +1,9 @@
 """Tables with one row per key, kept in a relational database that knows MERGE, such as PostgreSQL 15 or later."""
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -10,13 +11,16 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.functions.clock import within
 from paysieve.functions.literals import no_rows
 from paysieve.schemas import TEXT, TableLayout
 from paysieve.session import cached
+from paysieve.sources.keyed_table import ParquetTable
 
 log = logging.getLogger(__name__)
 
 _ATTEMPTS = 3
+_DIGEST = "key_digest"
 
 
 class JdbcTable:
@@ -24,6 +28,9 @@ class JdbcTable:
 
     Spark's JDBC writer can only insert. So the executors fill a staging table of their own in parallel, and one MERGE
     statement applies it; a batch is then either wholly visible or not at all.
+
+    A table created here has text columns of unlimited width. Databases index only short values, so its rows are found
+    by a further column with a digest of the key. An existing table is used as it is, with the widths that it has.
     """
 
     def __init__(
@@ -39,19 +46,20 @@ class JdbcTable:
 
         Args:
             properties: Connection properties, such as `user` and `password`.
-            rejects_path: Rows with text that the table's columns can't hold go, uncut, to a folder with the table's
-                name under this path. Without it such a row is an error, and none of its batch is written.
+            rejects_path: Rows that are too long for an existing table, or have the character zero, go uncut to a
+                `ParquetTable` with the table's name under this path. Without it such a row is an error, and none of
+                its batch is written.
             connections: The most connections to open at once.
         """
         self._spark = spark
         self._url = url
         self._layout = layout
-        self._rejects_path = rejects_path
+        self._rejects = ParquetTable(spark, f"{rejects_path}/{layout.name}", layout) if rejects_path else None
         self._properties = dict(properties or {})
         self._connections = connections
 
-    def read(self) -> DataFrame:
-        """The current rows, fetched in parallel by ranges of insert time."""
+    def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """The current rows, or those created from `start` to `end`, fetched in parallel by ranges of insert time."""
         table = _quoted(self._layout.name)
         reader = self._spark.read
         with self._connect() as connection:
@@ -68,38 +76,53 @@ class JdbcTable:
                 upperBound=latest.toString(),
                 numPartitions=self._connections,
             )
-        return reader.option("fetchsize", 10_000).jdbc(self._url, table, properties=self._properties)
+        rows = reader.option("fetchsize", 10_000).jdbc(self._url, table, properties=self._properties)
+        return rows.where(within(F.col("created_at"), start, end)).select(*self._layout.schema.names)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or update `rows`, whose keys all differ. Doing so twice in a row changes nothing."""
-        with cached(rows.select(*self._layout.schema.names)) as batch:
-            unfit = batch.where(~_fits(self._layout))
-            if unfit.count():
-                if self._rejects_path is None:
+        """Insert or update `rows`, whose keys all differ, in the order of the calls. A repeated call changes nothing."""
+        with cached(rows):
+            digest = F.sha2(F.to_json(F.struct(*self._layout.keys)), 256).alias(_DIGEST)
+            batch = rows.select(*self._layout.schema.names, digest)
+            widths = self._open_table(batch)
+            fits = _fits(self._layout, widths)
+            if not rows.where(~fits).isEmpty():
+                if self._rejects is None:
                     raise ValueError(f"some text does not fit into {self._layout.name}, and there is no rejects folder")
-                unfit.write.mode("append").parquet(f"{self._rejects_path}/{self._layout.name}")
+                log.warning("some text does not fit into %s; those rows go to the rejects folder", self._layout.name)
+                self._rejects.upsert(rows.where(~fits))
             # A task that is lost right after its commit stages its rows twice, which the MERGE refuses: stage anew.
             for attempt in range(1, _ATTEMPTS + 1):
                 try:
-                    self._stage_and_merge(batch.where(_fits(self._layout)))
+                    self._stage_and_merge(batch.where(fits), widths)
                     return
                 except Py4JJavaError:
                     if attempt == _ATTEMPTS:
                         raise
                     log.warning("attempt %d to write %s failed", attempt, self._layout.name, exc_info=True)
 
-    def _stage_and_merge(self, rows: DataFrame) -> None:
-        layout = self._layout
+    def _open_table(self, rows: DataFrame) -> dict[str, int]:
+        """Create the table unless it exists, and give the widths of those of its text columns that have one."""
+        name = self._layout.name
+        with self._connect() as connection:
+            if not _has_table(connection, name):
+                self._create(name, rows.limit(0), {_DIGEST: 64})
+                index = f"CREATE UNIQUE INDEX {_quoted(f'{name}_key')} ON {_quoted(name)} ({_quoted(_DIGEST)})"
+                connection.createStatement().execute(index)
+            columns, widths = connection.getMetaData().getColumns(None, connection.getSchema(), name, None), {}
+            while columns.next():
+                if "char" in columns.getString("TYPE_NAME").lower() and 0 < columns.getInt("COLUMN_SIZE") < 2**31 - 1:
+                    widths[columns.getString("COLUMN_NAME")] = columns.getInt("COLUMN_SIZE")
+        return widths
+
+    def _stage_and_merge(self, rows: DataFrame, widths: Mapping[str, int]) -> None:
         staging = f"staging_{uuid4().hex}"
+        keys = [_DIGEST] if _DIGEST in widths else list(self._layout.keys)
         with self._connect() as connection:
             statement = connection.createStatement()
-            if not _has_table(connection, layout.name):
-                self._create(layout.name, rows.limit(0), layout.text_limits)
-                index, keys = _quoted(f"{layout.name}_key"), ", ".join(map(_quoted, layout.keys))
-                statement.execute(f"CREATE UNIQUE INDEX {index} ON {_quoted(layout.name)} ({keys})")
             try:
-                self._create(staging, rows, {key: layout.text_limits[key] for key in layout.keys})
-                statement.execute(_merge_statement(layout, staging))
+                self._create(staging, rows, {_DIGEST: 64} | {key: widths[key] for key in keys if key in widths})
+                statement.execute(_merge_statement(self._layout, staging, keys, widths))
             finally:
                 if _has_table(connection, staging):
                     statement.execute(f"DROP TABLE {_quoted(staging)}")
@@ -122,12 +145,12 @@ class JdbcTable:
             connection.close()
 
 
-def _merge_statement(layout: TableLayout, staging: str) -> str:
+def _merge_statement(layout: TableLayout, staging: str, keys: Sequence[str], widths: Mapping[str, int]) -> str:
     """The standard SQL that upserts all rows of the table `staging` into the table of `layout`."""
-    values = {name: f"s.{_quoted(name)}" for name in layout.schema.names}
-    same_key = " AND ".join(f"t.{_quoted(name)} = {values[name]}" for name in layout.keys)
+    values = {name: f"s.{_quoted(name)}" for name in [*layout.schema.names, *keys]}
+    same_key = " AND ".join(f"t.{_quoted(name)} = {values[name]}" for name in keys)
     # Spark stages text in the database's unbounded type, which not every database narrows by itself.
-    values |= {name: f"CAST({values[name]} AS VARCHAR({limit}))" for name, limit in layout.text_limits.items()}
+    values |= {name: f"CAST({value} AS VARCHAR({widths[name]}))" for name, value in values.items() if name in widths}
     updates = ", ".join(f"{_quoted(name)} = {values[name]}" for name in layout.updatable)
     return (
         f"MERGE INTO {_quoted(layout.name)} t USING {_quoted(staging)} s ON {same_key} "
@@ -136,10 +159,10 @@ def _merge_statement(layout: TableLayout, staging: str) -> str:
     )
 
 
-def _fits(layout: TableLayout) -> Column:
+def _fits(layout: TableLayout, widths: Mapping[str, int]) -> Column:
     """Whether all of a row's text is short enough, and free of the character zero, which PostgreSQL can't store."""
     texts = ", ".join(field.name for field in layout.schema if field.dataType == TEXT)
-    short_enough = [f"coalesce(length({name}), 0) <= {limit}" for name, limit in layout.text_limits.items()]
+    short_enough = [f"coalesce(length({name}), 0) <= {widths[name]}" for name in layout.schema.names if name in widths]
     return F.expr(" AND ".join([*short_enough, f"NOT contains(concat_ws('', {texts}), chr(0))"]))
 
 

@@ -1,90 +1,176 @@
-"""Tables with one row per key, kept in plain Parquet folders."""
+"""Tables with one row per key, kept by date in plain Parquet folders."""
 
-from itertools import takewhile
-from typing import Protocol
+from collections.abc import Collection, Iterable, Iterator
+from datetime import datetime
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve import schemas
+from paysieve.functions.clock import HOUR, bucket_start, in_utc, utc_date, within
+from paysieve.functions.literals import no_rows
 from paysieve.operators.upsert import latest_per_key
-from paysieve.schemas import TableLayout
+from paysieve.schemas import ARRIVAL_ORDER, TableLayout
+from paysieve.sources import files
 from paysieve.sources.versions import Version, Versions, read_versions
+from paysieve.sources.workspace import Scratch
 
-_REVISION = "_revision"
+DATE = "created_date"
+
+# The number of the upsert that gave a row its values, and of the one that loaded it as history, if any did.
+_REVISION, _LOADED_IN = "_revision", "_loaded_in"
+_NEVER = 2**63 - 1
+
+# Every so many change sets are folded into one, and so many of those into one again.
+_FOLD = 8
+
+# A change set that has been folded stays for this many upserts, for the readers that have listed it.
+_GRACE_REVISIONS = 64
 
 
 class KeyedTable(Protocol):
     """What the jobs need of a result table. Implement it to write to a table format that has its own MERGE."""
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """The current rows, or those created from `start` to `end`, both included."""
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update `rows`, whose keys all differ. Doing so twice in a row changes nothing."""
 
 
+class _Content(NamedTuple):
+    """A table as of `revision`: the current folder of each date, and the change sets that those don't include."""
+
+    revision: int
+    dates: dict[str, Version]
+    pending: list[Version]
+
+
 class ParquetTable:
-    """A keyed table as a snapshot plus the sets of changes made since.
+    """A keyed table as a folder for each UTC date, plus a few sets of changes made since.
 
-    An upsert writes only its own rows, however large the table is, and reading applies the changes. `compact` folds
-    them into a new snapshot, which is then read as plain Parquet. There must be only one writer, but compaction may
-    run beside it.
+    An upsert reads and shuffles none of the dates, and reading applies the changes. Small change sets are folded
+    together as they come, so a reader opens a few dozen at most. `compact` moves them into the dates that they change.
+    There must be only one writer, but compaction may run beside it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: TableLayout, compact_every: int | None = None):
-        """With `compact_every`, the table compacts itself after that many upserts, which suits small tables."""
+    def __init__(self, spark: SparkSession, path: str, layout: TableLayout, compact_every: int | None = _FOLD**3):
+        """The table compacts itself after `compact_every` upserts, or with None never."""
         self._spark = spark
         self._layout = layout
         self._compact_every = compact_every
+        self._schema = schemas.record(layout.schema, schemas.ENVELOPE, **dict.fromkeys([_REVISION, _LOADED_IN], schemas.LONG))
         self._snapshots = Versions(spark, f"{path}/snapshots")
         self._changes = Versions(spark, f"{path}/changes")
 
-    def read(self) -> DataFrame:
-        """The current rows; none if the table was never written."""
-        return self._combine(*self._current())
+    def is_new(self) -> bool:
+        """Whether the table was never written."""
+        return self._snapshots.latest() is None
+
+    def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """The current rows, or those created from `start` to `end`, both included.
+
+        Only the dates of that range are read. While changes are pending, their keys are looked up in the others too.
+        """
+        content = self._content()
+        first, last = (in_utc(at).date().isoformat() if at else None for at in (start, end))
+        rows = self._stored(content, [date for date in content.dates if (first or date) <= date <= (last or date)])
+        if content.pending:
+            changes = read_versions(self._spark, self._schema, *content.pending)
+            updated = self._resolve(self._stored_with_keys_of(changes, content).unionByName(changes))
+            rows = self._by_keys(rows, changes, "left_anti").unionByName(updated)
+        return rows.where(within(self._created(), start, end)).selectExpr(*self._layout.schema.names)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or update `rows`, whose keys all differ. Doing so twice in a row changes nothing."""
-        revision = self._next_revision()
+        """Insert or update `rows`, whose keys all differ. Doing so twice in a row changes nothing.
+
+        Rows that have `arrival_ts` and `row_id` take effect in that order, whichever is upserted first. Rows without
+        them are history: they apply in the order of their upserts, and before all others.
+        """
+        content = self._content()
+        revision = content.revision + 1
+        loaded_in = _NEVER if set(ARRIVAL_ORDER) <= set(rows.columns) else revision
+        rows = rows.selectExpr("*", f"{revision}L AS {_REVISION}", f"{loaded_in}L AS {_LOADED_IN}")
+        rows = no_rows(self._spark, self._schema).unionByName(rows, allowMissingColumns=True).selectExpr(*self._schema.names)
         if revision == 1:
-            self.replace(rows)
+            self._write_dates(revision, rows, dates=())
             return
-        self._changes.write(revision, rows.selectExpr(*self._layout.schema.names, f"{revision}L AS {_REVISION}"))
+        folded = [change for change in content.pending if change.number > revision - _span(revision)]
+        if folded:
+            rows = self._resolve(rows.unionByName(read_versions(self._spark, self._schema, *folded)))
+        self._changes.write(revision, rows)
+        oldest_read = revision - _GRACE_REVISIONS
+        self._changes.discard_before(oldest_read, keep=set(_change_sets(oldest_read)))
         if self._compact_every and revision % self._compact_every == 0:
             self.compact()
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows`, whose keys all differ, the whole content of the table."""
-        self._snapshots.write(self._next_revision(), rows.selectExpr(*self._layout.schema.names))
-
     def compact(self) -> None:
-        """Fold the pending changes into a new snapshot. What the previous one needs is kept for ongoing readers."""
-        snapshot, pending = self._current()
-        if pending:
-            self._snapshots.write(pending[0].number, self._combine(snapshot, pending))
-            self._snapshots.discard_before(snapshot.number)
-            self._changes.discard_before(snapshot.number + 1)
-
-    def _next_revision(self) -> int:
-        newest = self._snapshots.latest(), self._changes.latest()
-        return 1 + max((version.number for version in newest if version), default=0)
-
-    def _current(self) -> tuple[Version | None, list[Version]]:
-        """The newest snapshot, and the change sets that it doesn't include, newest first."""
-        snapshot = self._snapshots.latest()
-        if not snapshot:
-            return None, []
-        return snapshot, list(takewhile(lambda change: change.number > snapshot.number, self._changes.newest_first()))
-
-    def _combine(self, snapshot: Version | None, pending: list[Version]) -> DataFrame:
-        layout = self._layout
-        stored = read_versions(self._spark, layout.schema, snapshot)
-        if not pending:
-            return stored
-        changes = read_versions(self._spark, schemas.record(layout.schema, **{_REVISION: schemas.LONG}), *pending)
-        # While the changes are small, Spark broadcasts their keys and the bulk of the snapshot is not shuffled.
-        same_key = [stored[key].eqNullSafe(changes[key]) for key in layout.keys]
-        touched = stored.join(changes, same_key, "left_semi").withColumn(_REVISION, F.lit(0))
-        updated = latest_per_key(touched.unionByName(changes), layout, order=[_REVISION])
-        return stored.join(changes, same_key, "left_anti").unionByName(updated)
+        """Rewrite the dates that the pending changes alter. Their previous folders are kept for ongoing readers."""
+        content = self._content()
+        if not content.pending:
+            return
+        changes = read_versions(self._spark, self._schema, *content.pending)
+        with Scratch() as scratch:
+            before = scratch.store(self._stored_with_keys_of(changes, content))
+            after = scratch.store(self._resolve(before.unionByName(changes)))
+            both = before.unionByName(after).drop(_REVISION)
+            dates = self._dates_of(both.groupBy(*both.columns).agg(F.count("*").alias(_REVISION)).where(f"{_REVISION} = 1"))
+            untouched = self._by_keys(self._stored(content, dates), after, "left_anti")
+            self._write_dates(content.revision, untouched.unionByName(after.where(self._date().isin(dates))), dates)
+        self._snapshots.discard_before(content.revision, keep={folder.number for folder in content.dates.values()})
+
+    def _content(self) -> _Content:
+        # Changes are listed first: one that is folded after a compaction leaves out what that has stored.
+        changes = {version.number: version for version in self._changes.newest_first()}
+        snapshots = self._snapshots.newest_first()
+        compacted = snapshots[0].number if snapshots else 0
+        revision = max([compacted, *changes])
+        pending = [changes[number] for number in _change_sets(revision) if number > compacted]
+        return _Content(revision, self._snapshots.newest_partitions(snapshots, DATE), pending)
+
+    def _write_dates(self, revision: int, rows: DataFrame, dates: Iterable[str]) -> None:
+        # Files hold few hours in order of time, so that a report on minutes can skip most of a day as well.
+        dated = rows.withColumns({DATE: self._date(), "_hour": bucket_start(self._created(), HOUR)})
+        ordered = dated.hint("rebalance", "_hour").sortWithinPartitions(DATE, self._created()).drop("_hour")
+        with self._snapshots.writing(revision) as folder:
+            ordered.write.mode("append").partitionBy(DATE).parquet(folder)
+            # A date that has lost all its rows still needs a folder, to replace its previous one.
+            for date in dates:
+                files.make_folder(self._spark, f"{folder}/{DATE}={date}")
+
+    def _stored(self, content: _Content, dates: Collection[str]) -> DataFrame:
+        return read_versions(self._spark, self._schema, *map(content.dates.get, dates))
+
+    def _stored_with_keys_of(self, changes: DataFrame, content: _Content) -> DataFrame:
+        """Keys and times alone show which dates have such rows; only those dates are then read in full."""
+        dates = self._dates_of(self._by_keys(self._stored(content, content.dates), changes, "left_semi"))
+        return self._by_keys(self._stored(content, dates), changes, "left_semi")
+
+    def _by_keys(self, stored: DataFrame, changes: DataFrame, how: str) -> DataFrame:
+        # While the changes are small, Spark broadcasts their keys and the stored rows are not shuffled.
+        return stored.join(changes, [stored[key].eqNullSafe(changes[key]) for key in self._layout.keys], how)
+
+    def _resolve(self, writes: DataFrame) -> DataFrame:
+        return latest_per_key(writes, self._layout, last=[*ARRIVAL_ORDER, _REVISION], first=[_LOADED_IN])
+
+    def _dates_of(self, rows: DataFrame) -> list[str]:
+        return [date for (date,) in rows.select(self._date()).distinct().collect()]
+
+    def _created(self) -> Column:
+        return F.col(self._layout.dated_by) if self._layout.dated_by else F.timestamp_micros(F.lit(0))
+
+    def _date(self) -> Column:
+        return F.coalesce(utc_date(self._created()).cast("string"), F.lit("unknown"))
+
+
+def _span(revision: int) -> int:
+    """How many upserts the change set of `revision` holds: the greatest power of `_FOLD` that divides its number."""
+    return 1 if revision % _FOLD else _FOLD * _span(revision // _FOLD)
+
+
+def _change_sets(revision: int) -> Iterator[int]:
+    """The numbers of the change sets that hold all upserts up to `revision`."""
+    while revision > 0:
+        yield revision
+        revision -= _span(revision)

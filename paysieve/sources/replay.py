@@ -21,35 +21,44 @@ _ROW_GROUP_BYTES = 8 * 2**20
 _MAX_FILES_PER_TASK = 8
 
 
-def replay(tables: Sequence[DataFrame], path: str, slices: int | None = None) -> Iterator[list[DataFrame]]:
+def replay(
+    tables: Sequence[DataFrame], path: str, slices: int = 2, slice_rows: int | None = None
+) -> Iterator[list[DataFrame]]:
     """Cut `tables` at the same instants of `arrival_ts` into slices, and yield each slice as one stream per table.
 
     Run the job over each slice until it has caught up, always with the same checkpoint. Rows are unchanged and equal
     times stay together, which a limit on files per micro-batch could not ensure.
 
     Args:
-        path: Where the slices are kept. If they are there already they are used again, and the job's checkpoint then
-            skips those that it has seen; an interrupted replay thus carries on.
-        slices: By default two, or more if that is needed to keep micro-batches of a bounded size.
+        path: Where the slices are kept until the last is done. If they are there already they are used again, and the
+            job's checkpoint then skips those that it has seen; an interrupted replay thus carries on.
+        slices: How many slices to make at least.
+        slice_rows: About how many rows a slice may have; by default two million for each core.
     """
     spark = tables[0].sparkSession
     sliced = Versions(spark, path)
     if not sliced.latest():
-        cuts = _find_cuts(tables, slices)
+        cuts = find_cuts(tables, slices, slice_rows)
         with sliced.writing(0) as folder:
             writes = [partial(_write_slices, table, cuts, f"{folder}/{index}") for index, table in enumerate(tables)]
             run_together(spark, *writes)
     folder = sliced.latest().path
-    for name in sorted(set(files.matching_names(spark, f"{folder}/*/slice=*"))):
+    for name in sorted({found.name for found in files.matching_paths(spark, f"{folder}/*/slice=*")}):
         # Named by a pattern, a slice may be missing from a table, and the checkpoint accepts a new one each time.
         patterns = [f"{folder}/{index}/{name}*" for index in range(len(tables))]
         yield [spark.readStream.schema(table.schema).parquet(pattern) for table, pattern in zip(tables, patterns)]
+    # A newer version without any slice says that nothing is left to replay.
+    with sliced.writing(1):
+        pass
+    sliced.discard_before(1)
 
 
-def _find_cuts(tables: Sequence[DataFrame], slices: int | None) -> list[int]:
+def find_cuts(tables: Sequence[DataFrame], slices: int, slice_rows: int | None = None) -> list[int]:
     """The last instant, in epoch microseconds, of every slice but the final one. Slices get about equally many rows."""
     arrivals = reduce(DataFrame.union, [table.select(F.unix_micros("arrival_ts").alias("micros")) for table in tables])
-    slices = slices or max(2, math.ceil(arrivals.count() / (_ROWS_PER_SLICE_AND_CORE * _cores(arrivals))))
+    slices = max(slices, math.ceil(arrivals.count() / (slice_rows or _ROWS_PER_SLICE_AND_CORE * _cores(arrivals))))
+    if slices == 1:
+        return []
     levels = [number / slices for number in range(1, slices)]
     return sorted({int(cut) for cut in arrivals.approxQuantile("micros", levels, relativeError=0.1 / slices)})
 

@@ -14,13 +14,15 @@ from pyspark.sql.types import StructType
 
 from paysieve import schemas
 from paysieve.sources import files
-from paysieve.sources.tables import stream_files
 
 KAFKA_SCHEME = "kafka://"
 
 # A Kafka message's row id is its partition, followed by this many bits of offset.
 _OFFSET_BITS = 48
 
+# The default bound on a micro-batch, so that the backlog after an outage is worked off in steps that are saved.
+_MESSAGES_PER_BATCH_AND_CORE = 250_000
+
 
 class Topic(Protocol):
     """What the jobs need of a topic."""
@@ -49,8 +51,12 @@ class FolderTopic:
         return self._spark.read.schema(self._schema).parquet(self._path)
 
     def follow(self) -> DataFrame:
-        """The messages as a stream, from the oldest file on."""
-        return stream_files(self._spark, self._path, self._schema)
+        """The messages as a stream in which each micro-batch has all files that have come since the last.
+
+        Files are in no order of time, so taking only some would let later messages overtake earlier ones. To work a
+        backlog off in bounded steps, see `runner.in_time_slices`.
+        """
+        return self._spark.readStream.schema(self._schema).parquet(self._path)
 
     def publish(self, messages: DataFrame) -> None:
         """Append `messages`."""
@@ -61,7 +67,7 @@ class KafkaTopic:
     """A topic on a Kafka-compatible broker. Needs Spark's Kafka connector on the class path.
 
     A message arrives at its Kafka timestamp. Set the topic's `message.timestamp.type` to `LogAppendTime`, so that the
-    broker stamps it and not the sender, or else pass the stream through `arriving_now`.
+    broker stamps it and not the sender.
     """
 
     connector = "kafka"
@@ -78,7 +84,8 @@ class KafkaTopic:
 
     def follow(self) -> DataFrame:
         """The messages as a stream: from the newest on at the first start, and from the checkpoint after that."""
-        return self._load(self._spark.readStream.option("startingOffsets", "latest"))
+        batch_size = _MESSAGES_PER_BATCH_AND_CORE * self._spark.sparkContext.defaultParallelism
+        return self._load(self._spark.readStream.options(startingOffsets="latest", maxOffsetsPerTrigger=batch_size))
 
     def publish(self, messages: DataFrame) -> None:
         """Send the keys and payloads of `messages`."""
@@ -107,8 +114,3 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     if not parts.netloc or not parts.path.strip("/"):
         raise ValueError(f"expected {KAFKA_SCHEME}host:port/topic")
     return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
-
-
-def arriving_now(messages: DataFrame) -> DataFrame:
-    """Judge messages by the wall clock: all those of a micro-batch then arrive at its start, as one tie."""
-    return messages.withColumn("arrival_ts", F.current_timestamp())

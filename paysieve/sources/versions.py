@@ -1,8 +1,8 @@
 """Numbered, write-once folders: how outputs are replaced or extended without touching what is already stored."""
 
-from collections.abc import Iterator
+from collections.abc import Container, Iterable, Iterator
 from contextlib import contextmanager
-from itertools import groupby
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,17 +33,26 @@ class Versions:
         self._root = root
         self._written: dict[int, files.OwnFolder] = {}
 
-    def newest_first(self) -> Iterator[Version]:
-        """The complete versions. Stopping early saves looking at the older ones."""
+    def newest_first(self) -> list[Version]:
+        """The complete versions."""
         return self._find("*")
 
     def latest(self) -> Version | None:
         """The complete version with the highest number."""
-        return next(self.newest_first(), None)
+        return max(self._find("*"), default=None)
 
     def get(self, number: int) -> Version | None:
         """Version `number`, if that is complete."""
-        return next(self._find(_label(number)), None)
+        return max(self._find(_label(number)), default=None)
+
+    def newest_partitions(self, versions: Iterable[Version], column: str) -> dict[str, Version]:
+        """For each value of the partition `column`, its folder in the newest of `versions` that has one."""
+        by_name = {PurePosixPath(version.path).name: version for version in versions}
+        return {
+            folder.name.partition("=")[2]: Version(version.number, f"{version.path}/{folder.name}")
+            for folder in sorted(files.matching_paths(self._spark, f"{self._root}/*/{column}=*"))
+            if (version := by_name.get(folder.parent.name))
+        }
 
     @contextmanager
     def writing(self, number: int) -> Iterator[str]:
@@ -58,16 +67,15 @@ class Versions:
         with self.writing(number) as path:
             rows.write.mode("append").parquet(path)
 
-    def discard_before(self, number: int) -> None:
+    def discard_before(self, number: int, keep: Container[int] = ()) -> None:
         """Remove the versions below `number` that this object wrote. Those of earlier runs are left alone."""
-        for old in [written for written in self._written if written < number]:
+        for old in [written for written in self._written if written < number and written not in keep]:
             self._written.pop(old).remove()
 
-    def _find(self, label: str) -> Iterator[Version]:
-        names = files.matching_names(self._spark, f"{self._root}/{label}-*")
-        complete = (name for name in names if files.exists(self._spark, f"{self._root}/{name}/{_COMPLETE}"))
-        for number, attempts in groupby(complete, key=lambda name: int(name.partition("-")[0])):
-            yield Version(number, f"{self._root}/{next(attempts)}")
+    def _find(self, label: str) -> list[Version]:
+        marks = sorted(files.matching_paths(self._spark, f"{self._root}/{label}-*/{_COMPLETE}"))
+        names = {int(mark.parent.name.partition("-")[0]): mark.parent.name for mark in marks}
+        return [Version(number, f"{self._root}/{name}") for number, name in reversed(names.items())]
 
 
 def read_versions(spark: SparkSession, schema: StructType, *versions: Version | None) -> DataFrame:

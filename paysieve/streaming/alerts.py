@@ -1,8 +1,9 @@
 """Jobs downstream of detection: passing alerts on, and keeping summaries of them and of their quality current."""
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
@@ -13,13 +14,16 @@ from paysieve.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, bucket_sta
 from paysieve.operators import reports, screening
 from paysieve.operators.messages import decode_alerts
 from paysieve.operators.tuning import is_anomalous
-from paysieve.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, TableLayout
+from paysieve.schemas import BOOLEAN, DOUBLE, INSTANT, INT, LONG, TEXT, TableLayout
 from paysieve.session import cached, run_together
 from paysieve.settings import DEFAULTS, Settings
 from paysieve.sources.keyed_table import KeyedTable
+from paysieve.streaming.history import Horizon, median_of
 from paysieve.streaming.outputs import AppendedRows, RunningTable
 from paysieve.streaming.runner import Run
 
+log = logging.getLogger(__name__)
+
 ALERTS_PER_MINUTE = schemas.record(minute_start=INSTANT, fraud_type=TEXT, alerts=LONG, max_risk=INT)
 
 ACCOUNT_SUMMARIES = TableLayout(
@@ -45,6 +49,9 @@ DETECTION_QUALITY = schemas.record(
     alert_recall=DOUBLE,
 )
 
+# A transaction without its label, or a label without its transaction.
+HALF_PAIR = schemas.record(schemas.ENVELOPE, alerted=BOOLEAN, sent_ts=INSTANT, anomalous=BOOLEAN)
+
 
 def forward_distinct_alerts(messages: DataFrame, output: AppendedRows, run: Run) -> StreamingQuery:
     """Append each alert of the topic once, however much later it is redelivered. A corrected alert passes again.
@@ -91,34 +98,47 @@ def track_detection_quality(
 
     Args:
         max_gap_seconds: A transaction pairs with the label of its `row_id` if their arrival times are this close.
-        max_delay_seconds: How far a row may lag behind the newest on its stream and still find its partner waiting.
+        max_delay_seconds: How far a row may lag behind its stream's clock (see `Horizon`) and still find its partner
+            waiting. Rows that give up waiting are kept in `unpaired_rows`.
     """
     flagged = screening.flag(transactions, settings)
     verdicts = flagged.select("row_id", "arrival_ts", rules.breaks_a_rule().alias("alerted"))
     truths = labels.select("row_id", F.col("arrival_ts").alias("sent_ts"), is_anomalous().alias("anomalous"))
     halves = verdicts.unionByName(truths, allowMissingColumns=True)
-    waiting = RunningTable(halves.sparkSession, f"{run.checkpoint}/waiting", halves.schema)
+    waiting = RunningTable(halves.sparkSession, f"{run.checkpoint}/waiting", HALF_PAIR)
+    expired = unpaired_rows(halves.sparkSession, run)
+    horizon = Horizon(halves.sparkSession, run, max_gap_seconds + max_delay_seconds)
     arrived, sent = F.unix_micros("arrival_ts"), F.unix_micros("sent_ts")
-    patience = (max_gap_seconds + max_delay_seconds) * MICROS_PER_SECOND
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         by_id = batch.unionByName(waiting.before(batch_id)).groupBy("row_id")
         with cached(by_id.agg(*[F.max(name).alias(name) for name in batch.drop("row_id").columns])) as joined:
             pairs = joined.where(F.abs(arrived - sent) <= max_gap_seconds * MICROS_PER_SECOND)
             single = joined.where(arrived.isNull() | sent.isNull())
-            newest = joined.agg(F.max(arrived), F.max(sent)).first()
+            medians = list(batch.agg(median_of(arrived), median_of(sent)).first())
             # Rows give up waiting by the clock of the stream that is behind.
-            if None not in list(newest):
-                single = single.where(F.coalesce(arrived, sent) >= min(newest) - patience)
+            patient = F.coalesce(arrived, sent) >= horizon.advance(batch_id, None if None in medians else min(medians))
+
+            def report() -> None:
+                if given_up := single.where(~patient).count():
+                    expired.append(single.where(~patient), batch_id)
+                    log.info("%d rows found no partner in time; see %s", given_up, expired.path)
+
             run_together(
                 batch.sparkSession,
                 lambda: series.update(_add_to_quality(series.before(batch_id), pairs), batch_id),
-                lambda: waiting.update(single, batch_id),
+                lambda: waiting.update(single.where(patient), batch_id),
+                report,
             )
 
     return run.for_each_batch(halves, add_batch)
 
 
+def unpaired_rows(spark: SparkSession, run: Run) -> AppendedRows:
+    """The transactions and labels (`HALF_PAIR`) that `track_detection_quality` has stopped waiting for a partner of."""
+    return AppendedRows(spark, f"{run.checkpoint}/unpaired", HALF_PAIR)
+
+
 def _add_to_quality(hours: DataFrame, pairs: DataFrame) -> DataFrame:
     outcomes = {
         "caught": "alerted AND anomalous",

@@ -1,14 +1,18 @@
 """Keeping what comes in: the message archive, the decoded archive and the senders' health series."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paysieve import schemas
-from paysieve.functions.clock import utc_date
+from paysieve.functions.clock import MINUTE, utc_date
 from paysieve.operators import metrics
 from paysieve.operators.messages import decode_transactions
-from paysieve.schemas import DATE, DOUBLE, INSTANT, LONG, TableLayout
-from paysieve.sources.keyed_table import KeyedTable
+from paysieve.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT, TableLayout
+from paysieve.session import cached
+from paysieve.sources.keyed_table import KeyedTable, ParquetTable
 from paysieve.streaming.runner import Run
 
 ARCHIVED_MESSAGE = schemas.record(schemas.MESSAGE, arrival_date=DATE)
@@ -17,6 +21,14 @@ INGEST_STEPS = TableLayout(
     name="ingest_steps",
     schema=schemas.record(step_start=INSTANT, sends=LONG, tps=DOUBLE, errors=LONG, queue_size=LONG),
     keys=("step_start",),
+    dated_by="step_start",
+)
+
+SENDER_PANELS = TableLayout(
+    name="sender_panels",
+    schema=schemas.record(panel=TEXT, window_start=INSTANT, series=TEXT, samples=LONG, value=DOUBLE),
+    keys=("panel", "window_start", "series"),
+    dated_by="window_start",
 )
 
 
@@ -37,3 +49,28 @@ def monitor_sends(sends: DataFrame, series: KeyedTable, run: Run) -> StreamingQu
     There is no watermark, so a send counts however late it is logged. The state is one small row per step.
     """
     return run.for_each_batch(metrics.ingest_steps(sends), lambda changed, _: series.upsert(changed), "update")
+
+
+def keep_sender_panels(sends: DataFrame, panels: KeyedTable, run: Run) -> StreamingQuery:
+    """Keep `panels` (`SENDER_PANELS`) current: sliding throughput by type, anomaly rate, and p50 and p99 latency.
+
+    Sends are counted by step, type and latency bucket, however late they are logged. Each batch stores the counts that
+    it has changed beside the checkpoint, and derives the windows around them anew; no send is read twice.
+    """
+    counts = metrics.step_counts(sends)
+    layout = TableLayout("step_counts", counts.schema, keys=("step_start", "tx_type"), dated_by="step_start")
+    steps = ParquetTable(sends.sparkSession, f"{run.checkpoint}/{layout.name}", layout)
+
+    def update(changed: DataFrame, _: int) -> None:
+        with cached(changed):
+            seconds = F.unix_seconds("step_start")
+            reach = changed.agg(F.min(seconds) - MINUTE, F.max(seconds) + MINUTE).first()
+            if reach[0] is None:
+                return
+            steps.upsert(changed)
+            nearby = steps.read(*(datetime.fromtimestamp(end, UTC) for end in reach))
+            starts = changed.select(F.explode(metrics.windows_holding("step_start", MINUTE)).alias("start")).distinct()
+            affected = F.unix_micros("window_start") == F.col("start")
+            panels.upsert(metrics.sender_panels(nearby).join(starts, affected, "left_semi"))
+
+    return run.for_each_batch(counts, update, "update")

@@ -3,22 +3,25 @@
 Batch ids start from 0 with every new checkpoint. Each output therefore belongs to one job and one checkpoint.
 """
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from paysieve.sources import files
 from paysieve.sources.versions import Versions, read_versions
 
 
 class _BatchOutput:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self._spark = spark
-        self._path = path
+        self.path = path
         self._schema = schema
         self._versions = Versions(spark, path)
 
     def _write_once(self, rows: DataFrame, batch_id: int) -> None:
         if self._versions.get(batch_id + 1):
-            raise RuntimeError(f"{self._path} is ahead of batch {batch_id}, so it belongs to another checkpoint")
+            raise RuntimeError(f"{self.path} is ahead of batch {batch_id}, so it belongs to another checkpoint")
         if self._versions.get(batch_id):
             # The rows are stored already, but stateful operators save their state only when the batch is computed.
             rows.write.format("noop").mode("append").save()
@@ -45,7 +48,7 @@ class RunningTable(_BatchOutput):
         """The table as the batch before `batch_id` left it."""
         previous = self._versions.get(batch_id - 1)
         if batch_id and not previous:
-            raise RuntimeError(f"{self._path} lacks batch {batch_id - 1}, so it belongs to another checkpoint")
+            raise RuntimeError(f"{self.path} lacks batch {batch_id - 1}, so it belongs to another checkpoint")
         return read_versions(self._spark, self._schema, previous)
 
     def update(self, rows: DataFrame, batch_id: int) -> None:
@@ -56,3 +59,29 @@ class RunningTable(_BatchOutput):
     def read(self) -> DataFrame:
         """The table as of the latest batch."""
         return read_versions(self._spark, self._schema, self._versions.latest())
+
+
+class BatchNotes:
+    """A few named numbers that each micro-batch settles once and passes on to the next, starting from `initial`."""
+
+    def __init__(self, spark: SparkSession, path: str, **initial: int):
+        self._spark = spark
+        self._initial = initial
+        self._versions = Versions(spark, path)
+
+    def before(self, batch_id: int) -> dict[str, int]:
+        """The numbers of the batch before `batch_id`."""
+        return self._read(batch_id - 1) or self._initial
+
+    def settle(self, batch_id: int, **numbers: int) -> dict[str, int]:
+        """Save and return `numbers`. A batch that is delivered again gets those of its first attempt instead."""
+        if settled := self._read(batch_id):
+            return settled
+        with self._versions.writing(batch_id) as folder:
+            files.write_bytes(self._spark, f"{folder}/note.json", json.dumps(numbers).encode())
+        self._versions.discard_before(batch_id - 1)
+        return numbers
+
+    def _read(self, batch_id: int) -> dict[str, int] | None:
+        version = self._versions.get(batch_id)
+        return json.loads(files.read_bytes(self._spark, f"{version.path}/note.json")) if version else None

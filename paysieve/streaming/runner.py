@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from paysieve.sources import files
+from paysieve.sources.replay import replay
 
 # State goes to RocksDB unless the session chooses otherwise, so that it is bounded by disk and not by the heap.
 _STATE_DEFAULTS = {
@@ -29,10 +29,6 @@ class Run:
     checkpoint: str
     every_seconds: int | None = None
 
-    def has_started(self, spark: SparkSession) -> bool:
-        """Whether anything was saved under the checkpoint yet."""
-        return files.exists(spark, self.checkpoint)
-
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
     ) -> StreamingQuery:
@@ -58,3 +54,20 @@ class Run:
         finally:
             for name in unset:
                 spark.conf.unset(name)
+
+
+def in_time_slices(
+    stream: DataFrame, start_job: Callable[[DataFrame, Run], StreamingQuery], run: Run, slice_rows: int | None = None
+) -> StreamingQuery:
+    """Feed a job with a `stream` whose micro-batches are unordered and of any size, such as a folder's backlog.
+
+    Each batch is cut by `arrival_ts` into slices of about `slice_rows` rows. The job gets them one after another, and
+    saves its progress after each.
+    """
+    job = Run(run.checkpoint)
+
+    def feed(batch: DataFrame, batch_id: int) -> None:
+        for (piece,) in replay([batch], f"{run.checkpoint}/backlog/{batch_id}", slices=1, slice_rows=slice_rows):
+            start_job(piece, job).awaitTermination()
+
+    return Run(f"{run.checkpoint}/intake", run.every_seconds).for_each_batch(stream, feed)

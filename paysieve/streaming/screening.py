@@ -1,17 +1,18 @@
 """Screening streams of transactions: the whole detection job, and its parts on their own."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paysieve import schemas
-from paysieve.functions.clock import MICROS_PER_SECOND, MINUTE
 from paysieve.jobs.screening import Outputs, decode_for_screening, deliver
 from paysieve.operators import blacklist, screening, velocity
 from paysieve.operators.messages import decode_transactions
-from paysieve.session import cached, run_together
+from paysieve.session import cached
 from paysieve.settings import DEFAULTS, Settings
-from paysieve.streaming.outputs import AppendedRows, RunningTable
+from paysieve.sources.workspace import Scratch
+from paysieve.streaming.history import MAX_LAG_SECONDS, RecentArrivals
+from paysieve.streaming.outputs import AppendedRows
 from paysieve.streaming.runner import Run
 
 ALERT = schemas.record(schemas.ENVELOPE, schemas.ALERT_FIELDS)
@@ -22,57 +23,36 @@ VELOCITY_FIELDS = (*velocity.INPUTS, "currency", "merchant", "ts")
 _BLOCKED_FIELDS = schemas.record(transaction_id=schemas.TEXT, account_id=schemas.TEXT, amount=schemas.DOUBLE)
 BLOCKED_TRANSACTION = schemas.record(schemas.ENVELOPE, _BLOCKED_FIELDS, matched_by=schemas.TEXT)
 
-_ARRIVALS = schemas.record(account_id=schemas.TEXT, arrival_ts=schemas.INSTANT, **{velocity.ARRIVALS: schemas.LONG})
-
-
-class RecentArrivals:
-    """What the velocity check remembers between micro-batches: a count per account and instant.
-
-    It is a table beside the checkpoint rather than state keyed by account, which would send all rows of a busy account
-    through one Python task. A micro-batch is thus counted by the same operator as an archive, hot accounts included.
-    In return every batch reads and rewrites that table, so batches much shorter than the window are less efficient.
-
-    Counts are exact if each account's transactions come in order of arrival, equal times in the same batch. One
-    account may lag behind the others, as partitions of a topic do, by up to `max_lag_seconds`.
-    """
-
-    def __init__(self, spark: SparkSession, run: Run, settings: Settings, max_lag_seconds: int):
-        self._table = RunningTable(spark, f"{run.checkpoint}/recent_arrivals", _ARRIVALS)
-        self._kept_micros = (settings.velocity_window_seconds + max_lag_seconds) * MICROS_PER_SECOND
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The arrivals of earlier batches that may still count."""
-        return self._table.before(batch_id)
-
-    def remember(self, transactions: DataFrame, batch_id: int) -> None:
-        """Add the arrivals of a batch, and forget those that no coming window can reach."""
-        known = velocity.arrivals(transactions).unionByName(self.before(batch_id))
-        micros = F.unix_micros("arrival_ts")
-        newest = known.agg(F.max(micros)).scalar()
-        recent = known.where(micros >= newest - self._kept_micros)
-        merged = recent.groupBy("account_id", "arrival_ts").agg(F.sum(velocity.ARRIVALS).alias(velocity.ARRIVALS))
-        self._table.update(merged, batch_id)
-
 
 def screen_messages(
-    messages: DataFrame, outputs: Outputs, run: Run, settings: Settings = DEFAULTS, max_lag_seconds: int = MINUTE
+    messages: DataFrame,
+    outputs: Outputs,
+    run: Run,
+    settings: Settings = DEFAULTS,
+    max_lag_seconds: int = MAX_LAG_SECONDS,
+    wall_clock: bool = False,
 ) -> StreamingQuery:
     """The detection job: decode each message, and deliver its alerts or its clean row to `outputs`.
 
     Broken messages are skipped. A batch that is delivered again leaves the tables unchanged, because alert ids are
     stable; on the alert topic it appears twice. For `max_lag_seconds`, see `RecentArrivals`.
+
+    With `wall_clock`, the sender's clock is compared with the time of the micro-batch instead of with the arrival, and
+    messages count towards velocity one after another, even if they arrived at the same instant. The window still lies
+    on arrival time, so velocity alerts don't depend on how the stream is cut.
     """
     recent = RecentArrivals(messages.sparkSession, run, settings, max_lag_seconds)
 
-    def screen_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as flagged:
-            run_together(
-                batch.sparkSession,
-                lambda: deliver(flagged, outputs, settings, recent.before(batch_id)),
-                lambda: recent.remember(flagged, batch_id),
-            )
+    def screen_batch(flagged: DataFrame, batch_id: int) -> None:
+        def count_and_deliver(earlier: DataFrame) -> None:
+            counted = velocity.with_count(flagged, settings, earlier)
+            deliver(flagged, outputs, settings, velocity.without_later_ties(counted, scratch) if wall_clock else counted)
+
+        with cached(flagged), Scratch() as scratch:
+            recent.take_in(flagged, batch_id, count_and_deliver)
 
-    return run.for_each_batch(decode_for_screening(messages, settings), screen_batch)
+    now = F.current_timestamp() if wall_clock else None
+    return run.for_each_batch(decode_for_screening(messages, settings, now), screen_batch)
 
 
 def emit_rule_alerts(messages: DataFrame, path: str, run: Run, settings: Settings = DEFAULTS) -> StreamingQuery:
@@ -85,18 +65,18 @@ def emit_velocity_alerts(
     output: AppendedRows,
     run: Run,
     settings: Settings = DEFAULTS,
-    max_lag_seconds: int = MINUTE,
+    max_lag_seconds: int = MAX_LAG_SECONDS,
 ) -> StreamingQuery:
     """Append an alert (`ALERT`) for each transaction that takes its account above the velocity limit."""
     recent = RecentArrivals(transactions.sparkSession, run, settings, max_lag_seconds)
 
     def check_batch(batch: DataFrame, batch_id: int) -> None:
-        def raise_alerts() -> None:
-            counted = velocity.with_count(batch, settings, recent.before(batch_id))
+        def raise_alerts(earlier: DataFrame) -> None:
+            counted = velocity.with_count(batch, settings, earlier)
             output.append(screening.velocity_alerts(counted, settings), batch_id)
 
         with cached(batch):
-            run_together(batch.sparkSession, raise_alerts, lambda: recent.remember(batch, batch_id))
+            recent.take_in(batch, batch_id, raise_alerts)
 
     eligible = screening.normalize(transactions.select(*VELOCITY_FIELDS)).where(velocity.is_eligible())
     return run.for_each_batch(eligible, check_batch)

@@ -8,6 +8,7 @@ from paysieve.jobs.screening import Outputs
 from paysieve.plans.catalog import QUERIES
 from paysieve.plans.reports_sql import FRAUD_STATS
 from paysieve.plans.screening import delivered_rows
+from paysieve.plans.screening_sql import SCREEN_BACKFILL
 from tests.support import assert_same, by_key, rows_of, run_sql, transaction, write_tables
 
 
@@ -50,6 +51,24 @@ def test_stream_and_batch_commands_agree_under_given_limits(spark, run, archive,
     assert "|3|false|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_backlog_of_shuffled_files_gives_the_tables_of_a_backfill(spark, run, sample_dir, tmp_path):
+    spark.read.parquet(f"{sample_dir}/card_transactions.parquet").repartition(6).write.parquet(f"{tmp_path}/shuffled")
+    run(f"publish --input {tmp_path}/shuffled --topic {tmp_path}/topic")
+    places = f"--source {tmp_path}/topic --tables {tmp_path}/live --checkpoint {tmp_path}/progress"
+    run(f"stream {places} --catch-up --slice-rows 3000")
+    assert len(list(tmp_path.glob("progress/commits/[0-9]*"))) >= 3
+    assert_same(delivered_rows(Outputs.in_folder(spark, f"{tmp_path}/live")), run_sql(sample_dir, SCREEN_BACKFILL))
+
+
+def test_a_period_is_loaded_repaired_and_read_by_time(run, archive, tmp_path, capsys):
+    places = f"--input {archive} --tables {tmp_path}/tables"
+    run(f"load {places} --start 2024-01-03T00:00:40")
+    run(f"repair {places} --start 2024-01-03 --end 2024-01-03T00:00:40")
+    assert "|added|2|" in capsys.readouterr().out.replace(" ", "")
+    run(f"sql --tables {tmp_path}/tables --start 2024-01-03T00:00:20", "SELECT sum(amount) FROM valid_transactions")
+    assert "900.0" in capsys.readouterr().out
+
+
 def test_published_bursts_are_separate_deliveries(spark, run, archive, tmp_path):
     run(f"publish --input {archive} --topic {tmp_path}/topic --anomaly-rate 0.01 --burst-rate 1")
     assert len(by_key(spark.read.parquet(f"{tmp_path}/topic"))) >= 32

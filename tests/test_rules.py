@@ -1,7 +1,9 @@
 """The rules at their boundaries, their priority and scores, and other settings."""
 
+import random
 import re
 import string
+from decimal import Decimal
 
 import pytest
 
@@ -169,3 +171,14 @@ def test_sql_functions_take_nulls_and_follow_the_settings(spark):
         "risk_score(flag_blacklisted => true, flag_late_transaction => true, flag_structuring => NULL)": 100,
     }
     assert dict(zip(expected, spark.sql(f"SELECT {', '.join(expected)}").first())) == expected
+
+
+def test_huge_amounts_are_spelt_shortest_too(spark):
+    dice = random.Random(0)
+    amounts = [2e23, -1e23, 1e15, 2.0**63, 1.7976931348623157e308, *(10 ** dice.uniform(15, 40) for _ in range(500))]
+    reasons = column(screening.rule_alerts(flagged(spark, [{"amount": each} for each in amounts])), "fraud_reason")
+    spelt = [re.search(r"-?\d\.\d+E\d+", reason)[0] for reason in reasons]
+    assert spelt[:4] == ["2.0E23", "-1.0E23", "1.0E15", "9.223372036854776E18"]
+    assert list(map(float, spelt)) == amounts
+    digits = [len(Decimal(text).normalize().as_tuple().digits) for text in [*spelt, *map(repr, amounts)]]
+    assert digits[: len(amounts)] == digits[len(amounts) :]

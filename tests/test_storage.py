@@ -9,17 +9,19 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from paysieve.functions.clock import DAY
 from paysieve.jobs import loads
 from paysieve.jobs.dashboard import HEADLINE, Dashboard
-from paysieve.jobs.screening import Outputs, backfill
+from paysieve.jobs.repair import repair_outage
+from paysieve.jobs.screening import Outputs, backfill, parquet_tables
 from paysieve.plans import audits, reports, reports_sql, screening
-from paysieve.plans.screening_sql import UPSERT_FRAUD_RECORDS, UPSERT_VALID_TRANSACTIONS
+from paysieve.plans.screening_sql import SCREEN_BACKFILL, UPSERT_FRAUD_RECORDS, UPSERT_VALID_TRANSACTIONS
 from paysieve.schemas import FRAUD_RECORDS, VALID_TRANSACTIONS
-from paysieve.sources import workspace
+from paysieve.sources import files, keyed_table, workspace
 from paysieve.sources.jdbc import JdbcTable
 from paysieve.sources.keyed_table import ParquetTable
 from paysieve.sources.tables import read_table, stream_table
-from tests.support import assert_same, at, by_key, frame, rows_of, run_sql, table_rows
+from tests.support import assert_same, at, by_key, frame, rows_of, run_sql, table_rows, transaction
 
 
 @pytest.fixture(params=["parquet", "compacting parquet", "database"])
@@ -73,20 +75,71 @@ def test_compaction_removes_only_what_the_same_writer_stored(spark, tmp_path):
     assert all("/snapshots/" in path for path in table.read().inputFiles())
 
 
-def test_a_database_gets_all_that_fits_and_the_rest_is_kept_aside(spark, odd_dir, database_url, tmp_path):
-    transactions = read_table(spark, odd_dir, "card_transactions")
-    # Unlike PostgreSQL, Derby knows no infinity, ignores trailing spaces in keys and counts an emoji as two characters.
-    beyond_derby = (F.abs("amount") == float("inf")) | F.col("transaction_id").rlike("[ \U0001f600]$")
-    transactions = transactions.where(~F.coalesce(beyond_derby, F.lit(False)))
-    with pytest.raises(ValueError, match="does not fit"):
-        backfill(transactions, Outputs.in_database(spark, database_url))
-    database = Outputs.in_database(spark, database_url, rejects_path=f"{tmp_path}/rejects")
-    folder = Outputs.in_folder(spark, f"{tmp_path}/tables")
+def deliveries(spark, *rows):
+    return accepted(spark, *rows).withColumns({"arrival_ts": F.col("created_at"), "row_id": F.lit(0).cast("long")})
+
+
+def dates_read(rows):
+    return {path.split("created_date=")[1][:10] for path in rows.inputFiles() if "/snapshots/" in path}
+
+
+def test_deliveries_take_effect_in_order_of_arrival_even_across_dates(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), VALID_TRANSACTIONS)
+    table.upsert(deliveries(spark, ("a", 2.0, DAY)))
+    table.upsert(deliveries(spark, ("a", 1.0, 5)))
+    for _ in ("pending", "compacted"):
+        assert content(table) == [("a", 2.0, 5)]
+        assert (table.read(at(DAY)).count(), table.read(end=at(5)).count()) == (0, 1)
+        table.compact()
+
+
+def test_only_the_dates_concerned_are_read_or_rewritten(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), VALID_TRANSACTIONS)
+    table.upsert(accepted(spark, *[(f"day {day}", 1.0, day * DAY) for day in range(4)]))
+    assert dates_read(table.read(at(DAY), at(2 * DAY))) == {"2024-01-04", "2024-01-05"}
+    for rewritten in ({"2024-01-04", "2024-01-12"}, set()):
+        stored = set(tmp_path.glob("snapshots/*/created_date=*"))
+        table.upsert(deliveries(spark, ("day 1", 2.0, 9 * DAY), ("new", 2.0, 9 * DAY)))
+        assert set(tmp_path.glob("snapshots/*/created_date=*")) == stored
+        assert dates_read(table.read(at(3 * DAY))) <= {"2024-01-04", "2024-01-06", "2024-01-12"}
+        table.compact()
+        assert {path.name[-10:] for path in set(tmp_path.glob("snapshots/*/created_date=*")) - stored} == rewritten
+    assert ("day 1", 2.0, DAY) in content(table) and len(content(table)) == 5
+
+
+def test_change_sets_are_folded_as_they_add_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_FOLD", 2)
+    monkeypatch.setattr(keyed_table, "_GRACE_REVISIONS", 1)
+    table = ParquetTable(spark, str(tmp_path), VALID_TRANSACTIONS)
+    for number in range(19):
+        table.upsert(accepted(spark, (f"{number % 17:02}", float(number), number)))
+    assert content(table) == [(f"{key:02}", key + 17.0 * (key < 2), key) for key in range(17)]
+    assert len({os.path.dirname(path) for path in table.read().inputFiles() if "/changes/" in path}) == 3
+    assert len(os.listdir(tmp_path / "changes")) == 3
+
+
+def test_a_database_stores_long_text_whole(spark, odd_dir, database_url, tmp_path):
+    overlong = frame(spark, [transaction(-77, transaction_id="T" * 5_000, merchant="M" * 5_000)])
+    # Unlike PostgreSQL, Derby knows no infinity.
+    transactions = read_table(spark, odd_dir, "card_transactions").where(~F.abs("amount").eqNullSafe(float("inf")))
+    database, folder = Outputs.in_database(spark, database_url), Outputs.in_folder(spark, str(tmp_path))
     for outputs in (database, folder):
-        backfill(transactions, outputs)
+        backfill(transactions.union(overlong), outputs)
     for name in ("fraud_records", "valid_transactions"):
-        rejects = spark.read.parquet(f"{tmp_path}/rejects/{name}")
-        assert_same(getattr(database, name).read().unionByName(rejects), getattr(folder, name).read())
+        assert_same(getattr(database, name).read(), getattr(folder, name).read())
+
+
+def test_what_an_existing_narrow_table_cannot_hold_is_kept_aside_once(spark, database_url, tmp_path):
+    narrow = accepted(spark).write.option("createTableColumnTypes", "transaction_id VARCHAR(3), merchant VARCHAR(9)")
+    narrow.jdbc(database_url, '"valid_transactions"')
+    rows = accepted(spark, ("a", 1.0, 0), ("long", 2.0, 0))
+    with pytest.raises(ValueError, match="does not fit"):
+        JdbcTable(spark, database_url, VALID_TRANSACTIONS).upsert(rows)
+    table = JdbcTable(spark, database_url, VALID_TRANSACTIONS, rejects_path=str(tmp_path))
+    for _ in range(2):
+        table.upsert(rows)
+    assert content(table) == [("a", 1.0, 0)]
+    assert content(ParquetTable(spark, f"{tmp_path}/valid_transactions", VALID_TRANSACTIONS)) == [("long", 2.0, 0)]
 
 
 def test_rows_staged_twice_are_staged_anew(spark, database_url, monkeypatch):
@@ -111,7 +164,7 @@ def test_text_with_the_character_zero_is_kept_out_of_a_database(spark, database_
     table = JdbcTable(spark, database_url, VALID_TRANSACTIONS, rejects_path=str(tmp_path))
     table.upsert(accepted(spark, ("a", 1.0, 0), ("b\x00", 2.0, 0)))
     assert content(table) == [("a", 1.0, 0)]
-    assert list(by_key(spark.read.parquet(f"{tmp_path}/valid_transactions"), "transaction_id")) == ["b\x00"]
+    assert content(ParquetTable(spark, f"{tmp_path}/valid_transactions", VALID_TRANSACTIONS)) == [("b\x00", 2.0, 0)]
 
 
 def test_a_second_backfill_changes_neither_table(spark, odd_dir, tmp_path):
@@ -133,15 +186,25 @@ def test_a_second_backfill_changes_neither_table(spark, odd_dir, tmp_path):
     ids=["alerts", "clean"],
 )
 def test_merging_in_parts_or_again_is_like_merging_once(spark, odd_dir, tmp_path, merge, source, layout, statement):
-    deliveries, table = read_table(spark, odd_dir, source), ParquetTable(spark, str(tmp_path), layout)
+    arrived, table = read_table(spark, odd_dir, source), ParquetTable(spark, str(tmp_path), layout)
     arrivals = sorted(row["arrival_ts"] for row in table_rows(odd_dir, source))
     early = F.col("arrival_ts") < arrivals[len(arrivals) // 2]
-    merge(deliveries.where(early), read_table(spark, odd_dir, layout.name), table)
-    for more in (deliveries.where(~early), deliveries):
-        merge(more, table.read(), table)
+    table.upsert(read_table(spark, odd_dir, layout.name))
+    merge(arrived.where(~early), table)
+    for more in (arrived.where(early), arrived):
+        merge(more, table)
         assert_same(table.read(), run_sql(odd_dir, statement))
 
 
+def test_a_repair_leaves_the_tables_of_a_whole_backfill_and_a_second_changes_nothing(spark, odd_dir, tmp_path):
+    archive, tables = read_table(spark, odd_dir, "card_transactions"), parquet_tables(spark, str(tmp_path))
+    backfill(archive.where((archive.arrival_ts < at(0)) | (archive.arrival_ts >= at(960))), Outputs(*tables))
+    for expected in ({"added", "corrected"}, set()):
+        for changes in repair_outage(archive, *tables, at(0), at(960)):
+            assert {row["change"] for row in rows_of(changes)} == expected
+    assert_same(screening.delivered_rows(Outputs(*tables)), run_sql(odd_dir, SCREEN_BACKFILL))
+
+
 def test_overlong_transactions_are_set_apart_unchanged(spark, odd_dir, tmp_path):
     offending = {row["row_id"] for row in rows_of(audits.validate_store_limits(spark, odd_dir, str(tmp_path)))}
     rows = table_rows(odd_dir, "card_transactions")
@@ -178,6 +241,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(workspace.shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_scratch_tables_are_removed_when_released(spark):
+    with workspace.Scratch() as scratch:
+        tables = [scratch.store(spark.range(5)) for _ in range(2)]
+        paths = [table.inputFiles()[0] for table in tables]
+        scratch.release_all_but(tables[1])
+        assert [files.exists(spark, path) for path in paths] == [False, True]
+    assert not files.exists(spark, paths[1])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

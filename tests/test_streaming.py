@@ -1,20 +1,26 @@
 """Streaming jobs give their batch results however the stream is cut, across restarts and redelivered batches."""
 
-from datetime import timedelta
+import json
+from datetime import UTC, datetime
+from itertools import islice
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from paysieve import Settings
+from paysieve.functions.clock import DAY
 from paysieve.jobs.screening import Outputs
 from paysieve.operators.messages import decode_alerts
 from paysieve.plans import streams, streams_sql
 from paysieve.plans.screening import delivered_rows
+from paysieve.plans.screening_sql import DECODED, judged
+from paysieve.schemas import TRANSACTION_FIELDS
 from paysieve.sources.replay import replay
 from paysieve.sources.tables import read_table, stream_table
 from paysieve.sources.topics import FolderTopic
-from paysieve.streaming import alerts, screening
+from paysieve.streaming import alerts, processing_time, screening
+from paysieve.streaming.history import late_arrivals
 from paysieve.streaming.outputs import AppendedRows, RunningTable
 from paysieve.streaming.runner import Run
 from tests.support import (
@@ -51,6 +57,7 @@ def latest_version(spark, path):
         ("stream_archive_messages", "tx_messages"),
         ("stream_blocked_accounts", "tx_messages"),
         ("ingest_monitor_stream", "produce_log"),
+        ("stream_sender_panels", "produce_log"),
         ("stream_distinct_alerts", "alert_messages"),
         ("stream_alerts_per_minute", "alert_messages"),
         ("stream_fraud_by_account", "fraud_records"),
@@ -74,6 +81,7 @@ def test_a_replay_is_whole_and_in_order(spark, odd_dir, tmp_path):
     for earlier, later in zip(batches, batches[1:]):
         assert max(row["arrival_ts"] for row in earlier) < min(row["arrival_ts"] for row in later)
     assert_same(sum(batches, []), table)
+    assert not list(tmp_path.glob("slices/**/*.parquet"))
 
 
 def test_a_stray_arrival_time_does_not_unbalance_the_slices(spark, tmp_path):
@@ -85,9 +93,11 @@ def test_a_stray_arrival_time_does_not_unbalance_the_slices(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", ["screen_stream_resume", "stream_velocity_alerts", "stream_detection_quality"])
-def test_an_interrupted_replay_carries_on(spark, odd_dir, tmp_path, name):
+def test_an_interrupted_replay_carries_on(spark, odd_dir, tmp_path, monkeypatch, name):
     query = getattr(streams, name)
-    query(spark, odd_dir, str(tmp_path))
+    with monkeypatch.context() as interrupted:
+        interrupted.setattr(streams, "replay", lambda *arguments: islice(replay(*arguments), 1))
+        query(spark, odd_dir, str(tmp_path))
     forget_last_commit(tmp_path / "checkpoint")
     assert_same(query(spark, odd_dir, str(tmp_path)), run_sql(odd_dir, getattr(streams_sql, name.upper())))
 
@@ -150,22 +160,38 @@ def test_bursts_are_counted_across_batches_and_restarts(spark, odd_dir, tmp_path
     assert_same(raised.read().drop("arrival_ts"), run_sql(odd_dir, streams_sql.STREAM_VELOCITY_ALERTS))
 
 
-def test_a_lagging_account_is_remembered_and_old_arrivals_are_forgotten(spark, tmp_path):
-    feed, run = write_tables(tmp_path / "feed"), Run(f"{tmp_path}/progress", every_seconds=0)
-    raised = AppendedRows(spark, f"{tmp_path}/alerts", screening.ALERT)
+def follow_velocity(spark, folder, batches):
+    """The row ids of the alerts at a limit of one, for batches of accounts and seconds; and the run."""
+    feed, run, row_ids = write_tables(folder / "feed"), Run(f"{folder}/progress", every_seconds=0), iter(range(100))
+    raised = AppendedRows(spark, f"{folder}/alerts", screening.ALERT)
     stream = stream_table(spark, feed, "card_transactions")
     query = screening.emit_velocity_alerts(stream, raised, run, Settings(velocity_limit=1), max_lag_seconds=60)
-    for row_id, (account, seconds) in enumerate([("SLOW", 0), ("FAST", 120), ("SLOW", 60), ("FAST", 200)]):
-        add_file(feed, "card_transactions", [transaction(row_id, seconds, account_id=account)])
+    for batch in batches:
+        rows = [transaction(next(row_ids), seconds, account_id=account) for account, seconds in batch]
+        add_file(feed, "card_transactions", rows)
         query.processAllAvailable()
     query.stop()
-    assert [row["row_id"] for row in rows_of(raised.read())] == [2]
+    return sorted(row["row_id"] for row in rows_of(raised.read())), run
+
+
+def test_a_lagging_account_is_counted_or_else_reported_and_old_arrivals_are_forgotten(spark, tmp_path):
+    steady = [[("SLOW", 0)], [("FAST", 120)], [("SLOW", 60)], [("FAST", 200)], [("NEXT", 200)]]
+    alerted, run = follow_velocity(spark, tmp_path, [*steady, [("SLOW", 70), ("FAST", 190), ("FINE", 190)]])
+    assert alerted == [2]
+    late = late_arrivals(spark, run).read().select("row_id", "reason")
+    assert sorted(late.collect()) == [(5, "behind_horizon"), (6, "out_of_order")]
     memory = Path(run.checkpoint, "recent_arrivals")
-    assert sorted(row["arrival_ts"] for row in latest_version(spark, memory)) == [at(120), at(200)]
+    assert {row["arrival_ts"] for row in latest_version(spark, memory)} == {at(120), at(190), at(200)}
     assert len(list(memory.iterdir())) == 2
 
 
-def test_rows_wait_for_their_partner_across_restarts_but_not_for_ever(spark, odd_dir, tmp_path):
+def test_a_row_from_the_future_changes_no_other_alert(spark, tmp_path):
+    batches = [[("ONE", 0)], [("ODD", DAY)], [("ONE", 1), ("TWO", 1), ("ONE", DAY)], [("TWO", 2)]]
+    alerted, run = follow_velocity(spark, tmp_path, batches)
+    assert alerted == [2, 5] and late_arrivals(spark, run).read().isEmpty()
+
+
+def test_rows_wait_for_their_partner_across_restarts(spark, odd_dir, tmp_path):
     feed, run = write_tables(tmp_path / "feed"), Run(f"{tmp_path}/progress")
     series = RunningTable(spark, f"{tmp_path}/quality", alerts.DETECTION_QUALITY)
     sources = ("card_transactions", "produce_log")
@@ -176,8 +202,20 @@ def test_rows_wait_for_their_partner_across_restarts_but_not_for_ever(spark, odd
         alerts.track_detection_quality(*followed, series, run).awaitTermination()
         forget_last_commit(run.checkpoint)
     assert_same(series.read(), run_sql(odd_dir, streams_sql.STREAM_DETECTION_QUALITY))
-    waiting = [row["arrival_ts"] or row["sent_ts"] for row in latest_version(spark, f"{run.checkpoint}/waiting")]
-    assert max(waiting) - min(waiting) < timedelta(hours=4)
+
+
+def test_a_row_that_gives_up_waiting_is_recorded(spark, tmp_path):
+    feed, run = write_tables(tmp_path / "feed"), Run(f"{tmp_path}/progress")
+    series = RunningTable(spark, f"{tmp_path}/quality", alerts.DETECTION_QUALITY)
+    minutes = {1: 0, 2: 0, 3: 0, 4: 10_000, 5: 200, 6: 201}
+    for arrived, labelled in [([1, 2, 3], [1]), ([4], [4]), ([], [2]), ([5], [5]), ([6], [])]:
+        for name, row_ids in (("card_transactions", arrived), ("produce_log", labelled)):
+            add_file(feed, name, [transaction(row_id, 60 * minutes[row_id], tx_type="normal") for row_id in row_ids])
+        followed = [stream_table(spark, feed, name) for name in ("card_transactions", "produce_log")]
+        alerts.track_detection_quality(*followed, series, run).awaitTermination()
+    assert sum(row["passed"] for row in rows_of(series.read())) == 4
+    assert [row["row_id"] for row in rows_of(alerts.unpaired_rows(spark, run).read())] == [3]
+    assert [row["row_id"] for row in latest_version(spark, f"{run.checkpoint}/waiting")] == [6]
 
 
 def test_an_output_refuses_the_batches_of_another_checkpoint(spark, tmp_path):
@@ -196,4 +234,52 @@ def test_by_the_wall_clock_old_messages_are_all_late(spark, odd_dir):
     delivered = {(sink, label): count for sink, label, count in streams.screen_live_broker(spark, odd_dir).collect()}
     stored = {label: count for (sink, label), count in delivered.items() if sink == "fraud_records"}
     assert delivered == {(sink, label): stored[label] for sink in ("fraud_records", "alert_topic") for label in stored}
-    assert sum(stored.values()) - stored["VELOCITY_FRAUD"] == run_sql(odd_dir, streams_sql.STREAM_SOURCE).num_rows
+    one_after_another = f"""
+    FROM {judged(DECODED)} WHERE eligible
+    QUALIFY tx_count_window - row_number() OVER (PARTITION BY account_id, arrival_ts ORDER BY row_id DESC) >= 5
+    """
+    assert stored.pop("VELOCITY_FRAUD") == run_sql(odd_dir, one_after_another).num_rows
+    assert sum(stored.values()) == run_sql(odd_dir, streams_sql.STREAM_SOURCE).num_rows
+
+
+def message(row_id, seconds=0, **changes):
+    row = transaction(row_id, seconds, **changes)
+    return row | {"payload": json.dumps({name: row[name] for name in TRANSACTION_FIELDS.names})}
+
+
+@pytest.mark.parametrize("batch_size", [10, 2])
+def test_by_the_wall_clock_velocity_does_not_depend_on_the_batches(spark, tmp_path, batch_size):
+    feed, outputs = write_tables(tmp_path / "feed"), Outputs.in_folder(spark, f"{tmp_path}/tables")
+    sent = [message(row_id, seconds) for row_id, seconds in enumerate([0, 0, 0, 0, 0, 0, 60, 61, 500, 500])]
+    for first in range(0, len(sent), batch_size):
+        add_file(feed, "tx_messages", sent[first : first + batch_size])
+        stream = stream_table(spark, feed, "tx_messages")
+        screening.screen_messages(stream, outputs, Run(f"{tmp_path}/progress"), wall_clock=True).awaitTermination()
+    too_fast = outputs.fraud_records.read().where("fraud_type = 'VELOCITY_FRAUD'")
+    assert sorted(row.transaction_id for row in too_fast.collect()) == ["T5", "T6"]
+
+
+def test_verdicts_follow_from_the_processing_times(spark, odd_dir, tmp_path):
+    began, found = datetime.now(UTC), rows_of(streams.stream_processing_time(spark, odd_dir).orderBy("processed_ts"))
+    decoded = rows_of(run_sql(odd_dir, f"FROM {DECODED} ORDER BY arrival_ts, row_id"))
+    times = [began, *(row["processed_ts"] for row in found), datetime.now(UTC)]
+    assert times == sorted(set(times)) and [row["row_id"] for row in found] == [row["row_id"] for row in decoded]
+
+    taken = write_tables(tmp_path, card_transactions=[row | {"arrival_ts": when} for row, when in zip(decoded, times[1:])])
+    verdicts = f"""
+    SELECT row_id, account_id, ts, arrival_ts AS processed_ts, fraud_type, nullif(risk_score, 0) AS risk_score,
+           nullif(tx_count_window, 0) AS tx_count_window, tx_count_window > 5 AS velocity_alert
+    FROM {judged()}
+    """
+    assert_same(found, run_sql(taken, verdicts))
+
+
+def test_a_batch_delivered_again_keeps_its_processing_times(spark, tmp_path):
+    feed, run = write_tables(tmp_path / "feed"), Run(f"{tmp_path}/progress")
+    output, states = AppendedRows(spark, f"{tmp_path}/verdicts", processing_time.VERDICT), []
+    for row_ids in (range(3), range(3, 6)):
+        add_file(feed, "tx_messages", [message(row_id, row_id * DAY) for row_id in row_ids])
+        processing_time.judge_when_taken(stream_table(spark, feed, "tx_messages"), output, run).awaitTermination()
+        states.append(rows_of(output.read().orderBy("row_id")))
+        forget_last_commit(run.checkpoint)
+    assert states[1][:3] == states[0] and [row["tx_count_window"] for row in states[1]] == [1, 2, 3, 4, 5, 6]

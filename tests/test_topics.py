@@ -72,6 +72,7 @@ def broker(spark, monkeypatch, tmp_path):
             return Reader(self.options)
 
         def streamReader(self, schema):
+            assert int(self.options["maxOffsetsPerTrigger"]) > 0
             return Follower(self.options)
 
         def writer(self, schema, overwrite):
@@ -106,8 +107,8 @@ def test_the_deployed_job_starts_at_the_newest_message(spark, broker, database_u
     delivered = screen_live_broker(spark, data_dir, f"{tmp_path}/job", source, sink, database_url)
     assert set(map(tuple, delivered.collect())) == {
         ("valid_transactions", None, 6),
-        ("fraud_records", "VELOCITY_FRAUD", 6),
+        ("fraud_records", "VELOCITY_FRAUD", 1),
         ("fraud_records", "INVALID_AMOUNT", 1),
-        ("alert_topic", "VELOCITY_FRAUD", 6),
+        ("alert_topic", "VELOCITY_FRAUD", 1),
         ("alert_topic", "INVALID_AMOUNT", 1),
     }
