@@ -17,7 +17,7 @@ from paysieve.sources.workspace import Scratch, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are in none of the languages labelled in `docs`, and those that are null or have no letter."""
+    """Drop the texts that are in none of the languages labelled in `docs`, are null or have no letter."""
     return language.drop_rejected(docs, language.LanguageIdentifier.fit(docs.where(~held_out())))
 
 

@@ -4,6 +4,6 @@ The operators share these conventions:
 
 - They read the columns that their docstring names, usually `doc_id` and `text`. Other columns never affect a result,
   whatever they are called.
-- A document is an id together with a text. Rows that agree in both are repeated rows; a null id is an id like any other.
+- A document is an id together with a text. Rows that agree in both are repeated rows. Null is an id like any other.
 - Intermediate tables go to the folder in `spark.checkpoint.dir`, so a lost executor costs only its running tasks.
 """

@@ -83,7 +83,8 @@ def _grow(features: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, dept
 def _values(tree: Split | float, features: np.ndarray) -> np.ndarray:
     if not isinstance(tree, Split):
         return np.full(len(features), tree)
-    return np.where(features[:, tree.feature] <= tree.at_most, _values(tree.low, features), _values(tree.high, features))
+    low = features[:, tree.feature] <= tree.at_most
+    return np.where(low, _values(tree.low, features), _values(tree.high, features))
 
 
 def _sql(tree: Split | float, columns: Sequence[str]) -> str:

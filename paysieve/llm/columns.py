@@ -61,6 +61,7 @@ def redact(text: Column, spans: Column) -> Column:
             return F.struct(written.alias("text"), F.greatest(done.end, span.end.cast("int")).alias("end"))
 
         nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-        return F.aggregate(spans, nothing, cover, lambda done: F.concat(done.text, between(done.end, F.size(characters))))
+        length = F.size(characters)
+        return F.aggregate(spans, nothing, cover, lambda done: F.concat(done.text, between(done.end, length)))
 
     return F.when(F.size(spans) > 0, let(F.split(text, ""), rewrite)).otherwise(text)

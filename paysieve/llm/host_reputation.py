@@ -32,7 +32,7 @@ SPAM_WORDS = ("bets", "betting", "casino", "cialis", "jackpot", "payday", "pills
 
 @dataclass(frozen=True)
 class UrlPolicy:
-    """`rules` come first. Otherwise a host is blocked if its bad rate is above `max_bad_rate` with this `confidence`."""
+    """`rules` come first. Otherwise a host is blocked if, with this `confidence`, it is above `max_bad_rate`."""
 
     rules: Sequence[urls.UrlRule] = ()
     max_bad_rate: float = 0.5

@@ -9,7 +9,8 @@ from typing import NamedTuple
 # A sentence without one of these is no legal text, and is not compared with the catalogue.
 LEGAL_WORDS = (
     *("licen", "copyright", "rights", "warrant", "liab", "permission", "redistribut", "public domain"),
-    *("free software", "creative commons", "cc by", "cc-by", "cc0", "gpl", "advertising", "rechte", "droits", "derechos"),
+    *("free software", "creative commons", "cc by", "cc-by", "cc0", "gpl", "advertising"),
+    *("rechte", "droits", "derechos"),
 )
 
 _CC_BY = r"\b(?:cc by|creative commons attribution)"
@@ -21,17 +22,17 @@ _NAMED = "(?:under(?: the(?: terms of the)?)?|license(?: identifier)?) "
 # Identifiers with the wording, from the licences' own texts and their usual notices, that marks each sentence.
 # The first that fits is taken, so the more specific come first.
 SENTENCES = {
-    "denial": r"\b(?:not|never|no longer) (?:be |been )?(?:licensed|released|distributed|available|in the public domain)",
+    "denial": r"\b(?:not|never|no longer) (?:be |been )?(?:licensed|released|distributed|in the public domain)",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "the above copyright notice and this permission notice .{0,40}shall be included",
-    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": "redistributions of source code must retain the (?:above )?copyright notice",
     "bsd_binary": "redistributions in binary form must reproduce the (?:above )?copyright notice",
     "bsd_advertising": "all advertising materials mentioning features or use of this software",
     "bsd_endorsement": "be used to endorse or promote products derived from this software",
     "unlicense": rf"free and unencumbered software released into the public domain|{_NAMED}unlicense\b",
-    "pointer": "you should have received a copy|you may obtain a copy|license for (?:more details|the specific language)",
+    "pointer": "you should have received a copy|you may obtain a copy|license for (?:more details|the specific)",
     "agpl3": rf"(?:affero general public license|\bagpl){_VERSION}3\b",
     "lgpl3": rf"(?:lesser general public license|\blgpl){_VERSION}3\b",
     "lgpl2": rf"(?:lesser general public license|\blgpl){_VERSION}2\.1\b",

@@ -97,8 +97,8 @@ def plan_mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
     tokens = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long").alias("n_tokens")
     domain = _mapped(F.col("source"), recipe.domains, recipe.default_domain).alias("domain")
     with Scratch() as scratch:
-        sized = scratch.store(docs.select(document_key().alias("document"), domain, "lang", "source", tokens).distinct())
-        sized = sized.where("n_tokens > 0").withColumn("leaf", _leaf_key())
+        sized = docs.select(document_key().alias("document"), domain, "lang", "source", tokens)
+        sized = scratch.store(sized.distinct()).where("n_tokens > 0").withColumn("leaf", _leaf_key())
         leaves, count, corpus = scratch.store_measured(
             sized.groupBy("leaf", *LEVELS).agg(F.sum("n_tokens").alias("tokens")),
             F.count("*"),

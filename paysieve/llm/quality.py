@@ -77,7 +77,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         models = rules.estimator.fit(scratch.store(join_lookup(members, needed, 32 * count, ["cohort"], "x")))
 
     placed = rows.withColumn("own", F.col("cohorts")[0])
-    placed = join_lookup(placed, judges.join(models, "cohort"), rules.estimator.model_bytes(count), ["own"], "x", "left")
+    model_bytes = rules.estimator.model_bytes(count)
+    placed = join_lookup(placed, judges.join(models, "cohort"), model_bytes, ["own"], "doc_id", "left")
     limit = chi_squared_quantile(1 - rules.false_rejection_rate, len(FEATURES))
     return rules.estimator.with_squared_distance(placed).select(
         *[name for name in counted.columns if name not in _COHORTS[0]],
@@ -92,7 +93,7 @@ def _cohort_key(names: tuple[str, ...]) -> Column:
 
 
 def _judging_cohorts(rows: DataFrame, members: DataFrame, min_cohort: int) -> DataFrame:
-    """For each pair of language and source (`own`), its most specific `cohort` that is large enough, if there is one."""
+    """For each pair of language and source (`own`), its most specific `cohort` that is large enough, if any."""
     large = members.groupBy("cohort").count().where(F.col("count") >= min_cohort)
     options = rows.select("cohorts").distinct()
     options = options.select(F.col("cohorts")[0].alias("own"), F.posexplode("cohorts").alias("level", "cohort"))

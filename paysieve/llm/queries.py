@@ -1,4 +1,4 @@
-"""The corpus operators with production settings, on the tables `documents`, `pages` and `benchmark` of a data folder."""
+"""The corpus operators with production settings, on a data folder's `documents`, `pages` and `benchmark`."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

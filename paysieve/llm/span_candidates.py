@@ -62,6 +62,7 @@ class Generator(NamedTuple):
 _LOCAL = "[A-Za-z0-9._%+-]"
 _AT = r"\x20?[\[({](?i:at)[\])}]\x20?"
 _DOT = r"(?:\.|\x20?[\[({](?i:dot)[\])}]\x20?)"
+_AREA_CODE = r"(?:\+[0-9]{1,3}\x20?)?\(?[0-9]{2,5}\)?"
 GENERATORS = (
     Generator("email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda _: F.lit(True)),
     Generator("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", is_ipv4),
@@ -71,7 +72,7 @@ GENERATORS = (
     Generator("email", rf"(?<!{_LOCAL}){_LOCAL}++{_AT}[A-Za-z0-9-]++(?:{_DOT}[A-Za-z0-9-]++)++"),
     Generator("ip", r"(?<![0-9A-Za-z:])(?:[0-9A-Fa-f]{0,4}+:){2,7}+[0-9A-Fa-f]{1,4}+"),
     Generator("card", r"(?<![0-9])[0-9]{4}([\x20.-]?)[0-9]{4,6}\1[0-9]{4,5}(?:\1[0-9]{4})?(?![0-9])"),
-    Generator("phone", r"(?<![0-9])(?:\+[0-9]{1,3}\x20?)?\(?[0-9]{2,5}\)?[\x20./-][0-9]{3,4}[\x20.-]?[0-9]{3,4}(?![0-9])"),
+    Generator("phone", rf"(?<![0-9]){_AREA_CODE}[\x20./-][0-9]{{3,4}}[\x20.-]?[0-9]{{3,4}}(?![0-9])"),
     Generator("phone", r"(?<![0-9])0[0-9](?:[\x20.-][0-9]{2}){4}(?![0-9])"),
     Generator("iban", r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[0-9]{1,3})?+"),
     Generator("national_id", r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])"),

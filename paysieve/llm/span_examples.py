@@ -33,8 +33,8 @@ HARMLESS_FORMATS = (
     *("##", "###", "####", "######", "########", "##########", "17###########", "####-####", "## ###", "###-###"),
     *("20##-0#-1#", "1#-0#-19##", "20##-0#-2# 1#:3#:0#", "1#:2#:4#", "## ### ###", "### 000 000", "# 000 000 000 000"),
     *("#.################", "978-#-###-#####-#", "1#.#.9###.###", "3##.##.#.4##", "## ## ## ## ## ## ##"),
-    *("~~~a############f~~~~~~~", "~~b################c~~", "########################", "~~~~~~~~-####-####-####-~~~~~~"),
-    *("????@?????", "???::face", "#A#EC#F#DB##A#C##F#E#B#D", "~~:~~:~~"),
+    *("~~~a############f~~~~~~~", "~~b################c~~", "########################"),
+    *("~~~~~~~~-####-####-####-~~~~~~", "????@?????", "???::face", "#A#EC#F#DB##A#C##F#E#B#D", "~~:~~:~~"),
 )
 
 _CUE_ENDINGS = (" ", ": ", " no. ", " is ", " = ")
@@ -64,7 +64,8 @@ def made_up_examples(docs: DataFrame, documents: int = 2_000, examples: int = 8_
 
     def fill(character: Column, index: Column) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64(draw("fill"), index), 1)
-        return F.coalesce(*[F.when(character == mark, one_of(bits, own)) for mark, own in _ALPHABETS.items()], character)
+        drawn = [F.when(character == mark, one_of(bits, alphabet)) for mark, alphabet in _ALPHABETS.items()]
+        return F.coalesce(*drawn, character)
 
     kind = F.when(happens(draw("personal"), 0.5), one_of(draw("kind"), list(PERSONAL_FORMATS)))
     form = F.coalesce(of_kind("format", PERSONAL_FORMATS), one_of(draw("format"), HARMLESS_FORMATS))

@@ -70,7 +70,7 @@ def _rank_prefixes(symbols: DataFrame, scratch: Scratch) -> DataFrame:
                 return scratch.store(finished.union(paired.drop(*halves)).drop("length"))
             finished = finished.union(paired.where(~longer).drop(*halves))
             named = spread_join(paired.where(longer), names, list(halves), "place", row_count=count)
-            suffixes = named.select("place", "remaining", "length", F.array_append("ranks", F.col("rank")).alias("ranks"))
+            suffixes = named.withColumn("ranks", F.array_append("ranks", F.col("rank"))).select(*suffixes.columns)
             covered *= 2
 
 

@@ -34,7 +34,8 @@ def text_statistics(text: Column) -> Column:
         return F.struct(*[value.cast("long").alias(name) for name, value in counts.items()])
 
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(F.regexp_extract_all(text, F.lit(WORD), 0), lambda words: let(worded_lines, lambda own: count(words, own)))
+    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    return let(all_words, lambda words: let(worded_lines, lambda lines: count(words, lines)))
 
 
 def _repeated_words(words: Column) -> Column:

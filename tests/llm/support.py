@@ -2,6 +2,7 @@
 
 import random
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -26,13 +27,15 @@ def numbered(texts, first=0, **columns):
 def prose(seed, words, syllables=("th", "an", "er", "on", "re", "in", "ed", "ou", "st", "ing", "ly", "he")):
     """Invented sentences of `words` words in all, on one line."""
     dice = random.Random(seed)
-    text = " ".join("".join(dice.choices(syllables, k=dice.randint(1, 4))) + "." * (dice.random() < 0.1) for _ in range(words))
+    invented = ("".join(dice.choices(syllables, k=dice.randint(1, 4))) for _ in range(words))
+    text = " ".join(word + "." * (dice.random() < 0.1) for word in invented)
     return ". ".join(sentence.capitalize() for sentence in text.split(". "))
 
 
 def odd_documents():
     """Nulls in every column, empty and very long texts, unusual characters, repeated rows and a repeated id."""
-    texts = [None, "", " \t\r\n\x0b\x0c", "\n\n\n", "one", "12 345 --", "İß ǅ\u00a0x\u2028y \U0001f600\x00z\x85 \U00020000"]
+    texts = [None, "", " \t\r\n\x0b\x0c", "\n\n\n", "one", "12 345 --"]
+    texts += ["İß ǅ\u00a0x\u2028y \U0001f600\x00z\x85 \U00020000"]
     texts += [prose("long", 60_000), "a" * 200_000, "ha " * 30_000]
     return [
         *numbered(texts, first=-100),
@@ -59,5 +62,12 @@ def sample_rows(data_dir, name="documents"):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def run_sql(data_dir, sql):
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark"):
+            database.from_arrow(pq.read_table(f"{data_dir}/{name}.parquet")).create(name)
+        return database.sql(sql).to_arrow_table()
+
+
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()

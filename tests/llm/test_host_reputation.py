@@ -48,7 +48,8 @@ def test_registered_domains(spark):
 def test_little_evidence_inherits_and_much_evidence_stands_alone(spark):
     outcomes = [(f"http://h{h}.good{d}.test/", n == 0) for d in range(6) for h in range(5) for n in range(20)]
     outcomes += [(f"http://h{h}.farm.test/", n > 0) for h in range(12) for n in range(20)]
-    outcomes += [("http://unlucky.good0.test/", True), ("http://new.farm.test/", None), ("http://new.other.test/", None)]
+    outcomes += [("http://unlucky.good0.test/", True)]
+    outcomes += [("http://new.farm.test/", None), ("http://new.other.test/", None)]
     outcomes += [("http://hacked.good1.test/", n > 8) for n in range(50)] + [("http://new.good1.test/", None)]
     found = judge_urls(pages(spark, outcomes), F.col("bad"))
     blocked = {row.host for row in found.where("verdict = 'block'").collect()}

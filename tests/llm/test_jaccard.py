@@ -8,7 +8,8 @@ import pytest
 
 from paysieve.llm import jaccard, queries
 from paysieve.llm.jaccard import Similarity, drop_near_duplicates, find_near_duplicates
-from tests.llm.support import corpus, document, numbered, odd_documents, prose, sample_rows, with_extras
+from paysieve.llm.queries_sql import NEAR_DUPLICATE_GROUPS
+from tests.llm.support import corpus, document, numbered, odd_documents, prose, run_sql, with_extras
 from tests.support import assert_same
 
 
@@ -38,7 +39,7 @@ def found_groups(spark, rows, similarity=Similarity()):
 
 
 def mutations(seed, families):
-    """Texts that drift apart edit by edit, so that many pairs lie near the threshold and groups hang on single links."""
+    """Texts that drift apart edit by edit: many pairs lie near the threshold, and groups hang on single links."""
     dice, texts = random.Random(seed), []
     for family in range(families):
         members = [prose(f"{seed} {family}", dice.choice([3, 6, 9, 14, 30, 60, 120])).split()]
@@ -53,7 +54,7 @@ def mutations(seed, families):
 
 
 def test_on_the_sample_corpus(spark, sample_dir):
-    assert_same(queries.near_duplicate_groups(spark, sample_dir), expected_groups(sample_rows(sample_dir)))
+    assert_same(queries.near_duplicate_groups(spark, sample_dir), run_sql(sample_dir, NEAR_DUPLICATE_GROUPS))
 
 
 @pytest.mark.usefixtures("as_if_large")

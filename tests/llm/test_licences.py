@@ -46,7 +46,8 @@ def test_notices_get_their_licences(spark):
 
 
 def test_on_the_sample_corpus(spark, sample_dir):
-    marks = {"Apache-2.0": "Apache", "CC-BY-NC": "BY-NC", "GPL-3.0": "GNU", "MIT": "MIT L", "All-Rights-Reserved": "All rights"}
+    marks = {"Apache-2.0": "Apache", "CC-BY-NC": "BY-NC", "GPL-3.0": "GNU", "MIT": "MIT L"}
+    marks["All-Rights-Reserved"] = "All rights"
     found = by_key(queries.declared_licences(spark, sample_dir), "doc_id")
     for row in sample_rows(sample_dir):
         assert found[row["doc_id"]]["licences"] == ",".join(name for name, mark in marks.items() if mark in row["text"])

@@ -15,7 +15,8 @@ from tests.support import assert_same, rows_of
 
 def budgets(spark, leaves, recipe, total):
     rows = [(*path, tokens) for path, tokens in leaves.items()]
-    found = allocate(spark.createDataFrame(rows, "domain string, lang string, source string, tokens long"), recipe, total)
+    table = spark.createDataFrame(rows, "domain string, lang string, source string, tokens long")
+    found = allocate(table, recipe, total)
     return {(row.domain, row.lang, row.source): row.budget for row in found.collect()}
 
 
@@ -87,8 +88,8 @@ def test_the_order_depends_on_seed_and_epoch_but_not_on_partitioning(spark):
 
 def test_odd_rows_are_used_once_and_wordless_ones_never(spark):
     distinct = {(row["doc_id"], row["text"]): row for row in odd_documents() if (row["text"] or "").strip()}
-    mixed = mix(corpus(spark, odd_documents()), Recipe(tokens=10**9)).drop("domain", "epoch", "token_offset", "n_tokens")
-    assert_same(mixed, map(with_extras, distinct.values()))
+    mixed = mix(corpus(spark, odd_documents()), Recipe(tokens=10**9))
+    assert_same(mixed.drop("domain", "epoch", "token_offset", "n_tokens"), map(with_extras, distinct.values()))
 
 
 def test_an_empty_table(spark):

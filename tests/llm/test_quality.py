@@ -61,7 +61,8 @@ def test_a_text_is_judged_by_its_own_source_or_else_by_its_language(spark):
         return prose(seed, 200).replace(" ", " | ")
 
     rows = numbered(prose(seed, 200) for seed in range(150)) + numbered(map(table, range(30)), 200, source=None)
-    strays = [document(-1, table("a")), document(-2, prose("b", 200), source=None), document(-3, table("c"), source="new")]
+    strays = [document(-1, table("a")), document(-2, prose("b", 200), source=None)]
+    strays += [document(-3, table("c"), source="new")]
     newcomers = [document(-4, prose("d", 200), source="new"), document(-5, prose("e", 200), lang=None)]
     found = judge_quality(corpus(spark, rows + strays + newcomers), QualityRules(min_cohort=25))
     assert {row.doc_id for row in found.where("NOT kept OR distance IS NULL").collect()} == {-1, -2, -3}
@@ -89,7 +90,8 @@ def test_the_estimate_ignores_a_quarter_of_outliers_and_takes_constant_features(
 
 
 def test_chi_squared_quantiles_match_the_tables():
-    assert [chi_squared_quantile(0.975, degrees) for degrees in (1, 6, 7)] == pytest.approx([5.024, 14.449, 16.013], 1e-4)
+    quantiles = [chi_squared_quantile(0.975, degrees) for degrees in (1, 6, 7)]
+    assert quantiles == pytest.approx([5.024, 14.449, 16.013], 1e-4)
 
 
 def test_an_empty_table(spark):

@@ -43,7 +43,8 @@ def test_on_the_sample_corpus(spark, sample_dir):
 
 def test_base_spans_in_tangled_and_odd_texts(spark):
     dice = random.Random(2)
-    pieces = [*"=: \"'\n\U0001f600", "token", "API_KEY=", "ſecret=", "to\u212aen=", "AKIA", "ZZ99ZZ9", "00ff00ff", "passwd: "]
+    pieces = [*"=: \"'\n\U0001f600", "token", "API_KEY=", "ſecret=", "to\u212aen="]
+    pieces += ["AKIA", "ZZ99ZZ9", "00ff00ff", "passwd: "]
     rows = numbered("".join(dice.choices(pieces, k=50)) for _ in range(2_000)) + odd_documents()
     summary = span_summary(F.col("spans"), list(BASE_PATTERNS))[:-1]
     assert_same(find_secrets(corpus(spark, rows)).select("doc_id", *summary), map(base_summary, rows))
@@ -57,7 +58,9 @@ def test_incremental_entropies_equal_direct_ones(window):
     assert window_entropies(data, window).tolist() == pytest.approx(direct, abs=1e-8)
 
 
-@pytest.mark.parametrize("alphabet", ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_letters + "0123456789+/"])
+@pytest.mark.parametrize(
+    "alphabet", ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_letters + "0123456789+/"]
+)
 def test_random_keys_of_every_class_are_found(alphabet):
     dice = random.Random(0)
     found = [SecretScanner().spans(f"use {''.join(dice.choices(alphabet, k=40))} here") for _ in range(500)]
@@ -65,7 +68,8 @@ def test_random_keys_of_every_class_are_found(alphabet):
 
 
 def test_padding_does_not_hide_a_key():
-    assert [span.kind for span in SecretScanner().spans("z" * 500 + "q7Lm2XvB9sKd4TgW1yHn8RcZ5" + "z" * 500)] == ["entropy_base64"]
+    padded = "q7Lm2XvB9sKd4TgW1yHn8RcZ5".center(1_025, "z")
+    assert [span.kind for span in SecretScanner().spans(padded)] == ["entropy_base64"]
 
 
 @pytest.mark.parametrize(

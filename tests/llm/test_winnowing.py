@@ -1,6 +1,5 @@
 """Winnowing against a comparison of every window."""
 
-import hashlib
 import random
 import re
 from collections import defaultdict
@@ -9,8 +8,9 @@ import pyarrow as pa
 import pytest
 
 from paysieve.llm import packed, queries
+from paysieve.llm.queries_sql import BENCHMARK_CONTAMINATION
 from paysieve.llm.winnowing import Winnowing, drop_contaminated, find_contamination
-from tests.llm.support import ITEM, corpus, numbered, odd_documents, prose, sample_rows, with_extras
+from tests.llm.support import ITEM, corpus, numbered, odd_documents, prose, run_sql, with_extras
 from tests.support import assert_same, frame
 
 
@@ -39,12 +39,8 @@ def expected_hits(rows, items, window=10):
 
 
 def test_on_the_sample_corpus(spark, sample_dir):
-    expected = list(expected_hits(sample_rows(sample_dir), sample_rows(sample_dir, "benchmark")))
-    for row in expected:
-        items, spans = row.pop("items"), row.pop("spans")
-        digest = hashlib.sha256(",".join(items).encode()).hexdigest()
-        row |= {"n_items": len(items), "items_sha256": digest, "contaminated": bool(spans)}
-    assert any(row["contaminated"] for row in expected)
+    expected = run_sql(sample_dir, BENCHMARK_CONTAMINATION)
+    assert any(expected["contaminated"].to_pylist())
     assert_same(queries.benchmark_contamination(spark, sample_dir), expected)
 
 
