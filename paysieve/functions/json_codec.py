@@ -89,7 +89,8 @@ def members_of(parsed: Column, payload: str, shape: DataType, verbatim: Sequence
         texts = F.concat_ws("\n", F.lit(""), *[members[name] for name in verbatim], F.lit(""))
         settled &= ~texts.rlike(_POSSIBLY_RESPELT)
     is_object = F.col(payload).rlike(r"\A\s*+\{") & is_well_formed(F.col(payload))
-    return F.when(settled, members).when(is_object, F.from_json(F.expr(_WITH_VALUES_QUOTED % payload), shape, _UNLIMITED))
+    second_look = F.from_json(F.expr(_WITH_VALUES_QUOTED % payload), shape, _UNLIMITED)
+    return F.when(settled, members).when(is_object, second_look)
 
 
 def is_well_formed(payload: Column) -> Column:

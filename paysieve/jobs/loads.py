@@ -37,7 +37,8 @@ def load_period(
     spark, arrival = archive.sparkSession, F.col("arrival_ts")
     reach = start - timedelta(seconds=settings.velocity_window_seconds) if start else None
     flagged, own = screening.flag(archive.where(within(arrival, reach, end)), settings), within(arrival, start, None)
-    deliver(flagged.where(own), Outputs.in_folder(spark, path), settings, velocity.with_count(flagged, settings).where(own))
+    counted = velocity.with_count(flagged, settings)
+    deliver(flagged.where(own), Outputs.in_folder(spark, path), settings, counted.where(own))
     compact_results(spark, path)
 
 

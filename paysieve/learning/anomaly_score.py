@@ -31,16 +31,13 @@ def describe(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     # The rules take a missing value for a bad one, but it more often comes from a faulty sender than from fraud.
     nulls = F.concat(*[F.isnull(name).cast("int").cast("string") for name in rules.TESTED_FIELDS])
     flagged = screening.flag(transactions.withColumn("nulls", nulls), settings)
-    repeated_ids = materialize(
-        flagged.where(F.col("transaction_id") != "")
-        .groupBy("transaction_id")
-        .agg(F.min("arrival_ts").alias("first_seen"), F.max("arrival_ts").alias("last_seen"))
-        .where("first_seen < last_seen")
-    )
+    sightings = F.min("arrival_ts").alias("first_seen"), F.count("*").alias("sightings")
+    repeated_ids = materialize(flagged.groupBy("transaction_id").agg(*sightings).where("sightings > 1"))
+    seen_before = (F.col("transaction_id") != "") & (F.col("first_seen") < F.col("arrival_ts"))
     # A burst on a quiet account means more than the same pace on one that is always busy.
     windows = {"short": settings.velocity_window_seconds, "long": 10 * settings.velocity_window_seconds}
     counted = velocity.with_counts(flagged, windows)
-    hot_ids = HotKeys.find(flagged, ["transaction_id"])
+    hot_ids = HotKeys.weigh(repeated_ids, ["transaction_id"], F.sum("sightings"))
     return hot_ids.join(counted, repeated_ids, spread_by="row_id", how="left").select(
         "row_id",
         "arrival_ts",
@@ -49,7 +46,7 @@ def describe(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         magnitude(F.col("amount")).alias("amount_size"),
         F.pmod(F.hash("merchant_category"), F.lit(_CATEGORY_BINS)).alias("category"),
         F.concat_ws("/", doublings(F.col("short")), doublings(F.col("long") / 4)).alias("pace"),
-        F.coalesce(F.col("first_seen") < F.col("arrival_ts"), F.lit(False)).alias("id_seen_before"),
+        F.coalesce(seen_before, F.lit(False)).alias("id_seen_before"),
     )
 
 

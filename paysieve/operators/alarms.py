@@ -19,7 +19,8 @@ def gauge_readings(sends: DataFrame, alerts: DataFrame) -> DataFrame:
     """The `figure` of each `panel` for every sliding window that has rows."""
     tps = metrics.throughput_by_class(sends).selectExpr("'tps' AS panel", "window_start", "total_tps AS figure")
     anomalies = metrics.anomaly_rate(sends).selectExpr("'anomaly_pct'", "window_start", "anomaly_pct")
-    scored = alerts.where("risk_score IS NOT NULL").groupBy(bucket_start("created_at", STEP_SECONDS).alias("step_start"))
+    step = bucket_start("created_at", STEP_SECONDS).alias("step_start")
+    scored = alerts.where("risk_score IS NOT NULL").groupBy(step)
     steps = scored.agg(F.sum("risk_score").alias("total"), F.count("*").alias("scores"))
     risk = metrics.sliding_sums(steps, ["total", "scores"], 5 * MINUTE)
     return tps.union(anomalies).union(risk.selectExpr("'avg_risk'", "window_start", "round(total / scores, 1)"))
@@ -44,7 +45,8 @@ def alarm_periods(readings: DataFrame, limits: Mapping[str, tuple[float, float]]
         figure.alias("peak"),
     )
     daily = _join_adjacent(single.where("level IS NOT NULL"), within=bucket_start("first_window", DAY))
-    at_midnight = (F.unix_seconds("first_window") % DAY == 0) | ((F.unix_seconds("last_window") + STEP_SECONDS) % DAY == 0)
+    start, end = F.unix_seconds("first_window"), F.unix_seconds("last_window") + STEP_SECONDS
+    at_midnight = (start % DAY == 0) | (end % DAY == 0)
     return _join_adjacent(daily, within=F.when(~at_midnight, F.col("first_window")))
 
 

@@ -19,8 +19,10 @@ STEP_SECONDS = 5
 LATENCY_BOUNDS = (0.001, 0.005, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0)
 
 
-def step_counts(sends: DataFrame, step_seconds: int = STEP_SECONDS, bounds: Sequence[float] = LATENCY_BOUNDS) -> DataFrame:
-    """Per step and traffic type: sends, measured `samples`, and the latencies up to each bound. Works on streams too."""
+def step_counts(
+    sends: DataFrame, step_seconds: int = STEP_SECONDS, bounds: Sequence[float] = LATENCY_BOUNDS
+) -> DataFrame:
+    """Per step and traffic type: sends, measured `samples`, and the latencies up to each bound. Works on streams."""
     buckets = [F.count_if(F.col("latency_s") <= bound).alias(f"up_to_{index}") for index, bound in enumerate(bounds)]
     steps = sends.groupBy(bucket_start("arrival_ts", step_seconds).alias("step_start"), "tx_type")
     return steps.agg(F.count("*").alias("sends"), F.count("latency_s").alias("samples"), *buckets)
@@ -63,8 +65,9 @@ def sender_panels(steps: DataFrame) -> DataFrame:
         "'throughput' AS panel", "window_start", "tx_type AS series", "sends AS samples", "tps AS value"
     )
     anomalies = _anomaly_rate(steps, MINUTE, STEP_SECONDS)
-    latency = _latency(steps, (50, 99), LATENCY_BOUNDS, MINUTE, STEP_SECONDS).toDF("window_start", "samples", "p50", "p99")
-    latency = latency.unpivot(["window_start", "samples"], None, "series", "value").withColumn("panel", F.lit("latency"))
+    latency = _latency(steps, (50, 99), LATENCY_BOUNDS, MINUTE, STEP_SECONDS)
+    percentiles = "stack(2, 'p50', p50_s, 'p99', p99_s) AS (series, value)"
+    latency = latency.selectExpr("'latency' AS panel", "window_start", "samples", percentiles)
     anomalies = anomalies.selectExpr("'anomaly_rate'", "window_start", "'all'", "sends", "anomaly_pct")
     return throughput.union(anomalies).unionByName(latency)
 
@@ -97,7 +100,11 @@ def windows_holding(step_start: str, window_seconds: int, step_seconds: int = ST
 
 
 def sliding_sums(
-    steps: DataFrame, counts: Sequence[str], window_seconds: int, step_seconds: int = STEP_SECONDS, by: Sequence[str] = ()
+    steps: DataFrame,
+    counts: Sequence[str],
+    window_seconds: int,
+    step_seconds: int = STEP_SECONDS,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """The sums of the columns `counts` for each `window_start`, from rows that have a `step_start`."""
     return (

@@ -21,13 +21,13 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     with few neighbours by longer links, so chains, trees and loops shrink geometrically while the search crosses them.
     """
     ends = links.toDF("a", "b").where("a <> b")
-    edges = ends.selectExpr("inline(array(struct(a AS node, b AS target), struct(b AS node, a AS target)))", "1 AS length")
+    edges = ends.selectExpr("stack(2, a, b, b, a) AS (node, target)", "1 AS length")
     labels = sources.toDF("node").selectExpr("node", "0 AS distance", "node AS source", "true AS improved")
     with Scratch() as scratch:
         (edges, size), labels, settled = scratch.store_counted(edges), scratch.store(labels), 0
         for number in count():
             hot = HotKeys.find(edges, ["node"], row_count=size)
-            # No offer is shorter than the nearest improved node's, so these nodes will never have anything new to offer.
+            # No offer is shorter than the nearest improved node's, so these nodes can't improve any more.
             spent = labels.where(~F.col("improved") & (F.col("distance") <= settled))
             shortened, size = scratch.store_counted(_bypass(edges, spent, hot, seed=number))
             offers = hot.join(edges.unionByName(shortened), labels.where("improved"), spread_by="target")

@@ -60,15 +60,15 @@ def amount_quantiles(
 def latency_quantiles(sends: DataFrame) -> DataFrame:
     """Estimated median and 99th percentile, and the maximum, of send latency per hour and, under null, overall.
 
-    NaN ranks above all other latencies. The sketch can't order it, so it goes in as infinity and is told apart by count.
+    NaN ranks last. The sketch can't order it, so it goes in as infinity and is told apart by its count.
     """
     latency, infinity = F.col("latency_s"), F.lit(float("inf"))
-    shares = {"p50_s": 0.5, "p99_s": 0.99}
+    ordered, shares = F.nanvl(latency, infinity), {"p50_s": 0.5, "p99_s": 0.99}
     figures = (
         F.count("*").alias("samples"),
         F.count_if(~F.isnan(latency)).alias("numbers"),
         F.bool_or(latency == infinity).alias("has_infinity"),
-        F.percentile_approx(F.nanvl(latency, infinity), list(shares.values()), _QUANTILE_ACCURACY // 4).alias("sketched"),
+        F.percentile_approx(ordered, list(shares.values()), _QUANTILE_ACCURACY // 4).alias("sketched"),
         F.max(latency).alias("max_s"),
     )
 

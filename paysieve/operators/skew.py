@@ -41,11 +41,15 @@ class HotKeys:
         """
         if row_count is not None and row_count < MIN_HOT_ROWS:
             return cls(tuple(keys), {})
+        return cls.weigh(rows.sample(SAMPLE_FRACTION, seed=0), keys, F.count("*") / SAMPLE_FRACTION)
+
+    @classmethod
+    def weigh(cls, rows: DataFrame, keys: Sequence[str], size: Column) -> "HotKeys":
+        """`find` for a table that `rows` stand in for, where the aggregate `size` tells how many rows it has."""
         # The rollup adds the size of the whole table, under the key null, which no hash is.
         sizes = dict(
-            rows.sample(SAMPLE_FRACTION, seed=0)
-            .rollup(F.xxhash64(*keys))
-            .agg((F.count("*") / SAMPLE_FRACTION).alias("size"))
+            rows.rollup(F.xxhash64(*keys))
+            .agg(size.alias("size"))
             .where(F.col("size") >= MIN_HOT_ROWS)
             .orderBy(F.desc("size"))
             .limit(MAX_HOT_KEYS + 1)

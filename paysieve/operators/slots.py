@@ -48,6 +48,7 @@ def over_slots(
     merge: Mapping[str, Callable[[str], Column]],
     keep_apart: Sequence[str] = (),
     markers: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """The rows that went `into_slots`, once each, with the columns that `add_windows` gives them.
 
@@ -57,12 +58,13 @@ def over_slots(
         merge: The columns that `add_windows` reads, and how each is aggregated when one row stands in for several.
         keep_apart: Further columns that it reads, in which rows must agree to be merged.
         markers: At most one more row per slot, from before it, for the windows to see.
+        row_count: See `HotKeys.find`.
     """
 
     def for_own_rows(rows: DataFrame) -> DataFrame:
         return add_windows(rows).where(is_own()).drop("cell", "slot")
 
-    hot = HotKeys.find(slotted, ["cell"])
+    hot = HotKeys.find(slotted, ["cell"], row_count)
     if markers is not None:
         slotted = slotted.unionByName(markers, allowMissingColumns=True)
     if not hot:

@@ -36,13 +36,19 @@ def exceeds_limit(settings: Settings = DEFAULTS, count: str = COUNT) -> Column:
     return F.col(count) > settings.velocity_limit
 
 
-def with_count(rows: DataFrame, settings: Settings = DEFAULTS, earlier: DataFrame | None = None) -> DataFrame:
+def with_count(
+    rows: DataFrame, settings: Settings = DEFAULTS, earlier: DataFrame | None = None, row_count: int | None = None
+) -> DataFrame:
     """`with_counts` for the configured window, as column `COUNT`."""
-    return with_counts(rows, {COUNT: settings.velocity_window_seconds}, earlier)
+    return with_counts(rows, {COUNT: settings.velocity_window_seconds}, earlier, row_count=row_count)
 
 
 def with_counts(
-    rows: DataFrame, windows: Mapping[str, int], earlier: DataFrame | None = None, eligible: Column | None = None
+    rows: DataFrame,
+    windows: Mapping[str, int],
+    earlier: DataFrame | None = None,
+    eligible: Column | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Give each row the number of its account's eligible transactions in trailing windows, with a single shuffle.
 
@@ -52,6 +58,7 @@ def with_counts(
         windows: The name of each new column, and the length of its window in seconds.
         earlier: Arrivals that count as well but are not returned, as `arrivals` gives them.
         eligible: Which rows count, if not those of `is_eligible`.
+        row_count: The number of `rows`, if known. A small one saves the search for hot accounts.
     """
     weighted = rows.withColumn(ARRIVALS, (is_eligible() if eligible is None else eligible).cast("long"))
     if earlier is not None:
@@ -62,6 +69,7 @@ def with_counts(
         lambda slotted: slotted.withColumns({name: _trailing_count(seconds) for name, seconds in windows.items()}),
         period_seconds=math.gcd(*windows.values()),
         merge={ARRIVALS: F.sum},
+        row_count=row_count,
     )
     if earlier is not None:
         counted = counted.where(F.col("row_id").isNotNull())

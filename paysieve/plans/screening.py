@@ -207,7 +207,9 @@ def upsert_valid_transactions(spark: SparkSession, data_dir: str, output_dir: st
     return merged.read()
 
 
-def load_results_by_date(spark: SparkSession, data_dir: str, output_dir: str | None = None, parts: int = 2) -> DataFrame:
+def load_results_by_date(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, parts: int = 2
+) -> DataFrame:
     """Screen the archive, in several loads, into copies of the stored tables, and account for each date's rows."""
     folder, archive = output_dir or output_folder(spark, "load_results_by_date"), _archive(spark, data_dir)
     copies = [partial(stored_copy, spark, data_dir, layout, folder) for layout in RESULT_LAYOUTS]

@@ -60,7 +60,8 @@ class ParquetTable:
         self._spark = spark
         self._layout = layout
         self._compact_every = compact_every
-        self._schema = schemas.record(layout.schema, schemas.ENVELOPE, **dict.fromkeys([_REVISION, _LOADED_IN], schemas.LONG))
+        revisions = dict.fromkeys([_REVISION, _LOADED_IN], schemas.LONG)
+        self._schema = schemas.record(layout.schema, schemas.ENVELOPE, **revisions)
         self._snapshots = Versions(spark, f"{path}/snapshots")
         self._changes = Versions(spark, f"{path}/changes")
 
@@ -90,9 +91,7 @@ class ParquetTable:
         """
         content = self._content()
         revision = content.revision + 1
-        loaded_in = _NEVER if set(ARRIVAL_ORDER) <= set(rows.columns) else revision
-        rows = rows.selectExpr("*", f"{revision}L AS {_REVISION}", f"{loaded_in}L AS {_LOADED_IN}")
-        rows = no_rows(self._spark, self._schema).unionByName(rows, allowMissingColumns=True).selectExpr(*self._schema.names)
+        rows = self._stamped(rows, revision)
         if revision == 1:
             self._write_dates(revision, rows, dates=())
             return
@@ -115,11 +114,20 @@ class ParquetTable:
             before = scratch.store(self._stored_with_keys_of(changes, content))
             after = scratch.store(self._resolve(before.unionByName(changes)))
             both = before.unionByName(after).drop(_REVISION)
-            dates = self._dates_of(both.groupBy(*both.columns).agg(F.count("*").alias(_REVISION)).where(f"{_REVISION} = 1"))
+            altered = both.groupBy(*both.columns).agg(F.count("*").alias("_versions")).where("_versions = 1")
+            dates = self._dates_of(altered)
             untouched = self._by_keys(self._stored(content, dates), after, "left_anti")
             self._write_dates(content.revision, untouched.unionByName(after.where(self._date().isin(dates))), dates)
         self._snapshots.discard_before(content.revision, keep={folder.number for folder in content.dates.values()})
 
+    def _stamped(self, rows: DataFrame, revision: int) -> DataFrame:
+        if set(ARRIVAL_ORDER) <= set(rows.columns):
+            arrival, loaded_in = ARRIVAL_ORDER, _NEVER
+        else:
+            arrival, loaded_in = ("CAST(NULL AS TIMESTAMP_LTZ) AS arrival_ts", "bigint(NULL) AS row_id"), revision
+        revisions = f"{revision}L AS {_REVISION}", f"{loaded_in}L AS {_LOADED_IN}"
+        return rows.selectExpr(*self._layout.schema.names, *arrival, *revisions)
+
     def _content(self) -> _Content:
         # Changes are listed first: one that is folded after a compaction leaves out what that has stored.
         changes = {version.number: version for version in self._changes.newest_first()}

@@ -69,34 +69,40 @@ class RecentArrivals:
         self._table = RunningTable(spark, f"{run.checkpoint}/recent_arrivals", _ARRIVALS)
         self._late = late_arrivals(spark, run)
         self._horizon = Horizon(spark, run, settings.velocity_window_seconds + max_lag_seconds)
-        self._window = settings.velocity_window_seconds * MICROS_PER_SECOND
+        self._settings = settings
 
     def take_in(self, transactions: DataFrame, batch_id: int, use: Callable[[DataFrame], None]) -> None:
-        """Remember a batch, which is read more than once, while `use` gets the earlier arrivals that count for it."""
-        micros = F.unix_micros("arrival_ts")
-        eligible = transactions.where(velocity.is_eligible())
-        first, median, last, count = eligible.agg(F.min(micros), median_of(micros), F.max(micros), F.count("*")).first()
-        history = self._table.before(batch_id)
-        nearby = history.where(micros.between(first - self._window, last + self._window) if count else F.lit(False))
+        """Remember a batch, which is read more than once, while `use` gets it with its velocity counts."""
+        micros, eligible = F.unix_micros("arrival_ts"), transactions.where(velocity.is_eligible())
+        counting = F.when(velocity.is_eligible(), micros)
+        extent = transactions.agg(F.min(counting), median_of(counting), F.max(counting), F.count("*"))
+        first, median, last, count = extent.first()
+        window, history = self._settings.velocity_window_seconds * MICROS_PER_SECOND, self._table.before(batch_id)
+        nearby = history.limit(0) if first is None else history.where(micros.between(first - window, last + window))
+
+        def count_and_use() -> None:
+            use(velocity.with_count(transactions, self._settings, nearby, row_count=count))
 
         def remember() -> None:
             known = velocity.arrivals(transactions).unionByName(history)
-            instants = known.where(micros >= self._horizon.advance(batch_id, median)).groupBy("account_id", "arrival_ts")
-            self._table.update(instants.agg(F.sum(velocity.ARRIVALS).alias(velocity.ARRIVALS)), batch_id)
+            kept = known.where(micros >= self._horizon.advance(batch_id, median)).groupBy("account_id", "arrival_ts")
+            self._table.update(kept.agg(F.sum(velocity.ARRIVALS).alias(velocity.ARRIVALS)), batch_id)
 
         def report() -> None:
-            if not (batch_id and count):
+            if not batch_id or first is None:
+                return
+            overtaking, whole_from = nearby.where(micros >= first), self._horizon.before(batch_id) + window
+            if first >= whole_from and overtaking.isEmpty():
                 return
-            ahead = nearby.where(micros >= first).groupBy("account_id").agg(F.max("arrival_ts").alias("newest"))
-            reason = F.when(micros < self._horizon.before(batch_id) + self._window, "behind_horizon")
-            reason = reason.when(F.col("arrival_ts") <= F.col("newest"), "out_of_order")
+            ahead = overtaking.groupBy("account_id").agg(F.max(micros).alias("newest"))
+            reason = F.when(micros < whole_from, "behind_horizon").when(micros <= F.col("newest"), "out_of_order")
             compared = spread_join(eligible, ahead, ["account_id"], "row_id", how="left", row_count=count)
             late = compared.withColumn("reason", reason).where("reason IS NOT NULL")
             if found := late.count():
                 self._late.append(late, batch_id)
                 log.warning("%d transactions came too late for exact velocity counts; see %s", found, self._late.path)
 
-        run_together(transactions.sparkSession, lambda: use(nearby), remember, report)
+        run_together(transactions.sparkSession, count_and_use, remember, report)
 
 
 def late_arrivals(spark: SparkSession, run: Run) -> AppendedRows:

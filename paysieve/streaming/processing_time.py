@@ -32,7 +32,9 @@ VERDICT = schemas.record(
 )
 
 
-def judge_when_taken(messages: DataFrame, output: AppendedRows, run: Run, settings: Settings = DEFAULTS) -> StreamingQuery:
+def judge_when_taken(
+    messages: DataFrame, output: AppendedRows, run: Run, settings: Settings = DEFAULTS
+) -> StreamingQuery:
     """Append each decodable message's processing time, and the verdicts that follow from it (`VERDICT`).
 
     A batch's messages are taken one microsecond apart, in order of arrival, from the moment at which the batch is first
@@ -42,9 +44,6 @@ def judge_when_taken(messages: DataFrame, output: AppendedRows, run: Run, settin
     recent = RecentArrivals(messages.sparkSession, run, settings, max_lag_seconds=0)
 
     def judge_batch(batch: DataFrame, batch_id: int) -> None:
-        def append(earlier: DataFrame) -> None:
-            output.append(_verdicts(velocity.with_count(flagged, settings, earlier), settings), batch_id)
-
         with Scratch() as scratch:
             start = max(time.time_ns() // 1_000, clock.before(batch_id)["end"])
             decoded, count = scratch.store_counted(batch)
@@ -54,7 +53,7 @@ def judge_when_taken(messages: DataFrame, output: AppendedRows, run: Run, settin
             flagged = screening.flag(stamped, settings)
             # Beyond a million messages a second, the times would otherwise lie in the future.
             time.sleep(max(taken["end"] / MICROS_PER_SECOND - time.time(), 0))
-            recent.take_in(flagged, batch_id, append)
+            recent.take_in(flagged, batch_id, lambda counted: output.append(_verdicts(counted, settings), batch_id))
 
     tested = StructType([field for field in schemas.TRANSACTION_FIELDS if field.name in rules.TESTED_FIELDS])
     return run.for_each_batch(decode_transactions(messages, tested), judge_batch)

@@ -44,12 +44,12 @@ def screen_messages(
     recent = RecentArrivals(messages.sparkSession, run, settings, max_lag_seconds)
 
     def screen_batch(flagged: DataFrame, batch_id: int) -> None:
-        def count_and_deliver(earlier: DataFrame) -> None:
-            counted = velocity.with_count(flagged, settings, earlier)
-            deliver(flagged, outputs, settings, velocity.without_later_ties(counted, scratch) if wall_clock else counted)
+        def deliver_counted(counted: DataFrame) -> None:
+            in_turn = velocity.without_later_ties(counted, scratch) if wall_clock else counted
+            deliver(flagged, outputs, settings, in_turn)
 
         with cached(flagged), Scratch() as scratch:
-            recent.take_in(flagged, batch_id, count_and_deliver)
+            recent.take_in(flagged, batch_id, deliver_counted)
 
     now = F.current_timestamp() if wall_clock else None
     return run.for_each_batch(decode_for_screening(messages, settings, now), screen_batch)
@@ -71,8 +71,7 @@ def emit_velocity_alerts(
     recent = RecentArrivals(transactions.sparkSession, run, settings, max_lag_seconds)
 
     def check_batch(batch: DataFrame, batch_id: int) -> None:
-        def raise_alerts(earlier: DataFrame) -> None:
-            counted = velocity.with_count(batch, settings, earlier)
+        def raise_alerts(counted: DataFrame) -> None:
             output.append(screening.velocity_alerts(counted, settings), batch_id)
 
         with cached(batch):

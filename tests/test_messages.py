@@ -122,8 +122,9 @@ def test_one_odd_member_does_not_change_the_verdict_on_the_others(spark):
         ("ts", {"-5": -5, '"7"': 7, str(2**63 - 1): 2**63 - 1, str(2**63): None, "1.0": None, "1e3": None}),
         ("is_online", {"true": True, '"FaLsE"': False, '"yes"': None, '"t"': None, "1": None, '" true"': None}),
         ("merchant", {'" a\\u0062\\n"': " ab\n", "480913": "480913", "false": "false", '{"a": [1]}': '{"a":[1]}'}),
-        ("merchant", {text: text for text in ["1e3", "1.50", "1e999", "-0", "12345678901234567890.5", '[1.0e0,"\\""]']}),
-        ("merchant", {'"1.50"': "1.50", '"{\\u0041\\n0"': "{A\n0", '{"a": {}, "b": [[], 2E1]}': '{"a":{},"b":[[],2E1]}'}),
+        ("merchant", {text: text for text in ["1e3", "1.50", "1e999", "-0", "12345678901234567890.5"]}),
+        ("merchant", {'[1.0e0, "\\""]': '[1.0e0,"\\""]', '{"a": {}, "b": [[], 2E1]}': '{"a":{},"b":[[],2E1]}'}),
+        ("merchant", {'"1.50"': "1.50", '"{\\u0041\\n0"': "{A\n0"}),
     ],
 )
 def test_a_field_is_converted_or_nulled_without_harming_the_others(spark, field, values):

@@ -43,14 +43,16 @@ def test_latency_is_interpolated_within_its_bucket_and_capped(sends):
 
 
 def test_steps_have_their_rate_errors_and_last_reported_queue_size(sends):
-    assert sorted(in_seconds(metrics.ingest_steps(sends))) == [(0, 3, 0.6, 1, 9), (5, 1, 0.2, 0, None), (20, 1, 0.2, 1, 2)]
+    steps = [(0, 3, 0.6, 1, 9), (5, 1, 0.2, 0, None), (20, 1, 0.2, 1, 2)]
+    assert sorted(in_seconds(metrics.ingest_steps(sends))) == steps
     assert sorted(in_seconds(metrics.produce_errors(sends))) == [(0, 1, 1), (5, 0, 1), (20, 1, 2)]
 
 
 def test_alarm_periods_run_across_midnight_and_end_at_a_gap_or_another_level(spark):
     figures = dict.fromkeys(range(-10, DAY + 10, 5), 500.0) | {-25: 600.0, -15: 499.9, 100: 1_999.0, DAY + 10: 2_000.0}
     rows = [{"panel": "tps", "window_start": at(seconds), "figure": figure} for seconds, figure in figures.items()]
-    readings = frame(spark, rows, schemas.record(panel=schemas.TEXT, window_start=schemas.INSTANT, figure=schemas.DOUBLE))
+    reading = schemas.record(panel=schemas.TEXT, window_start=schemas.INSTANT, figure=schemas.DOUBLE)
+    readings = frame(spark, rows, reading)
     assert sorted(in_seconds(alarms.alarm_periods(readings))) == [
         ("tps", -25, -25, "yellow", 1, 600),
         ("tps", -10, DAY + 5, "yellow", 17_284, 1_999),

@@ -265,7 +265,8 @@ def test_verdicts_follow_from_the_processing_times(spark, odd_dir, tmp_path):
     times = [began, *(row["processed_ts"] for row in found), datetime.now(UTC)]
     assert times == sorted(set(times)) and [row["row_id"] for row in found] == [row["row_id"] for row in decoded]
 
-    taken = write_tables(tmp_path, card_transactions=[row | {"arrival_ts": when} for row, when in zip(decoded, times[1:])])
+    restamped = [row | {"arrival_ts": when} for row, when in zip(decoded, times[1:])]
+    taken = write_tables(tmp_path, card_transactions=restamped)
     verdicts = f"""
     SELECT row_id, account_id, ts, arrival_ts AS processed_ts, fraud_type, nullif(risk_score, 0) AS risk_score,
            nullif(tx_count_window, 0) AS tx_count_window, tx_count_window > 5 AS velocity_alert
