@@ -159,28 +159,39 @@ def _pairs_across(
     """All pairs that share a prefix shingle and are not connected yet."""
     placed = postings.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = scratch.store(placed)
-    mixed = (
-        placed.groupBy("shingle", "component")
-        .count()
-        .groupBy("shingle")
-        .agg(
-            F.max_by("component", "count").alias("largest"),
-            F.ceil(F.sum("count") / TILE_SIZE).alias("columns"),
-            F.ceil((F.sum("count") - F.max("count")) / TILE_SIZE).alias("rows"),
-        )
-    )
+    sizes = placed.groupBy("shingle", "component").count().groupBy("shingle")
+    mixed = sizes.agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("components"))
     # Stored, because the choice among equally large components must be the same for all members.
-    members = scratch.store(hot.join(placed, scratch.store(mixed.where("rows > 0")), spread_by="node"))
+    members = hot.join(placed, scratch.store(mixed.where("components > 1").drop("components")), spread_by="node")
+
+    # A pair has a member outside of the largest component. And its smaller set has enough left for a partner of its
+    # own size, so pages that only share a long template are not paired with each other.
+    ample = similarity.reached(F.col("left"), F.col("size"), F.col("size"))
+    outside = F.col("component") != F.col("largest")
+
+    def role(seeks: bool, is_ample: Column) -> Column:
+        return F.struct(F.lit(seeks).alias("seeks"), is_ample.alias("ample"))
+
+    seeking = F.when(outside, role(True, F.lit(True))), F.when(outside & ample, role(True, F.lit(False)))
+    sides = scratch.store(members.select("*", F.inline(F.array_compact(F.array(role(False, ample), *seeking)))))
+    pairs = _join_in_tiles(sides, ["shingle", "ample"], scratch)
+    return _within_reach(pairs.where("component = largest OR component < other_component"), similarity)
+
+
+def _join_in_tiles(sides: DataFrame, keys: list[str], scratch: Scratch) -> DataFrame:
+    """Join the rows that don't seek to those that do, whose columns become `other_...`, in tiles of bounded size."""
+    seeks = F.col("seeks")
+    extent = {"rows": F.count_if(seeks), "columns": F.count_if(~seeks)}
+    grids = sides.groupBy(*keys).agg(*[F.ceil(size / TILE_SIZE).alias(name) for name, size in extent.items()])
+    placed = scratch.store(spread_join(sides, grids.where("rows > 0 AND columns > 0"), keys, "node"))
 
     def tiled(side: DataFrame, own: str, every: str) -> DataFrame:
         dealt = side.withColumn(own, F.pmod(F.xxhash64("node"), F.col(own)))
         return dealt.withColumn(every, F.explode(F.sequence(F.lit(0).cast("long"), F.col(every) - 1)))
 
-    # Every pair of different components has a member outside of the largest, so that one is never paired with itself.
-    outsiders = tiled(members.where("component <> largest"), own="rows", every="columns").drop("largest")
-    outsiders = outsiders.withColumnsRenamed({name: f"other_{name}" for name in ("node", "size", "left", "component")})
-    pairs = tiled(members, own="columns", every="rows").join(outsiders, ["shingle", "rows", "columns"])
-    return _within_reach(pairs.where("component = largest OR component < other_component"), similarity)
+    tile, seekers = [*keys, *extent], tiled(placed.where(seeks), own="rows", every="columns")
+    seekers = seekers.withColumnsRenamed({name: f"other_{name}" for name in seekers.columns if name not in tile})
+    return tiled(placed.where(~seeks), own="columns", every="rows").join(seekers, tile)
 
 
 def _within_reach(pairs: DataFrame, similarity: Similarity) -> DataFrame:

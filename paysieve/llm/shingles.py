@@ -49,7 +49,7 @@ def describe_set(text: Column, words: int, with_shingles: bool) -> Column:
                     fields["shingles"] = pa.array(sets, pa.list_(pa.int64()))
                 yield pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    return describe(text)
+    return describe(text.cast("string"))
 
 
 def count_shared_prefixes(docs: DataFrame, words: int, prefix: Callable[[int], int], postings: int) -> DataFrame:
@@ -75,7 +75,8 @@ def count_shared_prefixes(docs: DataFrame, words: int, prefix: Callable[[int], i
         sets, shared = np.unique(np.concatenate([credited, _settle(shingles, owners)[2]]), return_counts=True)
         return pa.table({"owner": sets, "shared": shared})
 
-    dealt = docs.select("text").mapInArrow(deal, "bucket long, shingles binary, owners binary, credited binary")
+    texts = docs.select(F.col("text").cast("string"))
+    dealt = texts.mapInArrow(deal, "bucket long, shingles binary, owners binary, credited binary")
     counted = dealt.groupBy("bucket").applyInArrow(count, "owner long, shared long")
     return counted.groupBy("owner").agg(F.sum("shared").alias("shared"))
 

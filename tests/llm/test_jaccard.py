@@ -82,6 +82,20 @@ def test_a_large_group_of_near_copies_is_verified_in_linear_work(spark, monkeypa
     assert sum(verified) < 10 * len(texts)
 
 
+def test_pages_that_only_share_a_long_template_are_never_paired(spark, monkeypatch):
+    joined, join = [], jaccard._join_in_tiles
+
+    def counting(*arguments):
+        pairs = join(*arguments)
+        joined.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard, "_join_in_tiles", counting)
+    texts = [" ".join([prose("template", 170), *(f"{page}-{word}" for word in range(30))]) for page in range(600)]
+    assert found_groups(spark, numbered(texts)).where("doc_id <> component_id").isEmpty()
+    assert joined == [0]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose("copied", 80)
     kept = [document(1, text), document(5, None), document(6, ""), document(7, ""), document(2, prose("same id", 30))]
