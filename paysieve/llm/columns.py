@@ -51,17 +51,17 @@ def redact(text: Column, spans: Column) -> Column:
     Spans that overlap become one mark, named after the first of them.
     """
 
-    def rewrite(characters: Column) -> Column:
+    def rewrite(characters: Column, ends: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             return F.array_join(F.slice(characters, start + 1, end - start), "")
 
-        def cover(done: Column, span: Column) -> Column:
-            marked = F.concat(done.text, between(done.end, span.start), F.lit("["), F.upper(span.kind), F.lit("]"))
-            written = F.when(span.start >= done.end, marked).otherwise(done.text)
-            return F.struct(written.alias("text"), F.greatest(done.end, span.end.cast("int")).alias("end"))
+        def up_to_mark(span: Column, index: Column) -> Column:
+            # A span overlaps no earlier one if as many spans have ended before it as have started.
+            resumed = F.zeroifnull(F.get(ends, index - 1))
+            mark = F.format_string("[%s]", F.upper(span.kind))
+            return F.when(span.start >= resumed, F.concat(between(resumed, span.start), mark))
 
-        nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-        length = F.size(characters)
-        return F.aggregate(spans, nothing, cover, lambda done: F.concat(done.text, between(done.end, length)))
+        return F.concat_ws("", F.transform(spans, up_to_mark), between(F.array_max(ends), F.size(characters)))
 
-    return F.when(F.size(spans) > 0, let(F.split(text, ""), rewrite)).otherwise(text)
+    rewritten = let(F.split(text, ""), lambda pieces: let(F.sort_array(spans.end), lambda ends: rewrite(pieces, ends)))
+    return F.when(F.size(spans) > 0, rewritten).otherwise(text)

@@ -141,7 +141,7 @@ def _share_out(nodes: DataFrame) -> DataFrame:
     """Divide each parent's `available` tokens by `weight`, giving no child more than its `supply`.
 
     Siblings run short in the order of their supply per weight. So those that do are a prefix of that order, and a
-    running sum finds them without iterating.
+    running sum finds them without iterating. Its window holds one row per sibling, however many documents they have.
     """
     siblings = Window.partitionBy("parent")
     in_order = siblings.orderBy(F.col("supply") / F.col("weight"), "path")

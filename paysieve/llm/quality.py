@@ -71,10 +71,10 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     rows = materialize(counted.withColumns({"base_failed": failed, "x": vector, "cohorts": cohorts}))
 
     with Scratch() as scratch:
-        members = rows.where(~F.col("base_failed")).select("x", F.explode("cohorts").alias("cohort"))
+        members = rows.where(~F.col("base_failed")).select("doc_id", "x", F.explode("cohorts").alias("cohort"))
         judges, count = materialize_counted(_judging_cohorts(rows, members, rules.min_cohort))
         needed = judges.select("cohort").distinct()
-        models = rules.estimator.fit(scratch.store(join_lookup(members, needed, 32 * count, ["cohort"], "x")))
+        models = rules.estimator.fit(scratch.store(join_lookup(members, needed, 32 * count, ["cohort"], "doc_id")))
 
     placed = rows.withColumn("own", F.col("cohorts")[0])
     model_bytes = rules.estimator.model_bytes(count)

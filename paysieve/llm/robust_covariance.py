@@ -101,7 +101,8 @@ class MinimumCovarianceDeterminant:
         return starts.withColumn("log_determinant", F.lit(math.inf))
 
     def _measured(self, points: DataFrame, models: DataFrame, count: int) -> DataFrame:
-        return self.with_squared_distance(join_lookup(points, models, self.model_bytes(count), ["cohort"], "x"))
+        numbered = points.withColumn("point", F.monotonically_increasing_id())
+        return self.with_squared_distance(join_lookup(numbered, models, self.model_bytes(count), ["cohort"], "point"))
 
     def _concentrate(self, measured: DataFrame) -> DataFrame:
         """The models of the nearest `support` of each cohort. The band at the edge counts in part, like a tie."""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.llm import packed
-from paysieve.llm.columns import let
+from paysieve.llm.columns import let, text_or_empty
 from paysieve.llm.rows import document_key, filter_by_keys
 from paysieve.operators.skew import spread_join
 from paysieve.sources.shipping import ship_package
@@ -126,7 +126,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowi
             for texts in batches:
                 yield from (winnowing.of_documents(texts[rows], widths, sieve.value) for rows in packed.slices(texts))
 
-        winnowed = docs.select(document_key().alias("document"), winnow("text").alias("found"))
+        winnowed = docs.select(document_key().alias("document"), winnow(text_or_empty()).alias("found"))
         winnowed = materialize(winnowed.select("document", "found.*", F.monotonically_increasing_id().alias("row")))
         hits = spread_join(winnowed.select("row", F.inline("marks")), tests, ["fingerprint", "width"], spread_by="row")
         found = materialize(_per_document(_extend(hits, winnowing.gram)))
@@ -154,7 +154,7 @@ def _item_marks(benchmark: DataFrame, winnowing: Winnowing) -> DataFrame:
         for texts in batches:
             yield from (winnowing.of_items(texts[rows]) for rows in packed.slices(texts))
 
-    items = benchmark.select(F.col("item_id").cast("string"), winnow("text").alias("found"))
+    items = benchmark.select(F.col("item_id").cast("string"), winnow(text_or_empty()).alias("found"))
     marks = items.select("item_id", F.inline("found.marks")).drop("position").distinct()
     return marks.withColumnsRenamed({"before": "item_before", "after": "item_after"})
 
