@@ -61,6 +61,7 @@ class OwnFolder:
     def remove(self) -> None:
         """Delete the folder with all that was written into it."""
         self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
     def remove_at_exit(self) -> None:
         """Delete the folder when the Spark application ends."""

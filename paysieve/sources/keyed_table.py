@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from paysieve import schemas
 from paysieve.functions.clock import HOUR, bucket_start, in_utc, utc_date, within
-from paysieve.functions.literals import no_rows
 from paysieve.operators.upsert import latest_per_key
 from paysieve.schemas import ARRIVAL_ORDER, TableLayout
 from paysieve.sources import files

@@ -10,8 +10,10 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     config = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         # A zone with a quarter-hour offset exposes any result that depends on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
