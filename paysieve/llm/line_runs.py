@@ -39,10 +39,9 @@ def later_copies(docs: DataFrame, minimum: MinimumRun = MinimumRun()) -> DataFra
     with Scratch() as scratch:
         lines, count = scratch.store_counted(_repeated_stretches(docs, minimum, scratch))
         suffixes = suffix_array(lines.select("place", "symbol", "remaining"), scratch)
-        probes = scratch.store(_tight_runs(lines, minimum).join(suffixes, "place"))
-        runs = scratch.store(lcp_intervals(probes, count).select("depth", "interval", "document", "line"))
-
-        firsts = runs.groupBy("depth", "interval").agg(F.min(F.struct("document", "line")).alias("first"))
+        runs = scratch.store(_tight_runs(lines, minimum).join(suffixes, "place"))
+        intervals = lcp_intervals(runs, count).groupBy("depth", "interval")
+        firsts = intervals.agg(F.min(F.struct("document", "line")).alias("first"))
         copies = runs.join(firsts.select("depth", "first.*"), ["document", "line", "depth"], "left_anti")
         covered = F.explode(F.sequence("line", (F.col("line") + F.col("depth") - 1).cast("int"))).alias("line")
         deleted = F.sort_array(F.collect_set("line")).alias("deleted_lines")

@@ -9,6 +9,9 @@ The input has one row per symbol of any number of sequences:
 Equal prefixes are merged before they are sorted and are salted when joined, so no repeat is too frequent for a task.
 """
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,11 +27,9 @@ def suffix_array(symbols: DataFrame, scratch: Scratch) -> DataFrame:
 
     A suffix sorts before its extensions, and equal suffixes in any order. The result reads tables in `scratch`.
     """
-    ranked = _rank_prefixes(symbols, scratch)
-    ordered = with_position(ranked, ["ranks", "place"], scratch)
-    lengths = _common_prefix_lengths(ordered, scratch)
-    scratch.release(ranked)
-    return lengths
+    with Scratch() as passes:
+        ordered = with_position(_rank_prefixes(symbols, passes), ["ranks", "place"], scratch)
+    return _common_prefix_lengths(ordered, scratch)
 
 
 def lcp_intervals(probes: DataFrame, suffix_count: int) -> DataFrame:
@@ -55,30 +56,35 @@ def _rank_prefixes(symbols: DataFrame, scratch: Scratch) -> DataFrame:
     A sequence drops out once the prefixes cover it, and the doubling ends when a pass tells no more suffixes apart.
     """
     sequence = Window.partitionBy(F.col("place") + F.col("remaining")).orderBy("place")
-    suffixes = symbols.select(
-        "place", "remaining", F.first("remaining").over(sequence).alias("length"), F.array("symbol").alias("ranks")
-    )
-    finished, covered = suffixes.limit(0), 1
-    with Scratch() as passes:
-        while True:
-            halves = {"first": F.element_at("ranks", -1)}
-            halves["second"] = F.lead(halves["first"], covered, -(2**63)).over(sequence)
-            longer = F.col("length") > covered
-            paired, count = passes.store_measured(suffixes.withColumns(halves), F.count_if(longer))
-            names, split = _name_pairs(paired.where(longer), passes) if count else (None, False)
-            if not split:
-                return scratch.store(finished.union(paired.drop(*halves)).drop("length"))
-            finished = finished.union(paired.where(~longer).drop(*halves))
-            named = spread_join(paired.where(longer), names, list(halves), "place", row_count=count)
-            suffixes = named.withColumn("ranks", F.array_append("ranks", F.col("rank"))).select(*suffixes.columns)
-            covered *= 2
-
-
-def _name_pairs(paired: DataFrame, scratch: Scratch) -> tuple[DataFrame, bool]:
-    """A `rank` for each distinct pair of halves that rises with the pair, and whether any `first` half has several."""
-    pairs = paired.select("first", "second").distinct().orderBy("first", "second")
-    names = scratch.store(pairs.withColumn("rank", F.monotonically_increasing_id()))
-    return names, not names.groupBy("first").count().where("count > 1").isEmpty()
+    columns = {"length": F.first("remaining").over(sequence), "ranks": F.array("symbol")}
+    # Of the suffixes that share a rank, `peers` is their number, and one in their longest sequence `leads`.
+    suffixes = symbols.withColumns(columns | {"peers": F.lit(None).cast("long"), "leads": F.lit(False)})
+    finished, ranks_before = [], None
+    for covered in (2**power for power in count()):
+        halves = {"first": F.element_at("ranks", -1)}
+        halves["second"] = F.lead(halves["first"], covered, -(2**63)).over(sequence)
+        longer = F.col("length") > covered
+        paired, ranks, open_ranks, open_suffixes, most_peers = scratch.store_measured(
+            suffixes.select("place", "remaining", *columns, "peers", "leads").withColumns(halves),
+            F.count_if("leads"),
+            F.count_if(F.col("leads") & longer),
+            F.count_if(longer),
+            F.max("peers"),
+        )
+        if not open_suffixes or ranks == ranks_before:
+            return reduce(DataFrame.union, finished, paired).select("place", "remaining", "ranks")
+        finished.append(paired.where(~longer))
+        suffixes, ranks_before = _rank_pairs(paired.where(longer), most_peers), open_ranks
+
+
+def _rank_pairs(paired: DataFrame, most_peers: int | None) -> DataFrame:
+    """Append to `ranks` a number that rises with the pair of halves."""
+    pair = ["first", "second"]
+    pairs = paired.groupBy(*pair).agg(F.count("*").alias("peers"), F.max_by("place", "length").alias("leader"))
+    names = pairs.orderBy(*pair).withColumn("rank", F.monotonically_increasing_id())
+    named = spread_join(paired.drop("peers"), names, pair, "place", row_count=most_peers)
+    leads = F.col("place") == F.col("leader")
+    return named.withColumns({"ranks": F.array_append("ranks", F.col("rank")), "leads": leads})
 
 
 def _common_prefix_lengths(ordered: DataFrame, scratch: Scratch) -> DataFrame:
