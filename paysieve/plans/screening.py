@@ -235,7 +235,8 @@ def stored_copy(spark: SparkSession, tables_dir: str, layout: TableLayout, folde
 
 def delivered_rows(outputs: Outputs) -> DataFrame:
     """Everything that `outputs` hold, in their common columns, with the name of each row's `sink`."""
-    stored = in_common_columns(outputs.fraud_records.read(), outputs.valid_transactions.read())
+    tables = run_together(SparkSession.active(), outputs.fraud_records.read, outputs.valid_transactions.read)
+    stored = in_common_columns(*tables)
     if outputs.alert_topic is None:
         return stored
     published = decode_alerts(outputs.alert_topic.read()).selectExpr("'alert_topic' AS sink", *_ALERT_COLUMNS)

@@ -49,6 +49,7 @@ def test_the_last_values_win_and_the_first_insert_time_stays(spark, table):
     for _ in range(2):
         table.upsert(accepted(spark, ("A", 5.0, 70), ("b", 6.0, 70)))
         assert content(table) == [("A", 5.0, 60), ("a", None, 50), ("b", 6.0, 50), ("c", 3.0, 50)]
+    assert (table.read(at(60)).count(), table.read(at(0), at(50)).count()) == (1, 3)
 
 
 def test_an_interrupted_upsert_leaves_no_trace(spark, table):
