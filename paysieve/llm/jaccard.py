@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.llm.packed import small_arrow_batches
 from paysieve.llm.rows import document_key, filter_by_keys, one_row_per, unused_name
 from paysieve.llm.shingles import count_shared_prefixes, describe_set
 from paysieve.operators.components import connected_components
@@ -68,10 +69,10 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     ship_package(docs.sparkSession)
     described = describe_set(F.col("text"), similarity.words, with_shingles=False)
     summary = docs.select(document_key().alias("document"), described.alias("set")).select("document", "set.*")
-    summary, count, shingles = Scratch().store_measured(summary, F.count("*"), F.zeroifnull(F.sum("size")))
     ranked = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document")
 
-    with Scratch() as scratch:
+    with Scratch() as scratch, small_arrow_batches(docs.sparkSession):
+        summary, count, shingles = Scratch().store_measured(summary, F.count("*"), F.zeroifnull(F.sum("size")))
         classes = summary.where("size > 0").groupBy("digest", "owner", "size").agg(F.min(ranked).alias("first"))
         classes = scratch.store(classes)
         sets = scratch.store(_sets_sharing_a_prefix(docs, classes, shingles, similarity, scratch))

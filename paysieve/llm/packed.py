@@ -5,18 +5,39 @@
 
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Working arrays are some tens of times the size of a slice, so this keeps them small and mostly in the CPU's cache.
 SLICE_BYTES = 2**19
 
+BATCH_BYTES = 6 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, send texts to Python in batches of at most `BATCH_BYTES`, unless the session sets a size.
+
+    Both sides hold several batches at once, outside of the heap that Spark manages.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_SETTING)
+
+
 def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The UTF-8 bytes of `texts`, and their bounds. A null has no bytes."""
     filled = texts.fill_null("").cast(pa.large_string())
