@@ -98,7 +98,7 @@ def plan_mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
     domain = _mapped(F.col("source"), recipe.domains, recipe.default_domain).alias("domain")
     with Scratch() as scratch:
         sized = docs.select(document_key().alias("document"), domain, "lang", "source", tokens)
-        sized = scratch.store(sized.distinct()).where("n_tokens > 0").withColumn("leaf", _leaf_key())
+        sized = scratch.store(sized.distinct()).where("n_tokens > 0").withColumn("leaf", _digest(*LEVELS))
         leaves, count, corpus = scratch.store_measured(
             sized.groupBy("leaf", *LEVELS).agg(F.sum("n_tokens").alias("tokens")),
             F.count("*"),
@@ -126,8 +126,8 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """
     key, use = unused_name(docs, "document"), unused_name(docs, "use")
     plan = plan_mixture(docs, recipe)
-    plan = plan.select(F.struct("document", "lang", "source").alias(key), F.struct(*plan.columns).alias(use))
-    keyed = docs.withColumn(key, F.struct(document_key().alias("document"), "lang", "source"))
+    plan = plan.select(_digest("document", "lang", "source").alias(key), F.struct(*plan.columns).alias(use))
+    keyed = docs.withColumn(key, _digest(document_key().alias("document"), "lang", "source"))
     chosen, taken = one_row_per(keyed, key).join(plan, key), F.col(use).n_taken
 
     up_to_each_word_end = F.regexp_extract_all("text", F.lit(r"\G\s*+\S+"), 0)
@@ -164,8 +164,9 @@ def _share_out(nodes: DataFrame) -> DataFrame:
     return shared.select("path", F.when(F.col("short"), F.col("supply")).otherwise(share).cast(_EXACT).alias("budget"))
 
 
-def _leaf_key() -> Column:
-    return F.unhex(F.md5(F.to_json(F.struct(*LEVELS))))
+def _digest(*columns: Column | str) -> Column:
+    """A 128-bit key that is never null. Unlike a struct, it lets a window and a join share one shuffle."""
+    return F.coalesce(F.unhex(F.md5(F.to_json(F.struct(*columns)))), F.lit(b""))
 
 
 def _mapped(name: Column, values: Mapping[str, str | int], default: str | int) -> Column:
