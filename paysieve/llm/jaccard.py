@@ -7,13 +7,16 @@ verified only if it passes that test under three orders:
 2. Rarest first, counted over all remaining sets. Its prefixes avoid boilerplate, so it proposes the pairs.
 3. Descending hash, whose prefixes are disjoint from the first order's in all but the smallest sets.
 
-Pairs that are known to be connected are never formed. Equal sets are one node, and all sets that start with a shingle
-are first compared with one pivot among them, so a group of near copies of any size costs linear work.
+Equal sets are one node. `find_links` lists every link between nodes. `find_near_duplicates` needs only the groups, so
+it never forms pairs that are known to be connected: all sets that start with a shingle are first compared with one
+pivot among them, and a group of near copies of any size costs linear work.
+
 The length and position bounds are from Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate
 detection", 2008, and the lengthened prefixes from Wang, Li and Feng, "Can we beat the prefix filtering?", 2012.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +25,7 @@ from paysieve.llm.packed import small_arrow_batches
 from paysieve.llm.rows import document_key, filter_by_keys, one_row_per, unused_name
 from paysieve.llm.shingles import count_shared_prefixes, describe_set
 from paysieve.operators.components import connected_components
+from paysieve.operators.planning import once
 from paysieve.operators.skew import HotKeys, spread_join
 from paysieve.sources.shipping import ship_package
 from paysieve.sources.workspace import Scratch, materialize
@@ -58,6 +62,46 @@ class Similarity:
         return 100 * overlap >= self.percent * (size + other_size - overlap)
 
 
+class Links(NamedTuple):
+    """A join's result: which document stands for each one's shingle set, and the links among those that do."""
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def find_links(docs: DataFrame, similarity: Similarity = Similarity()) -> Links:
+    """Every link between two different shingle sets of the documents (`doc_id`, `text`), with its exact similarity.
+
+    - `members` has one row for each row of `docs`: `doc_id`, `n_shingles`, and as `class_id` the smallest id among the
+      documents with the same set. A text without shingles is a class of its own.
+    - `pairs` has each two classes that link once: `class_id`, the greater `other_class_id`, `n_shared` and `jaccard`.
+
+    Texts, nulls and repeated rows are treated as in `find_near_duplicates`. Copies add no pairs, but near copies that
+    all link give a pair for each two of them, so prefer that function where the groups are enough.
+    """
+    with Scratch() as scratch, small_arrow_batches(docs.sparkSession):
+        summary, count, shingles = _summarise(docs, similarity)
+        classes = materialize(_classes(summary))
+        sets = one_row_per(_sets_sharing_a_prefix(docs, classes, shingles, similarity, scratch), "digest")
+        sets = scratch.store(_numbered(sets))
+        postings, hot = _stored_postings(sets, similarity, scratch)
+        apart = postings.withColumn("component", F.col("node"))
+        links, _ = _verify(_pairs_across(apart, hot, similarity, scratch), sets, similarity, scratch)
+        nodes = sets.select("node", "digest").join(classes, "digest")
+        ends = _with_both_ends(links, nodes, F.struct("first", "size"), scratch)
+        pairs = ends.select(
+            F.least("of_a.first", "of_b.first").document.doc_id.alias("class_id"),
+            F.greatest("of_a.first", "of_b.first").document.doc_id.alias("other_class_id"),
+            "n_shared",
+            F.expr("n_shared / (of_a.size + of_b.size - n_shared)").alias("jaccard"),
+        )
+        pairs = materialize(pairs)
+
+    placed = spread_join(summary, classes.select("digest", "first"), ["digest"], "document", "left", count)
+    class_id = F.coalesce("first.document", "document").doc_id.alias("class_id")
+    return Links(placed.select("document.doc_id", F.col("size").alias("n_shingles"), class_id), pairs)
+
+
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Group the documents (`doc_id`, `text`) that are connected by links.
 
@@ -66,16 +110,10 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     last. Words are split at ASCII white space, with A to Z in lower case. A text of fewer words than a shingle is one
     shingle; a null or wordless text has none and links with nothing. Shingles are compared by 64-bit hashes.
     """
-    ship_package(docs.sparkSession)
-    described = describe_set(F.col("text"), similarity.words, with_shingles=False)
-    summary = docs.select(document_key().alias("document"), described.alias("set")).select("document", "set.*")
-    ranked = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document")
-
     with Scratch() as scratch, small_arrow_batches(docs.sparkSession):
-        summary, count, shingles = Scratch().store_measured(summary, F.count("*"), F.zeroifnull(F.sum("size")))
-        classes = summary.where("size > 0").groupBy("digest", "owner", "size").agg(F.min(ranked).alias("first"))
-        classes = scratch.store(classes)
-        sets = scratch.store(_sets_sharing_a_prefix(docs, classes, shingles, similarity, scratch))
+        summary, count, shingles = _summarise(docs, similarity)
+        classes = scratch.store(_classes(summary))
+        sets = scratch.store(_numbered(_sets_sharing_a_prefix(docs, classes, shingles, similarity, scratch)))
         nodes = _components(sets, similarity, scratch).join(sets.select("node", "digest"), "node")
         linked = scratch.store(nodes.select("digest", "component").distinct().join(classes, "digest"))
         firsts = linked.groupBy("component").agg(F.min("first").alias("group_first"))
@@ -109,27 +147,50 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.union(one_row_per(repeats.withColumn(key, document_key()), key).drop(key))
 
 
+def _summarise(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, int, int]:
+    """Each row's `document` key and the description of its set, followed by the numbers of rows and of shingles."""
+    ship_package(docs.sparkSession)
+    described = describe_set(F.col("text"), similarity.words, with_shingles=False)
+    summary = docs.select(document_key().alias("document"), described.alias("set")).select("document", "set.*")
+    return Scratch().store_measured(summary, F.count("*"), F.zeroifnull(F.sum("size")))
+
+
+def _classes(summary: DataFrame) -> DataFrame:
+    """The distinct sets that aren't empty, each with the `first` document that has it."""
+    ranked = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document")
+    return summary.where("size > 0").groupBy("digest", "owner", "size").agg(F.min(ranked).alias("first"))
+
+
+def _numbered(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("node", F.monotonically_increasing_id())
+
+
 def _sets_sharing_a_prefix(
     docs: DataFrame, classes: DataFrame, shingles: int, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    """The distinct sets that share enough of their prefix in ascending order with others, each as a numbered `node`."""
+    """The distinct sets that share enough of their prefix in ascending order with others."""
     prefix = similarity.lengthened_prefix
     shared = count_shared_prefixes(docs, similarity.words, prefix, postings=prefix(shingles))
     enough = F.col("shared") > F.floor(similarity.min_overlap(F.col("size")) / _LENGTHEN_BY_ONE_IN)
     passed, count = scratch.store_counted(classes.join(shared, "owner").where(enough).select("first.document"))
     texts = filter_by_keys(docs.select("doc_id", "text"), document_key(), passed, count, keep=True)
     sets = texts.select(describe_set(F.col("text"), similarity.words, with_shingles=True).alias("set"))
-    return sets.select("set.size", "set.digest", "set.shingles", F.monotonically_increasing_id().alias("node"))
+    return sets.select("set.size", "set.digest", "set.shingles")
 
 
 def _components(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The `component` of each `node` that has a link."""
-    postings, count = scratch.store_counted(_rarest_first_prefixes(sets, similarity))
-    hot = HotKeys.find(postings, ["shingle"], row_count=count)
+    postings, hot = _stored_postings(sets, similarity, scratch)
     links, _ = _verify(_pairs_with_pivots(postings, hot, similarity), sets, similarity, scratch)
-    components = scratch.store(connected_components(links))
-    more, found = _verify(_pairs_across(components, postings, hot, similarity, scratch), sets, similarity, scratch)
-    return connected_components(components.union(more)) if found else components
+    components = scratch.store(connected_components(links.select("a", "b")))
+    placed = postings.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    more, found = _verify(_pairs_across(scratch.store(placed), hot, similarity, scratch), sets, similarity, scratch)
+    return connected_components(components.union(more.select("a", "b"))) if found else components
+
+
+def _stored_postings(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> tuple[DataFrame, HotKeys]:
+    postings, count = scratch.store_counted(_rarest_first_prefixes(sets, similarity))
+    return postings, HotKeys.find(postings, ["shingle"], row_count=count)
 
 
 def _rarest_first_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -154,12 +215,8 @@ def _pairs_with_pivots(postings: DataFrame, hot: HotKeys, similarity: Similarity
     return _within_reach(pairs.where("node <> other_node"), similarity)
 
 
-def _pairs_across(
-    components: DataFrame, postings: DataFrame, hot: HotKeys, similarity: Similarity, scratch: Scratch
-) -> DataFrame:
-    """All pairs that share a prefix shingle and are not connected yet."""
-    placed = postings.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = scratch.store(placed)
+def _pairs_across(placed: DataFrame, hot: HotKeys, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The pairs that share a prefix shingle and might link, among postings `placed` in different `component`s."""
     sizes = placed.groupBy("shingle", "component").count().groupBy("shingle")
     mixed = sizes.agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("components"))
     # Stored, because the choice among equally large components must be the same for all members.
@@ -203,7 +260,7 @@ def _within_reach(pairs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch) -> tuple[DataFrame, int]:
-    """The `pairs` that link, and their number. Whole sets are fetched only for those that pass all filters."""
+    """The `pairs` that link with `n_shared`, and their number. Whole sets are fetched only after all filters."""
     length = similarity.prefix(F.col("size"))
     prefixes = {"ascending": F.slice("shingles", 1, length), "descending": F.slice("shingles", -length, length)}
     # Half of each hash is enough for a filter: a collision only lets a pair through.
@@ -213,8 +270,9 @@ def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity, scratch:
         candidates = candidates.where(F.size(F.array_intersect(f"of_a.{order}", f"of_b.{order}")) > 0)
 
     whole = _with_both_ends(candidates.select("a", "b"), sets, F.col("shingles"), scratch)
-    sizes = (F.size(own).cast("long") for own in (F.array_intersect("of_a", "of_b"), "of_a", "of_b"))
-    return scratch.store_counted(whole.where(similarity.reached(*sizes)).select("a", "b"))
+    compared = whole.withColumn("n_shared", once(F.size(F.array_intersect("of_a", "of_b")).cast("long")))
+    linked = similarity.reached(F.col("n_shared"), F.size("of_a").cast("long"), F.size("of_b").cast("long"))
+    return scratch.store_counted(compared.where(linked).select("a", "b", "n_shared"))
 
 
 def _with_both_ends(pairs: DataFrame, sets: DataFrame, value: Column, scratch: Scratch) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from paysieve.llm import jaccard, queries
-from paysieve.llm.jaccard import Similarity, drop_near_duplicates, find_near_duplicates
+from paysieve.llm.jaccard import Similarity, drop_near_duplicates, find_links, find_near_duplicates
 from paysieve.llm.queries_sql import NEAR_DUPLICATE_GROUPS
 from tests.llm.support import corpus, document, numbered, odd_documents, prose, run_sql, with_extras
 from tests.support import assert_same
@@ -64,6 +64,30 @@ def test_no_link_is_lost_near_the_threshold_or_among_odd_rows(spark, monkeypatch
     assert_same(found_groups(spark, rows), expected_groups(rows))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_every_link_between_different_sets_is_listed_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_SIZE", 3)
+    rows, ids = numbered(mutations(3, 30)) + odd_documents(), {}
+    sets = [frozenset(shingles(row["text"], 5)) for row in rows]
+    for row, own in zip(rows, sets):
+        ids.setdefault(own, set()).add(row["doc_id"])
+    classes = {own: min(members - {None}, default=None) for own, members in ids.items() if own}
+    pairs = [
+        dict(zip(("class_id", "other_class_id"), sorted((classes[a], classes[b]))))
+        | {"n_shared": len(a & b), "jaccard": len(a & b) / len(a | b)}
+        for a, b in combinations(classes, 2)
+        if not a.isdisjoint(b) and 100 * len(a & b) >= 80 * len(a | b)
+    ]
+    members = [
+        {"doc_id": row["doc_id"], "n_shingles": len(own), "class_id": classes.get(own, row["doc_id"])}
+        for row, own in zip(rows, sets)
+    ]
+    assert len(pairs) > 100
+    found = find_links(corpus(spark, rows))
+    assert_same(found.pairs, pairs)
+    assert_same(found.members, members)
+
+
 def test_other_shingles_and_thresholds(spark):
     rows, similarity = numbered(mutations(2, 30)), Similarity(words=2, percent=55)
     assert_same(found_groups(spark, rows, similarity), expected_groups(rows, similarity))
@@ -105,3 +129,4 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table(spark):
     assert drop_near_duplicates(corpus(spark, [])).isEmpty()
+    assert all(table.isEmpty() for table in find_links(corpus(spark, [])))
