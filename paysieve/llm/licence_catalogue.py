@@ -9,7 +9,7 @@ from typing import NamedTuple
 # A sentence without one of these is no legal text, and is not compared with the catalogue.
 LEGAL_WORDS = (
     *("licen", "copyright", "rights", "warrant", "liab", "permission", "redistribut", "public domain"),
-    *("free software", "creative commons", "cc by", "cc-by", "cc0", "gpl", "advertising"),
+    *("free software", "creative commons", "cc by", "cc-by", "cc0", "gpl", "advertising", "misrepresent"),
     *("rechte", "droits", "derechos"),
 )
 
@@ -17,6 +17,9 @@ _CC_BY = r"\b(?:cc by|creative commons attribution)"
 _NC, _ND, _SA = "(?:nc|non ?commercial)", r"(?:nd|no ?deriv\w*)", "(?:sa|share ?alike)"
 _GPL = r"(?:general public license|\bgpl)"
 _VERSION = r"(?: as published by the free software foundation)?(?: either)? ?(?:version |v)?"
+_OR_LATER = r"(?:\.0)?(?: of the license)? or (?:at your option )?(?:any )?later"
+_AGPL, _LGPL = r"(?:affero general public license|\bagpl)", r"(?:(?:lesser|library) general public license|\blgpl)"
+_ISC_GRANT = "permission to use copy modify and (?:or )?distribute this software for any purpose with or without"
 _NAMED = "(?:under(?: the(?: terms of the)?)?|license(?: identifier)?) "
 
 # Identifiers with the wording, from the licences' own texts and their usual notices, that marks each sentence.
@@ -25,7 +28,13 @@ SENTENCES = {
     "denial": r"\b(?:not|never|no longer) (?:be |been )?(?:licensed|released|distributed|in the public domain)",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "the above copyright notice and this permission notice .{0,40}shall be included",
-    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
+    "boost_grant": "permission is hereby granted free of charge to any person or organization obtaining a copy",
+    "boost_notice": "the copyright notices in the software and this entire statement",
+    "isc_grant": f"{_ISC_GRANT} fee is hereby granted provided that",
+    "bsd0_grant": f"{_ISC_GRANT} fee is hereby granted$",
+    "zlib_grant": "permission is granted to anyone to use this software for any purpose including commercial",
+    "zlib_origin": "the origin of this software must not be misrepresented",
+    "zlib_altered": "altered source versions must be plainly marked as such",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": "redistributions of source code must retain the (?:above )?copyright notice",
     "bsd_binary": "redistributions in binary form must reproduce the (?:above )?copyright notice",
@@ -33,15 +42,23 @@ SENTENCES = {
     "bsd_endorsement": "be used to endorse or promote products derived from this software",
     "unlicense": rf"free and unencumbered software released into the public domain|{_NAMED}unlicense\b",
     "pointer": "you should have received a copy|you may obtain a copy|license for (?:more details|the specific)",
-    "agpl3": rf"(?:affero general public license|\bagpl){_VERSION}3\b",
-    "lgpl3": rf"(?:lesser general public license|\blgpl){_VERSION}3\b",
-    "lgpl2": rf"(?:lesser general public license|\blgpl){_VERSION}2\.1\b",
+    "agpl3_later": f"{_AGPL}{_VERSION}3{_OR_LATER}",
+    "agpl3": rf"{_AGPL}{_VERSION}3\b",
+    "lgpl3_later": f"{_LGPL}{_VERSION}3{_OR_LATER}",
+    "lgpl3": rf"{_LGPL}{_VERSION}3\b",
+    "lgpl2_later": rf"{_LGPL}{_VERSION}2\.1{_OR_LATER}",
+    "lgpl2": rf"{_LGPL}{_VERSION}2\.1\b",
     "other_gnu": r"(?:affero|lesser|library) general public license|\b[al]gpl",
+    "gpl3_later": f"{_GPL}{_VERSION}3{_OR_LATER}",
     "gpl3": rf"{_GPL}{_VERSION}3\b",
+    "gpl2_later": f"{_GPL}{_VERSION}2{_OR_LATER}",
     "gpl2": rf"{_GPL}{_VERSION}2\b",
     "gpl": rf"{_NAMED}(?:gnu )?{_GPL}",
     "apache2": rf"apache (?:software )?license (?:version )?2\b|{_NAMED}apache (?:version )?2\b",
     "mpl2": r"(?:mozilla public license|\bmpl) (?:version )?2\b",
+    "epl2": r"(?:eclipse public license|\bepl) (?:version )?2\b",
+    "gfdl": r"gnu free documentation license|\bgfdl\b",
+    "odbl": r"open database license|\bodbl\b",
     "mit": rf"{_NAMED}mit\b|^(?:the )?mit license(?: mit)?$|\bmit licensed",
     "isc": rf"{_NAMED}isc\b|^(?:the )?isc license$",
     "bsd3": r"\bbsd 3 clause|\b(?:3 clause|new|modified) bsd",
@@ -86,12 +103,23 @@ RULES = (
     LicenceRule("MIT", "permissive", ("mit_grant", "mit_notice")),
     LicenceRule("MIT-0", "permissive", ("mit_grant", "no_warranty")),
     LicenceRule("ISC", "permissive", ("isc_grant", "no_warranty")),
+    LicenceRule("0BSD", "permissive", ("bsd0_grant", "no_warranty")),
+    LicenceRule("BSL-1.0", "permissive", ("boost_grant", "boost_notice")),
+    LicenceRule("Zlib", "permissive", ("zlib_grant", "zlib_origin", "zlib_altered")),
+    LicenceRule("AGPL-3.0-or-later", "copyleft", ("agpl3_later",)),
+    LicenceRule("LGPL-3.0-or-later", "copyleft", ("lgpl3_later",)),
+    LicenceRule("LGPL-2.1-or-later", "copyleft", ("lgpl2_later",)),
+    LicenceRule("GPL-3.0-or-later", "copyleft", ("gpl3_later",)),
+    LicenceRule("GPL-2.0-or-later", "copyleft", ("gpl2_later",)),
     LicenceRule("AGPL-3.0", "copyleft", ("agpl3",)),
     LicenceRule("LGPL-3.0", "copyleft", ("lgpl3",)),
     LicenceRule("LGPL-2.1", "copyleft", ("lgpl2",)),
     LicenceRule("GPL-3.0", "copyleft", ("gpl3",)),
     LicenceRule("GPL-2.0", "copyleft", ("gpl2",)),
     LicenceRule("MPL-2.0", "copyleft", ("mpl2",)),
+    LicenceRule("EPL-2.0", "copyleft", ("epl2",)),
+    LicenceRule("GFDL", "copyleft", ("gfdl",)),
+    LicenceRule("ODbL", "copyleft", ("odbl",)),
     LicenceRule("Apache-2.0", "permissive", ("apache2",)),
     LicenceRule("MIT", "permissive", ("mit",)),
     LicenceRule("ISC", "permissive", ("isc",)),

@@ -17,7 +17,32 @@ ENDORSEMENT = """ * 3. Neither the name of Acme Inc. nor of others may be used t
 """
 HEADER = "/* Copyright (c) 2020 Acme. All rights reserved.\n"
 
+# The grant that the ISC and zero-clause BSD licences share, and the clauses of the zlib licence, shortened.
+FREE_USE = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is"
+AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES.'
+ZLIB = """Permission is granted to anyone to use this software for any purpose,
+including commercial applications, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented. An acknowledgment would be appreciated.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as the original.
+"""
+
 NOTICES = {
+    f"{FREE_USE} hereby granted, provided that this notice appears in all copies.\n{AS_IS}": (["ISC"], "permissive"),
+    f"{FREE_USE} hereby granted.\n{AS_IS}": (["0BSD"], "permissive"),
+    f"{FREE_USE} hereby granted to our customers only.\n{AS_IS}": ([], "unknown"),
+    ZLIB: (["Zlib"], "permissive"),
+    "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software:\n\n"
+    "The copyright notices in the Software and this entire statement must be included.": (["BSL-1.0"], "permissive"),
+    "You can modify it under the terms of the GNU General Public License as published by\nthe Free Software Foundation;"
+    " either version 2 of the License, or\n(at your option) any later version.": (["GPL-2.0-or-later"], "copyleft"),
+    "# SPDX-License-Identifier: LGPL-3.0-or-later": (["LGPL-3.0-or-later"], "copyleft"),
+    "# SPDX-License-Identifier: AGPL-3.0-only": (["AGPL-3.0"], "copyleft"),
+    "Text under the GNU Free Documentation License. Maps under the Open Database Licence.": (
+        ["GFDL", "ODbL"],
+        "copyleft",
+    ),
+    "Made available under the terms of the Eclipse Public License v2.0.": (["EPL-2.0"], "copyleft"),
     HEADER + GRANT + SOURCE + BINARY + ENDORSEMENT: (["BSD-3-Clause"], "permissive"),
     HEADER + GRANT + SOURCE + BINARY: (["BSD-2-Clause"], "permissive"),
     GRANT + SOURCE + "One remark.\n" + BINARY: (["BSD-2-Clause"], "permissive"),
@@ -42,7 +67,8 @@ NOTICES = {
 def test_notices_get_their_licences(spark):
     found = scan_licences(corpus(spark, numbered(NOTICES))).orderBy("doc_id").collect()
     assert [(row.licences, row.category) for row in found] == list(NOTICES.values())
-    assert found[1].sentences == ["copyright", "rights_reserved", "bsd_grant", "bsd_source", "bsd_binary"]
+    two_clauses = found[list(NOTICES).index(HEADER + GRANT + SOURCE + BINARY)]
+    assert two_clauses.sentences == ["copyright", "rights_reserved", "bsd_grant", "bsd_source", "bsd_binary"]
 
 
 def test_on_the_sample_corpus(spark, sample_dir):
