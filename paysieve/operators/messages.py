@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from paysieve import schemas
 from paysieve.functions import json_codec
 from paysieve.functions.literals import constant_rows
-from paysieve.operators.planning import once
+from paysieve.operators.planning import across_cores, once
 
 DECODED = "decoded"
 
@@ -72,7 +72,7 @@ def schema_conformance(messages: DataFrame, fields: StructType = schemas.TRANSAC
 
     This is stricter than decoding, which accepts quoted numbers and turns any value into text.
     """
-    marked = messages.select(once(json_codec.with_strings_marked(F.col("payload"))).alias("payload"))
+    marked = across_cores(messages).select(once(json_codec.with_strings_marked(F.col("payload"))).alias("payload"))
     members = _with_members(marked, json_codec.MEMBER_MAP).where(F.col(_MEMBERS).isNotNull())
     located = members.withColumns({name: json_codec.last_position(F.col(_MEMBERS), name) for name in fields.names})
     patterns = located.groupBy(*[_verdict(field).alias(field.name) for field in fields]).count()
@@ -96,7 +96,7 @@ def _verdict(field: StructField) -> Column:
 
 def _with_fields(messages: DataFrame, fields: StructType) -> DataFrame:
     texts = [field.name for field in fields if field.dataType == schemas.TEXT]
-    return _with_members(messages, json_codec.member_struct(fields.names), verbatim=texts)
+    return _with_members(across_cores(messages), json_codec.member_struct(fields.names), verbatim=texts)
 
 
 def _with_members(messages: DataFrame, shape: DataType, verbatim: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Keeping costly columns from being computed more than once.
+"""Keeping costly columns from being computed more than once, or on too few cores.
 
 The optimizer moves a filter below the projection that feeds it by pasting in the expression of each column it uses,
 once per use. With parsed JSON or eleven rules that multiplies the work, and it can grow the generated method past the
@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 _KEEP = "_keep"
 
+# Spark cuts no file finer than this by default, though decoding that much compressed JSON takes a core seconds.
+_SCAN_BYTES_PER_TASK = 4 * 2**20
+_MIN_BYTES_PER_TASK = 128 * 2**10
+
 
 def once(costly: Column) -> Column:
     """`costly`, computed once per row however it is used later."""
@@ -19,3 +23,15 @@ def once(costly: Column) -> Column:
 def filter_here(rows: DataFrame, condition: Column) -> DataFrame:
     """`rows.where(condition)`, applied after the columns of `rows` are computed. Unused ones are still pruned."""
     return rows.select("*", once(condition).alias(_KEEP)).where(_KEEP).drop(_KEEP)
+
+
+def across_cores(rows: DataFrame) -> DataFrame:
+    """The same `rows`, dealt over more tasks if they are so few that their scan would leave most cores idle.
+
+    At most 2 MB for each core, by Spark's estimate, is ever shuffled. Larger tables and streams stay as they are.
+    """
+    if rows.isStreaming:
+        return rows
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks >= 2 * (size // _SCAN_BYTES_PER_TASK + 1) else rows

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysieve.operators import ordering, velocity
+from paysieve.operators.planning import across_cores
 from paysieve.operators.skew import HotKeys, spread_join
 from paysieve.plans.catalog import QUERIES
 from tests.support import assert_same
@@ -125,3 +126,11 @@ def test_positions_and_totals_run_on_across_ranges(spark):
         for number in group
     ]
     assert_same(by_group, expected)
+
+
+def test_only_a_table_that_would_leave_cores_idle_is_dealt_over_them(spark):
+    cores = spark.sparkContext.defaultParallelism
+    tiny, small, large = (spark.range(0, size // 8, numPartitions=1) for size in (2**10, 2**20, cores * 2**22))
+    assert across_cores(tiny) is tiny and across_cores(large) is large
+    assert across_cores(small).select(F.spark_partition_id()).distinct().count() == min(cores, 8)
+    assert across_cores(small).agg(F.count("*"), F.sum("id")).first() == (2**17, sum(range(2**17)))
