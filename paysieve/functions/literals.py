@@ -22,7 +22,7 @@ def constant_rows(spark: SparkSession, *columns: Column) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, which the optimizer knows to be empty."""
-    return constant_rows(spark, *[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    return constant_rows(spark, F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def look_up(index: Column | str, values: Sequence[float], kind: str) -> Column:

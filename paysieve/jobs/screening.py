@@ -80,24 +80,30 @@ def deliver(
     Args:
         counted: The same rows with their velocity counts, if those depend on more than `flagged`.
     """
-    spark = flagged.sparkSession
-
-    def deliver_alerts() -> None:
-        alerts = screening.all_alerts(velocity.with_count(flagged, settings) if counted is None else counted, settings)
-        if outputs.alert_topic is None:
-            outputs.fraud_records.upsert(upsert.as_inserted(alerts, FRAUD_RECORDS))
-            return
-        with cached(alerts):
-            run_together(
-                spark,
-                lambda: outputs.fraud_records.upsert(upsert.as_inserted(alerts, FRAUD_RECORDS)),
-                lambda: outputs.alert_topic.publish(encode_alerts(alerts)),
-            )
-
-    def deliver_clean_rows() -> None:
-        outputs.valid_transactions.upsert(upsert.as_upserted(screening.clean_rows(flagged), VALID_TRANSACTIONS))
-
-    run_together(spark, deliver_alerts, deliver_clean_rows)
+
+    def count_and_alert() -> None:
+        deliver_alerts(velocity.with_count(flagged, settings) if counted is None else counted, outputs, settings)
+
+    run_together(flagged.sparkSession, count_and_alert, lambda: deliver_clean_rows(flagged, outputs))
+
+
+def deliver_alerts(counted: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> None:
+    """Write both kinds of alert for flagged transactions that have their velocity counts."""
+    alerts = screening.all_alerts(counted, settings)
+    if outputs.alert_topic is None:
+        outputs.fraud_records.upsert(upsert.as_inserted(alerts, FRAUD_RECORDS))
+        return
+    with cached(alerts):
+        run_together(
+            counted.sparkSession,
+            lambda: outputs.fraud_records.upsert(upsert.as_inserted(alerts, FRAUD_RECORDS)),
+            lambda: outputs.alert_topic.publish(encode_alerts(alerts)),
+        )
+
+
+def deliver_clean_rows(flagged: DataFrame, outputs: Outputs) -> None:
+    """Write the transactions that break no rule. Velocity plays no part in that, so this needn't wait for counts."""
+    outputs.valid_transactions.upsert(upsert.as_upserted(screening.clean_rows(flagged), VALID_TRANSACTIONS))
 
 
 def parquet_tables(spark: SparkSession, path: str) -> list[ParquetTable]:

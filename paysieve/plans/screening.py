@@ -235,12 +235,12 @@ def stored_copy(spark: SparkSession, tables_dir: str, layout: TableLayout, folde
 
 def delivered_rows(outputs: Outputs) -> DataFrame:
     """Everything that `outputs` hold, in their common columns, with the name of each row's `sink`."""
-    tables = run_together(SparkSession.active(), outputs.fraud_records.read, outputs.valid_transactions.read)
-    stored = in_common_columns(*tables)
+    spark, reads = SparkSession.active(), (outputs.fraud_records.read, outputs.valid_transactions.read)
     if outputs.alert_topic is None:
-        return stored
-    published = decode_alerts(outputs.alert_topic.read()).selectExpr("'alert_topic' AS sink", *_ALERT_COLUMNS)
-    return stored.unionByName(published, allowMissingColumns=True)
+        return in_common_columns(*run_together(spark, *reads))
+    *tables, alerts = run_together(spark, *reads, lambda: decode_alerts(outputs.alert_topic.read()))
+    published = alerts.selectExpr("'alert_topic' AS sink", *_ALERT_COLUMNS)
+    return in_common_columns(*tables).unionByName(published, allowMissingColumns=True)
 
 
 def in_common_columns(alerts: DataFrame, accepted: DataFrame, *leading: str) -> DataFrame:

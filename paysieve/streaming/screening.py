@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paysieve import schemas
-from paysieve.jobs.screening import Outputs, decode_for_screening, deliver
+from paysieve.jobs.screening import Outputs, decode_for_screening, deliver_alerts, deliver_clean_rows
 from paysieve.operators import blacklist, screening, velocity
 from paysieve.operators.messages import decode_transactions
-from paysieve.session import cached
+from paysieve.session import cached, run_together
 from paysieve.settings import DEFAULTS, Settings
 from paysieve.sources.workspace import Scratch
 from paysieve.streaming.history import MAX_LAG_SECONDS, RecentArrivals
@@ -46,10 +46,14 @@ def screen_messages(
     def screen_batch(flagged: DataFrame, batch_id: int) -> None:
         def deliver_counted(counted: DataFrame) -> None:
             in_turn = velocity.without_later_ties(counted, scratch) if wall_clock else counted
-            deliver(flagged, outputs, settings, in_turn)
+            deliver_alerts(in_turn, outputs, settings)
 
         with cached(flagged), Scratch() as scratch:
-            recent.take_in(flagged, batch_id, deliver_counted)
+            run_together(
+                flagged.sparkSession,
+                lambda: recent.take_in(flagged, batch_id, deliver_counted),
+                lambda: deliver_clean_rows(flagged, outputs),
+            )
 
     now = F.current_timestamp() if wall_clock else None
     return run.for_each_batch(decode_for_screening(messages, settings, now), screen_batch)
