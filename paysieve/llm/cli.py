@@ -66,7 +66,8 @@ def _redact_secrets(docs: DataFrame, options: Namespace) -> DataFrame:
 
 def _delete_repeated_lines(docs: DataFrame, options: Namespace) -> DataFrame:
     """Cut from each document the runs of lines that occurred earlier in the corpus."""
-    return line_runs.delete_repeated_runs(docs, line_runs.MinimumRun(options.min_lines, options.min_characters))
+    minimum = line_runs.MinimumRun(options.min_lines, options.min_characters, options.words, options.occurrences)
+    return line_runs.delete_repeated_runs(docs, minimum)
 
 
 def _drop_near_duplicates(docs: DataFrame, options: Namespace) -> DataFrame:
@@ -124,7 +125,9 @@ def _parser() -> ArgumentParser:
 
     lines = command("delete-repeated-lines", _delete_repeated_lines)
     number(lines, "--min-lines", line_runs.MinimumRun.lines, "runs of fewer lines stay")
-    number(lines, "--min-characters", line_runs.MinimumRun.characters, "runs of fewer characters stay")
+    number(lines, "--min-characters", line_runs.MinimumRun.characters, "shorter blank runs and chance repeats stay")
+    number(lines, "--words", line_runs.MinimumRun.words, "a line of so many words is no chance repeat")
+    number(lines, "--occurrences", line_runs.MinimumRun.occurrences, "a line that occurs so often is no chance repeat")
 
     copies = command("drop-near-duplicates", _drop_near_duplicates)
     number(copies, "--words", jaccard.Similarity.words, "words in a shingle")

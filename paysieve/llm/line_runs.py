@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.llm.columns import let
+from paysieve.llm.columns import WORD, let
 from paysieve.llm.rows import document_key, unused_name
 from paysieve.llm.suffix_array import lcp_intervals, suffix_array
 from paysieve.operators.skew import spread_join
@@ -19,15 +19,18 @@ from paysieve.sources.workspace import Scratch, materialize
 class MinimumRun:
     """The smallest run worth deleting: at least `lines` lines with `characters` characters, counting the line breaks.
 
-    So a short line such as a closing brace or a heading is deleted only as part of a longer repeat.
+    The characters only serve to spare blank lines and chance repeats. A line is no chance repeat if it has `words`
+    words, or has a word and `occurrences` places in the corpus. A run with such a line needs no number of characters.
     """
 
     lines: int = 1
     characters: int = 50
+    words: int = 3
+    occurrences: int = 4
 
     def __post_init__(self) -> None:
-        if min(self.lines, self.characters) < 1:
-            raise ValueError("a run has at least one line and one character")
+        if min(self.lines, self.characters, self.words, self.occurrences) < 1:
+            raise ValueError("a run has at least one line, character, word and occurrence")
 
 
 def later_copies(docs: DataFrame, minimum: MinimumRun = MinimumRun()) -> DataFrame:
@@ -73,20 +76,27 @@ def _repeated_stretches(docs: DataFrame, minimum: MinimumRun, scratch: Scratch)
     """The input of the suffix array, with each line's `document`, its number there, and `remaining_characters`.
 
     A line that occurs once is in no repeat, so it only ends a sequence. Sequences under the minimum size are left out.
+    A line that is no chance repeat counts as the minimum's characters, however short it is.
     """
     split = docs.select(document_key().alias("document"), F.split("text", "\n").alias("lines"))
-    lines, count = scratch.store_counted(
-        split.select("document", F.posexplode("lines").alias("line", "content")).select(
-            "document",
-            "line",
-            F.xxhash64("content").alias("high"),
-            F.xxhash64(F.lit(1), "content").alias("low"),
-            (F.length("content") + 1).alias("characters"),
-        )
+    characters = F.length("content") + 1
+    hashed = split.select("document", F.posexplode("lines").alias("line", "content")).select(
+        "document",
+        "line",
+        F.xxhash64("content").alias("high"),
+        F.xxhash64(F.lit(1), "content").alias("low"),
+        characters.alias("characters"),
+        F.when(characters < minimum.characters, F.regexp_count("content", F.lit(WORD))).alias("words"),
     )
+    # Repeated rows are one document, so they must not add to a line's occurrences.
+    lines, count = scratch.store_counted(hashed.distinct())
     repeated = lines.groupBy("high", "low").count().where("count > 1")
-    ids = scratch.store(repeated.select("high", "low", F.monotonically_increasing_id().alias("symbol")))
-    known = spread_join(lines, ids, ["high", "low"], "document", row_count=count).drop("high", "low").distinct()
+    ids = scratch.store(repeated.select("high", "low", "count", F.monotonically_increasing_id().alias("symbol")))
+    words_needed = F.when(F.col("count") >= minimum.occurrences, 1).otherwise(minimum.words)
+    weight = F.when(F.col("words") >= words_needed, minimum.characters).otherwise(F.col("characters"))
+    known = spread_join(lines, ids, ["high", "low"], "document", row_count=count).select(
+        "document", "line", "symbol", weight.alias("characters")
+    )
 
     in_document = Window.partitionBy("document").orderBy("line")
     stretch = Window.partitionBy("document", "stretch")

@@ -2,6 +2,7 @@
 
 import os.path
 import random
+from collections import Counter
 
 import pytest
 
@@ -16,12 +17,19 @@ from tests.support import assert_same
 def expected_rows(rows, minimum=MinimumRun()):
     starts, results = {}, {}
     distinct = {(row["doc_id"], row["text"]) for row in rows if row["text"] is not None}
+    occurrences = Counter(line for _, text in distinct for line in text.split("\n"))
+
+    def beyond_chance(line):
+        words = len(line.encode().split())
+        return words >= minimum.words or (words > 0 and occurrences[line] >= minimum.occurrences)
+
     for doc_id, text in sorted(distinct, key=lambda key: (key[0] is not None, key)):
         lines, deleted = text.split("\n"), set()
         for number, line in enumerate(lines):
             earlier = starts.setdefault(line, [])
             run = max((os.path.commonprefix([lines[number:], other]) for other in earlier), key=len, default=[])
-            if len(run) >= minimum.lines and sum(map(len, run)) + len(run) >= minimum.characters:
+            long = sum(map(len, run)) + len(run) >= minimum.characters
+            if len(run) >= minimum.lines and (long or any(map(beyond_chance, run))):
                 deleted.update(range(number, number + len(run)))
             earlier.append(lines[number:])
         kept = "\n".join(line for number, line in enumerate(lines) if number not in deleted)
@@ -50,8 +58,9 @@ def test_on_the_sample_corpus(spark, sample_dir):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_overlapping_runs_of_short_lines_and_odd_rows(spark):
-    dice, minimum = random.Random(4), MinimumRun(lines=2, characters=12)
+@pytest.mark.parametrize("chance", [{}, {"occurrences": 10**6}], ids=["frequent lines", "length alone"])
+def test_overlapping_runs_of_short_lines_and_odd_rows(spark, chance):
+    dice, minimum = random.Random(4), MinimumRun(lines=2, characters=12, **chance)
     lines = ["", "}", "end", "Menu\r", "a longer line", "é" * 6]
     texts = ["\n".join(dice.choices([*lines, f"only {n}"], k=dice.randint(1, 9))) for n in range(120)]
     rows = numbered([*texts, *texts[:5], "}\n" * 15]) + odd_documents()
@@ -66,5 +75,12 @@ def test_a_short_line_goes_only_as_part_of_a_longer_repeat(spark):
     assert [row.text for row in found.collect()] == [long, "Yes.", "", "Yes.\nNo."]
 
 
+def test_short_boilerplate_between_unique_lines_goes_but_blank_lines_and_chance_repeats_stay(spark):
+    middles = ["Menu"] * 4 + ["All rights reserved."] * 2 + ["", " "] * 4 + ["Yes."] * 3
+    rows = numbered(f"above {n}\n{middle}\nbelow {n}" for n, middle in enumerate(middles))
+    found = delete_repeated_runs(corpus(spark, rows + rows[-1:] * 3)).where("n_deleted_lines > 0")
+    assert {row.doc_id: row.text for row in found.collect()} == {n: f"above {n}\nbelow {n}" for n in (1, 2, 3, 5)}
+
+
 def test_an_empty_table(spark):
     assert delete_repeated_runs(corpus(spark, [])).isEmpty()
