@@ -91,6 +91,16 @@ class CharacterModels:
                 bits[rows.start + filled, language] = np.add.reduceat((-np.log2(chance))[codes], bounds[filled])
         return bits / np.maximum(lengths, 1)[:, None], lengths
 
+    def letter_entropies(self) -> dict[str, float]:
+        """For each language, the bits that its model expects a symbol to cost without any context."""
+        entropies = {}
+        for lang, (letters, *_) in self.levels.items():
+            seen = letters.discounted.values.astype(float)
+            unseen = letters.left_over.values.prod(dtype=float) / ALPHABET_SIZE
+            chances = np.pad(seen, (0, ALPHABET_SIZE - len(seen))) + unseen
+            entropies[lang] = float(-(chances * np.log2(chances)).sum())
+        return entropies
+
 
 def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each symbol, and the bounds of each text's n-grams. A text without a letter has none."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from paysieve.sources.workspace import Scratch
 UNDETERMINED = "und"
 
 _VERDICT = "lang string, score double, cross_entropy double, symbols long, rejected boolean"
-_CALIBRATION_ONE_IN = 10
+_FOLDS = 10
 
 # Chance variation of a text's cross-entropy fades with its length. Beyond about this many symbols, what remains is
 # mostly variation between topics, which does not.
@@ -40,22 +41,33 @@ class LanguageIdentifier:
         """Learn from `text` and `lang` of all rows. Rows with a null in either, or without a letter, teach nothing.
 
         Rejection is calibrated on a tenth of the texts, scored by models that have seen neither them nor their copies.
-        A language that has no text in that tenth rejects nothing. The final models are counted from all texts, a
-        repeated row as often as it occurs.
+        A language that has no recognised text in that tenth is calibrated on each other tenth in turn. If it has none
+        there either, as with a single text, it is held to the usual cross-entropy of all languages together. The final
+        models are counted from all texts, a repeated row as often as it occurs.
 
         Args:
             false_rejection_rate: The share of texts in a learned language that may be rejected.
             max_entries: Bounds the models, which go to every executor, at 24 bytes an entry.
         """
-        held_back = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_ONE_IN)) == 0
-        texts = labelled.select(F.col("lang").cast("string"), "text", held_back.cast("long").alias("fold")).dropna()
+        tenth = F.pmod(F.xxhash64("text"), F.lit(_FOLDS))
+        texts = labelled.select(F.col("lang").cast("string"), "text", tenth.alias("fold")).dropna()
         with Scratch() as scratch:
             counts = scratch.store(kneser_ney.count_grams(texts))
-            trial = cls(kneser_ney.estimate(counts.where("fold = 0"), max_entries))
-            verdict = trial.verdict(labelled.sparkSession, F.col("text"))
-            scored = scratch.store(texts.where("fold = 1").select("lang", verdict.alias("verdict")))
-            recognised = scored.where("lang = verdict.lang AND verdict.symbols > 0").select("verdict.*")
-            return cls(kneser_ney.estimate(counts, max_entries), *_calibrate(recognised, false_rejection_rate))
+
+            def recognised(candidates: DataFrame, fold: int) -> DataFrame:
+                held_back = F.col("fold") == fold
+                trial = cls(kneser_ney.estimate(counts.where(~held_back), max_entries))
+                verdict = trial.verdict(labelled.sparkSession, F.col("text"))
+                scored = scratch.store(candidates.where(held_back).select("lang", verdict.alias("verdict")))
+                return scored.where("lang = verdict.lang AND verdict.symbols > 0").select("verdict.*")
+
+            models, first = kneser_ney.estimate(counts, max_entries), recognised(texts, 0)
+            missed = ~F.col("lang").isin([lang for (lang,) in first.select("lang").distinct().collect()])
+            # A language that lies within one fold is unknown to the models that could judge it.
+            spread = counts.where(missed).groupBy("lang").agg(F.collect_set("fold").alias("folds"))
+            folds = {fold for row in spread.where("size(folds) > 1").collect() for fold in row.folds} - {0}
+            verdicts = reduce(DataFrame.union, (recognised(texts.where(missed), fold) for fold in folds), first)
+            return cls(models, *_calibrate(verdicts, list(models.levels), false_rejection_rate))
 
     def verdict(self, spark: SparkSession, text: Column) -> Column:
         """A struct that judges the whole `text`, and depends on nothing else in its row.
@@ -82,9 +94,8 @@ class LanguageIdentifier:
         known = (lengths > 0) & bool(languages)
         entropies = entropies if languages else np.zeros((len(texts), 1))
         best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
-        usual = np.array([*(self.usual.get(lang, np.inf) for lang in languages), np.inf])
         symbols = np.maximum(lengths, 1)
-        limits = usual[best] + self.tolerance * _spread(symbols)
+        limits = self._expected[best] + self.tolerance * _spread(symbols)
         rivals = np.column_stack([entropies, limits])
         scores = np.exp2(-np.logaddexp2.reduce((lowest[:, None] - rivals) * symbols[:, None], axis=1))
         fields = {
@@ -96,18 +107,28 @@ class LanguageIdentifier:
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
+    @cached_property
+    def _expected(self) -> np.ndarray:
+        """Each language's usual cross-entropy, but no more than its letters alone would cost, so always finite."""
+        ceilings = self.models.letter_entropies()
+        return np.array([min(self.usual.get(lang, bits), bits) for lang, bits in ceilings.items()] or [0.0])
+
 
 def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """The rows of `docs`, unchanged, whose `text` is in a learned language. Null and letterless texts go."""
     return docs.where(~identifier.verdict(docs.sparkSession, F.col("text")).rejected)
 
 
-def _calibrate(verdicts: DataFrame, false_rejection_rate: float) -> tuple[dict[str, float], float]:
+def _calibrate(
+    verdicts: DataFrame, languages: list[str], false_rejection_rate: float
+) -> tuple[dict[str, float], float]:
     """Each language's usual cross-entropy, and the tolerance that rejects at most the given share of `verdicts`."""
     mean = F.sum(F.col("cross_entropy") * F.col("symbols")) / F.sum("symbols")
-    usual = dict(verdicts.groupBy("lang").agg(F.round(mean, 4)).collect())
-    if not usual:
+    # The rollup adds the mean of all languages, under the key null, for those that have no verdict.
+    means = dict(verdicts.rollup("lang").agg(F.round(mean, 4)).collect())
+    if means.get(None) is None:
         return {}, _MIN_TOLERANCE
+    usual = {lang: means.get(lang, means[None]) for lang in languages}
     expected = F.map_from_arrays(F.lit(list(usual)), F.lit(list(usual.values())))[F.col("lang")]
     # Whole steps make a histogram of a few thousand rows at most, and a result that is the same for any partitioning.
     excess = F.ceil((F.col("cross_entropy") - expected) / _spread(F.col("symbols")))

@@ -18,6 +18,10 @@ from tests.support import assert_same, by_key
 ROMANCE = ("ci", "ón", "la", "os", "ña", "que", "do", "ra", "mi", "es")
 TRAINING_TEXTS = [prose("a", 150), "Überall, ÜBERALL!", "a", None, "42", prose("b", 90)]
 
+# These sentences are made up for the tests.
+ITALIAN = "Questa mattina siamo andati al mercato per comprare della frutta fresca, poi abbiamo bevuto un buon caffè."
+FOREIGN_SCRIPTS = ["Пример текста на другом языке, которого нет среди размеченных", "这是一段用另一种文字写成的文本"]
+
 
 def grams_of(text):
     symbols = "\0\0\0" + re.sub(r"[\W\d_]+", " ", (text or "").lower()).lstrip()
@@ -81,6 +85,26 @@ def test_unknown_languages_are_rejected_and_known_ones_kept(spark, identifier):
     assert_same(drop_rejected(corpus(spark, known + numbered(foreign)), identifier), map(with_extras, known))
 
 
+@pytest.mark.parametrize("english_texts", [100, 1])
+def test_a_label_with_one_document_does_not_let_foreign_scripts_in(spark, english_texts):
+    rows = numbered(prose(seed, 80) for seed in range(english_texts)) + numbered([ITALIAN], first=500, lang="it")
+    fitted = LanguageIdentifier.fit(corpus(spark, rows))
+    own, *foreign = fitted.judge(pa.array([ITALIAN, *FOREIGN_SCRIPTS])).to_pylist()
+    assert (own["lang"], own["rejected"]) == ("it", False)
+    assert all(verdict["rejected"] and verdict["score"] < 0.5 for verdict in foreign)
+
+
+def test_a_language_outside_the_first_tenth_gets_a_limit_of_its_own(spark):
+    letters = "αβγδεζηθικλμνξοπρστυφχψω"
+    rare = corpus(spark, numbered((prose(seed, 300, letters) for seed in range(3)), lang="el"))
+    common = corpus(spark, numbered(prose(seed, 80) for seed in range(100)))
+    fitted = LanguageIdentifier.fit(common.union(rare.where("pmod(xxhash64(text), 10) <> 0")))
+    own, *foreign = fitted.judge(pa.array([prose("new", 300, letters), *FOREIGN_SCRIPTS])).to_pylist()
+    assert (own["lang"], own["rejected"]) == ("el", False)
+    assert all(verdict["rejected"] for verdict in foreign)
+    assert fitted.usual["el"] > fitted.usual["en"] + 1
+
+
 def test_odd_rows(spark, identifier):
     rows = corpus(spark, odd_documents()).select("text", identifier.verdict(spark, F.col("text"))).collect()
     assert len(rows) == len(odd_documents())
