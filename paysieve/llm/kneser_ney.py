@@ -5,6 +5,7 @@ Texts are reduced to lower-case letters and marks, with one space for every gap.
 The estimates follow Chen and Goodman, "An empirical study of smoothing techniques for language modeling", 1998.
 """
 
+import logging
 import sys
 import unicodedata
 from collections import defaultdict
@@ -23,6 +24,8 @@ from paysieve.llm import packed
 from paysieve.sources.shipping import ship_package
 from paysieve.sources.workspace import Scratch
 
+log = logging.getLogger(__name__)
+
 ORDER = 4
 ALPHABET_SIZE = 2**16
 MAX_LANGUAGES = 2_000
@@ -143,8 +146,8 @@ def count_grams(labelled: DataFrame) -> DataFrame:
 def estimate(counts: DataFrame, max_entries: int) -> CharacterModels:
     """Build the models from the result of `count_grams`.
 
-    Totals, continuation counts and discounts cover all n-grams. At most `max_entries` are stored, the most frequent
-    of each language and order; the probability of the others is passed down to the next order, so none is lost.
+    Totals, continuation counts and discounts cover all n-grams. All are stored if `max_entries` has room for them.
+    Otherwise the largest tables lose their rarest, with a warning; that probability is passed down to the next order.
     """
     level = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     levels = level.withColumn("order", F.lit(ORDER))
@@ -168,10 +171,13 @@ def estimate(counts: DataFrame, max_entries: int) -> CharacterModels:
         for number, size, grams in levels.groupBy("table", "class").count().collect():
             histograms[number][size] = grams
         tables = range(len(languages) * ORDER)
-        cutoffs = [_lowest_class_that_fits(histograms[number], max_entries // len(tables)) for number in tables]
+        cutoffs = _cutoffs([histograms[number] for number in tables], max_entries)
         stored = levels.where(F.col("class") >= look_up("table", cutoffs, "int"))
         entries = stored.select("table", "gram", "count", "total").toArrow()
 
+    needed = sum(sum(histogram.values()) for histogram in histograms.values())
+    if len(entries) < needed:
+        log.warning("the models keep %d of %d n-grams; raise max_entries to keep them all", len(entries), needed)
     built = [_level(entries.filter(pc.field("table") == number), _discount(histograms[number])) for number in tables]
     return CharacterModels({lang: built[n * ORDER : (n + 1) * ORDER] for n, lang in enumerate(languages)})
 
@@ -190,6 +196,16 @@ def _discount(histogram: dict[int, int]) -> float:
     return once / (once + 2 * twice)
 
 
+def _cutoffs(histograms: list[dict[int, int]], room: int) -> list[int]:
+    """The lowest class that each table stores. Small tables go first, and leave what they don't need to the others."""
+    cutoffs = [0] * len(histograms)
+    by_need = sorted(enumerate(histograms), key=lambda table: sum(table[1].values()))
+    for served, (number, histogram) in enumerate(by_need):
+        cutoffs[number] = _lowest_class_that_fits(histogram, room // (len(histograms) - served))
+        room -= sum(grams for size, grams in histogram.items() if size >= cutoffs[number])
+    return cutoffs
+
+
 def _lowest_class_that_fits(histogram: dict[int, int], room: int) -> int:
     for size in sorted(histogram, reverse=True):
         room -= histogram[size]

@@ -70,6 +70,15 @@ def test_a_pruned_model_keeps_its_bound_and_all_its_probability(spark):
         assert chances.sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_nothing_is_pruned_while_the_budget_has_room_and_pruning_is_reported(spark, caplog):
+    grams = {gram[start:] for text in TRAINING_TEXTS for gram in grams_of(text) for start in range(kneser_ney.ORDER)}
+    models = model_of(spark, TRAINING_TEXTS, max_entries=len(grams))
+    assert sum(len(level.discounted.hashes) for level in models.levels["en"]) == len(grams)
+    assert "max_entries" not in caplog.text
+    model_of(spark, TRAINING_TEXTS, max_entries=len(grams) - 1)
+    assert f"of {len(grams)} n-grams" in caplog.text
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     found, rows = by_key(queries.predicted_languages(spark, sample_dir), "doc_id"), sample_rows(sample_dir)
     held_out = [row for row in rows if zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2]
