@@ -1,5 +1,6 @@
 """Finding credentials: known shapes by pattern, and unknown ones by the entropy of a sliding window."""
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,7 +32,8 @@ ALLOWED = (
     r"(?i)example|placeholder|changeme|dummy|redacted|xxxxx",
     r"(?i)abcdefghij|0123456789",
     r"^(iVBORw0KGgo|/9j/|R0lGOD)",
-    r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z0-9])|[0-9]{1,4}+(?![A-Za-z0-9])|[-_/=+])++$",
+    r"^(?:[A-Z]?[a-z]{2,}+|(?:A[st]|By|I[dfns]|O[fnr]|To|Up)(?![a-z])"
+    r"|[A-Z]{2,}+(?![a-z0-9])|[0-9]{1,4}+(?![A-Za-z0-9])|[-_/=+])++$",
 )
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "base": pa.bool_()}))
@@ -49,12 +51,27 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """An alphabet in which keys are written, and the `min_entropy` in bits of a random `window` of it."""
+    """An alphabet for keys of `min_length` or more, and the `min_entropy` in bits of a random `window` of it."""
 
     name: str
     characters: str
     window: int
     min_entropy: float
+    min_length: int = 16
+
+    @property
+    def shortest(self) -> int:
+        """The length of the shortest run that is measured."""
+        return min(self.min_length, self.window)
+
+    def looks_random(self, run: str) -> bool:
+        """Whether a window of `run` reaches the entropy. A run shorter than the window is measured whole.
+
+        A string of n characters has at most log2(n) bits of entropy, so the threshold shrinks in that proportion.
+        """
+        window = min(self.window, len(run))
+        scale = math.log(window, self.window) if window < self.window else 1
+        return window_entropies(run.encode(), window).max() >= self.min_entropy * scale
 
 
 # From narrow to wide. About 99 in 100 random strings of a window's length reach its entropy.
@@ -100,16 +117,16 @@ class SecretScanner:
     @property
     def _candidate(self) -> str:
         characters = "".join(alphabet.characters for alphabet in self.classes)
-        return f"[{characters}]{{{min(alphabet.window for alphabet in self.classes)},}}"
+        return f"[{characters}]{{{min(alphabet.shortest for alphabet in self.classes)},}}"
 
     def _random_runs(self, text: str) -> Iterator[Span]:
         for candidate in re.finditer(self._candidate, text):
             if any(re.search(pattern, candidate[0]) for pattern in self.allowed):
                 continue
             for alphabet in self.classes:
-                runs = re.compile(f"[{alphabet.characters}]{{{alphabet.window},}}")
+                runs = re.compile(f"[{alphabet.characters}]{{{alphabet.shortest},}}")
                 for run in runs.finditer(text, *candidate.span()):
-                    if window_entropies(run[0].encode(), alphabet.window).max() >= alphabet.min_entropy:
+                    if alphabet.looks_random(run[0]):
                         yield Span(f"entropy_{alphabet.name}", *run.span(), False)
 
 

@@ -67,6 +67,26 @@ def test_random_keys_of_every_class_are_found(alphabet):
     assert sum(any((span.start, span.end) == (4, 44) for span in spans) for spans in found) >= 490
 
 
+@pytest.mark.parametrize(
+    ("alphabet", "lengths"),
+    [
+        ("0123456789ABCDEF", range(16, 32)),
+        (string.ascii_uppercase + "234567", range(16, 24)),
+        (string.ascii_letters + "0123456789+/", range(16, 24)),
+    ],
+)
+def test_keys_shorter_than_their_window_are_found(alphabet, lengths):
+    # The keys are made up for the test.
+    dice = random.Random(0)
+    for length in lengths:
+        found = [SecretScanner().spans(f"use {''.join(dice.choices(alphabet, k=length))} here") for _ in range(500)]
+        assert sum(any((span.start, span.end) == (4, 4 + length) for span in spans) for spans in found) >= 460
+
+
+def test_long_words_and_names_are_not_taken_for_short_keys():
+    assert not SecretScanner().spans("uncopyrightables getUserByLastName MAX_BROADCAST_BYTES A1A1A1A1A1A1A1A1")
+
+
 def test_padding_does_not_hide_a_key():
     padded = "q7Lm2XvB9sKd4TgW1yHn8RcZ5".center(1_025, "z")
     assert [span.kind for span in SecretScanner().spans(padded)] == ["entropy_base64"]
