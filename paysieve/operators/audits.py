@@ -9,6 +9,7 @@ from paysieve.functions.clock import HOUR, bucket_start, parse_stamp, utc_date
 from paysieve.operators import screening, velocity
 from paysieve.operators.messages import DECODED, decode_alerts, try_decode
 from paysieve.operators.ordering import running_totals_by
+from paysieve.operators.overlap import KeyFilter
 from paysieve.operators.skew import spread_join
 from paysieve.schemas import ARRIVAL_ORDER, FRAUD_RECORDS, VALID_TRANSACTIONS, TableLayout
 from paysieve.settings import DEFAULTS, Settings
@@ -75,8 +76,10 @@ def rows_by_date(table: DataFrame, before: DataFrame, written: DataFrame, layout
         written: Rows whose keys count as overwritten if the table had them `before`.
     """
     keys, amount = list(layout.keys), F.abs("amount")
-    marked = table.join(before.select(*keys, F.lit(True).alias("existed")), keys, "left")
-    marked = marked.join(written.select(*keys).distinct().withColumn("written", F.lit(True)), keys, "left")
+    known = KeyFilter.of(before, keys)
+    marked = known.hits(table).join(before.select(*keys, F.lit(True).alias("existed")), keys, "left")
+    marked = marked.join(known.hits(written.select(*keys)).distinct().withColumn("written", F.lit(True)), keys, "left")
+    marked = marked.unionByName(known.misses(table), allowMissingColumns=True)
     return marked.groupBy(F.lit(layout.name).alias("sink"), utc_date("created_at").alias("created_date")).agg(
         F.count("*").alias("row_count"),
         F.count_if(F.col("existed").isNull()).alias("added"),

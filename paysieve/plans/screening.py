@@ -1,5 +1,6 @@
 """Screening archived traffic: the rules one by one and together, velocity, and the jobs that fill the tables."""
 
+import math
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -215,7 +216,8 @@ def load_results_by_date(
     folder, archive = output_dir or output_folder(spark, "load_results_by_date"), _archive(spark, data_dir)
     copies = [partial(stored_copy, spark, data_dir, layout, folder) for layout in RESULT_LAYOUTS]
     alerts, accepted = run_together(spark, *copies)
-    ends = [_EPOCH + cut * _MICROSECOND for cut in find_cuts([archive], parts)]
+    # Each load rewrites the dates that it alters, so more loads for a larger archive would take quadratic work.
+    ends = [_EPOCH + cut * _MICROSECOND for cut in find_cuts([archive], parts, slice_rows=math.inf)]
     for start, end in zip([None, *(end + _MICROSECOND for end in ends)], [*ends, None]):
         loads.load_period(archive, folder, start, end)
 

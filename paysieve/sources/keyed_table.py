@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paysieve import schemas
 from paysieve.functions.clock import HOUR, bucket_start, in_utc, utc_date, within
+from paysieve.operators.overlap import KeyFilter, likely_matches
 from paysieve.operators.upsert import latest_per_key
 from paysieve.schemas import ARRIVAL_ORDER, TableLayout
 from paysieve.sources import files
@@ -27,6 +28,9 @@ _FOLD = 8
 # A change set that has been folded stays for this many upserts, for the readers that have listed it.
 _GRACE_REVISIONS = 64
 
+# Every task that holds changes writes a file for each of their dates. Beyond this many, they are gathered first.
+_MAX_FILES_PER_TASK = 8
+
 
 class KeyedTable(Protocol):
     """What the jobs need of a result table. Implement it to write to a table format that has its own MERGE."""
@@ -51,6 +55,7 @@ class ParquetTable:
 
     An upsert reads and shuffles none of the dates, and reading applies the changes. Small change sets are folded
     together as they come, so a reader opens a few dozen at most. `compact` moves them into the dates that they change.
+    Only rows whose key is written more than once are merged by a shuffle; of the others, just a hash is shuffled.
     There must be only one writer, but compaction may run beside it.
     """
 
@@ -78,8 +83,11 @@ class ParquetTable:
         rows = self._stored(content, [date for date in content.dates if (first or date) <= date <= (last or date)])
         if content.pending:
             changes = read_versions(self._spark, self._schema, *content.pending)
-            updated = self._resolve(self._stored_with_keys_of(changes, content).unionByName(changes))
-            rows = self._by_keys(rows, changes, "left_anti").unionByName(updated)
+            nearby = self._dates_with_keys_of(changes, content)
+            conflicts = KeyFilter.of_conflicts(nearby, changes, self._layout.keys)
+            updates, inserts = conflicts.hits(changes), conflicts.misses(changes)
+            updated = self._resolve(self._by_keys(conflicts.hits(nearby), updates, "left_semi").unionByName(updates))
+            rows = self._without(rows, updates, conflicts).unionByName(updated).unionByName(inserts)
         return rows.where(within(self._created(), start, end)).selectExpr(*self._layout.schema.names)
 
     def upsert(self, rows: DataFrame) -> None:
@@ -92,7 +100,7 @@ class ParquetTable:
         revision = content.revision + 1
         rows = self._stamped(rows, revision)
         if revision == 1:
-            self._write_dates(revision, rows, dates=())
+            self._write_dates(revision, self._by_hour(rows), dates=())
             return
         folded = [change for change in content.pending if change.number > revision - _span(revision)]
         if folded:
@@ -110,13 +118,19 @@ class ParquetTable:
             return
         changes = read_versions(self._spark, self._schema, *content.pending)
         with Scratch() as scratch:
-            before = scratch.store(self._stored_with_keys_of(changes, content))
-            after = scratch.store(self._resolve(before.unionByName(changes)))
+            nearby = self._dates_with_keys_of(changes, content)
+            conflicts = KeyFilter.of_conflicts(nearby, changes, self._layout.keys).stored_in(scratch)
+            updates, inserts = conflicts.hits(changes), conflicts.misses(changes)
+            before = scratch.store(self._by_keys(conflicts.hits(nearby), updates, "left_semi"))
+            after = scratch.store(self._resolve(before.unionByName(updates)))
             both = before.unionByName(after).drop(_REVISION)
             altered = both.groupBy(*both.columns).agg(F.count("*").alias("_versions")).where("_versions = 1")
-            dates = self._dates_of(altered)
-            untouched = self._by_keys(self._stored(content, dates), after, "left_anti")
-            self._write_dates(content.revision, untouched.unionByName(after.where(self._date().isin(dates))), dates)
+            dates = _distinct(altered.select(self._date()).union(inserts.select(self._date())))
+            changed = after.where(self._date().isin(dates)).unionByName(inserts)
+            if len(dates) > _MAX_FILES_PER_TASK:
+                changed = self._by_hour(changed)
+            untouched = self._without(self._stored(content, dates), after, conflicts)
+            self._write_dates(content.revision, untouched.unionByName(changed), dates)
         self._snapshots.discard_before(content.revision, keep={folder.number for folder in content.dates.values()})
 
     def _stamped(self, rows: DataFrame, revision: int) -> DataFrame:
@@ -136,10 +150,12 @@ class ParquetTable:
         pending = [changes[number] for number in _change_sets(revision) if number > compacted]
         return _Content(revision, self._snapshots.newest_partitions(snapshots, DATE), pending)
 
+    def _by_hour(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_hour", bucket_start(self._created(), HOUR)).hint("rebalance", "_hour").drop("_hour")
+
     def _write_dates(self, revision: int, rows: DataFrame, dates: Iterable[str]) -> None:
-        # Files hold few hours in order of time, so that a report on minutes can skip most of a day as well.
-        dated = rows.withColumns({DATE: self._date(), "_hour": bucket_start(self._created(), HOUR)})
-        ordered = dated.hint("rebalance", "_hour").sortWithinPartitions(DATE, self._created()).drop("_hour")
+        # Files are in order of time, so that a report on minutes can skip most of a day as well.
+        ordered = rows.withColumn(DATE, self._date()).sortWithinPartitions(DATE, self._created())
         with self._snapshots.writing(revision) as folder:
             ordered.write.mode("append").partitionBy(DATE).parquet(folder)
             # A date that has lost all its rows still needs a folder, to replace its previous one.
@@ -149,21 +165,22 @@ class ParquetTable:
     def _stored(self, content: _Content, dates: Collection[str]) -> DataFrame:
         return read_versions(self._spark, self._schema, *map(content.dates.get, dates))
 
-    def _stored_with_keys_of(self, changes: DataFrame, content: _Content) -> DataFrame:
+    def _dates_with_keys_of(self, changes: DataFrame, content: _Content) -> DataFrame:
         """Keys and times alone show which dates have such rows; only those dates are then read in full."""
-        dates = self._dates_of(self._by_keys(self._stored(content, content.dates), changes, "left_semi"))
-        return self._by_keys(self._stored(content, dates), changes, "left_semi")
+        stored = self._stored(content, content.dates)
+        matches = likely_matches(stored, changes, self._layout.keys, self._date().alias(DATE))
+        return self._stored(content, _distinct(matches.select(DATE)))
+
+    def _without(self, stored: DataFrame, updates: DataFrame, conflicts: KeyFilter) -> DataFrame:
+        return conflicts.misses(stored).unionByName(self._by_keys(conflicts.hits(stored), updates, "left_anti"))
 
     def _by_keys(self, stored: DataFrame, changes: DataFrame, how: str) -> DataFrame:
-        # While the changes are small, Spark broadcasts their keys and the stored rows are not shuffled.
-        return stored.join(changes, [stored[key].eqNullSafe(changes[key]) for key in self._layout.keys], how)
+        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changes.{key}")) for key in self._layout.keys]
+        return stored.alias("stored").join(changes.alias("changes"), same_key, how)
 
     def _resolve(self, writes: DataFrame) -> DataFrame:
         return latest_per_key(writes, self._layout, last=[*ARRIVAL_ORDER, _REVISION], first=[_LOADED_IN])
 
-    def _dates_of(self, rows: DataFrame) -> list[str]:
-        return [date for (date,) in rows.select(self._date()).distinct().collect()]
-
     def _created(self) -> Column:
         return F.col(self._layout.dated_by) if self._layout.dated_by else F.timestamp_micros(F.lit(0))
 
@@ -171,6 +188,10 @@ class ParquetTable:
         return F.coalesce(utc_date(self._created()).cast("string"), F.lit("unknown"))
 
 
+def _distinct(dates: DataFrame) -> list[str]:
+    return [date for (date,) in dates.distinct().collect()]
+
+
 def _span(revision: int) -> int:
     """How many upserts the change set of `revision` holds: the greatest power of `_FOLD` that divides its number."""
     return 1 if revision % _FOLD else _FOLD * _span(revision // _FOLD)

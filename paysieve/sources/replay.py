@@ -53,7 +53,7 @@ def replay(
     sliced.discard_before(1)
 
 
-def find_cuts(tables: Sequence[DataFrame], slices: int, slice_rows: int | None = None) -> list[int]:
+def find_cuts(tables: Sequence[DataFrame], slices: int, slice_rows: float | None = None) -> list[int]:
     """The last instant, in epoch microseconds, of every slice but the final one. Slices get about equally many rows."""
     arrivals = reduce(DataFrame.union, [table.select(F.unix_micros("arrival_ts").alias("micros")) for table in tables])
     slices = max(slices, math.ceil(arrivals.count() / (slice_rows or _ROWS_PER_SLICE_AND_CORE * _cores(arrivals))))
