@@ -46,8 +46,8 @@ def _upsert_and_compare(table: ParquetTable, rows: DataFrame, layout: TableLayou
     keys, whole_row = list(layout.keys), F.struct(*layout.schema.names)
     with Scratch() as scratch:
         rows = scratch.store(rows)
-        before = scratch.store(table.read().join(rows, keys, "left_semi").select(*keys, whole_row.alias("before")))
+        before = scratch.store(table.look_up(rows).select(*keys, whole_row.alias("before")))
         table.upsert(rows)
-        compared = table.read().join(rows, keys, "left_semi").join(before, keys, "left")
+        compared = table.look_up(rows).join(before, keys, "left")
         change = F.when(F.col("before").isNull(), "added").when(F.col("before") != whole_row, "corrected")
         return materialize(compared.withColumn("change", change).where("change IS NOT NULL").drop("before"))

@@ -90,6 +90,16 @@ class ParquetTable:
             rows = self._without(rows, updates, conflicts).unionByName(updated).unionByName(inserts)
         return rows.where(within(self._created(), start, end)).selectExpr(*self._layout.schema.names)
 
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose key equals one of `wanted`, which is read more than once. Null equals nothing."""
+        content, keys = self._content(), list(self._layout.keys)
+        wanted = wanted.select(*[F.col(key).cast(self._schema[key].dataType) for key in keys])
+        nearby = self._dates_with_keys_of(wanted, content)
+        rows = KeyFilter.of_conflicts(nearby, wanted, keys).hits(nearby)
+        if content.pending:
+            rows = self._resolve(rows.unionByName(read_versions(self._spark, self._schema, *content.pending)))
+        return rows.join(wanted, keys, "left_semi").selectExpr(*self._layout.schema.names)
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update `rows`, whose keys all differ. Doing so twice in a row changes nothing.
 

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysieve.jobs import loads
+from paysieve.jobs.repair import repair_outage
+from paysieve.jobs.screening import Outputs, backfill, parquet_tables
 from paysieve.operators import audits, overlap
 from paysieve.plans import screening
 from paysieve.schemas import VALID_TRANSACTIONS
@@ -90,3 +92,12 @@ def test_null_and_repeated_keys_are_merged_exactly(spark, tmp_path, monkeypatch,
         found = in_seconds(table.read().select("transaction_id", "amount", "created_at"))
         assert sorted(found, key=repr) == sorted(expected, key=repr)
         table.compact()
+
+
+def test_a_repair_shuffles_no_row_that_it_leaves_alone(spark, tmp_path, shuffling_under):
+    archive, tables = payments(spark, 0, 1.5), parquet_tables(spark, str(tmp_path))
+    backfill(archive.where("row_id >= 50"), Outputs(*tables))
+    with shuffling_under(ROWS * TEXT_BYTES / 2):
+        changes = repair_outage(archive, *tables, at(0), at(50))
+    counts = [dict(rows.groupBy("change").count().collect()) for rows in changes]
+    assert counts == [{"added": 50, "corrected": 55}, {"added": 50}]
