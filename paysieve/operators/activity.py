@@ -73,8 +73,7 @@ def _add_figures(slotted: DataFrame) -> DataFrame:
         "first_tied_row_id": F.min(F.when(own, F.col("first_row_id"))).over(clockwise.rangeBetween(0, 0)),
         "gap_micros": micros - previous_arrival,
     }
-    # One shuffle serves all the windows, although the first of them is partitioned more finely.
-    marked = slotted.repartition(*PARTITION).withColumns({**_country_moves(), "hand": F.pmod(micros, _HOUR_MICROS)})
+    marked = slotted.withColumns({**_country_moves(), "hand": F.pmod(micros, _HOUR_MICROS)})
     return marked.withColumns(figures).select(*slotted.columns, *figures)
 
 

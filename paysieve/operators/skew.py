@@ -27,24 +27,32 @@ _SALT = "_salt"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of the columns `keys`: the hash of each, and the number of pieces to split its rows into."""
+    """The hot values of the columns `keys`: the hash of each, and the number of pieces to split its rows into.
+
+    Attributes:
+        table_rows: About how many rows the whole table has; 0 if they are too few for any key to be hot.
+    """
 
     keys: tuple[str, ...]
     pieces: Mapping[int, int]
+    table_rows: float = 0
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> "HotKeys":
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None, task_rows: float = math.inf
+    ) -> "HotKeys":
         """Find the keys that would fill more than half of an average task when `rows` are shuffled by them.
 
         Args:
             row_count: An upper bound on the number of rows, if known. A small one saves the look at the data.
+            task_rows: A key with more rows than this is hot however large an average task is.
         """
         if row_count is not None and row_count < MIN_HOT_ROWS:
             return cls(tuple(keys), {})
-        return cls.weigh(rows.sample(SAMPLE_FRACTION, seed=0), keys, F.count("*") / SAMPLE_FRACTION)
+        return cls.weigh(rows.sample(SAMPLE_FRACTION, seed=0), keys, F.count("*") / SAMPLE_FRACTION, task_rows)
 
     @classmethod
-    def weigh(cls, rows: DataFrame, keys: Sequence[str], size: Column) -> "HotKeys":
+    def weigh(cls, rows: DataFrame, keys: Sequence[str], size: Column, task_rows: float = math.inf) -> "HotKeys":
         """`find` for a table that `rows` stand in for, where the aggregate `size` tells how many rows it has."""
         # The rollup adds the size of the whole table, under the key null, which no hash is.
         sizes = dict(
@@ -56,8 +64,10 @@ class HotKeys:
             .collect()
         )
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tolerable = min(sizes.pop(None, 0) / tasks / 2, MAX_ROWS_PER_TASK)
-        return cls(tuple(keys), {key: _pieces_for(size / tolerable) for key, size in sizes.items() if size > tolerable})
+        table_rows = sizes.pop(None, 0)
+        tolerable = min(table_rows / tasks / 2, MAX_ROWS_PER_TASK, task_rows)
+        pieces = {key: _pieces_for(size / tolerable) for key, size in sizes.items() if size > tolerable}
+        return cls(tuple(keys), pieces, table_rows)
 
     def __bool__(self) -> bool:
         return bool(self.pieces)

@@ -1,10 +1,12 @@
 """Trailing windows per account, without ever sorting an account in one piece.
 
 Time is cut into slots, and each slot of an account is handled by itself, together with copies of the rows just before
-it. That takes one shuffle. If even one slot is too much for a task, its rows are first merged by instant and then dealt
-into lanes, which bounds a task by the clock's resolution rather than by the traffic.
+it. That takes one shuffle, into as many tasks as the rows need. If even one slot is too much for a task, its rows are
+first merged by instant and then dealt into lanes, which bounds a task by the clock's resolution rather than by the
+traffic.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +22,10 @@ PARTITION = ("cell", "account_id", "slot")
 # The number of tasks that share a crowded slot. It divides the microseconds of a second.
 _LANES = 32
 
+# A task holds its rows once for each order that its windows need. Spark sizes tasks by compressed bytes, which are far
+# fewer, and never makes more of them than the session has shuffle partitions.
+ROWS_PER_TASK = 400_000
+
 
 def into_slots(rows: DataFrame, slot_seconds: int, reach_seconds: int) -> DataFrame:
     """Put each row into its own slot, and a copy into the next if a window of `reach_seconds` there can hold it.
@@ -60,11 +66,11 @@ def over_slots(
         markers: At most one more row per slot, from before it, for the windows to see.
         row_count: See `HotKeys.find`.
     """
+    hot = HotKeys.find(slotted, ["cell"], row_count, ROWS_PER_TASK)
 
     def for_own_rows(rows: DataFrame) -> DataFrame:
-        return add_windows(rows).where(is_own()).drop("cell", "slot")
+        return add_windows(_into_tasks(rows, hot.table_rows)).where(is_own()).drop("cell", "slot")
 
-    hot = HotKeys.find(slotted, ["cell"], row_count)
     if markers is not None:
         slotted = slotted.unionByName(markers, allowMissingColumns=True)
     if not hot:
@@ -79,6 +85,14 @@ def over_slots(
     return for_own_rows(slotted.where(~hot.matches())).unionByName(looked_up).drop("micros")
 
 
+def _into_tasks(slotted: DataFrame, row_count: float) -> DataFrame:
+    """The one shuffle that serves all windows, also those that are partitioned more finely than by `PARTITION`."""
+    if row_count <= ROWS_PER_TASK:
+        return slotted.repartition(*PARTITION)
+    cores = slotted.sparkSession.sparkContext.defaultParallelism
+    return slotted.repartition(cores * math.ceil(row_count / ROWS_PER_TASK / cores), *PARTITION)
+
+
 def _into_lanes(instants: DataFrame, group: list[str], merged: list[Column], period_seconds: int) -> DataFrame:
     """Cut every period into one stretch per lane, and make each lane of a slot a partition of its own.
 

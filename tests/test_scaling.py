@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from paysieve.operators import ordering, velocity
+from paysieve.operators import activity, ordering, slots, velocity
 from paysieve.operators.planning import across_cores
 from paysieve.operators.skew import HotKeys, spread_join
 from paysieve.plans.catalog import QUERIES
@@ -99,6 +99,26 @@ def test_a_hot_account_is_counted_exactly_by_many_tasks(lopsided, micros_apart):
     assert total == (size * (size + 1) // 2 if micros_apart else size * size)
 
 
+@pytest.mark.parametrize("size", [40_000, 120_000])
+def test_the_tasks_of_a_trailing_hour_do_not_grow_with_the_traffic(spark, session_settings, monkeypatch, size):
+    session_settings({"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Spark would merge the tasks that join so few rows of the crowded slot to their figures.
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(slots, "ROWS_PER_TASK", 20_000)
+    rows = spark.range(size).selectExpr(
+        "id AS row_id",
+        "string(id) AS transaction_id",
+        "string(IF(id % 5 = 0, 0, id % 1000)) AS account_id",
+        "timestamp_millis(id) AS arrival_ts",
+        "'US' AS location_country",
+        "1D AS amount",
+    )
+    by_task = activity.trailing_hour(rows).groupBy(F.spark_partition_id())
+    _, sizes, counts = zip(*by_task.agg(F.count("*"), F.max("tx_count_hour")).collect())
+    assert max(sizes) <= 20_000
+    assert (sum(sizes), max(counts)) == (size, size // 5)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spreading_changes_no_result(spark, lopsided, how):
     lookup = spark.range(1, 5_000, 2).selectExpr("id AS key", "explode(array('a', 'b')) AS value")
